@@ -3,27 +3,23 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Groups: sign, whole digits, fraction digits, exponent. In Java, \s and \d match ASCII only.
-_NUMERAL = r"\A\s*([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d+))?\s*\z"
+# In Java, \s and \d match ASCII only. Exponents stop at four digits, as longer ones take minutes to expand.
+_NUMERAL = r"\A\s*[+-]?(?=\.?\d)\d*+\.?\d*+(?:[eE][+-]?0*\d{1,4})?\s*\z"
 _PLAIN_INTEGER = r"\A\d{1,18}\z"
-_BIGINT_DIGITS = 19
 
 
 def whole_number(value: Column) -> Column:
     """A decimal numeral as BIGINT: ``12``, ``12.0`` and ``1.2E+01`` all give 12.
 
-    Fractions, values beyond 64 bits and everything else give null. The exponent is applied to the
-    digits as text, so nothing is rounded, however long the numeral is.
+    Fractions, values beyond 64 bits and everything else give null. The result must have the same
+    significant digits as the text, so not even the smallest fraction is rounded away.
     """
     text = value.cast("string")
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMERAL, group) for group in range(1, 5))
-    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
-    trailing_zeros = F.length(whole) + shift - F.length(digits)
-    written_out = F.concat(sign, digits, F.repeat(F.lit("0"), trailing_zeros.try_cast("int")))
+    number = text.try_cast("decimal(20,0)").try_cast("long")
+    digits = F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0"))
     return (
         F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("long"))
         .when(~text.rlike(_NUMERAL), None)
         .when(digits == "", 0)
-        .when(trailing_zeros.between(0, _BIGINT_DIGITS), written_out.try_cast("long"))
+        .when(digits == F.btrim(number.cast("string"), F.lit("-0")), number)
     )

@@ -36,3 +36,12 @@ def no_broadcasts(spark):
     """Makes every join take the path that it takes on large data."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+def pytest_addoption(parser):
+    parser.addoption("--tables", default="sf0.01", help="the folder of sample tables, inside TEST_DATA_DIR")
+
+
+@pytest.fixture(scope="session")
+def folder(data_dir, pytestconfig) -> str:
+    return str(data_dir / pytestconfig.getoption("--tables"))
