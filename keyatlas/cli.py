@@ -21,6 +21,7 @@ from keyatlas.queries import (
     loads,
     models,
     registry,
+    steps,
     stored,
     streams,
     typed,
@@ -32,7 +33,9 @@ from keyatlas.sources.inputs import Inputs
 from keyatlas.sources.sql import JdbcSource
 from keyatlas.sources.tables import StoredTable
 
-_MODULES = (discovery, registry, catalog, loads, stored, typed, values, integrity, graphs, streams, estimates, models)
+_MODULES = (
+    discovery, registry, catalog, loads, stored, typed, values, integrity, graphs, streams, estimates, models, steps
+)
 
 JOBS = {
     name: job
@@ -62,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     discover.set_defaults(command=_discover)
     discover.add_argument("--input", required=True, help="folder of the input tables")
     discover.add_argument("--output", required=True, help="folder for the profile, the catalog and the gaps")
+    discover.add_argument("--connection", type=Path, help="as for 'check': take catalog and counts from this server")
     discover.add_argument("--databases", nargs="+", help="profile only these databases (default: all)")
     discover.add_argument("--key-suffixes", nargs="+", default=KEY_SUFFIXES, help="name endings of key columns")
     discover.add_argument("--load-time", type=_instant, help="ISO time, UTC unless it has an offset (default: now)")
@@ -97,6 +101,11 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _source(connection: Path) -> JdbcSource:
+    """Credentials come from a file, so that they show in no process list."""
+    return JdbcSource(build_session(), **json.loads(connection.read_text()))
+
+
 def _discover(options: argparse.Namespace) -> None:
     databases = tuple(options.databases) if options.databases else None
     rules = DiscoveryOptions(
@@ -109,12 +118,16 @@ def _discover(options: argparse.Namespace) -> None:
         keep_intermediates=not options.drop_intermediates,
     )
     spark = build_session()
-    inputs = Inputs(spark, options.input)
-    Discovery(spark, options.output, rules).run(inputs, options.load_time, not options.no_register_check)
+    Discovery(spark, options.output, rules).run(
+        Inputs(spark, options.input),
+        options.load_time,
+        source=_source(options.connection) if options.connection else None,
+        check_register=not options.no_register_check,
+    )
 
 
 def _check(options: argparse.Namespace) -> None:
-    source = JdbcSource(build_session(), **json.loads(options.connection.read_text()))
+    source = _source(options.connection)
     checks = [Check(**fields) for fields in json.loads(options.checks.read_text())]
     run_checks(source, checks, options.output, options.run_id, log_results=not options.quiet, strict=options.strict)
 

@@ -4,41 +4,36 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import ArrayType, VariantType
 
-from keyatlas.schemas import struct_of
+from keyatlas.schemas import STRING, struct_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# The inside of a string (group 1), or a bare number or boolean (group 2).
-_SCALAR_TOKEN = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[-+.\deE]*|true|false)'
+# The inside of a string (group 1), or a number or boolean in the place of a value (group 2).
+_SCALAR_TOKEN = r'"((?:[^"\\]++|\\.)*+)"|(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?|true|false)(?=\s*[,}\]])'
+_SEAL = "__seal__"
 
 
-def is_json_object(document: Column) -> Column:
-    """Whether the text is exactly one valid JSON object; never null.
+def parse_object(document: Column, members: Iterable[str]) -> Column:
+    """Top-level members as a struct, each to be read with ``member_text``; null unless the text is one valid object.
 
+    Numbers and booleans are put in quotes before parsing, which keeps their spelling: 1.50 stays 1.50.
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first element
     of an array, and the second element, which holds the text's own hash, has to be reached.
     """
-    seal = F.xxhash64(document)
-    sealed = F.concat(F.lit("["), document, F.lit(',{"seal":"'), seal.cast("string"), F.lit('"}]'))
-    second = F.get(F.from_json(sealed, "array<struct<seal: string>>", _STRICT), 1)
-    return second["seal"].eqNullSafe(seal.cast("string")) & document.rlike(r"\A\s*\{")
-
-
-def json_members(document: Column, members: Iterable[str]) -> Column:
-    """Top-level members of a valid JSON object as a struct, each to be read with ``member_text``.
-
-    Numbers and booleans are put in quotes before parsing, which keeps their spelling: 1.50 stays 1.50.
-    """
+    seal = F.xxhash64(document).cast("string")
     quoted = F.regexp_replace(document, _SCALAR_TOKEN, '"$1$2"')
-    return F.from_json(quoted, struct_of(**dict.fromkeys(members, VariantType())), _STRICT)
+    sealed = F.concat(F.lit("["), quoted, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    element = struct_of(**dict.fromkeys(members, VariantType()), **{_SEAL: STRING})
+    parsed = F.array(F.from_json(sealed, ArrayType(element), _STRICT))
+    return F.transform(parsed, lambda both: F.when(F.get(both, 1)[_SEAL] == seal, F.get(both, 0)))[0]
 
 
 def member_text(member: Column) -> Column:
-    """The text of a field of ``json_members``; null if it is missing, JSON null, an object or an array."""
+    """The text of a field of ``parse_object``; null if it is missing, JSON null, an object or an array."""
     return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
 
 
 def json_scalar(document: Column, member: str) -> Column:
     """The text of one top-level scalar member; null if there is none or the document is not valid."""
-    return F.when(is_json_object(document), member_text(json_members(document, [member])[member]))
+    return member_text(parse_object(document, [member])[member])

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from keyatlas.functions.compare import any_of
 from keyatlas.rules import KEY_SUFFIXES
@@ -29,6 +30,12 @@ def is_key_name(name: Column | str, suffixes: Iterable[str] = KEY_SUFFIXES) -> C
     return any_of(F.lower(name).endswith(suffix.lower()) for suffix in suffixes)
 
 
+def key_fields(schema: StructType, suffixes: Iterable[str] = KEY_SUFFIXES) -> list[StructField]:
+    """The top-level fields of a schema for whose names ``is_key_name`` holds."""
+    endings = tuple(suffix.lower() for suffix in suffixes)
+    return [field for field in schema if field.name.lower().endswith(endings)]
+
+
 def squeezed(name: Column | str) -> Column:
     """The name in lower case without underscores, so that ``dock_type`` equals ``DockType``."""
     return F.replace(F.lower(name), F.lit("_"))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 # In Java, \s and \d match ASCII only. Exponents stop at four digits, as longer ones take minutes to expand.
 _NUMERAL = r"\A\s*[+-]?(?=\.?\d)\d*+\.?\d*+(?:[eE][+-]?0*\d{1,4})?\s*\z"
-_PLAIN_INTEGER = r"\A\d{1,18}\z"
 
 
 def whole_number(value: Column) -> Column:
@@ -15,10 +14,11 @@ def whole_number(value: Column) -> Column:
     significant digits as the text, so not even the smallest fraction is rounded away.
     """
     text = value.cast("string")
+    is_plain = (text != "") & (F.btrim(text, F.lit("0123456789")) == "")
     number = text.try_cast("decimal(20,0)").try_cast("long")
     digits = F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0"))
     return (
-        F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("long"))
+        F.when(is_plain, text.try_cast("long"))
         .when(~text.rlike(_NUMERAL), None)
         .when(digits == "", 0)
         .when(digits == F.btrim(number.cast("string"), F.lit("-0")), number)

@@ -1,7 +1,12 @@
 """The few things that PySpark offers only through the JVM: Hadoop file systems and input sizes."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+# A failed job surfaces as either, depending on what caused it.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 
 class HadoopPath:
     """A path on any file system that Spark can read."""

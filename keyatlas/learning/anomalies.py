@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyatlas.functions.compare import is_true
 from keyatlas.functions.times import epoch_days
+from keyatlas.operators.frames import computed_once
 from keyatlas.schemas import COLUMN_NAMES
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
@@ -22,7 +22,7 @@ def _median(values: Column) -> Column:
 def suspect_measures(
     accepted: DataFrame,
     max_deviation: float = 6.0,
-    min_noise: float = 0.03,
+    min_noise: float = 0.04,
     min_difference: int = 5,
     memory: int = 8,
 ) -> DataFrame:
@@ -30,9 +30,11 @@ def suspect_measures(
 
     Only earlier loads are used, so a load can be judged before it is merged. On a log scale, the column's
     growth is the median of its past rates, and its noise their median deviation, but ``min_noise`` at
-    least. A count is suspect if it is more than ``max_deviation`` times the noise, and ``min_difference``,
-    away from each of its last three counts carried forward at that growth. So neither the recovery after
-    a bad load nor the second load at a new level is reported.
+    least. Until there are three rates, growth is taken as 0 and noise as twice that minimum.
+
+    A count is suspect if it is more than ``max_deviation`` times the noise, and ``min_difference``, away
+    from each of its last three counts carried forward at that growth. So neither the recovery after a bad
+    load nor the second load at a new level is reported.
 
     Returns the four names, ``load_ts``, ``measure``, ``observed``, ``expected``, ``deviation`` (in units of
     noise) and ``reason``: ``fell``, ``jumped``, or ``negative`` for a count that cannot be right at all.
@@ -57,16 +59,23 @@ def suspect_measures(
     knows_enough = F.size("steps") >= _MIN_RATES
     growth = F.when(knows_enough, _median(F.transform("steps", lambda s: s["rise"] / s["days"]))).otherwise(0.0)
     misses = F.transform("steps", lambda s: F.abs(s["rise"] - F.col("growth") * s["days"]))
-    noise = F.greatest(F.when(knows_enough, _MAD_TO_SIGMA * _median(misses)), F.lit(min_noise))
+    noise = F.when(knows_enough, F.greatest(_MAD_TO_SIGMA * _median(misses), F.lit(min_noise))).otherwise(2 * min_noise)
     gaps = F.transform("recent", lambda point: level - point["level"] - F.col("growth") * (day - point["day"]))
     nearest_gap = F.array_min(F.transform(gaps, lambda gap: F.struct(F.abs(gap).alias("size"), gap.alias("gap"))))["gap"]
-    judged = (
-        learned.withColumn("growth", growth)
-        .withColumn("gap", F.when(observed >= 0, nearest_gap))
-        .withColumns({"expected": F.expm1(level - F.col("gap")), "deviation": F.col("gap") / noise})
+    judged = computed_once(computed_once(learned, "growth", growth), "gap", F.when(observed >= 0, nearest_gap))
+    gap, expected = F.col("gap"), F.expm1(level - F.col("gap"))
+    # The first test is implied by the last, and spares most rows the work of finding their noise.
+    is_far = (
+        (F.abs(gap) > max_deviation * min_noise)
+        & (F.abs(observed - expected) >= min_difference)
+        & (F.abs(gap) > max_deviation * noise)
     )
-    is_far = is_true((F.abs("deviation") > max_deviation) & (F.abs(observed - F.col("expected")) >= min_difference))
-    reason = F.when(observed < 0, "negative").when(F.col("gap") < 0, "fell").otherwise("jumped")
     return judged.where((observed < 0) | is_far).select(
-        *COLUMN_NAMES, "load_ts", "measure", "observed", "expected", "deviation", reason.alias("reason")
+        *COLUMN_NAMES,
+        "load_ts",
+        "measure",
+        "observed",
+        expected.alias("expected"),
+        (gap / noise).alias("deviation"),
+        F.when(observed < 0, "negative").when(gap < 0, "fell").otherwise("jumped").alias("reason"),
     )

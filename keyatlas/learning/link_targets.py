@@ -20,8 +20,6 @@ from keyatlas.scratch import materialize
 
 # The longest ending, such as "id", "ref" or "code", that may follow a table's name in a column's name.
 _MAX_ENDING = 6
-_MIN_INCLUDED_PERCENT = 90
-_MIN_INCLUDED_VALUES = 3
 
 
 def learn_targets(catalog: CatalogViews, rows: DataFrame, held_out: Column, min_confidence: float = 0.5) -> DataFrame:
@@ -37,7 +35,7 @@ def learn_targets(catalog: CatalogViews, rows: DataFrame, held_out: Column, min_
     sources, targets = columns.where(~F.col("is_whole_key")), columns.where("is_whole_key")
     values = ValueSets(columns, rows)
     proposals = (
-        union_all([_named_targets(sources, targets), values.possible_inclusions(_MIN_INCLUDED_PERCENT, _MIN_INCLUDED_VALUES)])
+        union_all([_named_targets(sources, targets), values.likeliest_targets()])
         .groupBy(SOURCE_AND_TARGET)
         .agg(F.max("matched_length").alias("matched_length"))
     )
@@ -90,7 +88,7 @@ def _describe(proposals: DataFrame, sources: DataFrame, targets: DataFrame) -> D
     target_fields = targets.select(
         F.col("object_id").alias("target_object_id"), F.struct("schema_id", "column_name", "type_name").alias("target")
     )
-    # A column has at most one proposal per table of its schema and per part of its name.
+    # A column has one proposal from its values, and at most one per part of its name.
     longest_match = F.max("matched_length").over(Window.partitionBy(*COLUMN_ID))
     pairs = proposals.withColumn("longest_match", longest_match).join(described, list(COLUMN_ID))
     label = F.when(F.col("type_refers"), F.col("ref_object_id") == F.col("target_object_id")).otherwise(False)

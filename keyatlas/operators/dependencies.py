@@ -17,6 +17,10 @@ from keyatlas.scratch import materialize
 
 SOURCE_AND_TARGET = [*COLUMN_ID, "target_object_id"]
 
+_PAIR = [*COLUMN_ID, "dependent_column_id"]
+# Votes are whole numbers, so that their sum does not depend on the order of the rows.
+_FULL_VOTE = 1_000_000
+
 
 class ValueSets:
     """The different values of every catalog column, from one scan, for comparing columns with primary keys.
@@ -67,6 +71,25 @@ class ValueSets:
             .select(SOURCE_AND_TARGET)
         )
 
+    def likeliest_targets(self) -> DataFrame:
+        """For each source the target in its schema that its values speak for most, if any holds one of them.
+
+        A value votes for the smallest key that holds it, and counts less the more keys do. So there is one
+        vote per value, and columns are never paired with all keys.
+        """
+        sized = join_lookup(self.target_values, self.target_sizes, ["target_object_id"], spread_by=["value"])
+        ballots = sized.groupBy("schema_id", "value").agg(
+            F.min(F.struct("n_target_values", "target_object_id"))["target_object_id"].alias("target_object_id"),
+            (_FULL_VOTE / F.count("*")).cast("long").alias("vote"),
+        )
+        return (
+            join_lookup(self.source_values, ballots, ["schema_id", "value"], spread_by=COLUMN_ID)
+            .groupBy(SOURCE_AND_TARGET)
+            .agg(F.sum("vote").alias("votes"))
+            .groupBy(*COLUMN_ID)
+            .agg(F.max(F.struct("votes", "target_object_id"))["target_object_id"].alias("target_object_id"))
+        )
+
     def overlap(self, pairs: DataFrame) -> DataFrame:
         """Add ``n_distinct``, ``n_shared`` and ``n_target_values`` to different source and target pairs."""
         pairs = materialize(pairs)
@@ -172,9 +195,6 @@ def candidate_keys(catalog: CatalogViews, rows: DataFrame, max_columns: int) ->
     return union_all(keys).select("object_id", column_ids.alias("column_ids"), "n_rows")
 
 
-_PAIR = [*COLUMN_ID, "dependent_column_id"]
-
-
 def _pair_values(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """``value`` and ``dependent_value`` of each pair of columns, in the rows where neither is null."""
     per_key = pairs.groupBy(*COLUMN_ID).agg(F.collect_list("dependent_column_id").alias("dependents"))

@@ -58,6 +58,11 @@ def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column
     return frame.withColumn("position", position).where(F.col("position") <= n)
 
 
+def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column. The optimizer would copy its expression into every filter on it, but not a generator."""
+    return frame.withColumn(name, F.explode(F.array(value)))
+
+
 def repeat_rows(frame: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says. Two steps keep the arrays short for any count."""
     starts = F.sequence(F.lit(1), F.col(times), F.lit(_COPIES_PER_ARRAY))

@@ -1,4 +1,4 @@
-"""Walks of any depth over a directed graph given as different ``(src, dst)`` rows.
+"""Walks of any depth over a directed graph given as different ``(src, dst)`` rows of node ids.
 
 A hop is one join and one aggregation, both safe for a node with a large share of the edges. A few hops
 share a plan; then the state is written to the shared folder, which keeps plans short and means that a
@@ -6,6 +6,7 @@ lost executor costs only those hops.
 """
 
 from collections.abc import Mapping
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from keyatlas.functions.compare import any_of, is_true
 from keyatlas.operators.frames import union_all
 from keyatlas.operators.joins import join_lookup
 from keyatlas.scratch import materialize
+from keyatlas.session import side_by_side
 
 _HOPS_PER_PLAN = 4
 # Independent random rankings of the nodes by which strong components are told apart.
@@ -41,6 +43,11 @@ def _is_loop() -> Column:
     return F.col("src") == F.col("dst")
 
 
+def _rank(node: Column | str, *seeds: int) -> Column:
+    """A random rank for a 64-bit id. On such ids the hash is one-to-one, so a rank also identifies its node."""
+    return F.xxhash64(*map(F.lit, seeds), node)
+
+
 def _pass_lowest(arcs: DataFrame, labels: DataFrame, sent: Mapping[str, Column]) -> DataFrame:
     """A few hops in which each node takes the lowest labels ``sent`` to it along ``arcs`` with self loops.
 
@@ -126,66 +133,52 @@ def connected_components(edges: DataFrame) -> DataFrame:
     arcs = both_ways(edges, "src", "dst")
     merges = []
     while not merges or not arcs.isEmpty():
-        rank = F.struct(F.xxhash64("src", F.lit(len(merges))).alias("rank"), F.col("src").alias("label"))
-        ranked = arcs.where(_is_loop()).select(F.col("src").alias("node"), rank.alias("best"))
-        merges.append(materialize(_pass_lowest(arcs, ranked, {"best": F.col("best")}).select("node", "best.label")))
+        ranked = arcs.where(_is_loop()).select(F.col("src").alias("node"), _rank("src", len(merges)).alias("label"))
+        merges.append(materialize(_pass_lowest(arcs, ranked, {"label": F.col("label")}).drop("moving")))
         between = _relabel(arcs.where(F.col("src") < F.col("dst")), merges[-1])
         arcs = both_ways(between.where(F.col("src_label") != F.col("dst_label")), "src_label", "dst_label")
 
-    members = merges.pop()
-    for earlier in reversed(merges):
-        onward = members.select(F.col("node").alias("label"), F.col("label").alias("final"))
-        joined = join_lookup(earlier, onward, ["label"], "left", spread_by=["node"])
-        members = joined.select("node", F.coalesce("final", "label").alias("label"))
-    return _named_by_lowest(members)
+    # A component is named by its last label, and by the level at which that label was given.
+    members = merges[-1].select("node", F.array(F.lit(len(merges)), "label").alias("name"))
+    for level in range(len(merges) - 1, 0, -1):
+        joined = join_lookup(merges[level - 1], members.toDF("label", "name"), ["label"], "left", spread_by=["node"])
+        members = joined.select("node", F.coalesce("name", F.array(F.lit(level), "label")).alias("name"))
+    return _named_by_lowest(members.toDF("node", "label"))
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` on a cycle of two or more the lowest node and the size of its strong ``component``.
 
     Under each of several random rankings, every node learns the best node that it reaches and the best
-    that reaches it. Where the two are the same, that node names its component. Members of a component
+    that reaches it. Where the two are the same, it is in that node's component. Members of a component
     agree in all these labels, so an edge whose ends disagree lies on no cycle. The rest is done again.
     """
     edges = materialize(edges.where(~_is_loop()))
-    found = [edges.select(F.col("src").alias("node"), F.col("src").alias("label")).where("false")]
-    while not edges.isEmpty():
+    found = []
+    while not found or not edges.isEmpty():
         labels = materialize(_best_both_ways(edges, seed=len(found)))
-        found.append(labels.where(F.isnotnull("root")).select("node", F.col("root").alias("label")))
-        open_edges = _relabel(edges, labels.where(F.isnull("root")))
+        found.append(labels.where("is_placed").drop("is_placed"))
+        open_edges = _relabel(edges, labels.where(~F.col("is_placed")))
         edges = materialize(open_edges.where(F.col("src_label") == F.col("dst_label")).select("src", "dst"))
     return _named_by_lowest(union_all(found)).where(F.col("size") > 1)
 
 
 def _best_both_ways(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with a ``label`` made of the best ranks on both sides, and its ``root`` if two meet.
+    """Each ``node`` with a ``label`` made of the best ranks on both sides, and whether it ``is_placed`` by them."""
+    arcs = materialize(_with_self_loops(edges))
+    names = [f"best_{i}" for i in range(_RANKINGS)]
+    ranks = (_rank("src", seed, i).alias(name) for i, name in enumerate(names))
+    ranked = arcs.where(_is_loop()).select(F.col("src").alias("node"), *ranks)
 
-    Both directions settle together, as two disjoint copies of the graph. Node ids are 64-bit integers.
-    """
+    def settled(side: str, along: DataFrame) -> DataFrame:
+        return _settle(along, ranked, {name: F.col(name) for name in names}).select("node", F.array(names).alias(side))
 
-    def copy(end: str, downstream: bool) -> Column:
-        return F.struct(F.col(end).alias("id"), F.lit(downstream).alias("downstream"))
-
-    copies = _pairs(edges, (copy("src", True), copy("dst", True)), (copy("dst", False), copy("src", False)))
-    arcs = materialize(_with_self_loops(copies))
-    node = F.col("src.id")
-    ranks = {
-        f"best_{i}": F.struct(F.xxhash64(node, F.lit(seed), F.lit(i)).alias("rank"), node.alias("id"))
-        for i in range(_RANKINGS)
-    }
-    ranked = arcs.where(_is_loop()).select(F.col("src").alias("node"), *(r.alias(n) for n, r in ranks.items()))
-    settled = _settle(arcs, ranked, {name: F.col(name) for name in ranks})
-
-    best = F.array(*(F.col(f"{name}.id") for name in ranks))
-    sides = settled.groupBy(F.col("node.id").alias("node")).agg(
-        F.min(F.when(F.col("node.downstream"), best)).alias("before"),
-        F.min(F.when(~F.col("node.downstream"), best)).alias("after"),
-    )
-    return sides.select(
-        "node",
-        F.xxhash64("before", "after").alias("label"),
-        F.array_min(F.array_intersect("before", "after")).alias("root"),
+    before, after = side_by_side(
+        arcs.sparkSession, [partial(settled, "before", arcs), partial(settled, "after", arcs.toDF("dst", "src"))]
     )
+    label = F.concat("before", "after")
+    meet = any_of(F.col("before")[i] == F.col("after")[i] for i in range(_RANKINGS))
+    return before.join(after, "node").select("node", label.alias("label"), meet.alias("is_placed"))
 
 
 def inherited_weights(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -1,6 +1,6 @@
 """Testing what the catalog claims, and what names suggest, against the landed rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyatlas.functions.compare import row_digest
@@ -13,15 +13,6 @@ from keyatlas.scratch import materialize
 
 TARGET_VALUE = ["target_object_id", "value"]
 
-_WORD_DIGITS = 15
-
-
-def _digest_words(digest: Column | str) -> list[Column]:
-    """240 bits of a digest as four integers, which hash aggregation can combine in place."""
-    return [
-        F.conv(F.substring(F.hex(digest), 1 + i * _WORD_DIGITS, _WORD_DIGITS), 16, 10).cast("long") for i in range(4)
-    ]
-
 
 def _row_copies(rows: DataFrame) -> DataFrame:
     """The ``digest`` of each different row of each table, and how many ``n_rows`` have it."""
@@ -54,11 +45,11 @@ def reconcile_sizes(catalog: CatalogViews, rows: DataFrame) -> DataFrame:
 def duplicate_tables(rows: DataFrame) -> DataFrame:
     """The tables whose set of different rows equals that of another table, in groups.
 
-    A table's content is summed up by the XOR of its rows' digests, which ignores their order. Tables are
-    grouped by that, never compared in pairs. A false match has a chance of 2^-240 per pair.
+    A table's content is summed up in 256 bits by an XOR over its rows' digests, which ignores their order.
+    Tables are grouped by that, never compared in pairs.
     """
     content = ["content", "n_rows"]
-    combined = F.array(*map(F.bit_xor, _digest_words("digest")))
+    combined = F.array(*(F.bit_xor(F.xxhash64(F.lit(word), "digest")) for word in range(4)))
     tables = materialize(
         _row_copies(rows).groupBy("object_id").agg(combined.alias("content"), F.count("*").alias("n_rows"))
     )

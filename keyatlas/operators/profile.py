@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from keyatlas.functions.names import qualified_name
 from keyatlas.functions.numbers import whole_number
 from keyatlas.operators.catalog import CatalogViews, flag_primary_keys, select_key_columns
-from keyatlas.operators.frames import add_missing_columns
+from keyatlas.operators.frames import add_missing_columns, union_all
 from keyatlas.operators.landed import present_values
+from keyatlas.operators.source_profile import distinct_counts_in_source
 from keyatlas.rules import ProfileRules
 from keyatlas.schemas import COLUMN_ID, COLUMN_NAMES, MEASURES, PROFILE, STRING, struct_of
 from keyatlas.scratch import materialize
+from keyatlas.sources.sql import JdbcSource
 
 log = logging.getLogger(__name__)
 
@@ -30,26 +32,26 @@ def key_columns_of(tables: DataFrame, catalog: CatalogViews, rules: ProfileRules
 
 
 def distinct_counts(rows: DataFrame, columns: DataFrame) -> DataFrame:
-    """The exact number of different non-null values, for each of ``columns`` that has any."""
-    return present_values(rows, columns).groupBy(*COLUMN_ID).agg(F.count_distinct("value").alias("distinct_values"))
+    """The exact number of different non-null values of each of ``columns``, from one scan of the landed ``rows``."""
+    # A null value for every column keeps those without rows in the result.
+    values = union_all([present_values(rows, columns), columns.select(*COLUMN_ID)])
+    return values.groupBy(*COLUMN_ID).agg(F.count_distinct("value").alias("distinct_values"))
 
 
 def profile_keys(
-    tables: DataFrame, catalog: CatalogViews, rows: DataFrame, rules: ProfileRules = ProfileRules()
+    tables: DataFrame, catalog: CatalogViews, rows: DataFrame | JdbcSource, rules: ProfileRules = ProfileRules()
 ) -> DataFrame:
-    """The four names and three measures of each key-like column of ``tables``, from one scan of ``rows``.
+    """The four names and three measures of each key-like column of ``tables``.
 
-    A column whose type cannot be counted is logged and keeps its row, with null ``distinct_values``.
+    ``rows`` are the landed rows, or the relational source that still holds them and is to count them.
+    A column that cannot be counted is logged and keeps its row, with null ``distinct_values``.
     """
     columns = materialize(key_columns_of(tables, catalog, rules))
-    countable = ~F.col("type_name").isin(*rules.uncountable_types)
-    _log_uncounted(columns.where(~countable))
-    return columns.join(distinct_counts(rows, columns.where(countable)), list(COLUMN_ID), "left").select(
-        *COLUMN_NAMES,
-        "is_pk",
-        "total_rows",
-        F.when(countable, F.zeroifnull("distinct_values")).alias("distinct_values"),
-    )
+    is_uncountable = F.col("type_name").isin(*rules.uncountable_types)
+    _log_uncounted(columns.where(is_uncountable))
+    count = distinct_counts_in_source if isinstance(rows, JdbcSource) else distinct_counts
+    counts = count(rows, columns.where(~is_uncountable))
+    return columns.join(counts, list(COLUMN_ID), "left").select(*COLUMN_NAMES, *MEASURES)
 
 
 def _log_uncounted(columns: DataFrame) -> None:

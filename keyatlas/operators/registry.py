@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyatlas.functions.compare import all_present, is_true
-from keyatlas.functions.json_text import is_json_object, json_members, member_text
+from keyatlas.functions.json_text import member_text, parse_object
 from keyatlas.functions.names import strip_identifier
 from keyatlas.operators.catalog import CatalogViews, small_tables
+from keyatlas.operators.frames import computed_once
 from keyatlas.operators.joins import join_lookup
 from keyatlas.rules import RegistryRules
 from keyatlas.schemas import REGISTRY, TABLE_NAMES
@@ -38,14 +39,9 @@ def filter_registry(registry: DataFrame, rules: RegistryRules) -> DataFrame:
 
 def read_table_names(registry: DataFrame) -> DataFrame:
     """Add ``is_valid_config`` and the three names in ``source_config``, stripped of white space."""
-    config = F.col("source_config")
-    parsed = F.struct(is_json_object(config).alias("is_valid_config"), json_members(config, TABLE_NAMES).alias("members"))
-    names = {
-        name: F.when(F.col("is_valid_config"), strip_identifier(member_text(F.col("members")[name])))
-        for name in TABLE_NAMES
-    }
-    # Filters are not pushed through a generator, so each document is parsed once, not once per test.
-    return registry.select("*", F.inline(F.array(parsed))).withColumns(names).drop("members")
+    parsed = computed_once(registry, "config", parse_object(F.col("source_config"), TABLE_NAMES))
+    names = {name: strip_identifier(member_text(F.col("config")[name])) for name in TABLE_NAMES}
+    return parsed.withColumns({"is_valid_config": F.isnotnull("config"), **names}).drop("config")
 
 
 def work_list_steps(registry: DataFrame, rules: RegistryRules) -> dict[str, DataFrame]:

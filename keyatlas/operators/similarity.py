@@ -1,6 +1,7 @@
 """Finding for each column the column with the most similar set of values, without comparing all pairs."""
 
 import random
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,10 @@ from keyatlas.scratch import materialize
 
 _PARTNER_ID = ("partner_object_id", "partner_column_id")
 
-_MIN_HASHES = 96
+_MIN_HASHES = 64
 # Number of bands by their length. Short bands find a lone partner of middling similarity; long bands
 # single out the best in a crowd of similar columns.
-_BANDS = {2: 8, 3: 12, 5: 16, 8: 16, 12: 12, 20: 8, 40: 4}
+_BANDS = {2: 8, 3: 8, 5: 8, 8: 8, 12: 4, 20: 3, 40: 1}
 # Theta sketches of 2^11 hashes: exact up to that many values, with a standard error of 0.011 beyond.
 _THETA_BITS = 11
 
@@ -45,21 +46,22 @@ def _buckets() -> Column:
 
 def _candidate_pairs(summaries: DataFrame) -> DataFrame:
     """Each column paired with two delegates of each of its buckets, so pairs grow linearly with the columns."""
-    members = summaries.select(F.struct(*COLUMN_ID).alias("member"), F.explode(_buckets()).alias("bucket"))
-    # The table is hashed first, so the two delegates are from different tables wherever that is possible.
-    lot = F.struct(F.xxhash64("bucket", "member.object_id"), F.xxhash64("bucket", "member"))
+    members = summaries.select(*COLUMN_ID, F.explode(_buckets()).alias("bucket"))
+    # The table decides the high bits of the lot, so the delegates are from two tables if the bucket has two.
+    lot = F.shiftleft(F.xxhash64("bucket", "object_id"), 16) + F.pmod(F.hash("bucket", "column_id"), 2**16)
+
+    def delegate(pick: Callable[[str, Column], Column]) -> Column:
+        return F.struct(*(pick(own, lot).alias(name) for own, name in zip(COLUMN_ID, _PARTNER_ID, strict=True)))
+
     delegates = materialize(
         members.groupBy("bucket")
-        .agg(F.array(F.min_by("member", lot), F.max_by("member", lot)).alias("delegates"))
-        .where("delegates[0].object_id != delegates[1].object_id")
+        .agg(F.array(delegate(F.min_by), delegate(F.max_by)).alias("delegates"))
+        .where("delegates[0].partner_object_id != delegates[1].partner_object_id")
     )
     return (
-        join_lookup(members, delegates, ["bucket"], spread_by=["member"])
-        .select("member", F.explode("delegates").alias("delegate"))
-        .where("member.object_id != delegate.object_id")
-        .select(F.least("member", "delegate").alias("one"), F.greatest("member", "delegate").alias("other"))
-        .select("one.*", "other.*")
-        .toDF(*COLUMN_ID, *_PARTNER_ID)
+        join_lookup(members, delegates, ["bucket"], spread_by=COLUMN_ID)
+        .select(*COLUMN_ID, F.inline("delegates"))
+        .where("object_id != partner_object_id")
         .distinct()
     )
 

@@ -1,32 +1,28 @@
-"""Profiling tables that keep their own column types: files, catalog tables and relational sources."""
+"""Profiling tables that keep their own column types, such as files and catalog tables."""
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import batched
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
 from keyatlas.functions.compare import all_null
-from keyatlas.functions.names import backticked
+from keyatlas.functions.names import backticked, key_fields
+from keyatlas.jvm import SPARK_ERRORS
 from keyatlas.operators.catalog import flag_primary_keys
 from keyatlas.operators.frames import literal_frame, union_all, union_results
 from keyatlas.rules import KEY_SUFFIXES
-from keyatlas.schemas import BIGINT, COLUMN_NAMES, INT, MEASURES, NAMED_COLUMN, STRING, struct_of
+from keyatlas.schemas import BIGINT, COLUMN_NAMES, INT, MEASURES, NAMED_COLUMN, struct_of
 from keyatlas.scratch import materialize
 from keyatlas.sources.files import TableName
-from keyatlas.sources.sql import JdbcSource
 
 log = logging.getLogger(__name__)
 
 _NOT_SCALAR = (StructType, ArrayType, MapType, VariantType)
-_SPARK_ERRORS = (PySparkException, Py4JJavaError)
 _COUNTS = struct_of(number=INT, total_rows=BIGINT, distinct_values=BIGINT)
-_SOURCE_COUNTS = struct_of(column_name=STRING, total_rows=BIGINT, distinct_values=BIGINT)
 _TABLES_PER_JOB = 64
 
 
@@ -39,11 +35,6 @@ class _Scan(NamedTuple):
     countable: frozenset[int]
 
 
-def _key_fields(schema: StructType, suffixes: Iterable[str]) -> list[StructField]:
-    endings = tuple(suffix.lower() for suffix in suffixes)
-    return [field for field in schema if field.name.lower().endswith(endings)]
-
-
 def profile_tables(
     tables: Mapping[TableName, DataFrame], primary_keys: DataFrame, suffixes: Iterable[str] = KEY_SUFFIXES
 ) -> DataFrame:
@@ -65,7 +56,7 @@ def profile_tables(
 def _plan_scans(tables: Mapping[TableName, DataFrame], suffixes: Sequence[str]) -> list[_Scan]:
     scans, n_columns = [], 0
     for name, frame in tables.items():
-        fields = dict(enumerate(_key_fields(frame.schema, suffixes), n_columns))
+        fields = dict(enumerate(key_fields(frame.schema, suffixes), n_columns))
         n_columns += len(fields)
         countable = frozenset(n for n, field in fields.items() if not isinstance(field.dataType, _NOT_SCALAR))
         for number in sorted(fields.keys() - countable):
@@ -79,7 +70,7 @@ def _count_what_is_readable(scans: Sequence[_Scan]) -> list[DataFrame]:
     """Count all scans in one job. If that fails, narrow the failure down to single columns."""
     try:
         return [materialize(_count(scans))]
-    except _SPARK_ERRORS as error:
+    except SPARK_ERRORS as error:
         scan, half = scans[0], len(scans) // 2
         if half:
             parts = [scans[:half], scans[half:]]
@@ -116,42 +107,10 @@ def _count(scans: Sequence[_Scan]) -> DataFrame:
 def _cells(scan: _Scan, slots: dict[DataType, str]) -> DataFrame:
     """One row per table row and key column, with the value in the slot of its type and null in the others."""
 
-    def as_cell(number: int, field: StructField):
+    def as_cell(number: int, field: StructField) -> Column:
         values = {slot: F.lit(None).cast(data_type) for data_type, slot in slots.items()}
         if number in scan.countable:
             values[slots[field.dataType]] = F.col(backticked(field.name))
         return F.struct(F.lit(number).alias("number"), *(value.alias(slot) for slot, value in values.items()))
 
     return scan.frame.select(F.inline(F.array(*(as_cell(*item) for item in scan.fields.items()))))
-
-
-def profile_in_source(
-    source: JdbcSource, table: Sequence[str], database: str | None = None, suffixes: Iterable[str] = KEY_SUFFIXES
-) -> DataFrame:
-    """Row and distinct counts of a table's key-like columns, counted by the source so that no row travels.
-
-    ``table`` holds the parts of its name. One statement counts all columns. If the source refuses it,
-    each column is tried alone, and one that fails again is logged and gets null ``distinct_values``.
-    """
-    table_name = source.quoted(*table)
-    schema = source.query(f"SELECT * FROM {table_name}", database).schema
-    columns = [field.name for field in _key_fields(schema, suffixes)]
-
-    def count(names: Sequence[str]) -> list[int]:
-        arguments = ["*", *(f"DISTINCT {source.quoted(name)}" for name in names)]
-        terms = ", ".join(f"{source.count_function}({argument}) AS n{i}" for i, argument in enumerate(arguments))
-        return [int(n) for n in source.query(f"SELECT {terms} FROM {table_name}", database).first()]
-
-    def count_alone(name: str) -> int | None:
-        try:
-            return count([name])[1]
-        except _SPARK_ERRORS as error:
-            log.error("Counting %s.%s failed: %s", table_name, name, type(error).__name__)
-            return None
-
-    try:
-        total_rows, *distinct = count(columns)
-    except _SPARK_ERRORS:
-        (total_rows,), distinct = count([]), [count_alone(name) for name in columns]
-    counts = [(name, total_rows, n) for name, n in zip(columns, distinct, strict=True)]
-    return literal_frame(source.spark, counts, _SOURCE_COUNTS)

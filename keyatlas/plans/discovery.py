@@ -19,6 +19,8 @@ from keyatlas.operators.upsert import PROFILE_MERGE, upsert_changed
 from keyatlas.rules import COMPUTED_SCORE_LABELS, LabelRules, ProfileRules, RegistryRules, ScoreRules
 from keyatlas.schemas import COLUMN_NAMES, GAPS, LINKED_PROFILE, LOOKUP_CATALOG, PROFILE
 from keyatlas.sources.inputs import Inputs
+from keyatlas.sources.sql import JdbcSource
+from keyatlas.sources.system_views import system_views
 from keyatlas.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -70,18 +72,30 @@ class Discovery:
         self.catalog = StoredTable(spark, f"{output}/lookup_catalog", LOOKUP_CATALOG)
         self.gaps = StoredTable(spark, f"{output}/register_gaps", GAPS)
 
-    def run(self, inputs: Inputs, load_time: datetime | None = None, check_register: bool = True) -> DiscoveryResult:
+    def run(
+        self,
+        inputs: Inputs,
+        load_time: datetime | None = None,
+        *,
+        source: JdbcSource | None = None,
+        check_register: bool = True,
+    ) -> DiscoveryResult:
         """Do all steps for the tables that the registry lists. ``load_time`` defaults to now."""
-        self.merge_profile(self.measure(inputs), load_time)
+        self.merge_profile(self.measure(inputs, source), load_time)
         catalog = self.build_catalog()
         if not check_register:
             return DiscoveryResult(catalog, None)
         return DiscoveryResult(catalog, self.report_gaps(inputs.register(self.options.register_payload)))
 
-    def measure(self, inputs: Inputs) -> DataFrame:
-        """The key profile of the listed tables, without a load time."""
-        tables = listed_tables(inputs["ingest_registry"], inputs.catalog, self.options.registry)
-        return profile_keys(tables, inputs.catalog, inputs["source_rows"], self.options.profile)
+    def measure(self, inputs: Inputs, source: JdbcSource | None = None) -> DataFrame:
+        """The key profile of the listed tables, without a load time.
+
+        With a ``source``, the catalog and the counts come from that server instead of from ``inputs``.
+        """
+        rules = self.options.registry
+        catalog = system_views(source, rules.databases or [source.database]) if source else inputs.catalog
+        tables = listed_tables(inputs["ingest_registry"], catalog, rules)
+        return profile_keys(tables, catalog, source or inputs["source_rows"], self.options.profile)
 
     def merge_profile(self, measured: DataFrame, load_time: datetime | None = None) -> None:
         """Stage ``measured`` in place of any leftovers, and merge it into the stored profile.

@@ -3,7 +3,6 @@
 import logging
 import re
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from keyatlas.operators.checks import require_passed
 from keyatlas.operators.frames import literal_frame
 from keyatlas.schemas import BIGINT, BOOLEAN, STRING, struct_of
+from keyatlas.session import side_by_side
 from keyatlas.sources.exports import write_json_lines
 from keyatlas.sources.sql import SqlSource
 
@@ -64,8 +64,7 @@ def run_checks(
     """
     if not re.fullmatch(r"[\w.+-]+", run_id):
         raise ValueError(f"The run id must be usable as a folder name: {run_id!r}")
-    with ThreadPoolExecutor(_CHECKS_AT_ONCE) as pool:
-        results = list(pool.map(partial(run_check, source), checks))
+    results = side_by_side(source.spark, (partial(run_check, source, check) for check in checks), _CHECKS_AT_ONCE)
     for result in results if log_results else ():
         log.log(logging.INFO if result.passed else logging.WARNING, "%s", result)
     records = literal_frame(source.spark, results, _RESULTS).coalesce(1)

@@ -5,15 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from keyatlas.operators.catalog import select_key_columns
+from keyatlas.operators.linking import link_profile
 from keyatlas.operators.profile import conform_profile
+from keyatlas.operators.register import select_candidates
 from keyatlas.operators.registry import listed_tables
-from keyatlas.operators.upsert import PROFILE_MERGE, accepted_records
+from keyatlas.operators.scoring import label_lookups
+from keyatlas.operators.upsert import PROFILE_MERGE, accepted_records, current_versions
 from keyatlas.rules import RegistryRules
-from keyatlas.scratch import new_folder
+from keyatlas.scratch import materialize, new_folder
+from keyatlas.sources.files import TableName, folder_resolver, resolve_all
 from keyatlas.sources.inputs import Inputs
 
 # The databases whose tables are profiled unless a job is told otherwise.
 DATABASES = ("FreightCore", "DepotOps", "PartnerHub")
+# The typed table files that lie beside the other inputs.
+FILE_TABLES = (
+    "region", "nation", "customer", "supplier", "part", "orders", "lineitem",
+    "events", "documents", "embeddings", "pages", "benchmark", "labels", "conversations",
+)
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
@@ -33,3 +42,21 @@ def key_columns(inputs: Inputs) -> DataFrame:
 def accepted_loads(inputs: Inputs) -> DataFrame:
     """The usable handed-over records: all four names present, measures as numbers, one per column and load."""
     return accepted_records(conform_profile(inputs["profile_loads"]), PROFILE_MERGE)
+
+
+def linked_loads(inputs: Inputs) -> DataFrame:
+    """The profile that merging all handed-over loads gives, linked."""
+    return link_profile(materialize(current_versions(accepted_loads(inputs), PROFILE_MERGE)))
+
+
+def stored_candidates(inputs: Inputs) -> DataFrame:
+    """The candidate lookup keys of the stored catalog as it stands, once per row that points at them."""
+    return select_candidates(label_lookups(inputs["stored_catalog"]))
+
+
+def table_files(
+    spark: SparkSession, folder: str, tables: Sequence[str], database: str = "files", schema: str = "main"
+) -> dict[TableName, DataFrame]:
+    """The files ``<table>.parquet`` of ``folder``, with their own schemas, as the tables of one schema."""
+    names = [TableName(database, schema, table) for table in tables]
+    return resolve_all(spark, names, folder_resolver(spark, folder, "{table}.parquet"))

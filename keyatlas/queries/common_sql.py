@@ -1,8 +1,10 @@
 """Common table expressions that the DuckDB statements share. They favour plainness over speed."""
 
-NAMES = "database_name, schema_name, table_name, column_name"
+TABLE = "database_name, schema_name, table_name"
+NAMES = f"{TABLE}, column_name"
 POINTER = "database_name_pk, schema_name_pk, table_name_pk, column_name_pk"
 MEASURES = "is_pk, total_rows, distinct_values"
+METRICS = "pk_num_fk_columns, pk_size_class, pk_name_score, pk_avg_fk_ratio, pk_lookup_score"
 
 TABLES = """
 tables AS (SELECT * FROM cat_tables JOIN cat_schemas USING (schema_id))"""
@@ -47,12 +49,13 @@ value_counts AS (
 )"""
 
 
-def _member(name: str) -> str:
+def member(name: str) -> str:
+    return f"if(json_type(document, '$.{name}') IN ('OBJECT', 'ARRAY'), NULL, document ->> '$.{name}')"
+
+
+def _stripped(name: str) -> str:
     space = r"[\t-\r\x{85}\p{Z}]+"
-    return f"""
-        CASE WHEN json_type(document, '$.{name}') NOT IN ('OBJECT', 'ARRAY')
-             THEN regexp_replace(json_extract_string(document, '$.{name}'), '^{space}|{space}$', '', 'g')
-        END AS {name}"""
+    return f"regexp_replace({member(name)}, '^{space}|{space}$', '', 'g') AS {name}"
 
 
 ENTRIES = f"""
@@ -63,7 +66,7 @@ documents_ AS (
 ),
 entries AS (
     SELECT *, coalesce(source_type = 'sqlserver' AND table_type = 'extraction', false) AS tagged,
-        {_member("database_name")}, {_member("schema_name")}, {_member("table_name")}
+        {_stripped("database_name")}, {_stripped("schema_name")}, {_stripped("table_name")}
     FROM documents_
 )"""
 
@@ -185,3 +188,20 @@ def replaced(condition: str, values: dict[str, str]) -> str:
     """The select list of all columns of ``t``, with new ``values`` where ``condition`` holds."""
     cases = (f"CASE WHEN {condition} THEN {value} ELSE t.{name} END AS {name}" for name, value in values.items())
     return f"t.* REPLACE ({', '.join(cases)})"
+
+
+SEEDED = f"""
+seeded AS (
+    SELECT {replaced(f"is_pk = 1 AND coalesce({POINTER}) IS NULL", {f"{n}_pk": n for n in NAMES.split(", ")})}
+    FROM stored_catalog t
+)"""
+
+
+def with_owner_table(relation: str) -> str:
+    """``filled``: the relation after unlinked non-key rows have taken their donor's table pointer."""
+    is_unlinked = "t.is_pk = 0 AND coalesce(t.database_name_pk, t.schema_name_pk, t.table_name_pk) IS NULL"
+    return f"""{donors(relation)},
+filled AS (
+    SELECT {replaced(is_unlinked, {f"{name}_pk": f"d.{name}_pk" for name in TABLE.split(", ")})}
+    FROM {relation} t LEFT JOIN donors d USING ({TABLE})
+)"""

@@ -10,21 +10,16 @@ from keyatlas.functions.names import without_table_letter
 from keyatlas.operators.frames import literal_frame
 from keyatlas.operators.typed_profile import profile_tables
 from keyatlas.plans.discovery import Discovery, DiscoveryOptions, DiscoveryResult
-from keyatlas.queries.common import DATABASES, output_folder
+from keyatlas.queries.common import DATABASES, FILE_TABLES, output_folder, table_files
 from keyatlas.rules import RegistryRules, ScoreRules
 from keyatlas.schemas import NAMED_COLUMN
-from keyatlas.sources.files import TableName, folder_resolver, resolve_all
 from keyatlas.sources.inputs import Inputs
 
 LOAD_TIME = datetime(2025, 3, 1, tzinfo=UTC)
 INTERRUPTED_LOAD_TIME = datetime(2025, 2, 1, tzinfo=UTC)
 FILES_LOAD_TIME = datetime(2024, 1, 1, tzinfo=UTC)
 
-# The typed table files. The first column of each is its primary key, unless the table is keyless.
-FILE_TABLES = (
-    "region", "nation", "customer", "supplier", "part", "orders", "lineitem",
-    "events", "documents", "embeddings", "pages", "benchmark", "labels", "conversations",
-)
+# The first column of a table file is its primary key, except in these.
 KEYLESS_FILE_TABLES = ("lineitem", "labels")
 
 
@@ -134,8 +129,7 @@ def discover_lookups_in_files(
 
     Its columns carry a letter for their table (``o_custkey``), and keys end in "id" or "key".
     """
-    names = [TableName(database, schema, table) for table in tables]
-    frames = resolve_all(names, folder_resolver(spark, folder, "{table}.parquet"))
+    frames = table_files(spark, folder, tables, database, schema)
     declared = [(*name, frame.columns[0]) for name, frame in frames.items() if name.table not in keyless_tables]
     measured = profile_tables(frames, literal_frame(spark, declared, NAMED_COLUMN), suffixes=("id", "key"))
 

@@ -9,12 +9,11 @@ from keyatlas.queries.common_sql import (
     FRESHLY_LABELLED,
     MEASURES,
     NAMES,
-    donors,
     gaps,
     listed,
     measured,
-    replaced,
     scored,
+    with_owner_table,
 )
 
 _MARCH = "TIMESTAMPTZ '2025-03-01 00:00:00+00'"
@@ -31,13 +30,8 @@ DISCOVER_AND_REPORT_GAPS = f"WITH {_catalog()}, {gaps()} SELECT * FROM gaps"
 
 DISCOVER_GAPS_ALL_ENTRIES = f"WITH {_catalog('true')}, {gaps(fold='')} SELECT * FROM gaps"
 
-_TABLE_POINTER = ("database_name_pk", "schema_name_pk", "table_name_pk")
-_LACKS_POINTER = "t.is_pk = 0 AND coalesce(t.database_name_pk, t.schema_name_pk, t.table_name_pk) IS NULL"
-
 DISCOVER_LOOKUPS_OWNER_TABLES = f"""
-WITH {_catalog()}, {donors("labelled")}
-SELECT {replaced(_LACKS_POINTER, {name: f"d.{name}" for name in _TABLE_POINTER})}
-FROM (SELECT * EXCLUDE (as_of) FROM labelled) t LEFT JOIN donors d USING (database_name, schema_name, table_name)
+WITH {_catalog()}, {with_owner_table("labelled")} SELECT * EXCLUDE (as_of) FROM filled
 """
 
 DISCOVER_LOOKUPS_RESTART = f"""

@@ -5,11 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from keyatlas.operators import history
-from keyatlas.operators.linking import link_profile
 from keyatlas.operators.scoring import score_profile, top_lookups
-from keyatlas.operators.upsert import PROFILE_MERGE, current_versions, versions
+from keyatlas.operators.upsert import PROFILE_MERGE, versions
 from keyatlas.plans.merging import ProfileStore
-from keyatlas.queries.common import accepted_loads, output_folder
+from keyatlas.queries.common import accepted_loads, linked_loads, output_folder
 from keyatlas.rules import ScoreRules
 from keyatlas.schemas import LINKED_PROFILE, SCORED_CATALOG
 from keyatlas.scratch import materialize
@@ -17,10 +16,6 @@ from keyatlas.sources.inputs import Inputs
 from keyatlas.sources.tables import StoredTable
 
 
-def _linked_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return link_profile(materialize(current_versions(accepted_loads(Inputs(spark, folder)), PROFILE_MERGE)))
-
-
 def stage_profile_records(
     spark: SparkSession, folder: str, output: str | None = None, renames: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -44,7 +39,7 @@ def merge_profile_loads(spark: SparkSession, folder: str, output: str | None = N
 def link_keys(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the merged profile with the primary key that each column appears to refer to by its name."""
     table = StoredTable(spark, output_folder(spark, output, "linked_profile"), LINKED_PROFILE)
-    return table.replace(_linked_profile(spark, folder))
+    return table.replace(linked_loads(Inputs(spark, folder)))
 
 
 def score_lookup_catalog(
@@ -52,12 +47,12 @@ def score_lookup_catalog(
 ) -> DataFrame:
     """Rebuild the lookup catalog from the linked profile, scoring how lookup-like each primary key is."""
     table = StoredTable(spark, output_folder(spark, output, "lookup_catalog"), SCORED_CATALOG)
-    return table.replace(score_profile(materialize(_linked_profile(spark, folder)), rules))
+    return table.replace(score_profile(materialize(linked_loads(Inputs(spark, folder))), rules))
 
 
 def top_lookup_tables(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """Rank the ``n`` most lookup-like primary keys of each database, with how many tables use them."""
-    return top_lookups(materialize(_linked_profile(spark, folder)), n)
+    return top_lookups(materialize(linked_loads(Inputs(spark, folder))), n)
 
 
 def validate_profile_loads(spark: SparkSession, folder: str) -> DataFrame:

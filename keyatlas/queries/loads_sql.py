@@ -1,8 +1,7 @@
 """What the jobs on handed-over loads return, in DuckDB SQL."""
 
-from keyatlas.queries.common_sql import FRESHLY_LABELLED, MEASURES, NAMES, POINTER, scored
+from keyatlas.queries.common_sql import FRESHLY_LABELLED, MEASURES, NAMES, POINTER, TABLE, scored
 
-_TABLE = "database_name, schema_name, table_name"
 _IS_NAMED = "(database_name || schema_name || table_name || column_name) IS NOT NULL"
 
 
@@ -69,11 +68,11 @@ PROFILE_CHANGE_HISTORY = f"WITH {_VERSIONS} SELECT {NAMES}, {MEASURES}, load_ts
 PROFILE_DRIFT = f"""
 WITH {_ACCEPTED},
 steps AS (
-    SELECT {_TABLE}, lag(load_ts) OVER (PARTITION BY {_TABLE} ORDER BY load_ts) AS earlier, load_ts
-    FROM (SELECT DISTINCT {_TABLE}, load_ts FROM accepted) QUALIFY earlier IS NOT NULL
+    SELECT {TABLE}, lag(load_ts) OVER (PARTITION BY {TABLE} ORDER BY load_ts) AS earlier, load_ts
+    FROM (SELECT DISTINCT {TABLE}, load_ts FROM accepted) QUALIFY earlier IS NOT NULL
 ),
-old AS (SELECT * FROM (SELECT {NAMES}, {MEASURES}, load_ts AS earlier FROM accepted) JOIN steps USING ({_TABLE}, earlier)),
-new AS (SELECT * FROM accepted JOIN steps USING ({_TABLE}, load_ts))
+old AS (SELECT * FROM (SELECT {NAMES}, {MEASURES}, load_ts AS earlier FROM accepted) JOIN steps USING ({TABLE}, earlier)),
+new AS (SELECT * FROM accepted JOIN steps USING ({TABLE}, load_ts))
 SELECT {NAMES}, load_ts,
        CASE WHEN old.earlier IS NULL THEN 'added' WHEN new.earlier IS NULL THEN 'dropped'
             WHEN new.is_pk <> old.is_pk THEN 'key_changed' WHEN new.total_rows < old.total_rows THEN 'rows_fell'
@@ -101,11 +100,11 @@ WHERE is_pk = 1 AND old_class <> lookup_class
 FORECAST_TABLE_GROWTH = f"""
 WITH {_ACCEPTED},
 points AS (
-    SELECT {_TABLE}, max(total_rows) AS y,
-           (epoch_us(load_ts) - max(epoch_us(load_ts)) OVER (PARTITION BY {_TABLE})) / 86400e6 AS x
-    FROM accepted WHERE total_rows >= 0 GROUP BY {_TABLE}, load_ts
+    SELECT {TABLE}, max(total_rows) AS y,
+           (epoch_us(load_ts) - max(epoch_us(load_ts)) OVER (PARTITION BY {TABLE})) / 86400e6 AS x
+    FROM accepted WHERE total_rows >= 0 GROUP BY {TABLE}, load_ts
 )
-SELECT {_TABLE}, count(*) AS n_loads, regr_slope(y, x) AS rows_per_day,
+SELECT {TABLE}, count(*) AS n_loads, regr_slope(y, x) AS rows_per_day,
        greatest(0, regr_intercept(y, x) + 30 * regr_slope(y, x)) AS forecast_rows
 FROM points GROUP BY ALL HAVING count(*) >= 3
 """

@@ -1,5 +1,7 @@
 """Jobs that learn from the data. The supervised ones hold every fifth schema out of training and score all."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyatlas.learning.anomalies import suspect_measures
@@ -14,9 +16,9 @@ from keyatlas.sources.inputs import Inputs
 def learn_lookup_score(
     spark: SparkSession, folder: str, output: str | None = None, hold_out_every: int = 5
 ) -> DataFrame:
-    """Learn the lookup score from what people have registered, and save the model in the new folder ``output``."""
+    """Learn the lookup score from what people have registered, and save the model below ``output``."""
     inputs = Inputs(spark, folder)
-    model_path = f"{output_folder(spark, output, 'lookup_score')}/model"
+    model_path = f"{output_folder(spark, output, 'lookup_score')}/model-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     return learn_lookup_tables(inputs.catalog, inputs["lookup_register"], held_out_schemas(hold_out_every), model_path)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyatlas.operators import pointers, register
 from keyatlas.operators.scoring import label_lookups
 from keyatlas.plans.merging import add_open_entries
-from keyatlas.queries.common import output_folder
+from keyatlas.queries.common import output_folder, stored_candidates
 from keyatlas.rules import LabelRules
 from keyatlas.schemas import GAPS
 from keyatlas.sources.exports import read_numbered_lines, write_sorted_lines
@@ -21,10 +21,6 @@ def _stored_copy(spark: SparkSession, folder: str, name: str, output: str | None
     return table
 
 
-def _candidates(inputs: Inputs) -> DataFrame:
-    return register.select_candidates(label_lookups(inputs["stored_catalog"]))
-
-
 def propagate_pk_info(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Point unpointed primary keys at themselves, then copy each key's measures and metrics to its referrers."""
     table = _stored_copy(spark, folder, "stored_catalog", output)
@@ -45,10 +41,10 @@ def classify_lookups(
     return table.replace(label_lookups(table.read(), rules))
 
 
-def report_unregistered(spark: SparkSession, folder: str, exact_names: bool = False) -> DataFrame:
+def report_unregistered(spark: SparkSession, folder: str) -> DataFrame:
     """List the candidate lookup keys that are missing from the register or have nothing filled in."""
     inputs = Inputs(spark, folder)
-    return register.find_gaps(_candidates(inputs), inputs["lookup_register"], exact_names)
+    return register.find_gaps(stored_candidates(inputs), inputs["lookup_register"])
 
 
 def gap_alert_message(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -68,7 +64,7 @@ def export_lookup_names(spark: SparkSession, folder: str, output: str | None = N
 def sync_register(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Add the missing candidates to the register as open entries for people to fill in."""
     table = _stored_copy(spark, folder, "lookup_register", output)
-    return add_open_entries(table, _candidates(Inputs(spark, folder)))
+    return add_open_entries(table, stored_candidates(Inputs(spark, folder)))
 
 
 def audit_register(spark: SparkSession, folder: str) -> DataFrame:

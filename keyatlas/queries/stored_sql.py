@@ -3,8 +3,10 @@
 from keyatlas.queries.common_sql import (
     CANDIDATES,
     CATALOG,
+    METRICS,
     NAMES,
     POINTER,
+    SEEDED,
     donors,
     gaps,
     labelled,
@@ -14,16 +16,13 @@ from keyatlas.queries.common_sql import (
 )
 
 _NAME_LIST = NAMES.split(", ")
-_METRICS = ["pk_num_fk_columns", "pk_size_class", "pk_name_score", "pk_avg_fk_ratio", "pk_lookup_score"]
+_METRICS = METRICS.split(", ")
 _POINTS_AT = " AND ".join(f"t.{name}_pk = k.{name}" for name in _NAME_LIST)
 _LABELLED = labelled("stored_catalog")
 _COPIES = {f"{name}_pk": f"k.{name}" for name in ("is_pk", "total_rows", "distinct_values", "load_ts")}
 
 PROPAGATE_PK_INFO = f"""
-WITH seeded AS (
-    SELECT {replaced(f"is_pk = 1 AND coalesce({POINTER}) IS NULL", {f"{name}_pk": name for name in _NAME_LIST})}
-    FROM stored_catalog t
-)
+WITH {SEEDED}
 SELECT {replaced("k.is_pk = 1", _COPIES | {name: f"k.{name}" for name in _METRICS})}
 FROM seeded t LEFT JOIN (SELECT DISTINCT * FROM stored_catalog WHERE is_pk = 1) k ON {_POINTS_AT}
 """

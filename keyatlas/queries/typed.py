@@ -9,9 +9,8 @@ from keyatlas.operators.typed_profile import profile_tables
 from keyatlas.operators.upsert import MergeSpec
 from keyatlas.plans.merging import merge_extractions
 from keyatlas.plans.source_checks import Check, run_checks
-from keyatlas.queries.common import output_folder
+from keyatlas.queries.common import output_folder, table_files
 from keyatlas.schemas import MEASURES, NAMED_COLUMN
-from keyatlas.sources.files import TableName, folder_resolver, resolve_all
 from keyatlas.sources.inputs import Inputs
 from keyatlas.sources.sql import FrameSource
 
@@ -35,9 +34,8 @@ def profile_typed_columns(
     spark: SparkSession, folder: str, table: str = "carrier_bills", primary_key: Sequence[str] = BILL_MERGE.keys
 ) -> DataFrame:
     """Profile the key-like columns of one typed table, each compared in its own type."""
-    name = TableName("files", "main", table)
-    declared = literal_frame(spark, [(*name, column) for column in primary_key], NAMED_COLUMN)
-    frames = resolve_all([name], folder_resolver(spark, folder, "{table}.parquet"))
+    frames = table_files(spark, folder, [table])
+    declared = literal_frame(spark, [(*name, column) for name in frames for column in primary_key], NAMED_COLUMN)
     return profile_tables(frames, declared).select("column_name", *MEASURES)
 
 

@@ -1,7 +1,9 @@
 """A Spark session with settings that suit these jobs. Any other session gives the same results."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -9,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Beyond 2,000 shuffle partitions block sizes are averaged, which would hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A task meets thousands of columns. Beyond this many sketches Spark would sort all its cells instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "262144",
     # Recording a Python call site for every column expression is most of the time spent on building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A discovery run generates more classes than the default cache of 100 holds.
@@ -20,3 +24,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. Without ``master`` it runs wherever ``spark-submit`` points it."""
     builder = SparkSession.builder.appName("keyatlas").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
+    """Run independent Spark actions concurrently, in the caller's job group, and return their results in order."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

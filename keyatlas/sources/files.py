@@ -1,14 +1,13 @@
 """Finding a typed source table by its three-part name."""
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keyatlas.functions.names import backticked
-
-_SCHEMA_READERS = 16
+from keyatlas.session import side_by_side
 
 
 class TableName(NamedTuple):
@@ -40,7 +39,6 @@ def catalog_resolver(spark: SparkSession) -> Resolver:
     return resolve
 
 
-def resolve_all(names: Sequence[TableName], resolve: Resolver) -> dict[TableName, DataFrame]:
+def resolve_all(spark: SparkSession, names: Sequence[TableName], resolve: Resolver) -> dict[TableName, DataFrame]:
     """Open many tables side by side. Opening one reads no rows, but waits for its schema."""
-    with ThreadPoolExecutor(_SCHEMA_READERS) as pool:
-        return dict(zip(names, pool.map(resolve, names), strict=True))
+    return dict(zip(names, side_by_side(spark, (partial(resolve, name) for name in names)), strict=True))

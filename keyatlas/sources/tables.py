@@ -13,7 +13,7 @@ lists what earlier runs left behind, for the site's own retention job.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -25,6 +25,7 @@ from keyatlas.operators.frames import empty_frame, top_per_group, union_all
 
 _FULL, _MORE, _DROPPED = "full", "more", "dropped"
 _VERSION_NAME = re.compile(rf"(\d+)-({_FULL}|{_MORE}|{_DROPPED})-(\w+)")
+_MAX_FOLDERS = 16
 
 
 class _Version(NamedTuple):
@@ -63,7 +64,7 @@ class StoredTable:
 
     def last_label(self) -> str | None:
         """The label of the latest write. Streams use it to recognise a batch that they stored before."""
-        latest = next(filter(self._is_complete, reversed(self._listed())), None)
+        latest = self._latest(self._listed())
         return latest.label if latest else None
 
     def read(self) -> DataFrame:
@@ -83,13 +84,20 @@ class StoredTable:
         """Add ``rows``, creating the table if it is absent. Returns the added rows as read back."""
         return self._read([self._write(rows, _MORE, label)])
 
+    def compact(self, max_folders: int = _MAX_FOLDERS) -> None:
+        """Rewrite the table as one subfolder once appends have given it ``max_folders``."""
+        if len(self._current()) >= max_folders:
+            self.replace(self.read(), label=self.last_label())
+
     def drop(self) -> None:
         """Make the table absent. Files of earlier runs are hidden behind a marker, not deleted."""
-        markers = []
-        if set(self._listed()) - set(self._written):
-            markers.append(self._next_version(_DROPPED, None))
-            self._save(self.spark.range(0).select(F.lit("")).write.format("text"), markers[0])
-        self._delete_own(keep=markers)
+        earlier = self._latest(version for version in self._listed() if version not in self._written)
+        if earlier and earlier.kind != _DROPPED:
+            self._save(self.spark.range(0).select(F.lit("")).write.format("text"), self._next_version(_DROPPED, None))
+        self._delete_own(keep=[])
+
+    def _latest(self, versions: Iterable[_Version]) -> _Version | None:
+        return next(filter(self._is_complete, sorted(versions, reverse=True)), None)
 
     def _folder(self, version: _Version) -> str:
         return f"{self.path}/{version.name}"
@@ -147,16 +155,12 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per key, where an update writes only the rows that changed.
 
-    Reading takes each key from the latest subfolder that has it. Once there are ``max_folders`` of them,
-    they are rewritten as one.
+    Reading takes each key from the latest subfolder that has it. Now and then they are rewritten as one.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], max_folders: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self.max_folders = max_folders
 
     def read(self) -> DataFrame:
         versions = self._current()
@@ -168,5 +172,4 @@ class KeyedTable(StoredTable):
     def upsert(self, changes: DataFrame, *, label: str | None = None) -> None:
         """Insert or overwrite rows. ``changes`` holds each key at most once."""
         self.append(changes, label=label)
-        if len(self._current()) >= self.max_folders:
-            self.replace(self.read(), label=label)
+        self.compact()

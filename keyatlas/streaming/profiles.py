@@ -43,13 +43,14 @@ class ProfileFeed:
         history = join_lookup(self.records.read(), touched, COLUMN_NAMES, "semi", spread_by=PROFILE.names)
         current = current_versions(accepted_records(history, PROFILE_MERGE), PROFILE_MERGE)
         self.table.upsert(touched.join(current, list(COLUMN_NAMES), "left"), label=label)
+        self.records.compact()
 
 
 class KeyCounts:
     """Exact row, null and distinct counts per column, kept current while rows land.
 
-    The state holds one entry per different value and one per column. A batch costs as much as its own
-    rows, however many came before.
+    The state holds one entry per different value and one per column. So a batch looks up only its own
+    values, and earlier rows are never read again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
