@@ -6,9 +6,16 @@ from pathlib import Path
 import pytest
 
 from keyatlas.session import build_session
+from tests.odd_site import OddSite, write_site
 from tests.support import session_settings
 
 
+def pytest_addoption(parser):
+    parser.addoption("--tables", default="sf0.01", help="the folder of sample tables, inside TEST_DATA_DIR")
+    parser.addoption("--odd-seed", type=int, default=1, help="the seed of the made-up odd tables")
+    parser.addoption("--thorough", action="store_true", help="run every job on empty tables and without broadcasts")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
@@ -38,10 +45,21 @@ def no_broadcasts(spark):
         yield
 
 
-def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="the folder of sample tables, inside TEST_DATA_DIR")
-
-
 @pytest.fixture(scope="session")
 def folder(data_dir, pytestconfig) -> str:
     return str(data_dir / pytestconfig.getoption("--tables"))
+
+
+@pytest.fixture(scope="session")
+def odd_tables(pytestconfig) -> dict[str, list[tuple]]:
+    return OddSite(pytestconfig.getoption("--odd-seed")).tables
+
+
+@pytest.fixture(scope="session")
+def odd_folder(odd_tables, tmp_path_factory) -> str:
+    return write_site(tmp_path_factory.mktemp("odd"), odd_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory) -> str:
+    return write_site(tmp_path_factory.mktemp("empty"), {})
