@@ -9,14 +9,10 @@ from keyatlas.schemas import COLUMN_NAMES
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
-# With fewer growth rates than this, one bad load would decide their median.
-_MIN_RATES = 3
-
-
-def _median(values: Column) -> Column:
-    """The median of a short array, null if it is empty."""
-    ordered, size = F.sort_array(values), F.size(values)
-    return (F.get(ordered, ((size - 1) / 2).cast("int")) + F.get(ordered, (size / 2).cast("int"))) / 2
+# With fewer earlier loads than this, a single bad one would decide growth and noise.
+_MIN_LOADS = 4
+# A count is expected to follow from one of this many counts before it.
+_ANCHORS = 3
 
 
 def suspect_measures(
@@ -29,8 +25,8 @@ def suspect_measures(
     """The row and distinct counts that lie far from what the column's last ``memory`` loads led one to expect.
 
     Only earlier loads are used, so a load can be judged before it is merged. On a log scale, the column's
-    growth is the median of its past rates, and its noise their median deviation, but ``min_noise`` at
-    least. Until there are three rates, growth is taken as 0 and noise as twice that minimum.
+    growth is their Theil-Sen slope, and its noise the median by which a step missed that growth, but
+    ``min_noise`` at least. Until there are four loads, growth is taken as 0 and noise as twice that minimum.
 
     A count is suspect if it is more than ``max_deviation`` times the noise, and ``min_difference``, away
     from each of its last three counts carried forward at that growth. So neither the recovery after a bad
@@ -39,43 +35,78 @@ def suspect_measures(
     Returns the four names, ``load_ts``, ``measure``, ``observed``, ``expected``, ``deviation`` (in units of
     noise) and ``reason``: ``fell``, ``jumped``, or ``negative`` for a count that cannot be right at all.
     """
-    measures = accepted.unpivot([*COLUMN_NAMES, "load_ts"], ["total_rows", "distinct_values"], "measure", "observed")
-    observed, level, day = F.col("observed"), F.col("level"), F.col("day")
-    # Negative counts form a series of their own, so that they teach the real one nothing.
-    series = Window.partitionBy(*COLUMN_NAMES, "measure", observed < 0).orderBy("load_ts")
-    step = F.struct((level - F.lag(level).over(series)).alias("rise"), (day - F.lag(day).over(series)).alias("days"))
-    learned = (
-        measures.where(observed.isNotNull())
-        .withColumns({"level": F.log1p(F.greatest(observed, F.lit(0))), "day": epoch_days("load_ts")})
-        .withColumn("step", step)
-        .withColumns(
-            {
-                "steps": F.collect_list(F.when(F.col("step.days") > 0, F.col("step"))).over(series.rowsBetween(-memory, -1)),
-                "recent": F.collect_list(F.struct(level, day)).over(series.rowsBetween(-3, -1)),
-            }
-        )
-    )
+    observed, past, gap, noise = map(F.col, ("observed", "past", "gap", "noise"))
+    is_negative = observed < 0
+    moved = _with_past(accepted, memory).where(is_negative | (F.col("widest_gap") > max_deviation * min_noise))
 
-    knows_enough = F.size("steps") >= _MIN_RATES
-    growth = F.when(knows_enough, _median(F.transform("steps", lambda s: s["rise"] / s["days"]))).otherwise(0.0)
-    misses = F.transform("steps", lambda s: F.abs(s["rise"] - F.col("growth") * s["days"]))
-    noise = F.when(knows_enough, F.greatest(_MAD_TO_SIGMA * _median(misses), F.lit(min_noise))).otherwise(2 * min_noise)
-    gaps = F.transform("recent", lambda point: level - point["level"] - F.col("growth") * (day - point["day"]))
-    nearest_gap = F.array_min(F.transform(gaps, lambda gap: F.struct(F.abs(gap).alias("size"), gap.alias("gap"))))["gap"]
-    judged = computed_once(computed_once(learned, "growth", growth), "gap", F.when(observed >= 0, nearest_gap))
-    gap, expected = F.col("gap"), F.expm1(level - F.col("gap"))
-    # The first test is implied by the last, and spares most rows the work of finding their noise.
-    is_far = (
-        (F.abs(gap) > max_deviation * min_noise)
-        & (F.abs(observed - expected) >= min_difference)
-        & (F.abs(gap) > max_deviation * noise)
-    )
-    return judged.where((observed < 0) | is_far).select(
+    knows_enough = F.size(past) >= _MIN_LOADS
+    judged = computed_once(moved, "growth", F.when(knows_enough, _theil_sen_slope(past)).otherwise(0.0))
+    judged = computed_once(judged, "gap", F.when(~is_negative, _nearest_gap(past, F.col("point"))))
+    learned_noise = F.greatest(_MAD_TO_SIGMA * _median_miss(past), F.lit(min_noise))
+    judged = computed_once(judged, "noise", F.when(knows_enough, learned_noise).otherwise(2 * min_noise))
+
+    expected = F.expm1(F.col("point.level") - gap)
+    is_far = (F.abs(gap) > max_deviation * noise) & (F.abs(observed - expected) >= min_difference)
+    return judged.where(is_negative | is_far).select(
         *COLUMN_NAMES,
         "load_ts",
         "measure",
         "observed",
         expected.alias("expected"),
         (gap / noise).alias("deviation"),
-        F.when(observed < 0, "negative").when(gap < 0, "fell").otherwise("jumped").alias("reason"),
+        F.when(is_negative, "negative").when(gap < 0, "fell").otherwise("jumped").alias("reason"),
     )
+
+
+def _with_past(accepted: DataFrame, memory: int) -> DataFrame:
+    """One row per count, as a ``point`` (day, log level) with the ``past`` points of its series.
+
+    No slope through past points is steeper than their steepest step. So ``widest_gap`` bounds the gap
+    cheaply, and most counts need no closer look.
+    """
+    observed = F.col("observed")
+    point = F.struct(epoch_days("load_ts").alias("day"), F.log1p(F.greatest(observed, F.lit(0))).alias("level"))
+    # Negative counts form a series of their own, so that they teach the real one nothing.
+    series = Window.partitionBy(*COLUMN_NAMES, "measure", "is_negative").orderBy("load_ts")
+    earlier = series.rowsBetween(-memory, -1)
+    before, now = F.col("before"), F.col("point")
+    steepest = F.zeroifnull(F.max(F.abs(_slope(before, now))).over(earlier))
+    widest_gap = F.abs(now["level"] - before["level"]) + steepest * (now["day"] - before["day"])
+    return (
+        accepted.unpivot([*COLUMN_NAMES, "load_ts"], ["total_rows", "distinct_values"], "measure", "observed")
+        .where(observed.isNotNull())
+        .withColumns({"point": point, "is_negative": observed < 0})
+        .withColumn("before", F.lag(now).over(series))
+        .withColumns({"past": F.collect_list(now).over(earlier), "widest_gap": widest_gap})
+    )
+
+
+def _slope(start: Column, end: Column) -> Column:
+    return F.try_divide(end["level"] - start["level"], end["day"] - start["day"])
+
+
+def _miss(start: Column, end: Column) -> Column:
+    """How far ``end`` lies above ``start`` carried forward at the row's ``growth``."""
+    return end["level"] - start["level"] - F.col("growth") * (end["day"] - start["day"])
+
+
+def _median(values: Column) -> Column:
+    def middle(ordered: Column) -> Column:
+        size = F.size(ordered)
+        return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+
+    return F.transform(F.array(F.sort_array(values)), middle)[0]
+
+
+def _theil_sen_slope(points: Column) -> Column:
+    slopes = F.transform(points, lambda end, i: F.transform(F.slice(points, 1, i), lambda start: _slope(start, end)))
+    return _median(F.flatten(slopes))
+
+
+def _median_miss(points: Column) -> Column:
+    return _median(F.transform(F.slice(points, 2, F.size(points)), lambda end, i: F.abs(_miss(points[i], end))))
+
+
+def _nearest_gap(points: Column, now: Column) -> Column:
+    gaps = F.transform(F.slice(F.reverse(points), 1, _ANCHORS), lambda anchor: _miss(anchor, now))
+    return F.array_min(F.transform(gaps, lambda gap: F.struct(F.abs(gap).alias("size"), gap.alias("gap"))))["gap"]

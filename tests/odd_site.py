@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from keyatlas.schemas import INPUT_SCHEMAS
 
 DATABASES = ["FreightCore", "DepotOps", "Sandbox"]
-SCHEMAS = ["common", "Yard", "v2.sales"]
+SCHEMAS = ["common", "Yard", "v2.sales", "Öl", "old dock"]
 TABLES = ["Dock", "DockType", "dock_type", "Dépôt", "Lane`s Status", "倉庫", "Trip", "_", "Pay]Code"]
 COLUMNS = ["Id", "DockId", "DockTypeID", "dock_type_id", "OriginDockId", "DépôtId", "TripId", "Paid", "Code", "Name"]
 VALUES = [None, "", "-1", "a", "A", "a ", " a", "é", "😀", "line\nbreak", "null", *map(str, range(12))]
@@ -33,10 +33,10 @@ def write_table(path: Path, name: str, rows: list[tuple]) -> None:
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
 
 
-def write_site(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    """Write ``tables`` into ``folder``. Input tables that are not among them are written empty."""
+def write_site(folder: Path, tables: dict[str, list[tuple]], skip: str | None = None) -> str:
+    """Write ``tables``, except ``skip``, into ``folder``. Input tables that are not among them are written empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in INPUT_SCHEMAS:
+    for name in INPUT_SCHEMAS.keys() - {skip}:
         write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
@@ -78,9 +78,9 @@ class OddSite:
             self.tables["cat_key_constraints"].append((next(self._ids), object_id, kind, index_id))
             for ordinal, column_id in enumerate(self.random.sample([*columns, 9], self._pick(1, 1, 1, 2)), 1):
                 self.tables["cat_index_columns"].append((object_id, index_id, column_id, ordinal))
-        for number in range(self._pick(0, 1, 1, 2, 3)):
-            size = self._pick(0, 20, 20, 10_000, 1_000_000, 5_000_000_000)
-            self.tables["cat_partitions"].append((object_id, self._pick(0, 1, 1, 2), number, size))
+        for number in range(self._pick(0, 1, 1, 1, 1, 2)):
+            size = self._pick(0, *[20] * 5, 10_000, 1_000_000, 5_000_000_000)
+            self.tables["cat_partitions"].append((object_id, self._pick(0, 1, 1, 1, 1, 2), number, size))
         for _ in range(self._pick(0, 1, 2, 3)):
             self._add_registry_entry(names)
         self._add_rows(object_id, 1500 if not self.tables["cat_tables"] else self._pick(0, 1, 4, 12, 30, 30, 300))
@@ -98,7 +98,7 @@ class OddSite:
             lambda i: self._pick(*VALUES),
         ]
         makers = self.random.choices(kinds, k=7)
-        has_short_rows = self._pick(True, False, False)
+        has_short_rows = self._pick(True, False, False, False)
         for i in range(n_rows):
             cells = [make(i) for make in makers][: self._pick(7, 7, 7, 3, 0) if has_short_rows else 7]
             for _ in range(self._pick(1, 1, 1, 2)):

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,11 +73,12 @@ def run_sql(folder: Path | str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, folder: Path | str, sql: str) -> None:
-    """The same column names, types and rows as ``sql`` gives."""
+def assert_matches_sql(result: DataFrame, folder: Path | str, sql: str) -> int:
+    """The same column names, types and rows as ``sql`` gives. Returns the number of rows."""
     expected = run_sql(folder, sql)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_rows(result, rows_of(expected))
+    return expected.num_rows
 
 
 @contextmanager
@@ -89,3 +91,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as it was run."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def failing(frame: DataFrame) -> DataFrame:
+    """The same columns, from a job that fails on the first row."""
+    return frame.where(F.raise_error(F.lit("made-up failure")).isNull())

@@ -4,8 +4,15 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from statistics import mean
 
+import pytest
+from pyspark.sql import functions as F
+
+from keyatlas.operators import sketches
+from keyatlas.operators.frames import union_all
+from keyatlas.operators.similarity import nearest_columns
 from keyatlas.queries import estimates, estimates_sql, integrity_sql
-from tests.support import rows_of, run_sql
+from keyatlas.schemas import NUMBERED_COLUMN
+from tests.support import frame_of, rows_of, run_sql
 
 
 def keyed(rows: list[tuple], width: int) -> dict[tuple, tuple]:
@@ -81,3 +88,30 @@ def test_nearest_columns(spark, folder):
     best = {column: max(partners.values()) for column, partners in similar.items()}
     recall = mean(reached.get(column, 0) >= highest - 0.1 for column, highest in best.items() if highest >= 0.6)
     assert recall >= 0.95
+
+
+def table_of(spark, object_id: int, numbers: range):
+    """Landed rows whose first column holds ``numbers``, and whose second holds "hot" in 21% of the rows."""
+    number = F.col("id").cast("string")
+    cells = F.array(number, F.when(F.col("id") % 100 < 21, "hot").when(F.col("id") % 100 < 38, "warm").otherwise(number))
+    rows = spark.range(numbers.start, numbers.stop, numbers.step)
+    return rows.select(F.col("id").alias("row_id"), F.lit(object_id).cast("long").alias("object_id"), cells.alias("cells"))
+
+
+def test_columns_far_larger_than_their_sketches(spark):
+    tables = {1: range(200_000), 2: range(30_000, 210_000), 3: range(199_970, 200_010)}
+    rows = union_all(table_of(spark, *table) for table in tables.items())
+    columns = frame_of(spark, NUMBERED_COLUMN, [(object_id, 1) for object_id in tables])
+
+    counts = rows_of(sketches.estimated_profile(rows, columns), "object_id", "approx_distinct")
+    assert_counts_close([(estimate, len(tables[object_id])) for object_id, estimate in counts])
+
+    links = frame_of(spark, "object_id long, column_id int, target_object_id long, target_column_id int", [(2, 1, 1, 1), (3, 1, 1, 1)])
+    shares = dict(rows_of(sketches.estimated_containment(links, rows), "object_id", "approx_containment"))
+    assert shares == {2: pytest.approx(17 / 18, abs=0.05), 3: 0.75}
+
+    heavy = sketches.heavy_values(rows, frame_of(spark, NUMBERED_COLUMN, [(1, 2)]), min_share=0.2, tolerance=0.02)
+    assert rows_of(heavy, "key_value", "approx_count") == [("hot", pytest.approx(42_000, abs=4000))]
+
+    partners = sorted(rows_of(nearest_columns(rows, columns, 20), "object_id", "partner_object_id", "similarity"))
+    assert partners == [(1, 2, pytest.approx(17 / 21, abs=0.05)), (2, 1, pytest.approx(17 / 21, abs=0.05))]

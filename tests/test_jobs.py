@@ -56,7 +56,8 @@ def comparisons(request, spark, folder, odd_folder, empty_folder):
         session = spark.newSession()
         for setting in settings.get(tables, {}).items():
             session.conf.set(*setting)
-        assert_matches_sql(JOBS[name](session, folders[tables]), folders[tables], STATEMENTS[name])
+        n_rows = assert_matches_sql(JOBS[name](session, folders[tables]), folders[tables], STATEMENTS[name])
+        assert n_rows or tables != "odd", "the odd tables give this job nothing to find"
 
     cases = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)

@@ -1,13 +1,21 @@
 """The learned jobs do well on the schemas that they were not trained on."""
 
+import random
+from datetime import timedelta
 from statistics import mean
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from keyatlas.learning.anomalies import suspect_measures
+from keyatlas.learning.classifier import feature_array, held_out_schemas, predict, train
+from keyatlas.learning.link_targets import learn_targets
 from keyatlas.queries import models, models_sql
-from tests.support import assert_rows, rows_of, run_sql
+from keyatlas.schemas import PROFILE
+from keyatlas.sources.inputs import Inputs
+from tests.support import assert_rows, day, frame_of, rows_of, run_sql
 
 
 def assert_area_under_roc(labelled_scores: list[tuple[bool, float]], bounds: dict[int, float]) -> None:
@@ -63,3 +71,52 @@ def test_clusters_are_tight_and_settled(spark, folder):
     to_own = distances[np.arange(len(points)), own]
     assert to_own.sum() <= 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
     assert (to_own <= distances.min(axis=1)).mean() >= 0.98
+
+
+def test_held_out_declarations_influence_no_prediction(spark, data_dir):
+    inputs = Inputs(spark, data_dir / "sf0.001")
+    held_out = held_out_schemas(5)
+    scrambled = (
+        inputs["cat_columns"]
+        .join(inputs["cat_tables"], "object_id", "left")
+        .withColumn("ref_object_id", F.when(held_out, F.col("object_id")).otherwise(F.col("ref_object_id")))
+        .select(inputs["cat_columns"].columns)
+    )
+    altered = Inputs(spark, inputs.folder, cat_columns=scrambled)
+    first, second = (rows_of(learn_targets(i.catalog, i["source_rows"], held_out)) for i in (inputs, altered))
+    assert sorted(first) == sorted(second)
+
+
+def test_a_single_class_or_no_example_still_gives_probabilities(spark):
+    examples = spark.range(4).select(feature_array([F.col("id")]))
+    for training in (examples, examples.limit(0)):
+        scores = rows_of(predict(train(training, F.lit(True), n_features=1), examples))
+        assert len(scores) == 4 and all(0.5 <= score <= 1 for (score,) in scores)
+
+
+@pytest.mark.parametrize("job", [models.cluster_column_profiles, models.detect_profile_anomalies])
+def test_empty_tables_give_no_rows(spark, empty_folder, job):
+    assert job(spark, empty_folder).isEmpty()
+
+
+def test_spoiled_loads_are_flagged_and_sound_ones_are_not(spark):
+    draw = random.Random(3)
+    records, spoiled = [], []
+    for number in range(150):
+        size, weekly_growth = draw.choice([40, 5000, 10**9]), draw.choice([1, 1.01, 1.25, 0.97])
+        bad_week, factor = draw.randrange(4, 10), draw.choice([1, 1, 0, 0.1, 0.5, 2])
+        for week in range(10):
+            count = round(size * weekly_growth**week * draw.uniform(0.98, 1.02) * (factor if week == bad_week else 1))
+            records.append(("db", "s", str(number), "Id", 1, count, None, day(1) + timedelta(weeks=week)))
+        if factor != 1:
+            spoiled.append((str(number), day(1) + timedelta(weeks=bad_week), "fell" if factor < 1 else "jumped"))
+    records.append(("db", "s", "impossible", "Id", 1, None, -1, day(1)))
+    flagged = suspect_measures(frame_of(spark, PROFILE, records)).select("table_name", "load_ts", "reason")
+    assert_rows(flagged, [*spoiled, ("impossible", day(1), "negative")])
+
+
+def test_a_column_that_always_swings_is_left_alone(spark):
+    counts = {"swings": [1000, 1300, 900, 1250, 950, 1300, 600], "steady": [1000] * 6 + [600]}
+    records = [("db", "s", name, "Id", 1, n, None, day(1 + i)) for name in counts for i, n in enumerate(counts[name])]
+    flagged = suspect_measures(frame_of(spark, PROFILE, records)).where(F.col("load_ts") == day(7))
+    assert_rows(flagged.select("table_name", "observed", "expected"), [("steady", 600, 1000.0)])
