@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DIGEST_CHARACTERS = 64
+
 
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
@@ -34,6 +36,11 @@ def any_changed(old: Column, new: Column, fields: Iterable[str]) -> Column:
     return any_of(~old[field].eqNullSafe(new[field]) for field in fields)
 
 
+def folded(text: Column | str) -> Column:
+    """The text as a case-insensitive source compares it: in lower case, without trailing spaces."""
+    return F.lower(F.rtrim(text))
+
+
 def row_digest(cells: Column | str) -> Column:
     """The SHA-256 of a list of cells, as 32 bytes that can be shuffled in place of a row of any width.
 
@@ -42,6 +49,23 @@ def row_digest(cells: Column | str) -> Column:
     return F.unhex(F.sha2(F.to_json(cells), 256))
 
 
+def digest_words(digest: Column | str, n: int) -> list[Column]:
+    """``n`` independent 64-bit numbers from a digest. Spark aggregates numbers by hashing, but bytes by sorting."""
+    return [F.xxhash64(F.lit(word), digest) for word in range(n)]
+
+
+def short_form(text: Column) -> Column:
+    """A stand-in that is equal where the text is: a short text itself, else its SHA-256 and its length."""
+    digest = F.concat(F.sha2(text, 256), F.length(text))
+    return F.when(F.octet_length(text) > _DIGEST_CHARACTERS, digest).otherwise(text)
+
+
+def full_length(short: Column) -> Column:
+    """The number of characters of the text that a ``short_form`` stands for."""
+    noted = F.substr(short, F.lit(_DIGEST_CHARACTERS + 1)).cast("int")
+    return F.when(F.octet_length(short) > _DIGEST_CHARACTERS, noted).otherwise(F.length(short))
+
+
 def hash_fraction(value: Column | str) -> Column:
     """An evenly spread number in [0, 1) that depends on the value alone, so a repeated task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(value), 11) / float(2**53)

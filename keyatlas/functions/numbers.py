@@ -3,8 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# In Java, \s and \d match ASCII only. Exponents stop at four digits, as longer ones take minutes to expand.
-_NUMERAL = r"\A\s*[+-]?(?=\.?\d)\d*+\.?\d*+(?:[eE][+-]?0*\d{1,4})?\s*\z"
+# In Java, \s and \d match ASCII only.
+_NUMERAL = r"\A\s*[+-]?(?=\.?\d)\d*+\.?\d*+(?:[eE][+-]?\d++)?\s*\z"
+# An exponent of five digits or more would take minutes to expand.
+_HUGE_EXPONENT = r"[eE][+-]?0*+\d{5}"
 
 
 def whole_number(value: Column) -> Column:
@@ -21,5 +23,6 @@ def whole_number(value: Column) -> Column:
         F.when(is_plain, text.try_cast("long"))
         .when(~text.rlike(_NUMERAL), None)
         .when(digits == "", 0)
+        .when(text.rlike(_HUGE_EXPONENT), None)
         .when(digits == F.btrim(number.cast("string"), F.lit("-0")), number)
     )

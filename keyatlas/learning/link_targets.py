@@ -12,8 +12,8 @@ from keyatlas.functions.compare import is_true
 from keyatlas.functions.names import squeezed
 from keyatlas.learning.classifier import feature_array, predict, train
 from keyatlas.operators.catalog import CatalogViews
-from keyatlas.operators.dependencies import SOURCE_AND_TARGET, ValueSets
 from keyatlas.operators.frames import union_all
+from keyatlas.operators.inclusions import SOURCE_AND_TARGET, ValueSets
 from keyatlas.operators.joins import join_lookup
 from keyatlas.schemas import COLUMN_ID
 from keyatlas.scratch import materialize
@@ -41,14 +41,12 @@ def learn_targets(catalog: CatalogViews, rows: DataFrame, held_out: Column, min_
     )
     examples = materialize(_describe(values.overlap(proposals), sources, targets))
     model = train(examples.where(F.isnotnull("label")), F.col("label"), len(_features()), regularization=0.001)
+    likeliest = F.min_by("target_object_id", F.struct(-F.col("probability"), "target_object_id"))
     best = (
         predict(model, examples.drop("label"))
         .where(F.col("probability") > min_confidence)
         .groupBy(*COLUMN_ID)
-        .agg(
-            F.min_by("target_object_id", F.struct(-F.col("probability"), "target_object_id")).alias("predicted_object_id"),
-            F.max("probability").alias("confidence"),
-        )
+        .agg(likeliest.alias("predicted_object_id"), F.max("probability").alias("confidence"))
     )
     return sources.select(*COLUMN_ID, "held_out").join(best, list(COLUMN_ID), "left")
 

@@ -1,9 +1,9 @@
-"""Structure that only the values reveal: inclusions, candidate keys and functional dependencies.
+"""Structure within a table that only the values reveal: candidate keys and functional dependencies.
 
 Each search first rules out what provably cannot hold, then verifies everything else on all rows.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyatlas.functions.compare import hash_fraction
@@ -15,103 +15,7 @@ from keyatlas.operators.landed import cell, column_stats, present_values, value_
 from keyatlas.schemas import COLUMN_ID
 from keyatlas.scratch import materialize
 
-SOURCE_AND_TARGET = [*COLUMN_ID, "target_object_id"]
-
 _PAIR = [*COLUMN_ID, "dependent_column_id"]
-# Votes are whole numbers, so that their sum does not depend on the order of the rows.
-_FULL_VOTE = 1_000_000
-
-
-class ValueSets:
-    """The different values of every catalog column, from one scan, for comparing columns with primary keys.
-
-    A *target* is a table's single-column primary key. Every other column is a *source*.
-    """
-
-    def __init__(self, columns: DataFrame, rows: DataFrame):
-        values = materialize(present_values(rows, columns, column_fields=["schema_id", "is_whole_key"]).distinct())
-        sizes = materialize(values.groupBy(*COLUMN_ID, "is_whole_key").count())
-        as_target = F.col("object_id").alias("target_object_id")
-        self.source_values = values.where(~F.col("is_whole_key")).drop("is_whole_key")
-        self.target_values = values.where("is_whole_key").select("schema_id", "value", as_target)
-        self.source_sizes = sizes.where(~F.col("is_whole_key")).select(*COLUMN_ID, F.col("count").alias("n_distinct"))
-        self.target_sizes = sizes.where("is_whole_key").select(as_target, F.col("count").alias("n_target_values"))
-
-    def possible_inclusions(self, min_percent: float, min_values: int) -> DataFrame:
-        """The pairs in one schema where the target may hold ``min_percent`` of the source's values. None is missed.
-
-        If a target may lack m of a source's values, it holds one of any m + 1. So only a source's rarest
-        values look for targets, and a value that every key holds, such as 0, does not pair all columns
-        with all keys.
-        """
-        if not 0 < min_percent <= 100:
-            raise ValueError(f"min_percent must be above 0 and at most 100, not {min_percent}")
-        in_schema = ["schema_id", "value"]
-        holders = self.target_values.groupBy(in_schema).agg(F.count("*").alias("n_holders"))
-        held = materialize(join_lookup(self.source_values, holders, in_schema, spread_by=COLUMN_ID))
-
-        # One row per source and degree of rarity, so the window is short even for a huge column.
-        commonest_first = Window.partitionBy(*COLUMN_ID).orderBy(F.desc("n_holders"))
-        needed = F.ceil(F.col("n_distinct") * min_percent / 100)
-        cuts = (
-            held.groupBy(*COLUMN_ID, "n_holders")
-            .count()
-            .withColumn("n_as_common", F.sum("count").over(commonest_first))
-            .join(self.source_sizes.where(F.col("n_distinct") >= min_values), list(COLUMN_ID))
-            .withColumn("needed_hits", needed - (F.col("n_as_common") - F.col("count")))
-            .where(F.col("needed_hits").between(1, F.col("count")))
-            .select(*COLUMN_ID, F.col("n_holders").alias("max_holders"), "needed_hits")
-        )
-        probes = join_lookup(held, cuts, COLUMN_ID, spread_by=["value"]).where("n_holders <= max_holders")
-        return (
-            join_lookup(probes, self.target_values, in_schema, spread_by=COLUMN_ID)
-            .groupBy(*SOURCE_AND_TARGET, "needed_hits")
-            .count()
-            .where(F.col("count") >= F.col("needed_hits"))
-            .select(SOURCE_AND_TARGET)
-        )
-
-    def likeliest_targets(self) -> DataFrame:
-        """For each source the target in its schema that its values speak for most, if any holds one of them.
-
-        A value votes for the smallest key that holds it, and counts less the more keys do. So there is one
-        vote per value, and columns are never paired with all keys.
-        """
-        sized = join_lookup(self.target_values, self.target_sizes, ["target_object_id"], spread_by=["value"])
-        ballots = sized.groupBy("schema_id", "value").agg(
-            F.min(F.struct("n_target_values", "target_object_id"))["target_object_id"].alias("target_object_id"),
-            (_FULL_VOTE / F.count("*")).cast("long").alias("vote"),
-        )
-        return (
-            join_lookup(self.source_values, ballots, ["schema_id", "value"], spread_by=COLUMN_ID)
-            .groupBy(SOURCE_AND_TARGET)
-            .agg(F.sum("vote").alias("votes"))
-            .groupBy(*COLUMN_ID)
-            .agg(F.max(F.struct("votes", "target_object_id"))["target_object_id"].alias("target_object_id"))
-        )
-
-    def overlap(self, pairs: DataFrame) -> DataFrame:
-        """Add ``n_distinct``, ``n_shared`` and ``n_target_values`` to different source and target pairs."""
-        pairs = materialize(pairs)
-        offered = join_lookup(self.source_values, pairs.select(SOURCE_AND_TARGET), COLUMN_ID, spread_by=["value"])
-        target_value = ["target_object_id", "value"]
-        shared = (
-            join_lookup(offered, self.target_values.select(target_value), target_value, "semi", spread_by=COLUMN_ID)
-            .groupBy(SOURCE_AND_TARGET)
-            .agg(F.count("*").alias("n_shared"))
-        )
-        measured = pairs.join(shared, SOURCE_AND_TARGET, "left")
-        measured = join_lookup(measured, self.source_sizes, COLUMN_ID, "left", spread_by=["target_object_id"])
-        measured = join_lookup(measured, self.target_sizes, ["target_object_id"], "left", spread_by=COLUMN_ID)
-        counts = ["n_distinct", "n_shared", "n_target_values"]
-        return measured.select(*pairs.columns, *counts).fillna(0, counts)
-
-
-def inclusions(catalog: CatalogViews, rows: DataFrame, min_percent: float, min_values: int = 2) -> DataFrame:
-    """The columns of which a primary key in their schema holds at least ``min_percent`` of the different values."""
-    sets = ValueSets(catalog.columns, rows)
-    measured = sets.overlap(sets.possible_inclusions(min_percent, min_values))
-    return measured.where(F.col("n_shared") * 100 >= F.col("n_distinct") * min_percent)
 
 
 def _witness_rows(rows: DataFrame, stats: DataFrame, density: int) -> DataFrame:

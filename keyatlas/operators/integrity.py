@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyatlas.functions.compare import row_digest
+from keyatlas.functions.blocks import count_values, in_both
+from keyatlas.functions.compare import any_of, digest_words, row_digest
 from keyatlas.operators.catalog import CatalogViews
 from keyatlas.operators.joins import join_lookup
-from keyatlas.operators.landed import cell, present_values, value_counts
+from keyatlas.operators.landed import BLOCK, cell, present_values, value_counts, value_sets, with_blocks
 from keyatlas.operators.linking import LINK_TARGET
 from keyatlas.schemas import COLUMN_ID
 from keyatlas.scratch import materialize
 
 TARGET_VALUE = ["target_object_id", "value"]
+TARGET_BLOCK = ["target_object_id", *BLOCK]
 
 
 def _row_copies(rows: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def duplicate_tables(rows: DataFrame) -> DataFrame:
     Tables are grouped by that, never compared in pairs.
     """
     content = ["content", "n_rows"]
-    combined = F.array(*(F.bit_xor(F.xxhash64(F.lit(word), "digest")) for word in range(4)))
+    combined = F.array(*map(F.bit_xor, digest_words("digest", 4)))
     tables = materialize(
         _row_copies(rows).groupBy("object_id").agg(combined.alias("content"), F.count("*").alias("n_rows"))
     )
@@ -66,10 +68,11 @@ def primary_key_violations(catalog: CatalogViews, rows: DataFrame) -> DataFrame:
     parts = F.transform("key_columns", cell)
     key = F.when(F.forall(parts, lambda part: part.isNotNull()), parts)
     keyed = join_lookup(rows, declared, ["object_id"], spread_by=["row_id"])
+    contents_differ = any_of(F.min(word) != F.max(word) for word in digest_words("digest", 2))
     per_key = (
-        value_counts(keyed.select("object_id", key.alias("key"), row_digest("cells").alias("digest")))
+        keyed.select("object_id", key.alias("key"), row_digest("cells").alias("digest"))
         .groupBy("object_id", "key")
-        .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_contents"))
+        .agg(F.count("*").alias("n_rows"), contents_differ.alias("contents_differ"))
     )
     is_whole = F.isnotnull("key")
     counts = per_key.groupBy("object_id").agg(
@@ -77,7 +80,7 @@ def primary_key_violations(catalog: CatalogViews, rows: DataFrame) -> DataFrame:
         F.sum(F.when(~is_whole, F.col("n_rows"))).alias("n_null_keys"),
         F.count("key").alias("n_keys"),
         F.count_if(is_whole & (F.col("n_rows") > 1)).alias("n_repeated_keys"),
-        F.count_if(is_whole & (F.col("n_contents") > 1)).alias("n_conflicting_keys"),
+        F.count_if(is_whole & F.col("contents_differ")).alias("n_conflicting_keys"),
     )
     return (
         declared.join(counts, "object_id", "left")
@@ -100,19 +103,24 @@ def link_values(rows: DataFrame, ends: DataFrame, *row_fields: str) -> DataFrame
     return present_values(rows, ends, row_fields, ["target_object_id", "is_target"])
 
 
-def _references_and_keys(rows: DataFrame, ends: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From one scan: the different values of each referring column with their ``n_rows``, and of each key."""
-    counts = materialize(value_counts(link_values(rows, ends)))
-    return counts.where(~F.col("is_target")), counts.where("is_target").select(TARGET_VALUE)
+def key_masks(sets: DataFrame) -> DataFrame:
+    """From the ``value_sets`` of ``link_values``: the ``key_mask`` of each ``TARGET_BLOCK``."""
+    return sets.where("is_target").select(*TARGET_BLOCK, F.col("mask").alias("key_mask"))
 
 
 def link_containment(links: DataFrame, rows: DataFrame) -> DataFrame:
     """For each link how many of its values the key lacks, and which share of either side they have in common."""
     ends = materialize(link_ends(links))
-    references, keys = _references_and_keys(rows, ends)
-    is_orphan = F.isnull("is_found")
+    # Keys are packed. References keep a row per value, since the rows of each orphan have to be counted.
+    counts = materialize(
+        with_blocks(link_values(rows, ends))
+        .groupBy(*COLUMN_ID, "is_target", *TARGET_BLOCK, F.when(~F.col("is_target"), F.col("mask")).alias("bit"))
+        .agg(F.bit_or("mask").alias("mask"), F.count("*").alias("n_rows"))
+    )
+    keys = key_masks(counts)
+    is_orphan = in_both("bit", "key_mask") == 0
     per_link = (
-        join_lookup(references, keys.withColumn("is_found", F.lit(True)), TARGET_VALUE, "left", spread_by=COLUMN_ID)
+        join_lookup(counts.where(~F.col("is_target")), keys, TARGET_BLOCK, "left", spread_by=COLUMN_ID)
         .groupBy(*COLUMN_ID)
         .agg(
             F.count("*").alias("n_distinct"),
@@ -120,7 +128,7 @@ def link_containment(links: DataFrame, rows: DataFrame) -> DataFrame:
             F.sum(F.when(is_orphan, F.col("n_rows"))).alias("n_orphan_rows"),
         )
     )
-    per_target = keys.groupBy("target_object_id").agg(F.count("*").alias("n_keys"))
+    per_target = keys.groupBy("target_object_id").agg(count_values("key_mask").alias("n_keys"))
     measured = ends.where(~F.col("is_target")).join(per_link, list(COLUMN_ID), "left")
     n_shared = F.col("n_distinct") - F.col("n_orphan_values")
     return (
@@ -155,6 +163,17 @@ def key_usage(links: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def orphan_masks(rows: DataFrame, ends: DataFrame) -> DataFrame:
+    """Each ``TARGET_BLOCK`` with the ``orphan_mask`` of the values that are referred to but that the key lacks."""
+    held = F.bit_or(F.when(F.col("is_target"), F.col("mask")).otherwise(0))
+    return (
+        with_blocks(link_values(rows, ends))
+        .groupBy(TARGET_BLOCK)
+        .agg(F.bit_or("mask").bitwiseXOR(held).alias("orphan_mask"))
+        .where(F.col("orphan_mask") != 0)
+    )
+
+
 def mark_orphan_rows(links: DataFrame, rows: DataFrame) -> DataFrame:
     """All ``rows`` with ``broken_column_ids``: the columns whose value no key has, or null if there are none.
 
@@ -162,16 +181,10 @@ def mark_orphan_rows(links: DataFrame, rows: DataFrame) -> DataFrame:
     values of a sound reference are never shuffled row by row while the orphans fit a broadcast.
     """
     ends = materialize(link_ends(links))
-    orphans = materialize(
-        link_values(rows, ends)
-        .groupBy(TARGET_VALUE)
-        .agg(F.max("is_target").alias("is_key"))
-        .where(~F.col("is_key"))
-        .select(TARGET_VALUE)
-    )
-    references = link_values(rows, ends.where(~F.col("is_target")), "row_id")
+    references = with_blocks(link_values(rows, ends.where(~F.col("is_target")), "row_id"))
     broken = materialize(
-        join_lookup(references, orphans, TARGET_VALUE, "semi", spread_by=["row_id"])
+        join_lookup(references, materialize(orphan_masks(rows, ends)), TARGET_BLOCK, spread_by=["row_id"])
+        .where(in_both("mask", "orphan_mask") != 0)
         .groupBy("row_id")
         .agg(F.sort_array(F.collect_list("column_id")).alias("broken_column_ids"))
     )

@@ -10,6 +10,8 @@ from keyatlas.scratch import materialize
 
 # A stream cannot be counted in advance, so there every key is cut into this many slices.
 _STREAM_SLICES = 32
+# Hot keys are recognised in one of this many rows. The join itself takes every row, and is right for any estimate.
+_ROWS_PER_PROBE = 32
 
 
 def join_lookup(
@@ -66,6 +68,6 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
+    counts = rows.where(F.hash("_salt") % _ROWS_PER_PROBE == 0).groupBy(F.xxhash64(*keys).alias("_key")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     return counts.select("_key", F.ceil(share * 2 * tasks).alias("_slices")).where(F.col("_slices") > 1)

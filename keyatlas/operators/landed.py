@@ -1,8 +1,8 @@
 """Counting values in the landed rows, the one input that is as large as the source databases.
 
 All tables land in one relation, each row as a list of text ``cells``. So one scan measures every column
-of every table. Counts are always taken per value first: map tasks combine the copies of a frequent
-value, and the values of a huge table spread over all reduce tasks.
+of every table. Counts are always taken per value, or per block of values, first: map tasks combine the
+copies of a frequent value, and the values of a huge table spread over all reduce tasks.
 """
 
 from collections.abc import Sequence
@@ -10,10 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyatlas.operators.frames import top_per_group
+from keyatlas.functions.blocks import block_bit, block_number, count_values, plain_number
+from keyatlas.functions.compare import folded, full_length, short_form
+from keyatlas.operators.frames import top_per_group, union_all
 from keyatlas.operators.joins import join_lookup
 from keyatlas.schemas import COLUMN_ID
 
+# A block of numbers has a ``block_number`` and an empty ``block_text``. Any other value has the number -1.
+BLOCK = ("block_number", "block_text")
+
 
 def cell(column_id: Column) -> Column:
     """A landed row's value in a column, counted from 1; null if the row is too short."""
@@ -50,32 +55,73 @@ def value_counts(values: DataFrame) -> DataFrame:
     return values.groupBy(values.columns).agg(F.count("*").alias("n_rows"))
 
 
+def with_blocks(values: DataFrame) -> DataFrame:
+    """Replace ``value`` by its ``BLOCK`` and a ``mask`` with its bit. A null value sets no bit."""
+    value, number = F.col("value"), F.col("number")
+    return (
+        values.withColumn("number", F.coalesce(plain_number(value), F.lit(-1)))
+        .withColumns(
+            {
+                "block_number": block_number(number),
+                "block_text": F.coalesce(F.when(number < 0, short_form(value)), F.lit("")),
+                "mask": block_bit(F.when(value.isNotNull(), number)),
+            }
+        )
+        .drop("value", "number")
+    )
+
+
+def value_sets(values: DataFrame) -> DataFrame:
+    """The different rows of ``values``, packed: one row per ``BLOCK``, with its ``mask`` and its ``n_rows``."""
+    others = [name for name in values.columns if name != "value"]
+    blocks = with_blocks(values).groupBy(*others, *BLOCK)
+    return blocks.agg(F.bit_or("mask").alias("mask"), F.count("*").alias("n_rows"))
+
+
+def exact_counts(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """``total_rows`` and the number of different non-null values of each of ``columns``; 0 if nothing landed."""
+    nothing = columns.select(*COLUMN_ID, F.lit(0).alias("mask"), F.lit(0).alias("n_rows"))
+    return (
+        union_all([value_sets(column_values(rows, columns)), nothing])
+        .groupBy(*COLUMN_ID)
+        .agg(F.sum("n_rows").alias("total_rows"), count_values().alias("distinct_values"))
+    )
+
+
 def column_stats(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """Exact row, null and distinct counts, value lengths and top frequency of each column that has rows."""
-    is_null = F.isnull("value")
+    value = F.col("value")
     return (
-        value_counts(column_values(rows, columns))
+        value_counts(column_values(rows, columns).withColumn("value", short_form(value)))
         .groupBy(*COLUMN_ID)
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            F.sum(F.when(is_null, F.col("n_rows")).otherwise(0)).alias("n_null"),
+            F.sum(F.when(value.isNull(), F.col("n_rows")).otherwise(0)).alias("n_null"),
             F.count("value").alias("n_distinct"),
-            F.min(F.length("value")).alias("min_length"),
-            F.max(F.length("value")).alias("max_length"),
-            F.max(F.when(is_null, 0).otherwise(F.col("n_rows"))).alias("top_count"),
+            F.min(full_length(value)).alias("min_length"),
+            F.max(full_length(value)).alias("max_length"),
+            F.max(F.when(value.isNull(), 0).otherwise(F.col("n_rows"))).alias("top_count"),
         )
     )
 
 
 def collated_distinct_counts(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """Distinct values per column, counted exactly and as a source that ignores case and trailing spaces."""
-    counts = (
+    value, spelling = F.col("value"), F.col("spelling")
+    # Each folded value is kept apart by its spelling, which is null where folding changed nothing.
+    spellings = value_sets(
         present_values(rows, columns)
-        .distinct()
+        .withColumns({"spelling": value, "value": folded(value)})
+        .withColumn("spelling", F.when(spelling != value, short_form(spelling)))
+    )
+    per_block = spellings.groupBy(*COLUMN_ID, *BLOCK).agg(
+        count_values().alias("distinct_exact"), F.bit_count(F.bit_or("mask")).alias("distinct_folded")
+    )
+    return (
+        union_all([per_block, columns.select(*COLUMN_ID)])
         .groupBy(*COLUMN_ID)
-        .agg(F.count("*").alias("distinct_exact"), F.count_distinct(F.lower(F.rtrim("value"))).alias("distinct_folded"))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("distinct_exact", "distinct_folded")))
     )
-    return columns.select(*COLUMN_ID).join(counts, list(COLUMN_ID), "left").fillna(0)
 
 
 def top_values(rows: DataFrame, columns: DataFrame, n: int) -> DataFrame:

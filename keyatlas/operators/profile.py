@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from keyatlas.functions.names import qualified_name
 from keyatlas.functions.numbers import whole_number
 from keyatlas.operators.catalog import CatalogViews, flag_primary_keys, select_key_columns
-from keyatlas.operators.frames import add_missing_columns, union_all
-from keyatlas.operators.landed import present_values
+from keyatlas.operators.frames import add_missing_columns
+from keyatlas.operators.landed import exact_counts
 from keyatlas.operators.source_profile import distinct_counts_in_source
 from keyatlas.rules import ProfileRules
 from keyatlas.schemas import COLUMN_ID, COLUMN_NAMES, MEASURES, PROFILE, STRING, struct_of
@@ -33,9 +33,7 @@ def key_columns_of(tables: DataFrame, catalog: CatalogViews, rules: ProfileRules
 
 def distinct_counts(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """The exact number of different non-null values of each of ``columns``, from one scan of the landed ``rows``."""
-    # A null value for every column keeps those without rows in the result.
-    values = union_all([present_values(rows, columns), columns.select(*COLUMN_ID)])
-    return values.groupBy(*COLUMN_ID).agg(F.count_distinct("value").alias("distinct_values"))
+    return exact_counts(rows, columns).drop("total_rows")
 
 
 def profile_keys(

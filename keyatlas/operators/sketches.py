@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyatlas.functions.blocks import count_values, in_both
 from keyatlas.functions.compare import hash_fraction
 from keyatlas.functions.times import utc_week_start
 from keyatlas.operators.catalog import CatalogViews
-from keyatlas.operators.integrity import link_ends
+from keyatlas.operators.integrity import TARGET_BLOCK, key_masks, link_ends
 from keyatlas.operators.joins import join_lookup
-from keyatlas.operators.landed import column_values, present_values
+from keyatlas.operators.landed import column_values, present_values, value_sets
 from keyatlas.schemas import COLUMN_ID
 from keyatlas.scratch import materialize
 
@@ -75,18 +76,12 @@ def estimated_containment(links: DataFrame, rows: DataFrame, values_per_link: in
     )
     highest_rates = sources.groupBy("target_object_id").agg(F.max("rate").alias("rate"))
     columns = sources.unionByName(ends.where("is_target").join(highest_rates, "target_object_id"))
-    drawn = materialize(
-        present_values(rows, columns, column_fields=[*link_fields, "rate"])
-        .where(hash_fraction("value") < F.col("rate"))
-        .select(*COLUMN_ID, *link_fields, F.xxhash64("value").alias("value_hash"))
-        .distinct()
-    )
-    match = ["target_object_id", "value_hash"]
-    keys = drawn.where("is_target").select(*match, F.lit(1).alias("found"))
+    values = present_values(rows, columns, column_fields=[*link_fields, "rate"])
+    drawn = materialize(value_sets(values.where(hash_fraction("value") < F.col("rate")).drop("rate")))
     return (
-        join_lookup(drawn.where(~F.col("is_target")), keys, match, "left", spread_by=COLUMN_ID)
+        join_lookup(drawn.where(~F.col("is_target")), key_masks(drawn), TARGET_BLOCK, "left", spread_by=COLUMN_ID)
         .groupBy(*COLUMN_ID, "target_object_id")
-        .agg((F.count("found") / F.count("*")).alias("approx_containment"))
+        .agg((count_values(in_both("mask", "key_mask")) / count_values()).alias("approx_containment"))
     )
 
 

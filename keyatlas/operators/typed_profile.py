@@ -1,15 +1,17 @@
 """Profiling tables that keep their own column types, such as files and catalog tables."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import batched
+from itertools import batched, groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StructType, VariantType
 
-from keyatlas.functions.compare import all_null
+from keyatlas.functions.blocks import block_bit, block_number, count_values
 from keyatlas.functions.names import backticked, key_fields
 from keyatlas.jvm import SPARK_ERRORS
 from keyatlas.operators.catalog import flag_primary_keys
@@ -23,16 +25,22 @@ log = logging.getLogger(__name__)
 
 _NOT_SCALAR = (StructType, ArrayType, MapType, VariantType)
 _COUNTS = struct_of(number=INT, total_rows=BIGINT, distinct_values=BIGINT)
-_TABLES_PER_JOB = 64
+_COLUMNS_PER_JOB = 256
 
 
-class _Scan(NamedTuple):
-    """Key columns of one table, by a number that is unique over all tables."""
+class _KeyColumn(NamedTuple):
+    """``number`` is unique over all tables. Without a type to be ``compared_as``, only rows are counted."""
 
-    name: TableName
-    frame: DataFrame
-    fields: dict[int, StructField]
-    countable: frozenset[int]
+    number: int
+    table: TableName
+    name: str
+    compared_as: DataType | None
+
+    def value(self) -> Column:
+        return F.col(backticked(self.name)).cast(self.compared_as) if self.compared_as else F.lit(None).cast(BIGINT)
+
+    def __str__(self) -> str:
+        return ".".join([*self.table, self.name])
 
 
 def profile_tables(
@@ -40,77 +48,79 @@ def profile_tables(
 ) -> DataFrame:
     """The four names and three measures of each key-like column, found from the tables' own schemas.
 
-    ``primary_keys`` holds the four names of the declared key columns. Each table is scanned once, for its
-    key columns only, and values are compared in their own type. A column that is not scalar, or whose
-    data cannot be read, is logged and gets null ``distinct_values``.
+    ``primary_keys`` holds the four names of the declared key columns. Each key column is read once and no
+    other is read; values are compared in their own type. A column that is not scalar, or whose data cannot
+    be read, is logged and gets null ``distinct_values``.
     """
     spark = primary_keys.sparkSession
-    scans = _plan_scans(tables, list(suffixes))
-    numbered = [(*scan.name, field.name, number) for scan in scans for number, field in scan.fields.items()]
-    columns = literal_frame(spark, numbered, struct_of(NAMED_COLUMN, number=INT))
-    counts = [part for group in batched(scans, _TABLES_PER_JOB) for part in _count_what_is_readable(group)]
-    measured = columns.join(union_results(spark, counts, _COUNTS), "number")
+    columns = _key_columns(tables, list(suffixes))
+    names = literal_frame(spark, [(*c.table, c.name, c.number) for c in columns], struct_of(NAMED_COLUMN, number=INT))
+    counts = [part for group in batched(columns, _COLUMNS_PER_JOB) for part in _count_what_is_readable(tables, group)]
+    measured = names.join(union_results(spark, counts, _COUNTS), "number")
     return flag_primary_keys(measured, primary_keys, COLUMN_NAMES).select(*COLUMN_NAMES, *MEASURES)
 
 
-def _plan_scans(tables: Mapping[TableName, DataFrame], suffixes: Sequence[str]) -> list[_Scan]:
-    scans, n_columns = [], 0
-    for name, frame in tables.items():
-        fields = dict(enumerate(key_fields(frame.schema, suffixes), n_columns))
-        n_columns += len(fields)
-        countable = frozenset(n for n, field in fields.items() if not isinstance(field.dataType, _NOT_SCALAR))
-        for number in sorted(fields.keys() - countable):
-            log.warning("%s.%s is not scalar and gets null distinct_values", ".".join(name), fields[number].name)
-        if fields:
-            scans.append(_Scan(name, frame, fields, countable))
-    return scans
+def _key_columns(tables: Mapping[TableName, DataFrame], suffixes: Sequence[str]) -> list[_KeyColumn]:
+    columns = []
+    for table, frame in tables.items():
+        for field in key_fields(frame.schema, suffixes):
+            compared_as = BIGINT if isinstance(field.dataType, IntegralType) else field.dataType
+            column = _KeyColumn(len(columns), table, field.name, compared_as)
+            if isinstance(compared_as, _NOT_SCALAR):
+                log.warning("%s is not scalar and gets null distinct_values", column)
+                column = column._replace(compared_as=None)
+            columns.append(column)
+    return columns
 
 
-def _count_what_is_readable(scans: Sequence[_Scan]) -> list[DataFrame]:
-    """Count all scans in one job. If that fails, narrow the failure down to single columns."""
+def _count_what_is_readable(tables: Mapping[TableName, DataFrame], columns: Sequence[_KeyColumn]) -> list[DataFrame]:
+    """Count all columns in one job. If that fails, halve it until the failure is narrowed to single columns."""
     try:
-        return [materialize(_count(scans))]
+        return [materialize(_count(tables, columns))]
     except SPARK_ERRORS as error:
-        scan, half = scans[0], len(scans) // 2
-        if half:
-            parts = [scans[:half], scans[half:]]
-        elif len(scan.fields) > 1:
-            parts = [[scan._replace(fields={number: field})] for number, field in scan.fields.items()]
-        elif scan.countable & scan.fields.keys():
-            (field,) = scan.fields.values()
-            log.error("Counting %s.%s failed: %s", ".".join(scan.name), field.name, type(error).__name__)
-            parts = [[scan._replace(countable=frozenset())]]
+        if half := len(columns) // 2:
+            parts = [columns[:half], columns[half:]]
+        elif columns[0].compared_as:
+            log.error("Counting %s failed with %s", columns[0], type(error).__name__)
+            parts = [[columns[0]._replace(compared_as=None)]]
         else:
             raise
-    return [counts for part in parts for counts in _count_what_is_readable(part)]
-
-
-def _count(scans: Sequence[_Scan]) -> DataFrame:
-    """Row and distinct counts by column number, in two shuffles for any number of tables and columns."""
-    types = {field.dataType for scan in scans for n, field in scan.fields.items() if n in scan.countable}
-    slots = {data_type: f"value_{i}" for i, data_type in enumerate(sorted(types, key=str))}
-    per_value = union_all(_cells(scan, slots) for scan in scans).groupBy("number", *slots.values()).count()
-    # A row of weight 0 for every column keeps the columns of empty tables in the result.
-    numbers = F.lit([number for scan in scans for number in scan.fields])
-    zeros = scans[0].frame.sparkSession.range(1, numPartitions=1).select(F.explode(numbers).alias("number"))
-    is_countable = F.col("number").isin(*(number for scan in scans for number in scan.countable))
+    return [counts for part in parts for counts in _count_what_is_readable(tables, part)]
+
+
+def _count(tables: Mapping[TableName, DataFrame], columns: Sequence[_KeyColumn]) -> DataFrame:
+    """Row and distinct counts by column number. All columns of one type share a shuffle, whatever their table."""
+    by_type = defaultdict(list)
+    for column in columns:
+        by_type[column.compared_as or BIGINT].append(column)
+    blocks = [_blocks(tables, same_type, data_type) for data_type, same_type in by_type.items()]
+    # An empty block for every column keeps the columns of empty tables in the result.
+    nothing = blocks[0].sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit([column.number for column in columns])).alias("number"),
+        F.lit(0).alias("mask"),
+        F.lit(0).alias("n_rows"),
+    )
+    is_compared = F.col("number").isin(*(column.number for column in columns if column.compared_as))
     return (
-        union_all([per_value, zeros.withColumn("count", F.lit(0))])
+        union_all([*(part.drop("block") for part in blocks), nothing])
         .groupBy("number")
-        .agg(
-            F.sum("count").alias("total_rows"),
-            F.when(is_countable, F.count_if(~all_null(slots.values()))).alias("distinct_values"),
-        )
+        .agg(F.sum("n_rows").alias("total_rows"), F.when(is_compared, count_values()).alias("distinct_values"))
     )
 
 
-def _cells(scan: _Scan, slots: dict[DataType, str]) -> DataFrame:
-    """One row per table row and key column, with the value in the slot of its type and null in the others."""
+def _blocks(tables: Mapping[TableName, DataFrame], columns: Sequence[_KeyColumn], data_type: DataType) -> DataFrame:
+    """The values of columns of one type, packed: one row per column ``number`` and ``block``."""
+    value = F.col("value")
+    block, mask = (block_number(value), block_bit(value)) if data_type == BIGINT else (value, value.isNotNull())
+    return (
+        union_all(_cells(tables[table], list(own)) for table, own in groupby(columns, attrgetter("table")))
+        .groupBy("number", block.alias("block"))
+        .agg(F.bit_or(mask.cast("long")).alias("mask"), F.count("*").alias("n_rows"))
+    )
 
-    def as_cell(number: int, field: StructField) -> Column:
-        values = {slot: F.lit(None).cast(data_type) for data_type, slot in slots.items()}
-        if number in scan.countable:
-            values[slots[field.dataType]] = F.col(backticked(field.name))
-        return F.struct(F.lit(number).alias("number"), *(value.alias(slot) for slot, value in values.items()))
 
-    return scan.frame.select(F.inline(F.array(*(as_cell(*item) for item in scan.fields.items()))))
+def _cells(table: DataFrame, columns: Sequence[_KeyColumn]) -> DataFrame:
+    """One row per table row and column: the column's ``number`` and its ``value``."""
+    values = F.array([column.value() for column in columns])
+    number = F.get(F.lit([column.number for column in columns]), F.col("place"))
+    return table.select(F.posexplode(values).alias("place", "value")).select(number.alias("number"), "value")

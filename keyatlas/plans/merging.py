@@ -10,7 +10,7 @@ from keyatlas.operators.profile import conform_profile
 from keyatlas.operators.register import missing_entries
 from keyatlas.operators.upsert import PROFILE_MERGE, MergeSpec, changed_rows, rejected_records, upsert_changed
 from keyatlas.schemas import BIGINT, PROFILE, struct_of
-from keyatlas.sources.tables import KeyedTable, StoredTable
+from keyatlas.sources.tables import StoredTable, keyed_table
 
 log = logging.getLogger(__name__)
 
@@ -25,21 +25,29 @@ class ProfileStore:
 
     def stage(self, records: DataFrame, renames: Mapping[str, str] | None = None) -> None:
         """Conform ``records`` to the profile schema and add them to whatever is staged already."""
+        self._drop_merged()
         self.staging.append(conform_profile(records, renames))
 
     def merge(self) -> DataFrame:
         """Merge all staged loads into the profile in time order, drop the staging table, return the profile.
 
         Records that contradict each other within a load go to the table ``rejected``. After a failure the
-        profile is as it was and the records are still staged.
+        profile is as it was and the records are still staged, or they are merged and never merged again.
         """
+        self._drop_merged()
         staged = self.staging.read()
         if n_rejected := self.rejected.replace(rejected_records(staged, PROFILE_MERGE)).count():
             log.warning("Rejected %d records that conflict within their load; see %s", n_rejected, self.rejected.path)
-        profile = self.profile.replace(upsert_changed(self.profile.read(), staged, PROFILE_MERGE))
-        self.staging.drop()
+        merged = upsert_changed(self.profile.read(), staged, PROFILE_MERGE)
+        profile = self.profile.replace(merged, label=self.staging.last_label())
+        self._drop_merged()
         return profile
 
+    def _drop_merged(self) -> None:
+        """The profile carries the label of the last staged write that it holds."""
+        if self.staging.last_label() == self.profile.last_label():
+            self.staging.drop()
+
 
 def merge_extractions(extractions: DataFrame, path: str, spec: MergeSpec) -> DataFrame:
     """Merge extractions of a source table into its copy in ``path``, and return that copy.
@@ -49,8 +57,8 @@ def merge_extractions(extractions: DataFrame, path: str, spec: MergeSpec) -> Dat
     """
     counter = {spec.counter: BIGINT} if spec.counter else {}
     schema = struct_of(extractions.select(spec.source_columns).schema.toNullable(), **counter)
-    target = KeyedTable(extractions.sparkSession, path, schema, spec.keys)
-    target.upsert(changed_rows(target.read(), extractions, spec, skip_older=True))
+    target = keyed_table(extractions.sparkSession, path, schema, spec.keys)
+    target.update(changed_rows(target.read(), extractions, spec, skip_older=True))
     return target.read()
 
 

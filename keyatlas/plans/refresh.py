@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from keyatlas.operators.landed import column_stats
+from keyatlas.operators.landed import exact_counts
 from keyatlas.operators.sketches import distinct_growth, merge_weekly_sketches, weekly_sketches
 from keyatlas.schemas import BIGINT, BOOLEAN, COLUMN_ID, DATE, NUMBERED_COLUMN, TIMESTAMP, struct_of
 from keyatlas.scratch import materialize
-from keyatlas.sources.tables import StoredTable
+from keyatlas.sources.tables import IncrementalTable, StoredTable
 
 _COUNTS = struct_of(
     NUMBERED_COLUMN, total_rows=BIGINT, distinct_values=BIGINT, recounted=BOOLEAN, counted_before=TIMESTAMP
@@ -41,15 +41,10 @@ def refresh_counts(columns: DataFrame, rows: DataFrame, path: str, cutoff: datet
         .join(changed_tables, "object_id", "left")
         .fillna({"recounted": False})
     )
-    recounts = column_stats(rows, work.where(F.col("recounted") | F.isnull("total_rows")))
-    merged = work.join(recounts, list(COLUMN_ID), "left").withColumns(
-        {
-            "total_rows": F.coalesce("n_rows", "total_rows", F.lit(0)),
-            "distinct_values": F.coalesce("n_distinct", "distinct_values", F.lit(0)),
-            "counted_before": counted_before,
-        }
-    )
-    return table.replace(merged)
+    is_due = F.col("recounted") | F.isnull("total_rows")
+    due = work.where(is_due).select(*COLUMN_ID, "recounted")
+    merged = work.where(~is_due).unionByName(due.join(exact_counts(rows, due), list(COLUMN_ID)))
+    return table.replace(merged.withColumn("counted_before", counted_before))
 
 
 def _latest_micros(frame: DataFrame, column: str) -> int | None:
@@ -60,14 +55,11 @@ class GrowthSketches:
     """Weekly sketches of the values of key columns in ``path``. Rows need not be kept once they are added."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, _SKETCHES)
+        self.table = IncrementalTable(spark, path, _SKETCHES, merge_weekly_sketches)
 
     def add(self, rows: DataFrame, columns: DataFrame) -> None:
         """Fold ``rows`` into the stored sketches. Rows that were added before do no harm."""
-        sketches = weekly_sketches(rows, columns)
-        if self.table.exists():
-            sketches = merge_weekly_sketches(sketches.unionByName(self.table.read()))
-        self.table.replace(sketches)
+        self.table.update(weekly_sketches(rows, columns))
 
     def growth(self) -> DataFrame:
         """Weekly and running distinct counts, from the stored sketches alone."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyatlas.operators import dependencies, integrity
 from keyatlas.operators.catalog import small_tables
+from keyatlas.operators.inclusions import find_inclusions
 from keyatlas.operators.joins import join_lookup
 from keyatlas.operators.linking import links_by_column_name
 from keyatlas.plans.publishing import Quarantine
@@ -55,7 +56,7 @@ def find_duplicate_tables(spark: SparkSession, folder: str) -> DataFrame:
 def find_inclusion_dependencies(spark: SparkSession, folder: str, min_percent: float = 90) -> DataFrame:
     """Discover references within each schema from values alone, whatever the columns are called."""
     inputs = Inputs(spark, folder)
-    return dependencies.inclusions(inputs.catalog, inputs["source_rows"], min_percent)
+    return find_inclusions(inputs.catalog, inputs["source_rows"], min_percent)
 
 
 def find_candidate_keys(spark: SparkSession, folder: str, max_columns: int = 3) -> DataFrame:

@@ -3,11 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keyatlas.jvm import HadoopPath
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -27,12 +32,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and continue from Parquet files that last until the application ends.
+    """Compute ``frame`` once and continue from Parquet files in a new folder.
 
     Unlike ``checkpoint()``, files tell the optimizer their true size and can be read column by column.
+    They last until the end of the enclosing ``scratch_scope``, or else of the application.
     """
     spark = frame.sparkSession
     path = new_folder(spark, "scratch")
     frame.write.parquet(path)
-    HadoopPath(spark, path).delete_on_exit()
+    if cleanup := _cleanup.get():
+        cleanup.callback(HadoopPath(spark, path).delete)
+    else:
+        HadoopPath(spark, path).delete_on_exit()
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Delete on leaving what this thread materialized inside, so that a long-lived application piles up nothing."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

@@ -3,9 +3,9 @@
 Overwriting a folder deletes the old rows before the new ones exist. Here every write goes to a new,
 numbered subfolder instead, and counts once Spark has put its ``_SUCCESS`` marker there::
 
-    catalog/00000001-full-5be1c2/   superseded
-    catalog/00000002-full-a01f77/   the table is this folder ...
-    catalog/00000003-more-9c0d13/   ... and this one
+    catalog/00000001-full-<label>/   superseded
+    catalog/00000002-full-<label>/   the table is this folder ...
+    catalog/00000003-more-<label>/   ... and this one
 
 A table has one writer at a time. A writer deletes only subfolders that it wrote itself; ``superseded``
 lists what earlier runs left behind, for the site's own retention job.
@@ -13,7 +13,7 @@ lists what earlier runs left behind, for the site's own retention job.
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -131,7 +131,7 @@ class StoredTable:
 
     def _next_version(self, kind: str, label: str | None) -> _Version:
         number = max((version.number for version in self._listed()), default=0) + 1
-        version = _Version(number, kind, label or uuid.uuid4().hex[:6])
+        version = _Version(number, kind, label or uuid.uuid4().hex[:12])
         if not _VERSION_NAME.fullmatch(version.name):
             raise ValueError(f"A label may hold only letters, digits and underscores: {label!r}")
         return version
@@ -152,24 +152,30 @@ class StoredTable:
             del self._written[version]
 
 
-class KeyedTable(StoredTable):
-    """A table with one row per key, where an update writes only the rows that changed.
+class IncrementalTable(StoredTable):
+    """A table where an update writes only what is new, however large the table is.
 
-    Reading takes each key from the latest subfolder that has it. Now and then they are rewritten as one.
+    Reading applies ``combine`` to the rows of all updates, numbered by their column ``update_number``.
+    Now and then its result is stored in their place, so it must leave combined rows as they are.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, combine: Callable[[DataFrame], DataFrame]):
         super().__init__(spark, path, schema)
-        self.keys = list(keys)
+        self.combine = combine
 
     def read(self) -> DataFrame:
         versions = self._current()
         if len(versions) < 2:
             return self._read(versions)
-        layers = union_all(self._read([v]).withColumn("_version", F.lit(v.number)) for v in versions)
-        return top_per_group(layers, self.keys, [F.desc("_version")], 1).to(self.schema)
+        updates = union_all(self._read([v]).withColumn("update_number", F.lit(v.number)) for v in versions)
+        return self.combine(updates).to(self.schema)
 
-    def upsert(self, changes: DataFrame, *, label: str | None = None) -> None:
-        """Insert or overwrite rows. ``changes`` holds each key at most once."""
-        self.append(changes, label=label)
+    def update(self, rows: DataFrame, *, label: str | None = None) -> None:
+        """Add ``rows``, which need no combining among themselves."""
+        self.append(rows, label=label)
         self.compact()
+
+
+def keyed_table(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> IncrementalTable:
+    """A table with one row per key, where each row of an update inserts or overwrites that of its key."""
+    return IncrementalTable(spark, path, schema, lambda rows: top_per_group(rows, keys, [F.desc("update_number")], 1))

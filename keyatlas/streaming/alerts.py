@@ -18,9 +18,14 @@ from keyatlas.operators.scoring import label_lookups
 from keyatlas.rules import LabelRules
 from keyatlas.schemas import BIGINT, COLUMN_NAMES, NAMED_COLUMN, NUMBERED_COLUMN, STRING, TIMESTAMP, struct_of
 from keyatlas.scratch import materialize
-from keyatlas.sources.tables import StoredTable
+from keyatlas.sources.tables import IncrementalTable, StoredTable
 from keyatlas.streaming import runner
 
+# A row with ``key_landed_at`` stands for a key value, and any other for a reference.
+_REFERENCES_AND_KEYS = struct_of(
+    NUMBERED_COLUMN, row_id=BIGINT, landed_at=TIMESTAMP, target_object_id=BIGINT, value=STRING, key_landed_at=TIMESTAMP
+)
+
 
 class NewCodes:
     """An append-only table that announces each value of the watched columns once, when it first lands."""
@@ -64,33 +69,37 @@ class UnmatchedReferences:
     """The references whose key has not landed by ``grace`` after them, including those still waiting.
 
     The state holds, per key value, only when it first landed. References wait in the stored table, not in
-    the state, so a value that billions of rows refer to is no burden on any one task.
+    the state, so a value that billions of rows refer to is no burden on any one task. A batch adds its own
+    unmatched references to the table, and those of its keys that earlier references may be waiting for.
     """
 
-    def __init__(self, spark: SparkSession, output: str, grace: timedelta = timedelta(hours=24)):
-        schema = struct_of(NUMBERED_COLUMN, row_id=BIGINT, landed_at=TIMESTAMP, target_object_id=BIGINT, value=STRING)
-        self.table = StoredTable(spark, f"{output}/unmatched_references", schema)
-        self._batch = StoredTable(spark, f"{output}/latest_batch", struct_of(schema, key_landed_at=TIMESTAMP))
+    def __init__(self, spark: SparkSession, path: str, grace: timedelta = timedelta(hours=24)):
+        self.table = IncrementalTable(spark, path, _REFERENCES_AND_KEYS, self._unmatched)
         self.grace = grace
 
     def start(self, rows: DataFrame, links: DataFrame, every: str | None = None) -> StreamingQuery:
         values = link_values(rows, materialize(link_ends(links)), "row_id", "landed_at")
         # References take part too. That makes each batch yield the landing time of every key it asks for.
-        keys = (
-            values.groupBy(TARGET_VALUE)
-            .agg(F.min(F.when(F.col("is_target"), F.col("landed_at"))).alias("key_landed_at"))
-            .where(F.isnotnull("key_landed_at"))
-        )
+        keys = runner.running_groups(
+            values,
+            TARGET_VALUE,
+            F.min(F.when(F.col("is_target"), F.col("landed_at"))).alias("key_landed_at"),
+            runner.in_this_batch(F.col("is_target")).alias("has_arrived"),
+        ).where(F.isnotnull("key_landed_at"))
         return runner.start(union_all([values.where(~F.col("is_target")), keys]), self.table, self._store, every)
 
     def read(self) -> DataFrame:
         return self.table.read().select("row_id", "column_id", "object_id", F.col("value").alias("key_value"))
 
     def _store(self, batch: DataFrame, label: str) -> None:
-        batch = self._batch.replace(batch)
+        batch = materialize(batch)
+        awaited_keys = batch.where(F.col("has_arrived") & ~F.col("is_first"))
+        self.table.update(union_all([self._unmatched(batch), awaited_keys]), label=label)
+
+    def _unmatched(self, rows: DataFrame) -> DataFrame:
+        """The references among ``rows`` that none of the keys among them matches."""
         is_key = F.isnotnull("key_landed_at")
-        references = union_all([batch.where(~is_key).drop("key_landed_at"), self.table.read()])
-        keys = batch.where(is_key).select(*TARGET_VALUE, "key_landed_at")
-        looked_up = join_lookup(references, keys, TARGET_VALUE, "left", spread_by=["row_id"])
-        too_late = later_by_more_than("key_landed_at", "landed_at", self.grace)
-        self.table.replace(looked_up.where(~is_key | too_late), label=label)
+        keys = rows.where(is_key).groupBy(TARGET_VALUE).agg(F.min("key_landed_at").alias("first_landed_at"))
+        looked_up = join_lookup(rows.where(~is_key), keys, TARGET_VALUE, "left", spread_by=["row_id"])
+        too_late = later_by_more_than("first_landed_at", "landed_at", self.grace)
+        return looked_up.where(F.isnull("first_landed_at") | too_late)

@@ -8,13 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyatlas.functions.compare import all_present
 from keyatlas.functions.times import later_by_more_than, utc_date
-from keyatlas.operators.frames import union_all
 from keyatlas.operators.joins import join_lookup
 from keyatlas.operators.landed import column_values
 from keyatlas.operators.profile import conform_profile
 from keyatlas.operators.upsert import PROFILE_MERGE, accepted_records, current_versions
 from keyatlas.schemas import BIGINT, COLUMN_ID, COLUMN_NAMES, DATE, NUMBERED_COLUMN, PROFILE, TIMESTAMP, struct_of
-from keyatlas.sources.tables import KeyedTable, StoredTable
+from keyatlas.sources.tables import IncrementalTable, StoredTable, keyed_table
 from keyatlas.streaming import runner
 
 
@@ -27,7 +26,7 @@ class ProfileFeed:
 
     def __init__(self, spark: SparkSession, output: str):
         self.records = StoredTable(spark, f"{output}/profile_records", PROFILE)
-        self.table = KeyedTable(spark, f"{output}/profile", PROFILE, COLUMN_NAMES)
+        self.table = keyed_table(spark, f"{output}/profile", PROFILE, COLUMN_NAMES)
 
     def start(self, raw_records: DataFrame, every: str | None = None) -> StreamingQuery:
         records = conform_profile(raw_records.where(all_present(COLUMN_NAMES)))
@@ -42,7 +41,7 @@ class ProfileFeed:
         touched = self.records.append(batch.distinct()).select(*COLUMN_NAMES).distinct()
         history = join_lookup(self.records.read(), touched, COLUMN_NAMES, "semi", spread_by=PROFILE.names)
         current = current_versions(accepted_records(history, PROFILE_MERGE), PROFILE_MERGE)
-        self.table.upsert(touched.join(current, list(COLUMN_NAMES), "left"), label=label)
+        self.table.update(touched.join(current, list(COLUMN_NAMES), "left"), label=label)
         self.records.compact()
 
 
@@ -55,7 +54,7 @@ class KeyCounts:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = struct_of(NUMBERED_COLUMN, total_rows=BIGINT, n_null=BIGINT, distinct_values=BIGINT)
-        self.table = StoredTable(spark, path, schema)
+        self.table = IncrementalTable(spark, path, schema, self._per_column)
 
     def start(self, rows: DataFrame, columns: DataFrame, every: str | None = None) -> StreamingQuery:
         # Every cell counts towards its column's entry, which has no value, and towards that of its value.
@@ -74,10 +73,13 @@ class KeyCounts:
         return self.table.read()
 
     def _store(self, batch: DataFrame, label: str) -> None:
+        self.table.update(self._per_column(batch), label=label)
+
+    @staticmethod
+    def _per_column(updates: DataFrame) -> DataFrame:
         """Row and null counts arrive as running totals, the column's being the greatest; new values add up."""
-        combine = {"total_rows": F.max, "n_null": F.max, "distinct_values": F.sum}
-        per_column = union_all([batch, self.table.read()]).groupBy(*COLUMN_ID)
-        self.table.replace(per_column.agg(*(total(name).alias(name) for name, total in combine.items())), label=label)
+        totals = {"total_rows": F.max, "n_null": F.max, "distinct_values": F.sum}
+        return updates.groupBy(*COLUMN_ID).agg(*(total(name).alias(name) for name, total in totals.items()))
 
 
 class LandingCounts:
@@ -85,7 +87,7 @@ class LandingCounts:
 
     def __init__(self, spark: SparkSession, path: str, late_after: timedelta = timedelta(hours=24)):
         schema = struct_of(object_id=BIGINT, change_date=DATE, n_rows=BIGINT, n_late=BIGINT, last_landed_at=TIMESTAMP)
-        self.table = KeyedTable(spark, path, schema, ["object_id", "change_date"])
+        self.table = keyed_table(spark, path, schema, ["object_id", "change_date"])
         self.late_after = late_after
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -95,7 +97,7 @@ class LandingCounts:
             F.count_if(later_by_more_than("landed_at", changed_at, self.late_after)).alias("n_late"),
             F.max("landed_at").alias("last_landed_at"),
         )
-        return runner.start(counts, self.table, lambda batch, label: self.table.upsert(batch, label=label), every)
+        return runner.start(counts, self.table, lambda batch, label: self.table.update(batch, label=label), every)
 
     def read(self) -> DataFrame:
         return self.table.read()

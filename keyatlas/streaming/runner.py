@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyatlas.scratch import scratch_scope
 from keyatlas.sources.tables import StoredTable
 
 _STATE_SETTINGS = {
@@ -36,7 +37,8 @@ def start(
     def store_once(batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"
         if table.last_label() != label:
-            store(batch, label)
+            with scratch_scope():
+                store(batch, label)
         else:
             # The batch must still be computed, or the state would miss its rows.
             batch.write.format("noop").mode("append").save()
@@ -73,6 +75,11 @@ def running_groups(stream: DataFrame, columns: Sequence[str], *totals: Column) -
     return stamped.groupBy(*columns).agg(is_first.alias("is_first"), *totals)
 
 
+def in_this_batch(condition: Column) -> Column:
+    """A total for ``running_groups``: whether one of the group's rows in the current batch meets ``condition``."""
+    return F.max(F.when(condition, F.col("batch_time"))).eqNullSafe(F.max("batch_time"))
+
+
 def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each combination of ``columns`` once, in the batch where it first occurs.
 

@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from keyatlas.operators.frames import literal_frame
 
+LINKS = "object_id long, column_id int, target_object_id long, target_column_id int"
+
 
 def day(number: int, hour: int = 0) -> datetime:
     """An instant in January 2025."""

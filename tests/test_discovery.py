@@ -56,7 +56,8 @@ def test_the_command_writes_the_catalog_and_alerts_once(spark, site, tmp_path, c
         Discovery(spark, tmp_path).catalog.read().select("column_name", "distinct_values", "lookup_class", "load_ts"),
         [("DockId", 1, "CANDIDATE", day(2))] * 2 + [("XmlId", None, "OTHER", day(2))],
     )
-    assert messages(caplog, logging.ERROR) == ["LOOKUP_CANDIDATES_MISSING_DATA: Port.dbo.Dock.DockId, Port.dbo.Dock.DockId"]
+    (alert,) = messages(caplog, logging.ERROR)
+    assert alert == "LOOKUP_CANDIDATES_MISSING_DATA: Port.dbo.Dock.DockId, Port.dbo.Dock.DockId"
     (warning,) = messages(caplog, logging.WARNING)
     assert "Port.dbo.Trip.XmlId" in warning
 

@@ -12,7 +12,7 @@ from keyatlas.operators.frames import union_all
 from keyatlas.operators.similarity import nearest_columns
 from keyatlas.queries import estimates, estimates_sql, integrity_sql
 from keyatlas.schemas import NUMBERED_COLUMN
-from tests.support import frame_of, rows_of, run_sql
+from tests.support import LINKS, frame_of, rows_of, run_sql
 
 
 def keyed(rows: list[tuple], width: int) -> dict[tuple, tuple]:
@@ -92,10 +92,10 @@ def test_nearest_columns(spark, folder):
 
 def table_of(spark, object_id: int, numbers: range):
     """Landed rows whose first column holds ``numbers``, and whose second holds "hot" in 21% of the rows."""
-    number = F.col("id").cast("string")
-    cells = F.array(number, F.when(F.col("id") % 100 < 21, "hot").when(F.col("id") % 100 < 38, "warm").otherwise(number))
+    number, percent = F.col("id").cast("string"), F.col("id") % 100
+    cells = F.array(number, F.when(percent < 21, "hot").when(percent < 38, "warm").otherwise(number))
     rows = spark.range(numbers.start, numbers.stop, numbers.step)
-    return rows.select(F.col("id").alias("row_id"), F.lit(object_id).cast("long").alias("object_id"), cells.alias("cells"))
+    return rows.select("id", F.lit(object_id).cast("long"), cells).toDF("row_id", "object_id", "cells")
 
 
 def test_columns_far_larger_than_their_sketches(spark):
@@ -106,7 +106,7 @@ def test_columns_far_larger_than_their_sketches(spark):
     counts = rows_of(sketches.estimated_profile(rows, columns), "object_id", "approx_distinct")
     assert_counts_close([(estimate, len(tables[object_id])) for object_id, estimate in counts])
 
-    links = frame_of(spark, "object_id long, column_id int, target_object_id long, target_column_id int", [(2, 1, 1, 1), (3, 1, 1, 1)])
+    links = frame_of(spark, LINKS, [(2, 1, 1, 1), (3, 1, 1, 1)])
     shares = dict(rows_of(sketches.estimated_containment(links, rows), "object_id", "approx_containment"))
     assert shares == {2: pytest.approx(17 / 18, abs=0.05), 3: 0.75}
 

@@ -34,8 +34,9 @@ def exact_whole_number(text: str | None) -> int | None:
 @few_examples
 @given(st.lists(st.from_regex(r" ?[+-]?[019]{0,4}\.?[005]{0,3}([eE][+-]?[012]{1,2})?", fullmatch=True), min_size=40))
 @example(["12", " 12 ", "\t12\r\n", "\v12\f", "+12", "0012", "12.0", "12.", "1.2E+01", "120e-1", "-1", "-0", "0e99"])
-@example([None, "", " ", ".", "e3", "12.5", "12,00", "1e30", "nan", "inf", "true", "0x1F", "1_0", "12d", "١٢", "\xa012"])
-@example([str(2**63 - 1), str(2**63), str(-(2**63)), str(-(2**63) - 1), "9.223372036854775807e18", "9007199254740993.0"])
+@example([None, "", " ", ".", "e3", "12.5", "12,00", "1e30", "nan", "inf", "true"])
+@example(["0x1F", "1_0", "12d", "١٢", "\xa012", "9007199254740993.0"])
+@example([str(2**63 - 1), str(2**63), str(-(2**63)), str(-(2**63) - 1), "9.223372036854775807e18"])
 @example(["12." + "0" * 40 + "1", "12." + "0" * 60, "0" * 60 + "7", "1e-30", "0.95", "9.5", "1e-9999", "12\x00"])
 def test_whole_number_is_exact(spark, texts):
     assert applied(spark, whole_number, texts) == list(map(exact_whole_number, texts))
@@ -43,6 +44,7 @@ def test_whole_number_is_exact(spark, texts):
 
 def test_whole_number_gives_up_on_huge_exponents_at_once(spark):
     assert applied(spark, whole_number, ["1e999999999", "1e-999999999", "1e" + "9" * 30]) == [None] * 3
+    assert applied(spark, whole_number, ["0e999999999", "1e0000000002"]) == [0, 100]
 
 
 def test_whole_number_reads_numbers_too(spark):

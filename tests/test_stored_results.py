@@ -9,7 +9,7 @@ from keyatlas.plans.refresh import GrowthSketches, refresh_counts
 from keyatlas.queries import registry, stored
 from keyatlas.schemas import LANDED_ROWS, NUMBERED_COLUMN, REGISTRY
 from keyatlas.sources.tables import StoredTable
-from tests.support import assert_rows, day, final_plan, frame_of, rows_of
+from tests.support import LINKS, assert_rows, day, final_plan, frame_of, rows_of
 
 
 def landed(spark, *rows):
@@ -40,8 +40,7 @@ def test_sketches_take_rows_in_any_portions(spark, tmp_path):
 
 def test_every_row_is_either_clean_or_quarantined(spark, tmp_path):
     rows = landed(spark, (1, ["k"], 9), (2, ["k", None], 1), (2, ["K", ""], 1), (2, [], 1), (3, ["unlinked"], 1))
-    schema = "object_id long, column_id int, target_object_id long, target_column_id int"
-    Quarantine(spark, tmp_path).split(rows, frame_of(spark, schema, [(2, 2, 1, 1), (2, 1, 1, 1)]))
+    Quarantine(spark, tmp_path).split(rows, frame_of(spark, LINKS, [(2, 2, 1, 1), (2, 1, 1, 1)]))
     assert_rows(Quarantine(spark, tmp_path).clean(), rows_of(rows.where("row_id != 2")))
     assert_rows(Quarantine(spark, tmp_path).quarantined(), [(2, 2, ["K", ""], None, day(1), [1, 2])])
 

@@ -54,12 +54,12 @@ def interrupted_runs(spark, odd_tables, tmp_path_factory):
             failed.add(table.path)
             raise RuntimeError("made-up failure")
 
+    def run(name: str) -> None:
+        run_with_interruption(spark.newSession(), name, odd_tables, tmp_path_factory.mktemp(name))
+
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(3) as pool:
         patch.setattr(StoredTable, "_save", save_then_fail)
-        return {
-            name: pool.submit(run_with_interruption, spark.newSession(), name, odd_tables, tmp_path_factory.mktemp(name))
-            for name in STREAMED_TABLE
-        }
+        return {name: pool.submit(run, name) for name in STREAMED_TABLE}
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLE)
@@ -72,10 +72,12 @@ def test_late_records_can_void_a_load_or_break_a_run(spark, tmp_path):
         return ("db", "s", "t", column, "0", size, "1", day(number))
 
     def profile():
-        return streams.stream_profile_upsert(spark, tmp_path, tmp_path / "out").select("column_name", "total_rows", "load_ts")
+        stored = streams.stream_profile_upsert(spark, tmp_path, tmp_path / "out")
+        return stored.select("column_name", "total_rows", "load_ts")
 
     first = [record("voided", "5", 1), record("reverted", "5", 1), record("reverted", "6", 2)]
     deliver(tmp_path, "profile_loads", 0, [*first, record("broken", "5", 1), record("broken", "5", 3)])
     assert_rows(profile(), [("voided", 5, day(1)), ("reverted", 6, day(2)), ("broken", 5, day(1))])
-    deliver(tmp_path, "profile_loads", 1, [record("voided", "9", 1), record("reverted", "9", 2), record("broken", "9", 2)])
+    late = [record("voided", "9", 1), record("reverted", "9", 2), record("broken", "9", 2)]
+    deliver(tmp_path, "profile_loads", 1, late)
     assert_rows(profile(), [("reverted", 5, day(1)), ("broken", 5, day(3))])

@@ -3,15 +3,16 @@
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from keyatlas.jvm import SPARK_ERRORS
 from keyatlas.schemas import BIGINT, STRING, struct_of
-from keyatlas.scratch import materialize, shared_folder
+from keyatlas.scratch import materialize, scratch_scope, shared_folder
 from keyatlas.sources.exports import read_numbered_lines, write_json_lines, write_sorted_lines
-from keyatlas.sources.tables import KeyedTable, StoredTable
+from keyatlas.sources.tables import StoredTable, keyed_table
 from tests.support import assert_rows, failing, frame_of, session_settings
 
 SCHEMA = struct_of(id=BIGINT, name=STRING)
@@ -84,9 +85,9 @@ def test_files_of_other_runs_are_never_deleted(spark, tmp_path, rows):
 
 
 def test_a_keyed_table_shows_the_latest_row_before_and_after_compaction(spark, tmp_path, rows):
-    table = KeyedTable(spark, tmp_path, SCHEMA, ["id"])
-    table.upsert(rows((1, "a"), (2, "b")))
-    table.upsert(rows((2, None), (3, "c")), label="second")
+    table = keyed_table(spark, tmp_path, SCHEMA, ["id"])
+    table.update(rows((1, "a"), (2, "b")))
+    table.update(rows((2, None), (3, "c")), label="second")
     assert_rows(table.read(), [(1, "a"), (2, None), (3, "c")])
     table.compact(max_folders=2)
     assert (len(table.folders()), table.last_label()) == (1, "second")
@@ -119,6 +120,18 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_deletes_only_what_was_materialized_inside(spark):
+    def file_of(frame) -> Path:
+        return Path(urlparse(frame.inputFiles()[0]).path)
+
+    before = file_of(materialize(spark.range(1)))
+    with scratch_scope():
+        inside = file_of(materialize(spark.range(1)))
+        assert inside.exists()
+    after = file_of(materialize(spark.range(1)))
+    assert [file.exists() for file in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):

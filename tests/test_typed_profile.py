@@ -21,8 +21,14 @@ def test_values_are_compared_in_their_own_type(spark):
     nan = float("nan")
     table = frame_of(spark, schema, [("x", None, nan, None, "n"), ("X", None, nan, [], "n"), ("x", None, 0.0, [], "n")])
     result = profiled(spark, [("t", "a.b`Id")] * 2, t=table, empty=spark.range(0), keyless=table.select("Name"))
-    expected = [("t", "a.b`Id", 1, 3, 2), ("t", "NullId", 0, 3, 0), ("t", "FloatId", 0, 3, 2), ("t", "MapId", 0, 3, None)]
-    assert_rows(result, [*expected, ("empty", "id", 0, 0, 0)])
+    counted = [("t", "a.b`Id", 1, 3, 2), ("t", "NullId", 0, 3, 0), ("t", "FloatId", 0, 3, 2)]
+    assert_rows(result, [*counted, ("t", "MapId", 0, 3, None), ("empty", "id", 0, 0, 0)])
+
+
+def test_integers_are_told_apart_over_their_whole_range(spark):
+    numbers = [-(2**63), -65, -64, -1, 0, 63, 64, 2**32, 2**63 - 1]
+    table = frame_of(spark, "BigId long, TinyId byte", [(n, n % 3 - 1) for n in numbers * 2] + [(None, None)])
+    assert_rows(profiled(spark, t=table), [("t", "BigId", 0, 19, 9), ("t", "TinyId", 0, 19, 3)])
 
 
 def test_no_tables_give_an_empty_profile(spark):

@@ -78,3 +78,15 @@ def test_merging_into_a_stored_profile(spark, tmp_path, monkeypatch, caplog):
     assert_rows(store.rejected.read(), [(*NAMES, 1, 7, 5, day(4), 2), (*NAMES, 1, 8, 5, day(4), 1)])
     assert "Rejected 2 records" in caplog.text
     assert not store.staging.exists()
+
+
+def test_records_left_staged_after_their_merge_are_not_merged_again(spark, tmp_path, monkeypatch):
+    unnamed = frame_of(spark, INPUT_SCHEMAS["profile_loads"], [{"load_ts": day(1)}])
+    stopped = ProfileStore(spark, tmp_path)
+    stopped.stage(unnamed)
+    monkeypatch.setattr(stopped.staging, "drop", lambda: None)
+    assert stopped.merge().count() == 1
+
+    restarted = ProfileStore(spark, tmp_path)
+    restarted.stage(unnamed)
+    assert restarted.merge().count() == 2
