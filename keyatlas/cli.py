@@ -6,51 +6,33 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
-from datetime import UTC, datetime
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from keyatlas.operators.checks import ShortfallError
 from keyatlas.plans.discovery import Discovery, DiscoveryOptions
-from keyatlas.plans.source_checks import Check, run_checks
-from keyatlas.queries import (
-    catalog,
-    discovery,
-    estimates,
-    graphs,
-    integrity,
-    loads,
-    models,
-    registry,
-    steps,
-    stored,
-    streams,
-    typed,
-    values,
-)
+from keyatlas.plans.measuring import SourceTables, SqlServerTables, TypedTables
+from keyatlas.plans.source_checks import CATALOG_CHECK, Check, run_checks
+from keyatlas.queries.index import JOBS, SettingError, parse_instant, parse_settings, settings_of
 from keyatlas.rules import KEY_SUFFIXES, ProfileRules, RegistryRules
+from keyatlas.schemas import NAMED_COLUMN
 from keyatlas.session import build_session
+from keyatlas.sources.files import catalog_resolver, folder_resolver
 from keyatlas.sources.inputs import Inputs
 from keyatlas.sources.sql import JdbcSource
 from keyatlas.sources.tables import StoredTable
 
-_MODULES = (
-    discovery, registry, catalog, loads, stored, typed, values, integrity, graphs, streams, estimates, models, steps
-)
-
-JOBS = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("keyatlas").setLevel(logging.INFO)
     try:
         options.command(options)
+    except SettingError as error:
+        parser.error(str(error))
     except ShortfallError as error:
         print(error, file=sys.stderr)
         return 1
@@ -65,10 +47,13 @@ def _parser() -> argparse.ArgumentParser:
     discover.set_defaults(command=_discover)
     discover.add_argument("--input", required=True, help="folder of the input tables")
     discover.add_argument("--output", required=True, help="folder for the profile, the catalog and the gaps")
-    discover.add_argument("--connection", type=Path, help="as for 'check': take catalog and counts from this server")
-    discover.add_argument("--databases", nargs="+", help="profile only these databases (default: all)")
+    source = discover.add_mutually_exclusive_group()
+    source.add_argument("--connection", type=Path, help="as for 'check': measure the tables in this SQL Server")
+    source.add_argument("--declared-keys", help="JSON lines with the four names of primary keys: measure typed tables")
+    discover.add_argument("--table-folder", help="where typed tables lie (default: in the session's catalogs)")
+    discover.add_argument("--databases", nargs="+", help="profile only these (default: all, or the connection's own)")
     discover.add_argument("--key-suffixes", nargs="+", default=KEY_SUFFIXES, help="name endings of key columns")
-    discover.add_argument("--load-time", type=_instant, help="ISO time, UTC unless it has an offset (default: now)")
+    discover.add_argument("--load-time", type=parse_instant, help="ISO time, by default in UTC (default: now)")
     discover.add_argument("--include-disabled", action="store_true", help="profile disabled registry entries too")
     discover.add_argument("--no-propagation", action="store_true", help="do not copy key information to referrers")
     discover.add_argument("--fill-owner", choices=["table", "column"], help="fill unlinked rows from their own table")
@@ -80,30 +65,45 @@ def _parser() -> argparse.ArgumentParser:
     check = commands.add_parser("check", help="run SQL checks against a JDBC source and write the results")
     check.set_defaults(command=_check)
     check.add_argument("--connection", required=True, type=Path, help="JSON file with url, database and options")
-    check.add_argument("--checks", required=True, type=Path, help="JSON list of name, query, min_rows, database")
+    check.add_argument("--checks", type=Path, help="JSON list of name, query, min_rows, database (default: any table)")
     check.add_argument("--output", required=True, help="folder for the results")
     check.add_argument("--run-id", required=True)
     check.add_argument("--quiet", action="store_true", help="do not log each result")
     check.add_argument("--strict", action="store_true", help="exit with status 1 if a check gets too few rows")
 
-    run = commands.add_parser("run", help="run a ready-made job with its defaults and store what it returns")
+    run = commands.add_parser("run", help="run a ready-made job and store what it returns")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=JOBS, metavar="job", help="see the command 'jobs'")
     run.add_argument("--input", required=True, help="folder of the input tables")
     run.add_argument("--output", required=True, help="folder for the job's own tables and its result")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting: text, time or JSON")
 
-    commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
+    jobs = commands.add_parser("jobs", help="list the ready-made jobs, or describe one with its settings")
+    jobs.set_defaults(command=_describe_jobs)
+    jobs.add_argument("job", choices=JOBS, metavar="job", nargs="?")
+
+    folders = commands.add_parser("folders", help="print the subfolders that hold a stored table, for other tools")
+    folders.set_defaults(command=_print_folders)
+    folders.add_argument("table", help="the table's folder")
+    folders.add_argument("--superseded", action="store_true", help="print those that are no longer needed instead")
     return parser
 
 
-def _instant(text: str) -> datetime:
-    instant = datetime.fromisoformat(text)
-    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+def _server(spark: SparkSession, connection: Path) -> JdbcSource:
+    """Credentials come from a file, so that they show in no process list."""
+    return JdbcSource(spark, **json.loads(connection.read_text()))
 
 
-def _source(connection: Path) -> JdbcSource:
-    """Credentials come from a file, so that they show in no process list."""
-    return JdbcSource(build_session(), **json.loads(connection.read_text()))
+def _source_tables(spark: SparkSession, options: argparse.Namespace) -> SourceTables | None:
+    if options.declared_keys:
+        resolve = folder_resolver(spark, options.table_folder) if options.table_folder else catalog_resolver(spark)
+        return TypedTables(resolve, spark.read.json(options.declared_keys, NAMED_COLUMN, mode="FAILFAST"))
+    if options.table_folder:
+        raise SettingError("--table-folder needs --declared-keys")
+    if options.connection:
+        server = _server(spark, options.connection)
+        return SqlServerTables(server, options.databases or [server.database])
+    return None
 
 
 def _discover(options: argparse.Namespace) -> None:
@@ -121,26 +121,40 @@ def _discover(options: argparse.Namespace) -> None:
     Discovery(spark, options.output, rules).run(
         Inputs(spark, options.input),
         options.load_time,
-        source=_source(options.connection) if options.connection else None,
+        source=_source_tables(spark, options),
         check_register=not options.no_register_check,
     )
 
 
 def _check(options: argparse.Namespace) -> None:
-    source = _source(options.connection)
-    checks = [Check(**fields) for fields in json.loads(options.checks.read_text())]
-    run_checks(source, checks, options.output, options.run_id, log_results=not options.quiet, strict=options.strict)
+    server = _server(build_session(), options.connection)
+    checks = [Check(**check) for check in json.loads(options.checks.read_text())] if options.checks else [CATALOG_CHECK]
+    run_checks(server, checks, options.output, options.run_id, log_results=not options.quiet, strict=options.strict)
 
 
 def _run(options: argparse.Namespace) -> None:
-    job, spark = JOBS[options.job], build_session()
-    own_tables = {"output": f"{options.output}/tables"} if "output" in inspect.signature(job).parameters else {}
+    job = JOBS[options.job]
+    settings = parse_settings(job, options.set)
+    if "output" in inspect.signature(job).parameters:
+        settings["output"] = f"{options.output}/tables"
+    spark = build_session()
     result = StoredTable(spark, f"{options.output}/result")
-    result.replace(job(spark, options.input, **own_tables)).show()
+    result.replace(job(spark, options.input, **settings)).show()
     print(f"Stored in {result.folders()[0]}")
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
+def _describe_jobs(options: argparse.Namespace) -> None:
+    if options.job:
+        print(inspect.getdoc(JOBS[options.job]))
+        for name, setting in settings_of(JOBS[options.job]).items():
+            print(f"  --set {name}=...  (default: {setting.default})")
+        return
     width = max(map(len, JOBS))
     for name, job in JOBS.items():
         print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _print_folders(options: argparse.Namespace) -> None:
+    table = StoredTable(build_session(), options.table)
+    for folder in table.superseded() if options.superseded else table.folders():
+        print(folder)

@@ -41,6 +41,17 @@ def single_bits(mask: Column) -> Column:
     return F.when(is_single, F.array(mask)).otherwise(F.filter(every_bit, lambda bit: bit.bitwiseAND(mask) != 0))
 
 
+def number_runs(block: Column, mask: Column) -> Column:
+    """An array with the ``first`` and ``last`` number of each unbroken run in a block."""
+
+    def number(bit: Column) -> Column:
+        return F.shiftleft(block, 6) + F.length(F.bin(bit)) - 1
+
+    firsts = single_bits(mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1))))
+    lasts = single_bits(mask.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(mask, 1))))
+    return F.zip_with(firsts, lasts, lambda a, b: F.struct(number(a).alias("first"), number(b).alias("last")))
+
+
 def count_values(mask: Column | str = "mask") -> Column:
     """An aggregate over different blocks: the number of values in their masks."""
     return F.sum(F.bit_count(mask))

@@ -54,6 +54,11 @@ def digest_words(digest: Column | str, n: int) -> list[Column]:
     return [F.xxhash64(F.lit(word), digest) for word in range(n)]
 
 
+def digests_differ(digest: Column | str) -> Column:
+    """An aggregate: whether a group holds more than one digest. It compares 128 bits of them."""
+    return any_of(F.min(word) != F.max(word) for word in digest_words(digest, 2))
+
+
 def short_form(text: Column) -> Column:
     """A stand-in that is equal where the text is: a short text itself, else its SHA-256 and its length."""
     digest = F.concat(F.sha2(text, 256), F.length(text))

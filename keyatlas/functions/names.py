@@ -25,11 +25,16 @@ def strip_identifier(name: Column) -> Column:
     return F.btrim(name.cast("string"), F.lit(UNICODE_WHITE_SPACE))
 
 
-def is_key_name(name: Column | str, suffixes: Iterable[str] = KEY_SUFFIXES) -> Column:
+def ends_in(name: Column | str, suffixes: Iterable[str]) -> Column:
     """Whether the name ends in one of ``suffixes``, ignoring case."""
     return any_of(F.lower(name).endswith(suffix.lower()) for suffix in suffixes)
 
 
+def is_key_name(name: Column | str, suffixes: Iterable[str] = KEY_SUFFIXES) -> Column:
+    """Whether the name looks like that of a key. ``RowGUID`` and ``Paid`` do, as they would in the source."""
+    return ends_in(name, suffixes)
+
+
 def key_fields(schema: StructType, suffixes: Iterable[str] = KEY_SUFFIXES) -> list[StructField]:
     """The top-level fields of a schema for whose names ``is_key_name`` holds."""
     endings = tuple(suffix.lower() for suffix in suffixes)

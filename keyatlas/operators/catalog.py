@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyatlas.functions.compare import is_true
-from keyatlas.functions.names import is_key_name
+from keyatlas.functions.names import ends_in, is_key_name
 from keyatlas.operators.joins import join_lookup
 from keyatlas.rules import KEY_SUFFIXES
 from keyatlas.schemas import COLUMN_ID, COLUMN_NAMES, TABLE_NAMES
@@ -101,6 +101,12 @@ def small_tables(catalog: CatalogViews, max_rows: int) -> DataFrame:
     return catalog.sizes.where(F.col("total_rows") <= max_rows).select("object_id")
 
 
+def label_columns(catalog: CatalogViews, suffixes: Iterable[str]) -> DataFrame:
+    """Each table's first column whose name ends in one of ``suffixes``: the one that says what a row is."""
+    named = catalog.read("cat_columns").where(ends_in("column_name", suffixes))
+    return named.groupBy("object_id").agg(F.min("column_id").alias("column_id"))
+
+
 def blind_spots(catalog: CatalogViews, suffixes: Iterable[str] = KEY_SUFFIXES) -> DataFrame:
     """The tables whose primary key a search by name misses or misreads, each with the ``reason``."""
     in_order = F.sort_array(F.collect_list(F.struct("pk_ordinal", "column_id", "column_name")))

@@ -84,7 +84,7 @@ def class_changes(
     changes = materialize(
         versions(accepted, PROFILE_MERGE)
         .withColumnRenamed("valid_from", "load_ts")
-        .select(*PROFILE.names, F.lower("column_name").alias("family_name"))
+        .withColumn("family_name", F.lower("column_name"))
     )
     steps = (
         changes.select(*family, "load_ts")
@@ -92,14 +92,12 @@ def class_changes(
         .groupBy(family)
         .agg(F.sort_array(F.collect_list("load_ts")).alias("steps"))
     )
-    valid_to = F.lead("load_ts").over(Window.partitionBy(*COLUMN_NAMES).orderBy("load_ts"))
-    in_force = F.filter("steps", lambda step: (step >= F.col("load_ts")) & (F.isnull("valid_to") | (step < F.col("valid_to"))))
+    as_of = F.col("as_of")
     states = materialize(
-        join_lookup(changes.withColumn("valid_to", valid_to), steps, family, spread_by=COLUMN_NAMES).select(
-            *PROFILE.names, F.explode(in_force).alias("as_of"), "steps"
-        )
-        .withColumn("step", F.array_position("steps", F.col("as_of")))
-        .drop("steps")
+        join_lookup(changes, steps, family, spread_by=COLUMN_NAMES)
+        .select(*PROFILE.names, "valid_to", F.posexplode("steps").alias("step", "as_of"))
+        .where((as_of >= F.col("load_ts")) & (F.isnull("valid_to") | (as_of < F.col("valid_to"))))
+        .drop("valid_to")
     )
 
     state = ["step", "as_of"]

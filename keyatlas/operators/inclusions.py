@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from keyatlas.functions.blocks import count_values, in_both, single_bits
 from keyatlas.operators.catalog import CatalogViews
-from keyatlas.operators.integrity import TARGET_BLOCK
 from keyatlas.operators.joins import join_lookup
 from keyatlas.operators.landed import BLOCK, present_values, value_sets
+from keyatlas.operators.references import TARGET_BLOCK
 from keyatlas.schemas import COLUMN_ID
 from keyatlas.scratch import materialize
 

@@ -1,20 +1,14 @@
-"""Testing what the catalog claims, and what names suggest, against the landed rows."""
+"""Testing what the catalog claims about tables and primary keys against the landed rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyatlas.functions.blocks import count_values, in_both
-from keyatlas.functions.compare import any_of, digest_words, row_digest
+from keyatlas.functions.compare import digest_words, digests_differ, row_digest
 from keyatlas.operators.catalog import CatalogViews
 from keyatlas.operators.joins import join_lookup
-from keyatlas.operators.landed import BLOCK, cell, present_values, value_counts, value_sets, with_blocks
-from keyatlas.operators.linking import LINK_TARGET
-from keyatlas.schemas import COLUMN_ID
+from keyatlas.operators.landed import cell, value_counts
 from keyatlas.scratch import materialize
 
-TARGET_VALUE = ["target_object_id", "value"]
-TARGET_BLOCK = ["target_object_id", *BLOCK]
-
 
 def _row_copies(rows: DataFrame) -> DataFrame:
     """The ``digest`` of each different row of each table, and how many ``n_rows`` have it."""
@@ -68,11 +62,10 @@ def primary_key_violations(catalog: CatalogViews, rows: DataFrame) -> DataFrame:
     parts = F.transform("key_columns", cell)
     key = F.when(F.forall(parts, lambda part: part.isNotNull()), parts)
     keyed = join_lookup(rows, declared, ["object_id"], spread_by=["row_id"])
-    contents_differ = any_of(F.min(word) != F.max(word) for word in digest_words("digest", 2))
     per_key = (
         keyed.select("object_id", key.alias("key"), row_digest("cells").alias("digest"))
         .groupBy("object_id", "key")
-        .agg(F.count("*").alias("n_rows"), contents_differ.alias("contents_differ"))
+        .agg(F.count("*").alias("n_rows"), digests_differ("digest").alias("contents_differ"))
     )
     is_whole = F.isnotnull("key")
     counts = per_key.groupBy("object_id").agg(
@@ -88,104 +81,3 @@ def primary_key_violations(catalog: CatalogViews, rows: DataFrame) -> DataFrame:
         .fillna(0)
         .withColumn("is_valid", (F.col("n_null_keys") == 0) & (F.col("n_repeated_keys") == 0))
     )
-
-
-def link_ends(links: DataFrame) -> DataFrame:
-    """Each column at either end of a link, once, with ``target_object_id`` and whether it ``is_target``."""
-    source = (*COLUMN_ID, F.lit(False))
-    target = (*LINK_TARGET, F.lit(True))
-    ends = F.stack(F.lit(2), *source, *target).alias(*COLUMN_ID, "is_target")
-    return links.select(ends, "target_object_id").distinct()
-
-
-def link_values(rows: DataFrame, ends: DataFrame, *row_fields: str) -> DataFrame:
-    """The non-null cells of ``link_ends``. References and keys meet on ``TARGET_VALUE``."""
-    return present_values(rows, ends, row_fields, ["target_object_id", "is_target"])
-
-
-def key_masks(sets: DataFrame) -> DataFrame:
-    """From the ``value_sets`` of ``link_values``: the ``key_mask`` of each ``TARGET_BLOCK``."""
-    return sets.where("is_target").select(*TARGET_BLOCK, F.col("mask").alias("key_mask"))
-
-
-def link_containment(links: DataFrame, rows: DataFrame) -> DataFrame:
-    """For each link how many of its values the key lacks, and which share of either side they have in common."""
-    ends = materialize(link_ends(links))
-    # Keys are packed. References keep a row per value, since the rows of each orphan have to be counted.
-    counts = materialize(
-        with_blocks(link_values(rows, ends))
-        .groupBy(*COLUMN_ID, "is_target", *TARGET_BLOCK, F.when(~F.col("is_target"), F.col("mask")).alias("bit"))
-        .agg(F.bit_or("mask").alias("mask"), F.count("*").alias("n_rows"))
-    )
-    keys = key_masks(counts)
-    is_orphan = in_both("bit", "key_mask") == 0
-    per_link = (
-        join_lookup(counts.where(~F.col("is_target")), keys, TARGET_BLOCK, "left", spread_by=COLUMN_ID)
-        .groupBy(*COLUMN_ID)
-        .agg(
-            F.count("*").alias("n_distinct"),
-            F.count_if(is_orphan).alias("n_orphan_values"),
-            F.sum(F.when(is_orphan, F.col("n_rows"))).alias("n_orphan_rows"),
-        )
-    )
-    per_target = keys.groupBy("target_object_id").agg(count_values("key_mask").alias("n_keys"))
-    measured = ends.where(~F.col("is_target")).join(per_link, list(COLUMN_ID), "left")
-    n_shared = F.col("n_distinct") - F.col("n_orphan_values")
-    return (
-        join_lookup(measured, per_target, ["target_object_id"], "left", spread_by=COLUMN_ID)
-        .fillna(0)
-        .select(
-            *COLUMN_ID,
-            "target_object_id",
-            "n_distinct",
-            "n_orphan_values",
-            "n_orphan_rows",
-            F.try_divide(n_shared, "n_distinct").alias("containment"),
-            F.try_divide(n_shared, "n_keys").alias("coverage"),
-        )
-    )
-
-
-def key_usage(links: DataFrame, rows: DataFrame) -> DataFrame:
-    """Every value of each linked key with the number of cells and of columns that refer to it, 0 if unused."""
-    is_reference = ~F.col("is_target")
-    return (
-        value_counts(link_values(rows, link_ends(links)))
-        .groupBy(TARGET_VALUE)
-        .agg(
-            F.sum(F.when(is_reference, F.col("n_rows")).otherwise(0)).alias("n_references"),
-            F.count_if(is_reference).alias("n_columns"),
-            F.max("is_target").alias("is_key"),
-        )
-        .where("is_key")
-        .drop("is_key")
-        .withColumnsRenamed({"target_object_id": "object_id", "value": "key_value"})
-    )
-
-
-def orphan_masks(rows: DataFrame, ends: DataFrame) -> DataFrame:
-    """Each ``TARGET_BLOCK`` with the ``orphan_mask`` of the values that are referred to but that the key lacks."""
-    held = F.bit_or(F.when(F.col("is_target"), F.col("mask")).otherwise(0))
-    return (
-        with_blocks(link_values(rows, ends))
-        .groupBy(TARGET_BLOCK)
-        .agg(F.bit_or("mask").bitwiseXOR(held).alias("orphan_mask"))
-        .where(F.col("orphan_mask") != 0)
-    )
-
-
-def mark_orphan_rows(links: DataFrame, rows: DataFrame) -> DataFrame:
-    """All ``rows`` with ``broken_column_ids``: the columns whose value no key has, or null if there are none.
-
-    Orphans are found among the different values. Only they are joined back to the cells, so the frequent
-    values of a sound reference are never shuffled row by row while the orphans fit a broadcast.
-    """
-    ends = materialize(link_ends(links))
-    references = with_blocks(link_values(rows, ends.where(~F.col("is_target")), "row_id"))
-    broken = materialize(
-        join_lookup(references, materialize(orphan_masks(rows, ends)), TARGET_BLOCK, spread_by=["row_id"])
-        .where(in_both("mask", "orphan_mask") != 0)
-        .groupBy("row_id")
-        .agg(F.sort_array(F.collect_list("column_id")).alias("broken_column_ids"))
-    )
-    return rows.join(broken, "row_id", "left")

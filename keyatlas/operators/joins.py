@@ -68,6 +68,7 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    counts = rows.where(F.hash("_salt") % _ROWS_PER_PROBE == 0).groupBy(F.xxhash64(*keys).alias("_key")).count()
+    probes = rows.where(F.hash("_salt", *keys) % _ROWS_PER_PROBE == 0)
+    counts = probes.groupBy(F.xxhash64(*keys).alias("_key")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     return counts.select("_key", F.ceil(share * 2 * tasks).alias("_slices")).where(F.col("_slices") > 1)

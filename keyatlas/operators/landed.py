@@ -147,8 +147,8 @@ def first_rows(rows: DataFrame, n: int) -> DataFrame:
     return first.select("object_id", "position", "row_id", "cells")
 
 
-def current_rows(rows: DataFrame, key_columns: DataFrame) -> DataFrame:
+def current_rows(rows: DataFrame, key_columns: DataFrame, column_fields: Sequence[str] = ()) -> DataFrame:
     """For each value of each key column the row that the source wrote last. An unknown time is oldest."""
-    values = present_values(rows, key_columns, row_fields=["row_id", "cells", "changed_at"])
+    values = present_values(rows, key_columns, ["row_id", "cells", "changed_at"], column_fields)
     newest = top_per_group(values, [*COLUMN_ID, "value"], [F.desc_nulls_last("changed_at"), F.desc("row_id")], 1)
-    return newest.select(*COLUMN_ID, F.col("value").alias("key_value"), "row_id", "cells")
+    return newest.select(*COLUMN_ID, F.col("value").alias("key_value"), "row_id", "cells", *column_fields)

@@ -1,7 +1,7 @@
 """The key profile: for each key-like column its primary key flag, row count and distinct count."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -12,11 +12,9 @@ from keyatlas.functions.numbers import whole_number
 from keyatlas.operators.catalog import CatalogViews, flag_primary_keys, select_key_columns
 from keyatlas.operators.frames import add_missing_columns
 from keyatlas.operators.landed import exact_counts
-from keyatlas.operators.source_profile import distinct_counts_in_source
 from keyatlas.rules import ProfileRules
 from keyatlas.schemas import COLUMN_ID, COLUMN_NAMES, MEASURES, PROFILE, STRING, struct_of
 from keyatlas.scratch import materialize
-from keyatlas.sources.sql import JdbcSource
 
 log = logging.getLogger(__name__)
 
@@ -37,18 +35,20 @@ def distinct_counts(rows: DataFrame, columns: DataFrame) -> DataFrame:
 
 
 def profile_keys(
-    tables: DataFrame, catalog: CatalogViews, rows: DataFrame | JdbcSource, rules: ProfileRules = ProfileRules()
+    tables: DataFrame,
+    catalog: CatalogViews,
+    count: Callable[[DataFrame], DataFrame],
+    rules: ProfileRules = ProfileRules(),
 ) -> DataFrame:
     """The four names and three measures of each key-like column of ``tables``.
 
-    ``rows`` are the landed rows, or the relational source that still holds them and is to count them.
+    ``count`` gives the ``distinct_values`` of the columns that it is passed, as ``distinct_counts`` does.
     A column that cannot be counted is logged and keeps its row, with null ``distinct_values``.
     """
     columns = materialize(key_columns_of(tables, catalog, rules))
     is_uncountable = F.col("type_name").isin(*rules.uncountable_types)
     _log_uncounted(columns.where(is_uncountable))
-    count = distinct_counts_in_source if isinstance(rows, JdbcSource) else distinct_counts
-    counts = count(rows, columns.where(~is_uncountable))
+    counts = count(columns.where(~is_uncountable))
     return columns.join(counts, list(COLUMN_ID), "left").select(*COLUMN_NAMES, *MEASURES)
 
 

@@ -44,11 +44,13 @@ def register_keys(register: DataFrame, exact: bool = False) -> DataFrame:
     )
 
 
+def _is_candidate(classes: Iterable[str] = (CANDIDATE,)) -> Column:
+    return F.col("lookup_class").isin(*classes) & (F.col("is_pk_pk") == 1)
+
+
 def select_candidates(catalog: DataFrame, classes: Iterable[str] = (CANDIDATE,)) -> DataFrame:
     """The four names of the key behind each catalog row of one of ``classes``, once per such row."""
-    return catalog.where(F.col("lookup_class").isin(*classes) & (F.col("is_pk_pk") == 1)).select(
-        *(F.col(pointer).alias(name) for pointer, name in zip(POINTER, COLUMN_NAMES, strict=True))
-    )
+    return catalog.where(_is_candidate(classes)).select(*POINTER).toDF(*COLUMN_NAMES)
 
 
 def find_gaps(candidates: DataFrame, register: DataFrame, exact: bool = False) -> DataFrame:
@@ -61,6 +63,22 @@ def find_gaps(candidates: DataFrame, register: DataFrame, exact: bool = False) -
     return repeat_rows(matched, "n_open").select(*COLUMN_NAMES, F.lit(None).cast("string").alias("data_to_add"))
 
 
+def gap_summary(catalog: DataFrame, register: DataFrame) -> DataFrame:
+    """Each key of ``find_gaps`` once: the ``n_columns`` that point at it, its best score and its open entries."""
+    keys = (
+        catalog.where(_is_candidate())
+        .groupBy(*POINTER)
+        .agg(F.count_distinct(*COLUMN_NAMES), F.max("pk_lookup_score"))
+        .toDF(*COLUMN_NAMES, "n_columns", "pk_lookup_score")
+    )
+    keyed = keys.select("*", match_key(COLUMN_NAMES))
+    return (
+        join_lookup(keyed, register_keys(register), ["key"], "left", spread_by=COLUMN_NAMES)
+        .where(~F.col("n_open").eqNullSafe(0))
+        .select(*keys.columns, F.zeroifnull("n_open").alias("n_open_entries"))
+    )
+
+
 def alert_message(gaps: DataFrame) -> DataFrame:
     """The alert line: the dotted name of every gap, sorted. No gaps give no row.
 
@@ -159,9 +177,9 @@ def cutoff_sweep(catalog: DataFrame, register: DataFrame, percents: Iterable[int
             F.count_if(is_flagged & is_registered).alias("n_confirmed"),
         )
 
-    totals = keys.agg(F.array(*map(outcome, percents)).alias("outcomes"), F.count_if(is_registered).alias("n_registered"))
     return (
-        totals.select(F.inline("outcomes"), "n_registered")
+        keys.agg(F.array(*map(outcome, percents)).alias("outcomes"), F.count_if(is_registered).alias("n_registered"))
+        .select(F.inline("outcomes"), "n_registered")
         .withColumn("flag_precision", F.try_divide("n_confirmed", "n_flagged"))
         .withColumn("flag_recall", F.try_divide("n_confirmed", "n_registered"))
         .drop("n_registered")

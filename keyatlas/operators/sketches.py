@@ -10,9 +10,9 @@ from keyatlas.functions.blocks import count_values, in_both
 from keyatlas.functions.compare import hash_fraction
 from keyatlas.functions.times import utc_week_start
 from keyatlas.operators.catalog import CatalogViews
-from keyatlas.operators.integrity import TARGET_BLOCK, key_masks, link_ends
 from keyatlas.operators.joins import join_lookup
 from keyatlas.operators.landed import column_values, present_values, value_sets
+from keyatlas.operators.references import TARGET_BLOCK, key_masks, link_ends
 from keyatlas.schemas import COLUMN_ID
 from keyatlas.scratch import materialize
 

@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 
 from keyatlas.operators.linking import link_profile
 from keyatlas.operators.pointers import fill_owner_table, propagate
-from keyatlas.operators.profile import profile_keys, stamp_load_time
+from keyatlas.operators.profile import stamp_load_time
 from keyatlas.operators.register import conform_register, find_gaps, log_alert, select_candidates
-from keyatlas.operators.registry import listed_tables
+from keyatlas.operators.registry import work_list
 from keyatlas.operators.scoring import label_lookups, score_profile
 from keyatlas.operators.upsert import PROFILE_MERGE, upsert_changed
+from keyatlas.plans.measuring import LandedTables, SourceTables
 from keyatlas.rules import COMPUTED_SCORE_LABELS, LabelRules, ProfileRules, RegistryRules, ScoreRules
 from keyatlas.schemas import COLUMN_NAMES, GAPS, LINKED_PROFILE, LOOKUP_CATALOG, PROFILE
 from keyatlas.sources.inputs import Inputs
-from keyatlas.sources.sql import JdbcSource
-from keyatlas.sources.system_views import system_views
 from keyatlas.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -77,7 +76,7 @@ class Discovery:
         inputs: Inputs,
         load_time: datetime | None = None,
         *,
-        source: JdbcSource | None = None,
+        source: SourceTables | None = None,
         check_register: bool = True,
     ) -> DiscoveryResult:
         """Do all steps for the tables that the registry lists. ``load_time`` defaults to now."""
@@ -87,15 +86,10 @@ class Discovery:
             return DiscoveryResult(catalog, None)
         return DiscoveryResult(catalog, self.report_gaps(inputs.register(self.options.register_payload)))
 
-    def measure(self, inputs: Inputs, source: JdbcSource | None = None) -> DataFrame:
-        """The key profile of the listed tables, without a load time.
-
-        With a ``source``, the catalog and the counts come from that server instead of from ``inputs``.
-        """
-        rules = self.options.registry
-        catalog = system_views(source, rules.databases or [source.database]) if source else inputs.catalog
-        tables = listed_tables(inputs["ingest_registry"], catalog, rules)
-        return profile_keys(tables, catalog, source or inputs["source_rows"], self.options.profile)
+    def measure(self, inputs: Inputs, source: SourceTables | None = None) -> DataFrame:
+        """The key profile of the listed tables, without a load time. By default they are the landed tables."""
+        source = source or LandedTables(inputs.catalog, inputs["source_rows"])
+        return source.profile(work_list(inputs["ingest_registry"], self.options.registry), self.options.profile)
 
     def merge_profile(self, measured: DataFrame, load_time: datetime | None = None) -> None:
         """Stage ``measured`` in place of any leftovers, and merge it into the stored profile.
@@ -112,7 +106,9 @@ class Discovery:
         self.staging.drop()
         linked = self.linked.replace(link_profile(self.profile.read(), options.normalize))
         scored = score_profile(linked, options.scores)
-        catalog = self.catalog.replace(label_lookups(propagate(scored) if options.propagate else scored, options.labels))
+        if options.propagate:
+            scored = propagate(scored)
+        catalog = self.catalog.replace(label_lookups(scored, options.labels))
         if options.fill_owner:
             catalog = self.catalog.replace(fill_owner_table(catalog, include_column=options.fill_owner == "column"))
         if not options.keep_intermediates:

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from keyatlas.operators.integrity import mark_orphan_rows
 from keyatlas.operators.landed import current_rows
+from keyatlas.operators.references import mark_orphan_rows
 from keyatlas.schemas import BIGINT, COLUMN_ID, INT, LANDED_ROWS, NUMBERED_COLUMN, STRING, struct_of
 from keyatlas.sources.tables import StoredTable
 

@@ -32,6 +32,10 @@ class Check:
     database: str | None = None
 
 
+# Passes for any database that can be reached and shows a table.
+CATALOG_CHECK = Check("catalog_readable", "SELECT TABLE_NAME FROM INFORMATION_SCHEMA.TABLES")
+
+
 class CheckResult(NamedTuple):
     name: str
     query: str

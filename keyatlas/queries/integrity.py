@@ -1,71 +1,63 @@
-"""Jobs that test keys and links against the landed rows, and find those that nobody declared."""
+"""Jobs that test tables and their keys against the landed rows, and find the keys that nobody declared."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyatlas.operators import dependencies, integrity
-from keyatlas.operators.catalog import small_tables
-from keyatlas.operators.inclusions import find_inclusions
-from keyatlas.operators.joins import join_lookup
+from keyatlas.operators import dependencies, integrity, numbering
 from keyatlas.operators.linking import links_by_column_name
-from keyatlas.plans.publishing import Quarantine
-from keyatlas.queries.common import output_folder
-from keyatlas.rules import ScoreRules
-from keyatlas.schemas import COLUMN_ID
 from keyatlas.sources.inputs import Inputs
 
 
 def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare each table's row count from the statistics with the exact number of landed rows."""
+    """Compare each table's row count from the statistics with the exact number of landed rows.
+
+    The ``status`` compares the statistics with the different rows, so that redeliveries count once.
+    """
     inputs = Inputs(spark, folder)
     return integrity.reconcile_sizes(inputs.catalog, inputs["source_rows"])
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Verify on the landed rows that each declared primary key, composite or not, is filled and unique."""
-    inputs = Inputs(spark, folder)
-    return integrity.primary_key_violations(inputs.catalog, inputs["source_rows"])
+    """Verify on the landed rows that each declared primary key, composite or not, is filled and unique.
 
-
-def verify_links_by_value(spark: SparkSession, folder: str) -> DataFrame:
-    """Test each link by name against the data: how many of the column's values really occur in its key."""
+    A repeated key is also counted as conflicting if its rows differ, which a redelivery cannot explain.
+    """
     inputs = Inputs(spark, folder)
-    return integrity.link_containment(links_by_column_name(inputs.catalog), inputs["source_rows"])
+    return integrity.primary_key_violations(inputs.catalog, inputs["source_rows"])
 
 
-def quarantine_orphan_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the landed rows whose references all resolve apart from the others, and list those others."""
+def find_key_gaps(spark: SparkSession, folder: str, min_density: float = 0.5) -> DataFrame:
+    """List the ranges of numbers missing from primary keys that count up, to know which rows to extract again."""
     inputs = Inputs(spark, folder)
-    quarantine = Quarantine(spark, output_folder(spark, output, "checked_rows"))
-    quarantine.split(inputs["source_rows"], links_by_column_name(inputs.catalog))
-    return quarantine.quarantined().select("row_id", "object_id", "broken_column_ids")
+    return numbering.missing_ranges(inputs.catalog, inputs["source_rows"], min_density)
 
 
-def lookup_value_usage(spark: SparkSession, folder: str, max_rows: int = ScoreRules.small_max_rows) -> DataFrame:
-    """Count how often each code of each small referenced table is used, unused codes included."""
+def check_key_headroom(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how close each integer primary key is to overflowing its own type or that of a referring column."""
     inputs = Inputs(spark, folder)
-    small = small_tables(inputs.catalog, max_rows).toDF("target_object_id")
-    links = join_lookup(links_by_column_name(inputs.catalog), small, small.columns, "semi", spread_by=COLUMN_ID)
-    return integrity.key_usage(links, inputs["source_rows"])
+    return numbering.headroom(inputs.catalog, links_by_column_name(inputs.catalog), inputs["source_rows"])
 
 
 def find_duplicate_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Find tables with identical content, such as one lookup copied into many schemas."""
-    return integrity.duplicate_tables(Inputs(spark, folder)["source_rows"])
+    """Find tables with identical content, such as one lookup copied into many schemas.
 
-
-def find_inclusion_dependencies(spark: SparkSession, folder: str, min_percent: float = 90) -> DataFrame:
-    """Discover references within each schema from values alone, whatever the columns are called."""
-    inputs = Inputs(spark, folder)
-    return find_inclusions(inputs.catalog, inputs["source_rows"], min_percent)
+    Each gets the lowest ``object_id`` with that content as its ``group_id``: the one copy worth ingesting.
+    """
+    return integrity.duplicate_tables(Inputs(spark, folder)["source_rows"])
 
 
 def find_candidate_keys(spark: SparkSession, folder: str, max_columns: int = 3) -> DataFrame:
-    """Find the smallest column sets that could be the primary key of tables that declare none."""
+    """Find the smallest column sets that could be the primary key of tables that declare none.
+
+    Such a set is never null and tells all different rows of its table apart.
+    """
     inputs = Inputs(spark, folder)
     return dependencies.candidate_keys(inputs.catalog, inputs["source_rows"], max_columns)
 
 
 def find_hidden_lookups(spark: SparkSession, folder: str, min_repeats: float = 5) -> DataFrame:
-    """Find lookups folded into larger tables: a repeating key column that fixes the value of another."""
+    """Find lookups folded into larger tables: a repeating key column that fixes the value of another.
+
+    ``StatusId`` beside ``StatusName`` is such a pair. Rows in which either is null are not considered.
+    """
     inputs = Inputs(spark, folder)
     return dependencies.hidden_lookups(inputs["cat_columns"], inputs["source_rows"], min_repeats)

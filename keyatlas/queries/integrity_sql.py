@@ -1,4 +1,4 @@
-"""What the jobs that test keys and links return, in DuckDB SQL. The searches try every combination."""
+"""What the jobs that test tables and keys return, in DuckDB SQL. The searches try every combination."""
 
 from keyatlas.queries.common_sql import CATALOG, CELLS, LINKS, SIZES
 
@@ -25,36 +25,32 @@ SELECT object_id, coalesce(sum(n), 0)::BIGINT AS n_rows, coalesce(sum(n) FILTER
 FROM (SELECT DISTINCT object_id FROM members) LEFT JOIN keys USING (object_id) GROUP BY object_id
 """
 
-_KEY_VALUES = "key_values(target_object_id, target_column_id, value, n_copies) AS (FROM value_counts)"
-
-VERIFY_LINKS_BY_VALUE = f"""
-WITH {LINKS}, {CELLS}, {_KEY_VALUES},
-key_sizes AS (SELECT target_object_id, target_column_id, count(*) AS n_keys FROM key_values GROUP BY ALL)
-SELECT object_id, column_id, target_object_id, count(n) AS n_distinct, count(n) - count(n_copies) AS n_orphan_values,
-       coalesce(sum(n) FILTER (n_copies IS NULL), 0)::BIGINT AS n_orphan_rows,
-       count(n_copies) / nullif(count(n), 0) AS containment, count(n_copies) / max(n_keys) AS coverage
-FROM links LEFT JOIN value_counts USING (object_id, column_id)
-LEFT JOIN key_values USING (target_object_id, target_column_id, value)
-LEFT JOIN key_sizes USING (target_object_id, target_column_id)
-GROUP BY object_id, column_id, target_object_id
-"""
-
-QUARANTINE_ORPHAN_ROWS = f"""
-WITH {LINKS}, {CELLS}, {_KEY_VALUES}
-SELECT row_id, object_id, list(column_id ORDER BY column_id) AS broken_column_ids
-FROM links JOIN cells_ USING (object_id, column_id)
-ANTI JOIN key_values USING (target_object_id, target_column_id, value)
-WHERE value IS NOT NULL GROUP BY row_id, object_id
+FIND_KEY_GAPS = f"""
+WITH {CATALOG}, {CELLS},
+numbers AS (
+    SELECT object_id, try_cast(value AS BIGINT) AS number FROM value_counts JOIN targets USING (object_id, column_id)
+    WHERE regexp_full_match(value, '[1-9][0-9]{{0,17}}')
+)
+SELECT object_id, number + 1 AS first_missing, lead(number) OVER (key ORDER BY number) - 1 AS last_missing,
+       last_missing - number AS n_missing
+FROM numbers WINDOW key AS (PARTITION BY object_id)
+QUALIFY n_missing > 0 AND 2 * count(*) OVER key >= max(number) OVER key - min(number) OVER key + 1
 """
 
-LOOKUP_VALUE_USAGE = f"""
-WITH {LINKS}, {CELLS}, {_KEY_VALUES}
-SELECT target_object_id AS object_id, value AS key_value, coalesce(sum(n), 0)::BIGINT AS n_references,
-       count(n) AS n_columns
-FROM links JOIN key_values USING (target_object_id, target_column_id)
-LEFT JOIN value_counts USING (object_id, column_id, value)
-WHERE target_object_id IN (SELECT object_id FROM sizes WHERE total_rows <= 10000)
-GROUP BY target_object_id, value
+CHECK_KEY_HEADROOM = f"""
+WITH {LINKS}, {CELLS},
+limits(type_name, highest) AS (
+    VALUES ('tinyint', 255), ('smallint', 32767), ('int', 2147483647), ('bigint', 9223372036854775807)
+),
+referring(object_id, narrowest) AS (
+    SELECT target_object_id, min(highest)
+    FROM links JOIN cat_columns USING (object_id, column_id) JOIN limits USING (type_name) GROUP BY ALL
+)
+SELECT object_id, column_id, max(try_cast(value AS BIGINT)) AS highest_value,
+       min(least(highest, narrowest)) AS value_limit, highest_value / value_limit AS used_share
+FROM targets JOIN limits USING (type_name) JOIN value_counts USING (object_id, column_id)
+LEFT JOIN referring USING (object_id)
+WHERE regexp_full_match(value, '[0-9]+') GROUP BY object_id, column_id HAVING highest_value IS NOT NULL
 """
 
 FIND_DUPLICATE_TABLES = """
@@ -63,16 +59,6 @@ SELECT object_id, min(object_id) OVER same AS group_id, count(*) OVER same AS gr
 FROM contents WINDOW same AS (PARTITION BY content) QUALIFY group_size > 1
 """
 
-FIND_INCLUSION_DEPENDENCIES = f"""
-WITH {CATALOG}, {CELLS},
-sets AS (SELECT *, count(*) OVER (PARTITION BY object_id, column_id) AS size FROM value_counts)
-SELECT s.object_id, s.column_id, t.object_id AS target_object_id, s.size AS n_distinct, count(*) AS n_shared,
-       t.size AS n_target_values
-FROM (FROM sets JOIN sources USING (object_id, column_id)) s
-JOIN (FROM sets JOIN targets USING (object_id, column_id)) t USING (schema_id, value)
-WHERE s.size >= 2 GROUP BY ALL HAVING 10 * count(*) >= 9 * n_distinct
-"""
-
 FIND_CANDIDATE_KEYS = f"""
 WITH {CATALOG},
 rows_ AS (
@@ -88,7 +74,7 @@ triples AS (
 ),
 keys AS (
     SELECT object_id, list_sort(list_distinct([a, b, c])) AS ids, count(*) AS n_rows
-    FROM (SELECT object_id, a, b, c, cells[a] AS x, cells[b] AS y, cells[c] AS z FROM triples JOIN rows_ USING (object_id))
+    FROM (SELECT *, cells[a] AS x, cells[b] AS y, cells[c] AS z FROM triples JOIN rows_ USING (object_id))
     GROUP BY object_id, a, b, c
     HAVING count(*) >= 2 AND count(*) = least(count(x), count(y), count(z), count(DISTINCT row(x, y, z)))
 )

@@ -1,6 +1,7 @@
 """Jobs on the ingestion registry: what it lists, what it misses, and what its tables look like."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from keyatlas.operators import registry
 from keyatlas.operators.checks import check_landed_rows, count_rows, require_passed
 from keyatlas.operators.linking import links_by_column_name
-from keyatlas.operators.profile import key_columns_of, profile_keys
+from keyatlas.operators.profile import distinct_counts, key_columns_of, profile_keys
 from keyatlas.queries.common import DATABASES, listed, output_folder
 from keyatlas.rules import RegistryRules, ScoreRules
 from keyatlas.schemas import REGISTRY
@@ -25,7 +26,7 @@ def extract_work_list(spark: SparkSession, folder: str, databases: Sequence[str]
 def profile_key_columns(spark: SparkSession, folder: str, databases: Sequence[str] = DATABASES) -> DataFrame:
     """Find the key-like columns of every listed table, flag primary keys, and count rows and distinct values."""
     inputs = Inputs(spark, folder)
-    return profile_keys(listed(inputs, databases), inputs.catalog, inputs["source_rows"])
+    return profile_keys(listed(inputs, databases), inputs.catalog, partial(distinct_counts, inputs["source_rows"]))
 
 
 def count_rows_per_step(spark: SparkSession, folder: str, databases: Sequence[str] = DATABASES) -> DataFrame:

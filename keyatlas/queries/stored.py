@@ -47,6 +47,12 @@ def report_unregistered(spark: SparkSession, folder: str) -> DataFrame:
     return register.find_gaps(stored_candidates(inputs), inputs["lookup_register"])
 
 
+def summarize_register_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """List each unregistered or unfilled candidate once, with how many columns wait for it, as a work queue."""
+    inputs = Inputs(spark, folder)
+    return register.gap_summary(label_lookups(inputs["stored_catalog"]), inputs["lookup_register"])
+
+
 def gap_alert_message(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build and log the single alert line that monitoring watches for unregistered lookup candidates."""
     table = StoredTable(spark, output_folder(spark, output, "register_gaps"), GAPS)

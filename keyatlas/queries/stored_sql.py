@@ -40,6 +40,17 @@ CLASSIFY_LOOKUPS = f"WITH {_LABELLED} SELECT * FROM labelled"
 
 REPORT_UNREGISTERED = f"WITH {_LABELLED}, {gaps()} SELECT * FROM gaps"
 
+SUMMARIZE_REGISTER_GAPS = f"""
+WITH {_LABELLED},
+keys({NAMES}, n_columns, pk_lookup_score) AS (
+    SELECT {POINTER}, count(DISTINCT row({NAMES})), max(pk_lookup_score)
+    FROM labelled WHERE lookup_class = 'CANDIDATE' GROUP BY ALL
+)
+SELECT k.*, count(r.pk_name_id) - count(r.data_to_add) AS n_open_entries
+FROM keys k LEFT JOIN lookup_register r ON {registered_as("k")}
+GROUP BY ALL HAVING bool_or(r.data_to_add IS NULL)
+"""
+
 GAP_ALERT_MESSAGE = f"""
 WITH {_LABELLED}, {gaps()},
 names AS (SELECT concat_ws('.', {", ".join(f"coalesce({name}, 'None')" for name in _NAME_LIST)}) AS name FROM gaps)
@@ -83,7 +94,8 @@ FROM lookup_register r
 
 LOOKUP_CUTOFF_SWEEP = f"""
 WITH keys AS (
-    SELECT DISTINCT *, EXISTS (FROM lookup_register r WHERE data_to_add IS NOT NULL AND {registered_as("k")}) AS registered
+    SELECT DISTINCT *,
+           EXISTS (FROM lookup_register r WHERE data_to_add IS NOT NULL AND {registered_as("k")}) AS registered
     FROM stored_catalog k WHERE is_pk = 1
 )
 SELECT cutoff::INT AS cutoff_percent, count(registered) AS n_flagged, count(*) FILTER (registered) AS n_confirmed,

@@ -18,7 +18,8 @@ FROM cells_ LEFT JOIN tops USING (object_id, column_id) GROUP BY object_id, colu
 
 TOP_KEY_VALUES = f"""
 WITH {CELLS}
-SELECT object_id, column_id, row_number() OVER (PARTITION BY object_id, column_id ORDER BY n DESC, value)::INT AS position,
+SELECT object_id, column_id,
+       row_number() OVER (PARTITION BY object_id, column_id ORDER BY n DESC, value)::INT AS position,
        value AS key_value, n AS n_rows, n / sum(n) OVER (PARTITION BY object_id, column_id) AS share
 FROM value_counts JOIN key_columns USING (object_id, column_id) QUALIFY position <= 3
 """

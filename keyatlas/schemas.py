@@ -45,7 +45,8 @@ REGISTER_NAMES = ("database_pk", "schema_pk", "table_pk", "pk_name_id")
 
 NAMED_COLUMN = struct_of(**dict.fromkeys(COLUMN_NAMES, STRING))
 NUMBERED_COLUMN = struct_of(object_id=BIGINT, column_id=INT)
-PROFILE = struct_of(NAMED_COLUMN, **dict.fromkeys(MEASURES, BIGINT), load_ts=TIMESTAMP)
+MEASURED_COLUMN = struct_of(NAMED_COLUMN, **dict.fromkeys(MEASURES, BIGINT))
+PROFILE = struct_of(MEASURED_COLUMN, load_ts=TIMESTAMP)
 LINKED_PROFILE = struct_of(PROFILE, **{f"{field.name}_pk": field.dataType for field in PROFILE})
 SCORED_CATALOG = struct_of(
     LINKED_PROFILE,

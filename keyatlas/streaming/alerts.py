@@ -10,9 +10,9 @@ from keyatlas.functions.compare import all_present
 from keyatlas.functions.names import qualified_name
 from keyatlas.functions.times import later_by_more_than
 from keyatlas.operators.frames import union_all
-from keyatlas.operators.integrity import TARGET_VALUE, link_ends, link_values
 from keyatlas.operators.joins import join_lookup
 from keyatlas.operators.landed import present_values
+from keyatlas.operators.references import TARGET_VALUE, link_ends, link_values
 from keyatlas.operators.register import ALERT_PREFIX, match_key, register_keys, select_candidates
 from keyatlas.operators.scoring import label_lookups
 from keyatlas.rules import LabelRules

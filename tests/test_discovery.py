@@ -4,13 +4,14 @@ import json
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyatlas.cli import main
 from keyatlas.jvm import SPARK_ERRORS
 from keyatlas.operators.register import log_alert
 from keyatlas.plans import discovery as discovery_module
 from keyatlas.plans.discovery import Discovery, DiscoveryOptions
-from keyatlas.schemas import GAPS, PROFILE, REGISTER, REGISTER_NAMES
+from keyatlas.schemas import GAPS, MEASURES, NAMED_COLUMN, PROFILE, REGISTER, REGISTER_NAMES
 from keyatlas.sources.inputs import Inputs
 from tests.odd_site import write_site
 from tests.support import assert_rows, day, failing, frame_of
@@ -105,9 +106,17 @@ def test_an_overlong_alert_points_at_the_stored_gaps(spark, caplog):
     assert messages(caplog, logging.ERROR) == ["LOOKUP_CANDIDATES_MISSING_DATA: 3 gaps, listed in some/table"]
 
 
-def test_the_command_runs_and_lists_jobs(spark, site, tmp_path, capsys):
-    assert main(["run", "extract_work_list", "--input", site, "--output", str(tmp_path)]) == 0
-    assert main(["jobs"]) == 0
-    printed = capsys.readouterr().out
-    assert f"Stored in {tmp_path}/result/" in printed
-    assert "find_candidate_keys" in printed
+def test_the_registry_can_list_typed_tables(spark, site, tmp_path):
+    for table, n_docks in (("Dock", 3), ("Trip", 2), ("Unlisted", 1)):
+        rows = spark.range(3).select((F.col("id") % n_docks).alias("DockId"))
+        rows.write.parquet(str(tmp_path / "lake" / "Port" / "dbo" / table))
+    declared = [DOCK_KEY, ("Port", "dbo", "Trip", None), ("Port", "dbo", "Unlisted", "DockId")]
+    frame_of(spark, NAMED_COLUMN, declared).write.json(str(tmp_path / "keys"))
+
+    source = [f"--declared-keys={tmp_path}/keys", f"--table-folder={tmp_path}/lake"]
+    assert main(["discover", f"--input={site}", f"--output={tmp_path}/out", *source, "--no-register-check"]) == 0
+    catalog = Discovery(spark, tmp_path / "out").catalog.read()
+    assert_rows(
+        catalog.select("table_name", *MEASURES, "table_name_pk", "lookup_class"),
+        [("Dock", 1, 3, 3, "Dock", "CANDIDATE"), ("Trip", 0, 3, 2, "Dock", "CANDIDATE")],
+    )

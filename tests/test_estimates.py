@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyatlas.operators import sketches
 from keyatlas.operators.frames import union_all
 from keyatlas.operators.similarity import nearest_columns
-from keyatlas.queries import estimates, estimates_sql, integrity_sql
+from keyatlas.queries import estimates, estimates_sql, references_sql
 from keyatlas.schemas import NUMBERED_COLUMN
 from tests.support import LINKS, frame_of, rows_of, run_sql
 
@@ -45,7 +45,7 @@ def test_weekly_and_running_counts(spark, folder):
 
 def test_containment(spark, folder):
     estimated = keyed(rows_of(estimates.approx_link_containment(spark, folder)), 3)
-    verified = run_sql(folder, integrity_sql.VERIFY_LINKS_BY_VALUE)
+    verified = run_sql(folder, references_sql.VERIFY_LINKS_BY_VALUE)
     exact = rows_of(verified, "object_id", "column_id", "target_object_id", "containment")
     exact = keyed([row for row in exact if row[3] is not None], 3)
     assert estimated.keys() == exact.keys()

@@ -8,7 +8,7 @@ from importlib import import_module
 
 import pytest
 
-from keyatlas.cli import JOBS
+from keyatlas.queries.index import JOBS
 from tests.support import assert_matches_sql
 
 STATEMENTS = {

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from keyatlas.cli import JOBS
+from keyatlas.queries.index import JOBS
 from tests.support import final_plan, session_settings
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyatlas.functions.blocks import single_bits
-from keyatlas.operators import integrity, landed
+from keyatlas.operators import landed, references
 from keyatlas.schemas import LANDED_ROWS, NUMBERED_COLUMN
 from tests.support import LINKS, assert_rows, day, frame_of, rows_of
 
@@ -51,9 +51,9 @@ def test_long_values_keep_their_length_and_frequency(rows, columns):
 def test_differences_with_a_key(spark, rows):
     links = frame_of(spark, LINKS, [(table, 1, 5, 1) for table in COLUMNS if table != 5])
     orphans = {t: Counter(v for v in COLUMNS[t] if v in SETS[t] - SETS[5]) for t in COLUMNS if t != 5}
-    measured = integrity.link_containment(links, rows).select("object_id", "n_orphan_values", "n_orphan_rows")
+    measured = references.link_containment(links, rows).select("object_id", "n_orphan_values", "n_orphan_rows")
     assert_rows(measured, [(table, len(found), found.total()) for table, found in orphans.items()])
-    marked = integrity.mark_orphan_rows(links, rows).where(F.isnotnull("broken_column_ids"))
+    marked = references.mark_orphan_rows(links, rows).where(F.isnotnull("broken_column_ids"))
     assert_rows(marked.select("object_id", "cells"), [(t, [v]) for t in orphans for v in orphans[t].elements()])
 
 
