@@ -7,12 +7,10 @@ from keyatlas.functions.times import epoch_days
 from keyatlas.operators.frames import computed_once
 from keyatlas.schemas import COLUMN_NAMES
 
-# Turns a median absolute deviation into the standard deviation of a normal distribution.
-_MAD_TO_SIGMA = 1.4826
+# Turns a median absolute deviation into the standard deviation of the step between two normal counts.
+_MAD_TO_STEP_NOISE = 1.4826 * 2**0.5
 # With fewer earlier loads than this, a single bad one would decide growth and noise.
-_MIN_LOADS = 4
-# A count is expected to follow from one of this many counts before it.
-_ANCHORS = 3
+_MIN_LOADS = 5
 
 
 def suspect_measures(
@@ -24,30 +22,36 @@ def suspect_measures(
 ) -> DataFrame:
     """The row and distinct counts that lie far from what the column's last ``memory`` loads led one to expect.
 
-    Only earlier loads are used, so a load can be judged before it is merged. On a log scale, the column's
-    growth is their Theil-Sen slope, and its noise the median by which a step missed that growth, but
-    ``min_noise`` at least. Until there are four loads, growth is taken as 0 and noise as twice that minimum.
+    Only earlier loads are used, so a load can be screened before it is merged. On a log scale, the column's
+    growth is their Theil-Sen slope. Each of them, carried forward at that growth, is a forecast, and the
+    spread of the forecasts is the column's noise, ``min_noise`` at least. Until there are five loads, growth
+    is taken as 0 and noise as twice that minimum.
 
     A count is suspect if it is more than ``max_deviation`` times the noise, and ``min_difference``, away
-    from each of its last three counts carried forward at that growth. So neither the recovery after a bad
-    load nor the second load at a new level is reported.
+    from the median forecast and from the last two. So neither the recovery after a bad load nor the second
+    load at a new level is reported.
 
     Returns the four names, ``load_ts``, ``measure``, ``observed``, ``expected``, ``deviation`` (in units of
     noise) and ``reason``: ``fell``, ``jumped``, or ``negative`` for a count that cannot be right at all.
     """
-    observed, past, gap, noise = map(F.col, ("observed", "past", "gap", "noise"))
+    observed, past, forecasts, gap, noise = map(F.col, ("observed", "past", "forecasts", "gap", "noise"))
     is_negative = observed < 0
-    moved = _with_past(accepted, memory).where(is_negative | (F.col("widest_gap") > max_deviation * min_noise))
-
     knows_enough = F.size(past) >= _MIN_LOADS
-    judged = computed_once(moved, "growth", F.when(knows_enough, _theil_sen_slope(past)).otherwise(0.0))
-    judged = computed_once(judged, "gap", F.when(~is_negative, _nearest_gap(past, F.col("point"))))
-    learned_noise = F.greatest(_MAD_TO_SIGMA * _median_miss(past), F.lit(min_noise))
-    judged = computed_once(judged, "noise", F.when(knows_enough, learned_noise).otherwise(2 * min_noise))
+    spread = _MAD_TO_STEP_NOISE * _median(F.transform(forecasts, lambda level: F.abs(level - F.col("median"))))
+    steps = {
+        "growth": F.when(knows_enough, _theil_sen_slope(past)).otherwise(0.0),
+        "forecasts": F.transform(past, lambda p: p["level"] + F.col("growth") * (F.col("point.day") - p["day"])),
+        "median": _median(forecasts),
+        "noise": F.when(knows_enough, F.greatest(spread, F.lit(min_noise))).otherwise(2 * min_noise),
+        "gap": F.when(~is_negative, _nearest_gap(F.array_append(F.slice(F.reverse(forecasts), 1, 2), F.col("median")))),
+    }
+    moved = _with_past(accepted, memory).where(is_negative | (F.col("widest_gap") > max_deviation * min_noise))
+    for name, value in steps.items():
+        moved = computed_once(moved, name, value)
 
     expected = F.expm1(F.col("point.level") - gap)
     is_far = (F.abs(gap) > max_deviation * noise) & (F.abs(observed - expected) >= min_difference)
-    return judged.where(is_negative | is_far).select(
+    return moved.where(is_negative | is_far).select(
         *COLUMN_NAMES,
         "load_ts",
         "measure",
@@ -85,11 +89,6 @@ def _slope(start: Column, end: Column) -> Column:
     return F.try_divide(end["level"] - start["level"], end["day"] - start["day"])
 
 
-def _miss(start: Column, end: Column) -> Column:
-    """How far ``end`` lies above ``start`` carried forward at the row's ``growth``."""
-    return end["level"] - start["level"] - F.col("growth") * (end["day"] - start["day"])
-
-
 def _median(values: Column) -> Column:
     def middle(ordered: Column) -> Column:
         size = F.size(ordered)
@@ -103,10 +102,7 @@ def _theil_sen_slope(points: Column) -> Column:
     return _median(F.flatten(slopes))
 
 
-def _median_miss(points: Column) -> Column:
-    return _median(F.transform(F.slice(points, 2, F.size(points)), lambda end, i: F.abs(_miss(points[i], end))))
-
-
-def _nearest_gap(points: Column, now: Column) -> Column:
-    gaps = F.transform(F.slice(F.reverse(points), 1, _ANCHORS), lambda anchor: _miss(anchor, now))
+def _nearest_gap(levels: Column) -> Column:
+    """How far the row's ``point`` lies above the nearest of ``levels``."""
+    gaps = F.transform(levels, lambda level: F.col("point.level") - level)
     return F.array_min(F.transform(gaps, lambda gap: F.struct(F.abs(gap).alias("size"), gap.alias("gap"))))["gap"]

@@ -166,19 +166,32 @@ def strong_components(edges: DataFrame) -> DataFrame:
 def _best_both_ways(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with a ``label`` made of the best ranks on both sides, and whether it ``is_placed`` by them."""
     arcs = materialize(_with_self_loops(edges))
-    names = [f"best_{i}" for i in range(_RANKINGS)]
-    ranks = (_rank("src", seed, i).alias(name) for i, name in enumerate(names))
-    ranked = arcs.where(_is_loop()).select(F.col("src").alias("node"), *ranks)
+    ranked = arcs.select(_rank("src", seed), _rank("dst", seed))
+    directions = [ranked.toDF("src", "dst"), ranked.toDF("dst", "src")]
+    before, after = side_by_side(arcs.sparkSession, [partial(_best_upstream, along) for along in directions])
+    meet = any_of(F.col("before")[i] == F.col("after")[i] for i in range(_RANKINGS))
+    return (
+        arcs.where(_is_loop())
+        .select(F.col("src").alias("node"), _rank("src", seed).alias("rank"))
+        .join(before.toDF("rank", "before"), "rank")
+        .join(after.toDF("rank", "after"), "rank")
+        .select("node", F.concat("before", "after").alias("label"), meet.alias("is_placed"))
+    )
 
-    def settled(side: str, along: DataFrame) -> DataFrame:
-        return _settle(along, ranked, {name: F.col(name) for name in names}).select("node", F.array(names).alias(side))
 
-    before, after = side_by_side(
-        arcs.sparkSession, [partial(settled, "before", arcs), partial(settled, "after", arcs.toDF("dst", "src"))]
-    )
-    label = F.concat("before", "after")
-    meet = any_of(F.col("before")[i] == F.col("after")[i] for i in range(_RANKINGS))
-    return before.join(after, "node").select("node", label.alias("label"), meet.alias("is_placed"))
+def _best_upstream(arcs: DataFrame) -> DataFrame:
+    """Each ``node`` with the best rank, under each ranking, among the nodes that reach it.
+
+    The ids in ``arcs`` are themselves the first ranking. So each plan can add a shortcut to every node from
+    the best one found so far, and a path or cycle of length n takes about log n plans.
+    """
+    ranks = {f"best_{i}": _rank("node", i) if i else F.col("node") for i in range(_RANKINGS)}
+    labels = arcs.where(_is_loop()).select(F.col("src").alias("node")).withColumns(ranks)
+    while True:
+        labels = materialize(_pass_lowest(arcs, labels, {name: F.col(name) for name in ranks}))
+        if labels.where("moving").isEmpty():
+            return labels.select("node", F.array(*ranks))
+        arcs = materialize(arcs.unionByName(labels.select("best_0", "node").toDF("src", "dst")).distinct())
 
 
 def inherited_weights(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from keyatlas.jvm import broadcast_limit, input_bytes
+from keyatlas.operators.frames import literal_frame
+from keyatlas.schemas import BIGINT, struct_of
 from keyatlas.scratch import materialize
 
 # A stream cannot be counted in advance, so there every key is cut into this many slices.
@@ -40,28 +42,26 @@ def join_lookup(
     return rows.join(F.broadcast(lookup), list(on), how)
 
 
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: Sequence[str]
-) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+    """Cut the rows of each hot key into slices, and give every slice its own copy of the key's lookup rows."""
     if spread_by or rows.isStreaming:
         rows = rows.withColumn("_salt", F.xxhash64(*(spread_by or rows.columns)))
     else:
         rows = materialize(rows).withColumn("_salt", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-    hot_keys = None if rows.isStreaming else materialize(_hot_keys(rows, keys))
 
-    def with_slices(side: DataFrame) -> DataFrame:
-        if hot_keys is None:
-            return side.withColumn("_slices", F.lit(_STREAM_SLICES))
-        hashed = side.withColumn("_key", F.xxhash64(*keys))
-        return hashed.join(F.broadcast(hot_keys), "_key", "left").fillna({"_slices": 1}).drop("_key")
+    if rows.isStreaming:
+        rows, lookup = (side.withColumn("_slices", F.lit(_STREAM_SLICES)) for side in (rows, lookup))
+    elif hot_keys := _hot_keys(rows, keys):
+        rows, lookup = (_with_slices(side, keys, hot_keys) for side in (rows, lookup))
+    else:
+        return rows.drop("_salt").join(lookup, keys, how)
 
-    sliced = with_slices(rows).withColumn("_salt", F.pmod("_salt", "_slices")).drop("_slices")
-    every_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_slices") - 1))
-    copied = with_slices(lookup).withColumn("_salt", every_slice).drop("_slices")
-    return sliced.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    sliced = rows.withColumn("_salt", F.pmod("_salt", "_slices"))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_slices") - 1)))
+    return sliced.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_slices")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: list[str]) -> list[Row]:
     """The hashes of the keys that fill more than half a task, and the slices that each needs.
 
     By that definition there are at most two per task, however large the data is.
@@ -69,6 +69,12 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     probes = rows.where(F.hash("_salt", *keys) % _ROWS_PER_PROBE == 0)
-    counts = probes.groupBy(F.xxhash64(*keys).alias("_key")).count()
+    counts = probes.groupBy(F.xxhash64(*keys).alias("key")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    return counts.select("_key", F.ceil(share * 2 * tasks).alias("_slices")).where(F.col("_slices") > 1)
+    return counts.select("key", F.ceil(share * 2 * tasks).alias("slices")).where(F.col("slices") > 1).collect()
+
+
+def _with_slices(side: DataFrame, keys: list[str], hot_keys: list[Row]) -> DataFrame:
+    slices = literal_frame(side.sparkSession, hot_keys, struct_of(_key=BIGINT, _slices=BIGINT))
+    hashed = side.withColumn("_key", F.xxhash64(*keys))
+    return hashed.join(F.broadcast(slices), "_key", "left").fillna({"_slices": 1}).drop("_key")

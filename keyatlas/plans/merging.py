@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyatlas.operators.joins import join_lookup
 from keyatlas.operators.profile import conform_profile
 from keyatlas.operators.register import missing_entries
 from keyatlas.operators.upsert import PROFILE_MERGE, MergeSpec, changed_rows, rejected_records, upsert_changed
@@ -58,7 +59,11 @@ def merge_extractions(extractions: DataFrame, path: str, spec: MergeSpec) -> Dat
     counter = {spec.counter: BIGINT} if spec.counter else {}
     schema = struct_of(extractions.select(spec.source_columns).schema.toNullable(), **counter)
     target = keyed_table(extractions.sparkSession, path, schema, spec.keys)
-    target.update(changed_rows(target.read(), extractions, spec, skip_older=True))
+    stored = target.read()
+    if target.exists():
+        # A small extraction then costs a scan of the stored rows, but no shuffle of them.
+        stored = join_lookup(stored, extractions.select(*spec.keys).distinct(), spec.keys, "semi", spread_by=spec.keys)
+    target.update(changed_rows(stored, extractions, spec, skip_older=True))
     return target.read()
 
 

@@ -8,25 +8,46 @@ from keyatlas.sources.inputs import Inputs
 
 
 def catalog_column_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """List every column of every database with its place in the primary key and its table's size."""
+    """List every column of every database with its place in the primary key and its table's size.
+
+    One flat table saves joining six system views by hand. Views are left out. ``pk_ordinal`` is null outside
+    the key, and ``total_rows`` is null without statistics.
+    """
     return column_inventory(Inputs(spark, folder).catalog)
 
 
 def catalog_key_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Link key-like columns to same-named primary keys across the whole catalog, ingested or not."""
+    """Guess the foreign keys of all catalog tables, listed or not, from equal column names.
+
+    A key-like column links to one single-column primary key of its database, preferably in its own schema.
+    ``same_type`` is false where the two declared types differ, a first sign of a wrong guess. The jobs on
+    references and on the table graph build on these links.
+    """
     return links_by_column_name(Inputs(spark, folder).catalog)
 
 
 def link_keys_by_table_name(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the links that equal column names miss, such as ``DockId`` to ``Dock.Id``."""
+    """Guess foreign keys from table names, which also works where a key is just called ``Id``.
+
+    A column links to the table of its schema whose name, followed by "id", is the longest ending of its own.
+    What stands before that is the ``role_prefix``: "origin" for ``OriginDockId``.
+    """
     return links_by_table_name(Inputs(spark, folder).catalog)
 
 
 def unresolved_key_names(spark: SparkSession, folder: str) -> DataFrame:
-    """List the key column names that match no primary key, or several, in their database."""
+    """Show where linking by name has nothing to choose from, or has to guess.
+
+    A name is ``missing`` if no single-column primary key of its database bears it, and ``ambiguous`` if several
+    do. ``n_targets_elsewhere`` hints at references that cross databases.
+    """
     return unresolved_names(Inputs(spark, folder).catalog)
 
 
 def primary_key_blind_spots(spark: SparkSession, folder: str) -> DataFrame:
-    """List the tables whose primary key the discovery by name misses or misreads."""
+    """Show which tables the discovery cannot treat as link targets, and how large they are.
+
+    The ``reason`` is ``no_key``, ``composite``, or ``name_not_matched`` for a key such as ``Code``. Small
+    tables on this list are lookups that have to be registered by hand.
+    """
     return blind_spots(Inputs(spark, folder).catalog)

@@ -51,7 +51,11 @@ def discover_and_report_gaps(
     load_time: datetime = LOAD_TIME,
     register_payload: str = "data_to_add",
 ) -> DataFrame:
-    """Write the lookup catalog and list its candidate keys that still lack a filled register entry."""
+    """Write the lookup catalog and list its candidate keys that still lack a filled register entry.
+
+    This is the run as the keepers of the register see it. A key is listed once for every column that links to
+    it. ``register_payload`` names the register's column that says what to ingest.
+    """
     options = DiscoveryOptions(RegistryRules(tuple(databases)), register_payload=register_payload)
     return _run(spark, folder, output, load_time, options).gaps
 
@@ -63,7 +67,11 @@ def discover_gaps_all_entries(
     databases: Sequence[str] = DATABASES,
     load_time: datetime = LOAD_TIME,
 ) -> DataFrame:
-    """List the gaps over all registry entries, disabled ones too, demanding exact spelling in the register."""
+    """List the gaps over all registry entries, disabled ones too, demanding exact spelling in the register.
+
+    The strictest reading of both hand-kept tables: it shows what would be missing once everything is switched
+    on. Nothing is propagated, and only the catalog and the gaps stay on storage.
+    """
     options = DiscoveryOptions(
         RegistryRules(tuple(databases), enabled_only=False),
         propagate=False,
@@ -81,7 +89,11 @@ def discover_lookups_owner_tables(
     load_time: datetime = LOAD_TIME,
     include_column: bool = False,
 ) -> DataFrame:
-    """Write the labelled catalog, then give unlinked columns the table pointer of their own table's key."""
+    """Write the labelled catalog, then point each unlinked column at the table that its neighbours point at.
+
+    This serves readers who group the catalog by its pointer. Labels are set first, so a filled row stays OTHER.
+    With ``include_column`` the pointer's column name is filled too.
+    """
     options = DiscoveryOptions(
         RegistryRules(tuple(databases)),
         propagate=False,
@@ -112,7 +124,10 @@ def discover_lookups_restart(
 
     interrupted = Discovery(spark, output, options)
     interrupted.merge_profile(interrupted.measure(Inputs(spark, folder, source_rows=landed_by_then)), first_load_time)
-    return Discovery(spark, output, options).run(inputs, load_time, check_register=False).catalog
+    catalog = Discovery(spark, output, options).run(inputs, load_time, check_register=False).catalog
+    # The second run has dropped the staging table. Its leftover files are deleted by the run that wrote them.
+    interrupted.staging.drop()
+    return catalog
 
 
 def discover_lookups_in_files(

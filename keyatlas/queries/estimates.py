@@ -13,13 +13,20 @@ from keyatlas.sources.inputs import Inputs
 
 
 def approx_key_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the distinct counts of all key columns."""
+    """Count the different values of all key columns to about 1%, shuffling only one sketch per column and task.
+
+    It pays off for large keys that are not numbered, such as GUIDs. ``total_rows`` is exact.
+    """
     inputs = Inputs(spark, folder)
     return sketches.estimated_profile(inputs["source_rows"], key_columns(inputs))
 
 
 def approx_distinct_growth(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Track how each key column's distinct count grows week by week, from stored sketches."""
+    """Follow the number of different values of each key column over the weeks in which they landed.
+
+    A lookup's codes level off, while an identifier keeps growing. One sketch per column and UTC week is stored,
+    and ``running_distinct`` comes from those alone, so old rows are never needed again.
+    """
     inputs = Inputs(spark, folder)
     stored = GrowthSketches(spark, output_folder(spark, output, "weekly_sketches"))
     stored.add(inputs["source_rows"], key_columns(inputs))
@@ -27,7 +34,11 @@ def approx_distinct_growth(spark: SparkSession, folder: str, output: str | None
 
 
 def approx_link_containment(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate for each link by name what share of the column's values its target holds."""
+    """Screen the links by name with about a thousand values each, before verifying the doubtful ones in full.
+
+    ``approx_containment`` is the share of the column's different values that its key holds. It is exact for
+    columns with fewer values than that.
+    """
     inputs = Inputs(spark, folder)
     return sketches.estimated_containment(links_by_column_name(inputs.catalog), inputs["source_rows"])
 
@@ -35,7 +46,10 @@ def approx_link_containment(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_key_values(
     spark: SparkSession, folder: str, min_share: float = 0.2, tolerance: float = 0.02
 ) -> DataFrame:
-    """Find the values that dominate a key column and would skew a join, without counting every value."""
+    """Name the values on more than ``min_share`` of a key column's filled rows: those that a join must salt.
+
+    A sketch of fixed size finds all of them, and none that falls short by more than ``tolerance``.
+    """
     inputs = Inputs(spark, folder)
     return sketches.heavy_values(inputs["source_rows"], key_columns(inputs), min_share, tolerance)
 
@@ -43,11 +57,19 @@ def approx_heavy_key_values(
 def approx_table_size_quantiles(
     spark: SparkSession, folder: str, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Estimate the spread of table sizes in each database, to choose the limits of the size classes."""
+    """Show how large the tables of each database typically are, as a basis for the limits of SMALL and MEDIUM.
+
+    ``approx_rows`` is the size of an actual table at about that ``percent``. Tables without statistics are left
+    out.
+    """
     return sketches.size_quantiles(Inputs(spark, folder).catalog, percents)
 
 
 def approx_nearest_key_column(spark: SparkSession, folder: str, min_values: int = 20) -> DataFrame:
-    """Find for each key column the one with the most similar values in any other table, to reveal shared keys."""
+    """Pair each key column with its closest look-alike in another table, across schemas and databases.
+
+    Columns that draw on the same values may be one key under two names. ``similarity`` estimates the shared
+    values over all values of the two. A column needs ``min_values`` values and a partner of at least 0.5.
+    """
     inputs = Inputs(spark, folder)
     return nearest_columns(inputs["source_rows"], key_columns(inputs), min_values)

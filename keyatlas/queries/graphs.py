@@ -11,29 +11,47 @@ from keyatlas.sources.inputs import Inputs
 
 
 def ingestion_closure(spark: SparkSession, folder: str, databases: Sequence[str] = DATABASES) -> DataFrame:
-    """Find every table that must be ingested so that all references of the listed tables resolve."""
+    """Complete the listed tables by everything that they refer to, directly or through other tables.
+
+    With these ingested, no link leads to a table that is absent. ``hops`` is the distance from the nearest
+    listed table, and ``needed_by`` is that table; a listed table names itself.
+    """
     inputs = Inputs(spark, folder)
     return table_graph.needed_tables(listed(inputs, databases), links_by_column_name(inputs.catalog))
 
 
 def table_load_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Order all tables into waves so that each is loaded after the tables it refers to."""
+    """Number the waves in which tables can be loaded without a reference arriving before its key.
+
+    Wave 0 refers to nothing. A table that lies on a cycle, or depends on one, is ``blocked`` and has no wave.
+    """
     catalog = Inputs(spark, folder).catalog
     return table_graph.load_waves(catalog.tables, links_by_column_name(catalog))
 
 
 def table_groups(spark: SparkSession, folder: str, shared_from_schemas: int = 3) -> DataFrame:
-    """Group tables into subject areas that references tie together, setting aside the lookups all share."""
+    """Split the catalog into subject areas that can be owned and ingested apart from each other.
+
+    A table that ``shared_from_schemas`` schemas refer to ``is_shared``. It ties nothing together, since it
+    would otherwise make one area of everything. An area is named by its lowest ``object_id``.
+    """
     catalog = Inputs(spark, folder).catalog
     return table_graph.subject_areas(catalog.tables, links_by_column_name(catalog), shared_from_schemas)
 
 
 def reference_cycles(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the sets of tables that refer to each other in a circle and must be loaded together."""
+    """List the tables for which no load order exists because they all depend on each other.
+
+    Each such set has to go in as one unit. ``cycle_id`` is its lowest ``object_id``.
+    """
     return table_graph.cycles(links_by_column_name(Inputs(spark, folder).catalog))
 
 
 def rank_referenced_tables(spark: SparkSession, folder: str, iterations: int = 10) -> DataFrame:
-    """Extend fan-in to indirect references, to rank which tables matter most."""
+    """Weigh tables by how much depends on them, also through other tables, to know which to look after first.
+
+    The ``importance`` is a PageRank after ``iterations`` steps from a weight of 1, with a damping of 0.85 and
+    no rescaling. ``n_referring_tables`` is the direct fan-in.
+    """
     catalog = Inputs(spark, folder).catalog
     return table_graph.importance(catalog.tables, links_by_column_name(catalog), iterations)

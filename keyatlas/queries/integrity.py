@@ -8,18 +8,20 @@ from keyatlas.sources.inputs import Inputs
 
 
 def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare each table's row count from the statistics with the exact number of landed rows.
+    """Check whether as many rows have landed as the source's statistics promise.
 
-    The ``status`` compares the statistics with the different rows, so that redeliveries count once.
+    The size classes rest on those statistics, so stale ones mislabel tables. The ``status`` compares them with
+    the different landed rows, which counts a redelivered row once.
     """
     inputs = Inputs(spark, folder)
     return integrity.reconcile_sizes(inputs.catalog, inputs["source_rows"])
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Verify on the landed rows that each declared primary key, composite or not, is filled and unique.
+    """Count the null, repeated and conflicting values of every declared primary key in the landed rows.
 
-    A repeated key is also counted as conflicting if its rows differ, which a redelivery cannot explain.
+    A join on a key that is not ``is_valid`` loses or multiplies rows. A repeated key is also conflicting if its
+    rows differ, which a redelivery cannot explain.
     """
     inputs = Inputs(spark, folder)
     return integrity.primary_key_violations(inputs.catalog, inputs["source_rows"])
@@ -38,26 +40,29 @@ def check_key_headroom(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_duplicate_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Find tables with identical content, such as one lookup copied into many schemas.
+    """Group the tables that hold exactly the same rows, whatever their names, order and redeliveries.
 
-    Each gets the lowest ``object_id`` with that content as its ``group_id``: the one copy worth ingesting.
+    Lookups are often copied from schema to schema. ``group_id``, the lowest ``object_id`` with that content, is
+    the one copy worth ingesting.
     """
     return integrity.duplicate_tables(Inputs(spark, folder)["source_rows"])
 
 
 def find_candidate_keys(spark: SparkSession, folder: str, max_columns: int = 3) -> DataFrame:
-    """Find the smallest column sets that could be the primary key of tables that declare none.
+    """Suggest primary keys for the tables that have none, so that they can be merged and linked.
 
-    Such a set is never null and tells all different rows of its table apart.
+    A suggestion has up to ``max_columns`` columns, is never null, tells all different rows of its table apart,
+    and would not do so with a column less.
     """
     inputs = Inputs(spark, folder)
     return dependencies.candidate_keys(inputs.catalog, inputs["source_rows"], max_columns)
 
 
 def find_hidden_lookups(spark: SparkSession, folder: str, min_repeats: float = 5) -> DataFrame:
-    """Find lookups folded into larger tables: a repeating key column that fixes the value of another.
+    """Detect pairs such as ``StatusId`` and ``StatusName``, which are a lookup table stored inside another table.
 
-    ``StatusId`` beside ``StatusName`` is such a pair. Rows in which either is null are not considered.
+    Each value of the key-like column always comes with the same value of the other, and recurs ``min_repeats``
+    times on average. Rows in which either is null are not considered.
     """
     inputs = Inputs(spark, folder)
     return dependencies.hidden_lookups(inputs["cat_columns"], inputs["source_rows"], min_repeats)

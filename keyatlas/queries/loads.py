@@ -19,9 +19,10 @@ from keyatlas.sources.tables import StoredTable
 def stage_profile_records(
     spark: SparkSession, folder: str, output: str | None = None, renames: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Conform the handed-over records to the profile schema and append them to the staging table.
+    """Add the handed-over records to the staging table, with their measures turned from text into numbers.
 
-    ``renames`` maps the records' own names for the four name columns to ours.
+    No record is dropped: a measure that is absent or no whole number becomes null. ``renames`` maps the
+    records' own names for the four name columns to ours.
     """
     store = ProfileStore(spark, output_folder(spark, output, "profile"))
     inputs = Inputs(spark, folder)
@@ -30,14 +31,23 @@ def stage_profile_records(
 
 
 def merge_profile_loads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge the loads into the stored profile: insert new columns, update only those whose measures changed."""
+    """Stage the handed-over loads and merge them, oldest first, into the stored profile.
+
+    A column keeps its ``load_ts`` while its measures stay the same, so that time says since when they hold.
+    Records that contradict each other within a load are set aside in ``rejected_records``. A record with a null
+    name matches nothing and is always inserted.
+    """
     store = ProfileStore(spark, output_folder(spark, output, "profile"))
     store.stage(Inputs(spark, folder)["profile_loads"])
     return store.merge()
 
 
 def link_keys(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the merged profile with the primary key that each column appears to refer to by its name."""
+    """Write the merged profile with the primary key that each column appears to refer to by its name.
+
+    The columns ending in ``_pk`` repeat that key's own row. A key refers to itself, and a column without a
+    same-named key in its database keeps nulls there.
+    """
     table = StoredTable(spark, output_folder(spark, output, "linked_profile"), LINKED_PROFILE)
     return table.replace(linked_loads(Inputs(spark, folder)))
 
@@ -45,36 +55,63 @@ def link_keys(spark: SparkSession, folder: str, output: str | None = None) -> Da
 def score_lookup_catalog(
     spark: SparkSession, folder: str, output: str | None = None, rules: ScoreRules = ScoreRules()
 ) -> DataFrame:
-    """Rebuild the lookup catalog from the linked profile, scoring how lookup-like each primary key is."""
+    """Write the linked profile with five metrics of each row's key, in place of the previous catalog.
+
+    The ``pk_lookup_score`` rises for a small table, many referring columns, a telling name such as "Status",
+    and referrers that use most of its values. ``rules`` holds the limits, words and weights.
+    """
     table = StoredTable(spark, output_folder(spark, output, "lookup_catalog"), SCORED_CATALOG)
     return table.replace(score_profile(materialize(linked_loads(Inputs(spark, folder))), rules))
 
 
 def top_lookup_tables(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
-    """Rank the ``n`` most lookup-like primary keys of each database, with how many tables use them."""
+    """Shortlist the ``n`` best-scoring primary keys of each database, as the first to register.
+
+    ``n_referring_tables`` counts the other tables that link to the key.
+    """
     return top_lookups(materialize(linked_loads(Inputs(spark, folder))), n)
 
 
 def validate_profile_loads(spark: SparkSession, folder: str) -> DataFrame:
-    """Count for each load the records that are unnamed, unreadable, impossible or in conflict."""
+    """Sum up the defects of each handed-over load, to send back to the site that made it.
+
+    A record may lack a name, hold a measure that is no whole number, or claim the impossible, such as more
+    distinct values than rows. A column is in conflict if its records in one load differ.
+    """
     return history.load_quality(Inputs(spark, folder)["profile_loads"])
 
 
 def profile_change_history(spark: SparkSession, folder: str) -> DataFrame:
-    """List every version of each column's measures, so that the profile can be read as of any time."""
+    """Turn the loads into periods in which a column's measures stayed the same.
+
+    The profile at any past instant is the periods that contain it. A period runs from ``valid_from`` up to
+    ``valid_to``, which is null while it lasts.
+    """
     return versions(accepted_loads(Inputs(spark, folder)), PROFILE_MERGE)
 
 
 def profile_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Report key columns that appeared, vanished, changed key status or shrank between a table's loads."""
+    """Compare each load of a table with its previous one, to notice changes in the source early.
+
+    A column's ``drift`` is the first that applies of ``added``, ``dropped``, ``key_changed``, ``rows_fell`` and
+    ``distinct_fell``. Growth is normal and not reported.
+    """
     return history.column_drift(materialize(accepted_loads(Inputs(spark, folder))))
 
 
 def lookup_class_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the discovery after every load and report when a primary key changed its lookup class."""
+    """List the loads after which a primary key moved between STRONG, CANDIDATE and OTHER.
+
+    Each such move can open or close a gap in the register. It may be caused by other columns alone, such as a
+    new referrer.
+    """
     return history.class_changes(accepted_loads(Inputs(spark, folder)))
 
 
 def forecast_table_growth(spark: SparkSession, folder: str, days_ahead: float = 30) -> DataFrame:
-    """Fit each table's growth and forecast its size, to see which lookups will outgrow their size class."""
+    """Project each table's size ``days_ahead`` from a straight line through its loads.
+
+    A lookup that is about to pass a size limit will lose its label. Tables with fewer than three loads are left
+    out, and a forecast is never negative.
+    """
     return history.growth_forecast(accepted_loads(Inputs(spark, folder)), days_ahead)

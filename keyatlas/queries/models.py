@@ -16,30 +16,50 @@ from keyatlas.sources.inputs import Inputs
 def learn_lookup_score(
     spark: SparkSession, folder: str, output: str | None = None, hold_out_every: int = 5
 ) -> DataFrame:
-    """Learn the lookup score from what people have registered, and save the model below ``output``."""
+    """Train a model on which tables people have registered, save it below ``output``, and score all tables.
+
+    It sees only the catalog: sizes, columns, names and fan-in. A table that is not ``registered`` but has a
+    high ``probability`` is likely a lookup that was overlooked.
+    """
     inputs = Inputs(spark, folder)
     model_path = f"{output_folder(spark, output, 'lookup_score')}/model-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     return learn_lookup_tables(inputs.catalog, inputs["lookup_register"], held_out_schemas(hold_out_every), model_path)
 
 
 def learn_link_targets(spark: SparkSession, folder: str, hold_out_every: int = 5) -> DataFrame:
-    """Learn from declared foreign keys which table a column refers to, also under a role name or an opaque one."""
+    """Predict the table behind each column, with the declared foreign keys as the examples.
+
+    Names, types and shared values all count, so it also finds ``OriginDockId`` and ``DockRef``. Without a
+    likely target, ``predicted_object_id`` and ``confidence`` are null.
+    """
     inputs = Inputs(spark, folder)
     return learn_targets(inputs.catalog, inputs["source_rows"], held_out_schemas(hold_out_every))
 
 
 def learn_key_columns(spark: SparkSession, folder: str, hold_out_every: int = 5) -> DataFrame:
-    """Learn to recognise key columns by their values, to catch those that the name pattern misses."""
+    """Give each filled column the ``probability`` that it is a key, from the look of its values alone.
+
+    The examples are the declared primary and foreign keys. A likely key whose name does not end in "id" is one
+    that the profile leaves out.
+    """
     inputs = Inputs(spark, folder)
     return learn_keys(inputs.catalog, inputs["source_rows"], held_out_schemas(hold_out_every))
 
 
 def cluster_column_profiles(spark: SparkSession, folder: str, n_clusters: int = 5) -> DataFrame:
-    """Group key columns by the shape of their values: identifiers, codes, sparse and constant columns."""
+    """Sort key columns into up to ``n_clusters`` kinds by their shares of null, distinct and most frequent values.
+
+    Unique identifiers, small sets of codes, mostly empty and constant columns each call for other handling. The
+    clusters come from k-means, and their numbers have no order.
+    """
     inputs = Inputs(spark, folder)
     return cluster_columns(inputs["source_rows"], key_columns(inputs), n_clusters)
 
 
 def detect_profile_anomalies(spark: SparkSession, folder: str, max_deviation: float = 6.0) -> DataFrame:
-    """Flag measures far from how their column normally moves, such as those of a table caught half reloaded."""
+    """Flag measures far from how their column normally moves, such as those of a table caught half reloaded.
+
+    Each load is held against the earlier ones only, so it can be stopped before the merge. A row gives the
+    ``observed`` and ``expected`` count, and whether it ``fell``, ``jumped`` or is ``negative``.
+    """
     return suspect_measures(accepted_loads(Inputs(spark, folder)), max_deviation)

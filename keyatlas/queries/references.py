@@ -22,10 +22,10 @@ def _links_to_small_tables(catalog: CatalogViews, max_rows: int) -> DataFrame:
 
 
 def verify_links_by_value(spark: SparkSession, folder: str) -> DataFrame:
-    """Test each link by name against the data: how many of the column's values really occur in its key.
+    """Measure how well the landed values bear out each link that was guessed from names.
 
-    ``containment`` is the share of the column's different values that the key holds, and ``coverage`` the
-    share of the key's values that the column uses.
+    ``containment`` is the share of the column's different values that the key holds; a low one refutes the
+    link. ``coverage`` is the share of the key's values that the column uses.
     """
     inputs = Inputs(spark, folder)
     return references.link_containment(links_by_column_name(inputs.catalog), inputs["source_rows"])
@@ -58,7 +58,11 @@ def classify_link_cardinality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_value_usage(spark: SparkSession, folder: str, max_rows: int = ScoreRules.small_max_rows) -> DataFrame:
-    """Count how often each code of each small referenced table is used, unused codes included."""
+    """Show which codes of the small referenced tables are in use, and which could be retired.
+
+    Every code has a row, with the cells (``n_references``) and the linking columns (``n_columns``) that hold
+    it.
+    """
     inputs = Inputs(spark, folder)
     return references.key_usage(_links_to_small_tables(inputs.catalog, max_rows), inputs["source_rows"])
 
@@ -76,9 +80,10 @@ def decode_lookup_references(
 
 
 def find_inclusion_dependencies(spark: SparkSession, folder: str, min_percent: float = 90) -> DataFrame:
-    """Discover references within each schema from values alone, whatever the columns are called.
+    """Propose links that no name gives away, by looking for columns whose values lie within a primary key.
 
-    A column is paired with every single-column primary key that holds ``min_percent`` of its different values.
+    A column with at least two values is paired with every single-column key of its schema that holds
+    ``min_percent`` of them. Small numbers fit many keys, so weigh a pair by ``n_target_values``.
     """
     inputs = Inputs(spark, folder)
     return find_inclusions(inputs.catalog, inputs["source_rows"], min_percent)

@@ -19,18 +19,26 @@ from keyatlas.sources.tables import StoredTable
 
 
 def extract_work_list(spark: SparkSession, folder: str, databases: Sequence[str] = DATABASES) -> DataFrame:
-    """Turn the hand-kept registry into a clean list of the tables to profile."""
+    """Read from the registry which tables of ``databases`` are to be profiled, each spelling once.
+
+    Only enabled SQL Server extractions count. Entries with broken JSON or a missing name are dropped, and white
+    space around names is removed.
+    """
     return registry.work_list(Inputs(spark, folder)["ingest_registry"], RegistryRules(tuple(databases)))
 
 
 def profile_key_columns(spark: SparkSession, folder: str, databases: Sequence[str] = DATABASES) -> DataFrame:
-    """Find the key-like columns of every listed table, flag primary keys, and count rows and distinct values."""
+    """Measure the columns of the listed tables whose name ends in "id": the input of the whole discovery.
+
+    ``total_rows`` is the source's own statistic, and ``distinct_values`` an exact count of the landed values.
+    It is null for types that the source cannot compare, such as xml.
+    """
     inputs = Inputs(spark, folder)
     return profile_keys(listed(inputs, databases), inputs.catalog, partial(distinct_counts, inputs["source_rows"]))
 
 
 def count_rows_per_step(spark: SparkSession, folder: str, databases: Sequence[str] = DATABASES) -> DataFrame:
-    """Show how many rows are left after each step from the registry to the profile."""
+    """Trace the funnel from registry entries to primary key columns, to see at which step tables get lost."""
     inputs = Inputs(spark, folder)
     steps = registry.work_list_steps(inputs["ingest_registry"], RegistryRules(tuple(databases)))
     tables = materialize(registry.restrict_to_work_list(inputs.catalog.tables, steps["allowed"]))
@@ -59,13 +67,20 @@ def check_min_rows(
 
 
 def audit_registry(spark: SparkSession, folder: str, databases: Sequence[str] = DATABASES) -> DataFrame:
-    """Tell for every registry entry whether it gets profiled and, if not, why."""
+    """Give every registry entry a ``status``, so that its author can see why a table is not in the catalog.
+
+    It is the first that applies of ``other_source``, ``disabled``, ``bad_config``, ``incomplete``,
+    ``other_database`` and ``unknown_table``, or else ``ok`` with the table's ``object_id``.
+    """
     inputs = Inputs(spark, folder)
     return registry.audit_entries(inputs["ingest_registry"], inputs.catalog, RegistryRules(tuple(databases)))
 
 
 def registry_coverage(spark: SparkSession, folder: str, databases: Sequence[str] = DATABASES) -> DataFrame:
-    """Measure for each schema how many of its tables and rows the registry covers."""
+    """Show per schema how much is ingested and how much is not, in tables and in rows.
+
+    Sizes come from the statistics, and a table without any counts as empty. Empty schemas have a row too.
+    """
     inputs = Inputs(spark, folder)
     return registry.schema_coverage(inputs.catalog, listed(inputs, databases))
 
@@ -77,7 +92,11 @@ def propose_registry_entries(
     databases: Sequence[str] = DATABASES,
     max_rows: int = ScoreRules.small_max_rows,
 ) -> DataFrame:
-    """Write registry entries for the small tables that ingested tables refer to but that are not ingested."""
+    """Draft the registry entries that would bring in the lookups which listed tables depend on.
+
+    A table is proposed if it is unlisted, has at most ``max_rows`` rows, and a listed table links to it. The
+    entries are written in the registry's schema, ready to be appended.
+    """
     inputs = Inputs(spark, folder)
     links = links_by_column_name(inputs.catalog)
     proposals = materialize(

@@ -22,13 +22,21 @@ def _stored_copy(spark: SparkSession, folder: str, name: str, output: str | None
 
 
 def propagate_pk_info(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Point unpointed primary keys at themselves, then copy each key's measures and metrics to its referrers."""
+    """Refresh what each row of the stored catalog has copied from its key, so that all referrers agree.
+
+    A key without a pointer first gets its own names. Pointers are followed one hop and must match exactly; a
+    null in the key overwrites a value too.
+    """
     table = _stored_copy(spark, folder, "stored_catalog", output)
     return table.replace(pointers.propagate(table.read()))
 
 
 def fill_owner_pk(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Give the incomplete non-key rows the full key information of their own table."""
+    """Complete the non-key rows of the stored catalog from another row of their table that points at a key.
+
+    One null among the pointer, the key's measures and its metrics is enough to have all of them replaced. The
+    table's own primary key is the preferred donor, so the pointer then tells ownership, not reference.
+    """
     table = _stored_copy(spark, folder, "stored_catalog", output)
     return table.replace(pointers.fill_owner_key(table.read()))
 
@@ -36,13 +44,20 @@ def fill_owner_pk(spark: SparkSession, folder: str, output: str | None = None) -
 def classify_lookups(
     spark: SparkSession, folder: str, output: str | None = None, rules: LabelRules = LabelRules()
 ) -> DataFrame:
-    """Set the lookup flag and the class STRONG, CANDIDATE or OTHER on every row."""
+    """Set the lookup flag and the class STRONG, CANDIDATE or OTHER on every row of the stored catalog.
+
+    Only a row that points at a referenced, not large key can be more than OTHER. The flag has its own cut-off
+    in ``rules``, between those of the classes, so a CANDIDATE may be unflagged.
+    """
     table = _stored_copy(spark, folder, "stored_catalog", output)
     return table.replace(label_lookups(table.read(), rules))
 
 
 def report_unregistered(spark: SparkSession, folder: str) -> DataFrame:
-    """List the candidate lookup keys that are missing from the register or have nothing filled in."""
+    """List what the register still owes: CANDIDATE keys with no entry, and their entries that say nothing yet.
+
+    Names match in any case. A key appears once per catalog row that points at it and per open entry.
+    """
     inputs = Inputs(spark, folder)
     return register.find_gaps(stored_candidates(inputs), inputs["lookup_register"])
 
@@ -54,7 +69,10 @@ def summarize_register_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gap_alert_message(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Build and log the single alert line that monitoring watches for unregistered lookup candidates."""
+    """Store the gaps, log them as one error line for monitoring, and return that line.
+
+    Without gaps an all-clear is logged and there is no row. Gaps never fail the job.
+    """
     table = StoredTable(spark, output_folder(spark, output, "register_gaps"), GAPS)
     gaps = table.replace(report_unregistered(spark, folder))
     register.log_alert(gaps, table.path)
@@ -62,34 +80,56 @@ def gap_alert_message(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def export_lookup_names(spark: SparkSession, folder: str, output: str | None = None, shards: int = 1) -> DataFrame:
-    """Write the sorted, dotted names of all flagged lookup keys as text, and return the numbered lines."""
+    """Export the flagged lookup keys as sorted text, for tools outside Spark, and return the numbered lines.
+
+    Each line is ``database.schema.table.column``. A rerun replaces the export, and more ``shards`` spread a
+    very long one over files that stay in order.
+    """
     names = register.flagged_names(label_lookups(Inputs(spark, folder)["stored_catalog"]))
     return read_numbered_lines(write_sorted_lines(names, output_folder(spark, output, "lookup_names"), shards))
 
 
 def sync_register(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Add the missing candidates to the register as open entries for people to fill in."""
+    """Add the missing candidates to the register as open entries for people to fill in.
+
+    Existing entries are never touched, and the added ones are marked ``is_new``. A second run adds nothing.
+    """
     table = _stored_copy(spark, folder, "lookup_register", output)
     return add_open_entries(table, stored_candidates(Inputs(spark, folder)))
 
 
 def audit_register(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the register entries that are incomplete, stale, not keys, unfilled or repeated."""
+    """Give every register entry a ``status`` against both catalogs, to keep the register tidy.
+
+    It is the first that applies of ``incomplete``, ``unknown``, ``not_key`` and ``unfilled``, or else ``ok``.
+    ``n_entries`` above 1 shows a key that was entered twice.
+    """
     inputs = Inputs(spark, folder)
     return register.audit_entries(inputs["lookup_register"], inputs.catalog, inputs["stored_catalog"])
 
 
 def lookup_cutoff_sweep(spark: SparkSession, folder: str, step_percent: int = 5) -> DataFrame:
-    """Compare the flagged keys with the registered ones over a range of cut-offs, to choose one."""
+    """Show the precision and recall that the lookup flag would have at each cut-off, to choose one.
+
+    The filled register entries are taken as the truth.
+    """
     inputs = Inputs(spark, folder)
     return register.cutoff_sweep(inputs["stored_catalog"], inputs["lookup_register"], range(0, 101, step_percent))
 
 
 def audit_pointers(spark: SparkSession, folder: str) -> DataFrame:
-    """Check that every pointer names a real primary key with the same column name."""
+    """Give each column of the stored catalog a ``status`` that says whether its pointer can be trusted.
+
+    ``ok`` and ``self`` can. The faults are ``partial``, ``dangling``, ``not_key`` and ``other_name``, and
+    ``none`` means that there is no pointer.
+    """
     return pointers.pointer_status(Inputs(spark, folder)["stored_catalog"])
 
 
 def resolve_pointer_chains(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow the pointers past the first hop to the primary key at the end of each chain."""
+    """Find the key that each column finally stands for, where keys point on to other keys.
+
+    Propagation follows only one hop, so a column with more ``hops`` carries the metrics of a key in between. A
+    chain that never ends is marked as ``loops`` and has no root.
+    """
     return pointers.pointer_roots(Inputs(spark, folder)["stored_catalog"])

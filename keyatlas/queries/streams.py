@@ -18,7 +18,11 @@ from keyatlas.streaming.profiles import KeyCounts, LandingCounts, ProfileFeed
 def stream_profile_upsert(
     spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the stored profile current from profile records that may arrive late or twice."""
+    """Merge profile records into the stored profile as their files arrive, in whatever order.
+
+    The result is that of merging the loads by time. Repeats change nothing, and records of one load that
+    contradict each other are all ignored, even if they arrive far apart.
+    """
     job = ProfileFeed(spark, output_folder(spark, output, "profile"))
     job.start(Inputs(spark, folder).stream("profile_loads", files_per_batch)).awaitTermination()
     return job.read()
@@ -27,7 +31,7 @@ def stream_profile_upsert(
 def stream_key_profile(
     spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep exact row, null and distinct counts of key columns current while rows land."""
+    """Update the exact row, null and distinct counts of key columns with each batch, without reading old rows."""
     inputs = Inputs(spark, folder)
     job = KeyCounts(spark, output_folder(spark, output, "key_counts"))
     job.start(inputs.stream("source_rows", files_per_batch), key_columns(inputs)).awaitTermination()
@@ -37,7 +41,11 @@ def stream_key_profile(
 def stream_landing_counts(
     spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Count landed and late rows per table and day of change, as they arrive."""
+    """Tally the rows of each table by the UTC day on which the source wrote them, and how many came late.
+
+    A row is late if it took more than 24 hours to land. It still counts on its own day, which shows how long to
+    wait before a day is complete.
+    """
     job = LandingCounts(spark, output_folder(spark, output, "landing_counts"))
     job.start(Inputs(spark, folder).stream("source_rows", files_per_batch)).awaitTermination()
     return job.read()
@@ -46,7 +54,10 @@ def stream_landing_counts(
 def stream_new_lookup_codes(
     spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Announce each key value of a registered lookup table once, when it first lands."""
+    """Append a notice when a registered lookup column gets a value that it never had, so mappings can follow.
+
+    Each value is announced once, however often and however late it is delivered again.
+    """
     inputs = Inputs(spark, folder)
     watched = registered_columns(inputs["lookup_register"], inputs.catalog)
     job = NewCodes(spark, output_folder(spark, output, "new_codes"))
@@ -61,7 +72,11 @@ def stream_unmatched_references(
     files_per_batch: int | None = None,
     grace_hours: float = 24,
 ) -> DataFrame:
-    """Report the references whose target key has not landed within ``grace_hours`` of them."""
+    """Keep a table of the references that point at nothing ``grace_hours`` after they landed.
+
+    A reference may well land before its key. It is listed while it waits, and stays listed if the key lands too
+    late. Only landing times decide, not the order of the files.
+    """
     inputs = Inputs(spark, folder)
     job = UnmatchedReferences(spark, output_folder(spark, output, "references"), timedelta(hours=grace_hours))
     job.start(inputs.stream("source_rows", files_per_batch), links_by_column_name(inputs.catalog)).awaitTermination()
@@ -71,7 +86,10 @@ def stream_unmatched_references(
 def stream_gap_alerts(
     spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Raise one alert per unregistered lookup candidate as catalog rows arrive, never twice."""
+    """Append an alert, as a JSON line, when an arriving catalog row shows a new gap in the register.
+
+    Keys are compared in lower case. Each is alerted on once, also across restarts.
+    """
     inputs = Inputs(spark, folder)
     job = GapAlerts(spark, output_folder(spark, output, "gap_alerts"))
     job.start(inputs.stream("stored_catalog", files_per_batch), inputs["lookup_register"]).awaitTermination()

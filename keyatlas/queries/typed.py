@@ -33,14 +33,21 @@ CHECKS = (
 def profile_typed_columns(
     spark: SparkSession, folder: str, table: str = "carrier_bills", primary_key: Sequence[str] = BILL_MERGE.keys
 ) -> DataFrame:
-    """Profile the key-like columns of one typed table, each compared in its own type."""
+    """Profile the key-like columns of one typed table, each compared in its own type.
+
+    Columns come from the file's schema. A struct, array or map keeps its row, with null ``distinct_values``.
+    """
     frames = table_files(spark, folder, [table])
     declared = literal_frame(spark, [(*name, column) for name in frames for column in primary_key], NAMED_COLUMN)
     return profile_tables(frames, declared).select("column_name", *MEASURES)
 
 
 def upsert_changed_bills(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge successive extractions of the bills into a stored table, writing only the rows that changed."""
+    """Merge successive extractions of the bills into a stored table, writing only the rows that changed.
+
+    A bill keeps its ``extracted_at`` until its carrier, route, stage, payment or amount differs. ``n_updates``
+    counts how often that happened.
+    """
     return merge_extractions(Inputs(spark, folder)["carrier_bills"], output_folder(spark, output, "bills"), BILL_MERGE)
 
 
@@ -53,7 +60,11 @@ def run_source_checks(
     log_results: bool = True,
     strict: bool = False,
 ) -> DataFrame:
-    """Run named SQL checks that each require a minimum of rows, and write the results as JSON lines."""
+    """Make sure before a run that the sources answer and hold rows, and leave the evidence as JSON lines.
+
+    Each of ``checks`` fetches no more than its minimum. With ``strict`` a shortfall raises an error that names
+    the check.
+    """
     inputs = Inputs(spark, folder)
     databases = {database: {name: inputs[name] for name in names} for database, names in CHECKED_DATABASES.items()}
     source = FrameSource(spark, databases, database="main")

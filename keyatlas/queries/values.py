@@ -16,24 +16,33 @@ FIRST_COUNT_CUTOFF = datetime(2025, 2, 22, tzinfo=UTC)
 
 
 def preview_table_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    """Show the first ``n`` landed rows of every table, for a look at what was ingested."""
+    """Pick the ``n`` rows that landed first for each table, also for tables that the catalog does not know."""
     return landed.first_rows(Inputs(spark, folder)["source_rows"], n)
 
 
 def column_value_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile every landed column, not only keys: nulls, distinct values, lengths and skew."""
+    """Describe every column that has landed rows, whatever its name, to spot empty, constant and oversized ones.
+
+    All counts are exact. Lengths are in characters, and ``top_count`` is the frequency of the commonest value.
+    """
     inputs = Inputs(spark, folder)
     return landed.column_stats(inputs["source_rows"], inputs["cat_columns"])
 
 
 def top_key_values(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
-    """Show the ``n`` most frequent values of every key column, to reveal skew and stand-ins for "unknown"."""
+    """List the ``n`` commonest values of every key column with their ``share`` of its filled rows.
+
+    A large share means a skewed join, or a value such as -1 that is written where nothing is known.
+    """
     inputs = Inputs(spark, folder)
     return landed.top_values(inputs["source_rows"], key_columns(inputs), n)
 
 
 def distinct_counts_source_collation(spark: SparkSession, folder: str) -> DataFrame:
-    """Count distinct key values as a case-insensitive source would, beside the exact count."""
+    """Count key values both exactly and ignoring case and trailing spaces, as SQL Server usually compares them.
+
+    Where the two differ, the source treats as one key what a join in Spark would keep apart.
+    """
     inputs = Inputs(spark, folder)
     return landed.collated_distinct_counts(inputs["source_rows"], key_columns(inputs))
 
@@ -41,9 +50,10 @@ def distinct_counts_source_collation(spark: SparkSession, folder: str) -> DataFr
 def refresh_changed_tables(
     spark: SparkSession, folder: str, output: str | None = None, first_cutoff: datetime | None = FIRST_COUNT_CUTOFF
 ) -> DataFrame:
-    """Refresh a stored key profile by recounting only the tables that received rows since the last run.
+    """Bring stored row and distinct counts up to date, leaving alone the tables where nothing has landed since.
 
-    With ``first_cutoff`` that last run is done first, over the rows that landed before it.
+    ``recounted`` marks the others. With ``first_cutoff`` the counts to start from are taken first, over the
+    rows that landed before it; without, they are those that the last run left in ``output``.
     """
     inputs = Inputs(spark, folder)
     path = output_folder(spark, output, "key_counts")
@@ -53,7 +63,11 @@ def refresh_changed_tables(
 
 
 def extract_lookup_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Publish the current content of every registered lookup table, one row per key value."""
+    """Write out the newest row for each code of the lookups that have a filled register entry.
+
+    This is the copy that consumers join to. ``PublishedLookups`` reads one table of it without touching the
+    others, and a rerun replaces the whole.
+    """
     inputs = Inputs(spark, folder)
     filled = inputs["lookup_register"].where(F.isnotnull("data_to_add"))
     published = PublishedLookups(spark, output_folder(spark, output, "lookup_tables"))

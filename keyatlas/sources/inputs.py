@@ -5,8 +5,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyatlas.functions.names import backticked
 from keyatlas.operators.catalog import CatalogViews
-from keyatlas.schemas import INPUT_SCHEMAS, REGISTER_NAMES, STRING, struct_of
+from keyatlas.schemas import INPUT_SCHEMAS, REGISTER, REGISTER_NAMES
 
 _MAX_BATCH_BYTES = 256 * 2**30
 
@@ -38,11 +39,13 @@ class Inputs:
         return CatalogViews(self.__getitem__)
 
     def register(self, payload: str) -> DataFrame:
-        """The lookup register of a site that keeps what to ingest in a column called ``payload``."""
-        if "lookup_register" in self._supplied:
+        """The lookup register of a site that keeps what to ingest in a column called ``payload``.
+
+        Another name than ours is looked up in the file, since a misspelled one would read as all null.
+        """
+        if payload in REGISTER.names or "lookup_register" in self._supplied:
             return self["lookup_register"]
-        schema = struct_of(**dict.fromkeys([*REGISTER_NAMES, payload], STRING))
-        return self.spark.read.schema(schema).parquet(self.path("lookup_register"))
+        return self.spark.read.parquet(self.path("lookup_register")).select(*REGISTER_NAMES, backticked(payload))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files. A backlog is worked off in batches of bounded size."""

@@ -15,6 +15,11 @@ from keyatlas.schemas import NUMBERED_COLUMN
 from tests.support import LINKS, frame_of, rows_of, run_sql
 
 
+@pytest.fixture(params=["sample", "odd"])
+def folder(request, folder, odd_folder) -> str:
+    return folder if request.param == "sample" else odd_folder
+
+
 def keyed(rows: list[tuple], width: int) -> dict[tuple, tuple]:
     result = {row[:width]: row[width:] for row in rows}
     assert len(result) == len(rows)

@@ -77,3 +77,8 @@ def test_chain_ends_with_a_chain_of_100_and_loops(spark):
     ends = graph.chain_ends(frame_of(spark, "src long, dst long", [*pairwise(range(101)), *looping]))
     assert_rows(ends.where("not loops").drop("loops"), [(node, 100, 100 - node) for node in range(100)])
     assert_rows(ends.where("loops").select("node"), [(node,) for node, _ in looping])
+
+
+def test_strong_components_with_a_cycle_of_500_and_a_tail(spark):
+    edges = frame_of(spark, "src long, dst long", [*pairwise(range(600)), (499, 0)])
+    assert_rows(graph.strong_components(edges), [(node, 0, 500) for node in range(500)])

@@ -31,6 +31,8 @@ WITHOUT_BROADCASTS = {"profile_key_columns", "score_lookup_catalog", "propagate_
 
 
 def pytest_generate_tests(metafunc):
+    if "case" not in metafunc.fixturenames:
+        return
     on_inputs = STATEMENTS.keys() - READ_TABLE_FILES
     thorough = metafunc.config.getoption("--thorough")
     chosen = {
@@ -49,7 +51,7 @@ def comparisons(request, spark, folder, odd_folder, empty_folder):
     # The odd tables also meet a session unlike the usual one.
     settings = {
         "odd": {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.shuffle.partitions": "3"},
-        "salted": {"spark.sql.autoBroadcastJoinThreshold": "-1"},
+        "salted": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.ansi.enabled": "false"},
     }
 
     def compare(tables: str, name: str) -> None:
@@ -59,7 +61,7 @@ def comparisons(request, spark, folder, odd_folder, empty_folder):
         n_rows = assert_matches_sql(JOBS[name](session, folders[tables]), folders[tables], STATEMENTS[name])
         assert n_rows or tables != "odd", "the odd tables give this job nothing to find"
 
-    cases = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {case: pool.submit(compare, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -67,3 +69,8 @@ def comparisons(request, spark, folder, odd_folder, empty_folder):
 
 def test_job_matches_its_statement(comparisons, case):
     comparisons[case].result()
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])
+def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_folder, name):
+    assert JOBS[name](spark, empty_folder).isEmpty()

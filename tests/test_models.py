@@ -15,9 +15,18 @@ from keyatlas.learning.link_targets import learn_targets
 from keyatlas.queries import models, models_sql
 from keyatlas.schemas import PROFILE
 from keyatlas.sources.inputs import Inputs
+from tests.learnable_site import LearnableSite
+from tests.odd_site import write_site
 from tests.support import assert_rows, day, frame_of, rows_of, run_sql
 
 
+@pytest.fixture(scope="module", params=["sample", "made_up"])
+def folder(request, folder, tmp_path_factory) -> str:
+    if request.param == "sample":
+        return folder
+    return write_site(tmp_path_factory.mktemp("learnable"), LearnableSite(seed=1).tables)
+
+
 def assert_area_under_roc(labelled_scores: list[tuple[bool, float]], bounds: dict[int, float]) -> None:
     """``bounds`` gives the least area by the number of examples of each label; a few allow no verdict."""
     labels, scores = map(np.array, zip(*labelled_scores, strict=True))
@@ -94,11 +103,6 @@ def test_a_single_class_or_no_example_still_gives_probabilities(spark):
         assert len(scores) == 4 and all(0.5 <= score <= 1 for (score,) in scores)
 
 
-@pytest.mark.parametrize("job", [models.cluster_column_profiles, models.detect_profile_anomalies])
-def test_empty_tables_give_no_rows(spark, empty_folder, job):
-    assert job(spark, empty_folder).isEmpty()
-
-
 def test_spoiled_loads_are_flagged_and_sound_ones_are_not(spark):
     draw = random.Random(3)
     records, spoiled = [], []
@@ -120,3 +124,9 @@ def test_a_column_that_always_swings_is_left_alone(spark):
     records = [("db", "s", name, "Id", 1, n, None, day(1 + i)) for name in counts for i, n in enumerate(counts[name])]
     flagged = suspect_measures(frame_of(spark, PROFILE, records)).where(F.col("load_ts") == day(7))
     assert_rows(flagged.select("table_name", "observed", "expected"), [("steady", 600, 1000.0)])
+
+
+def test_an_earlier_bad_load_does_not_excuse_the_next(spark):
+    counts = [900, 0, 900, 900, 900, 0, 0, 900]
+    records = [("db", "s", "t", "Id", 1, n, None, day(1 + i)) for i, n in enumerate(counts)]
+    assert_rows(suspect_measures(frame_of(spark, PROFILE, records)).select("load_ts"), [(day(2),), (day(6),)])

@@ -40,7 +40,7 @@ def test_counts_as_a_case_insensitive_source_takes_them(rows, columns):
 
 
 def test_long_values_keep_their_length_and_frequency(rows, columns):
-    stats = landed.column_stats(rows, columns).select("object_id", "n_distinct", "min_length", "max_length", "top_count")
+    stats = landed.column_stats(rows, columns).drop("column_id", "n_rows", "n_null")
     expected = [
         (t, len(values), min(map(len, values)), max(map(len, values)), max(map(COLUMNS[t].count, values)))
         for t, values in SETS.items()
