@@ -9,7 +9,8 @@ such sets are bit operations, and exact.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MAX_DIGITS = 18
+# The 64 masks with one bit, as signed numbers.
+_SINGLE_BITS = [2**place for place in range(63)] + [-(2**63)]
 
 
 def block_number(number: Column) -> Column:
@@ -23,12 +24,6 @@ def block_bit(number: Column) -> Column:
     return F.zeroifnull(F.call_function("shiftleft", F.lit(1).cast("long"), place))
 
 
-def plain_number(text: Column) -> Column:
-    """The positive number that ``text`` spells in the ordinary way, else null: ``07`` and ``7.0`` are not 7."""
-    is_plain = (F.octet_length(text) <= _MAX_DIGITS) & (text >= "1") & (F.ltrim(text, F.lit("0123456789")) == "")
-    return F.when(is_plain, text.try_cast("long"))
-
-
 def in_both(mask: str, other: str) -> Column:
     """The intersection of two masks. A null ``other``, as after an outer join, is empty."""
     return F.col(mask).bitwiseAND(F.zeroifnull(other))
@@ -36,9 +31,8 @@ def in_both(mask: str, other: str) -> Column:
 
 def single_bits(mask: Column) -> Column:
     """An array with one mask for each value in ``mask``."""
-    every_bit = F.transform(F.sequence(F.lit(0).cast("long"), F.lit(63)), block_bit)
-    is_single = F.bit_count(mask) == 1
-    return F.when(is_single, F.array(mask)).otherwise(F.filter(every_bit, lambda bit: bit.bitwiseAND(mask) != 0))
+    several = F.filter(F.lit(_SINGLE_BITS), lambda bit: bit.bitwiseAND(mask) != 0)
+    return F.when(F.bit_count(mask) == 1, F.array(mask)).otherwise(several)
 
 
 def number_runs(block: Column, mask: Column) -> Column:

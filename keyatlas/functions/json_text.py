@@ -1,39 +1,49 @@
-"""Strict reading of JSON documents that people edit by hand."""
+"""Strict reading of JSON documents that people edit by hand.
+
+Spark's parser needs help twice. Read as text, an object cannot be told from a string, and a number loses its
+spelling; so every scalar is first turned into a string that starts with a mark. And whatever follows the first
+value is ignored; so the text is parsed as the first element of an array whose second, a seal, has to be reached.
+"""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
+from pyspark.sql.types import ArrayType
 
 from keyatlas.schemas import STRING, struct_of
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 # The inside of a string (group 1), or a number or boolean in the place of a value (group 2).
-_SCALAR_TOKEN = r'"((?:[^"\\]++|\\.)*+)"|(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?|true|false)(?=\s*[,}\]])'
-_SEAL = "__seal__"
+_SCALAR_TOKEN = rf"{_STRING}|(?<!\\)({_NUMBER}|true|false)(?=\s*[,}}\]])"
+_MARK = "_"
+# Member names are strings and get the mark too, so no document can supply this member.
+_SEAL = "seal"
 
 
 def parse_object(document: Column, members: Iterable[str]) -> Column:
-    """Top-level members as a struct, each to be read with ``member_text``; null unless the text is one valid object.
+    """Top-level members as a struct, each to be read with ``member_text``; null unless the text is one valid object."""
+    marked = F.regexp_replace(document, _SCALAR_TOKEN, f'"{_MARK}$1$2"')
+    sealed = F.concat(F.lit('{"elements":['), marked, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    element = struct_of(**dict.fromkeys([_SEAL, *(_MARK + member for member in members)], STRING))
+    parsed = F.from_json(sealed, struct_of(elements=ArrayType(element), broken=STRING), _STRICT)
+
+    def unsealed(whole: Column) -> Column:
+        is_valid = whole["broken"].isNull() & F.get(whole["elements"], 1)[_SEAL].isNotNull()
+        return F.when(is_valid, F.get(whole["elements"], 0))
 
-    Numbers and booleans are put in quotes before parsing, which keeps their spelling: 1.50 stays 1.50.
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first element
-    of an array, and the second element, which holds the text's own hash, has to be reached.
-    """
-    seal = F.xxhash64(document).cast("string")
-    quoted = F.regexp_replace(document, _SCALAR_TOKEN, '"$1$2"')
-    sealed = F.concat(F.lit("["), quoted, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    element = struct_of(**dict.fromkeys(members, VariantType()), **{_SEAL: STRING})
-    parsed = F.array(F.from_json(sealed, ArrayType(element), _STRICT))
-    return F.transform(parsed, lambda both: F.when(F.get(both, 1)[_SEAL] == seal, F.get(both, 0)))[0]
+    # As the argument of a function the text is parsed once, however often it is used.
+    return F.transform(F.array(parsed), unsealed)[0]
 
 
-def member_text(member: Column) -> Column:
-    """The text of a field of ``parse_object``; null if it is missing, JSON null, an object or an array."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+def member_text(parsed: Column, member: str) -> Column:
+    """The text of a member of ``parse_object``; null if it is missing, JSON null, an object or an array."""
+    text = parsed[_MARK + member]
+    return F.when(text.startswith(_MARK), F.substr(text, F.lit(len(_MARK) + 1)))
 
 
 def json_scalar(document: Column, member: str) -> Column:
     """The text of one top-level scalar member; null if there is none or the document is not valid."""
-    return member_text(parse_object(document, [member])[member])
+    return member_text(parse_object(document, [member]), member)

@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 _NUMERAL = r"\A\s*[+-]?(?=\.?\d)\d*+\.?\d*+(?:[eE][+-]?\d++)?\s*\z"
 # An exponent of five digits or more would take minutes to expand.
 _HUGE_EXPONENT = r"[eE][+-]?0*+\d{5}"
+_MAX_PLAIN_DIGITS = 18
+
+
+def has_only_digits(text: Column) -> Column:
+    """A cheap test to put before a cast, since a cast that fails costs an exception."""
+    return F.ltrim(text, F.lit("0123456789")) == ""
+
+
+def plain_number(text: Column) -> Column:
+    """The positive number that ``text`` spells in the ordinary way, else null: ``07`` and ``7.0`` are not 7."""
+    is_plain = (F.octet_length(text) <= _MAX_PLAIN_DIGITS) & (text >= "1") & has_only_digits(text)
+    return F.when(is_plain, text.try_cast("long"))
 
 
 def whole_number(value: Column) -> Column:
@@ -16,11 +28,10 @@ def whole_number(value: Column) -> Column:
     significant digits as the text, so not even the smallest fraction is rounded away.
     """
     text = value.cast("string")
-    is_plain = (text != "") & (F.btrim(text, F.lit("0123456789")) == "")
     number = text.try_cast("decimal(20,0)").try_cast("long")
     digits = F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0"))
     return (
-        F.when(is_plain, text.try_cast("long"))
+        F.when((text != "") & has_only_digits(text), text.try_cast("long"))
         .when(~text.rlike(_NUMERAL), None)
         .when(digits == "", 0)
         .when(text.rlike(_HUGE_EXPONENT), None)

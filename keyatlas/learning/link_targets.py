@@ -66,14 +66,17 @@ def _named_targets(sources: DataFrame, targets: DataFrame) -> DataFrame:
     anywhere = named.groupBy("database_name", "part").agg(most_used.alias("anywhere"))
 
     name = F.col("name")
-    parts = (
-        sources.select(*COLUMN_ID, "database_name", "schema_id", squeezed("column_name").alias("name"))
+    columns = sources.select(*COLUMN_ID, "database_name", "schema_id", squeezed("column_name").alias("name"))
+    pieces = (
+        columns.select("database_name", "name")
+        .distinct()
         .withColumn("last", F.explode(F.sequence(F.length(name) - _MAX_ENDING, F.length(name))))
         .where(F.col("last") >= 1)
         .withColumn("first", F.explode(F.sequence(F.lit(1), "last")))
-        .withColumn("part", F.substr(F.left(name, "last"), "first"))
+        .select("database_name", "name", F.substr(F.left(name, "last"), "first").alias("part"))
     )
-    parts = join_lookup(parts, anywhere, ["database_name", "part"], spread_by=COLUMN_ID)
+    matches = materialize(join_lookup(pieces, anywhere, ["database_name", "part"], spread_by=["name"]))
+    parts = join_lookup(columns, matches, ["database_name", "name"], spread_by=COLUMN_ID)
     return join_lookup(parts, nearby, ["schema_id", "part"], "left", spread_by=COLUMN_ID).select(
         *COLUMN_ID, F.coalesce("nearby", "anywhere").alias("target_object_id"), F.length("part").alias("matched_length")
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyatlas.functions.names import qualified_name
@@ -16,13 +16,19 @@ class ShortfallError(RuntimeError):
     """A check got fewer rows than it requires."""
 
 
-def count_rows(frames: Mapping[str, DataFrame], label: str = "step") -> DataFrame:
+def count_rows(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One row per frame: its name in the column ``label``, and ``n_rows``."""
     return union_all(
         frame.agg(F.lit(name).alias(label), F.count("*").alias("n_rows")) for name, frame in frames.items()
     )
 
 
+def count_steps(frame: DataFrame, **counts: Column) -> DataFrame:
+    """One row per aggregate in ``counts``, all from one pass over ``frame``: its name as ``step``, and ``n_rows``."""
+    totals = frame.agg(*(F.zeroifnull(count).alias(step) for step, count in counts.items()))
+    return totals.unpivot([], list(counts), "step", "n_rows")
+
+
 def check_landed_rows(tables: DataFrame, rows: DataFrame, min_rows: int) -> DataFrame:
     """For each of ``tables`` whether ``min_rows`` rows, but at least one, have landed."""
     min_rows = max(min_rows, 1)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyatlas.functions.blocks import count_values, in_both, single_bits
+from keyatlas.functions.compare import hash_fraction
 from keyatlas.operators.catalog import CatalogViews
 from keyatlas.operators.joins import join_lookup
 from keyatlas.operators.landed import BLOCK, present_values, value_sets
@@ -79,7 +80,7 @@ class ValueSets:
         A value votes for the smallest key that holds it, and counts less the more keys do. So there is one
         vote per value, and columns are never paired with all keys.
         """
-        smallest = F.min(F.struct("n_target_values", "target_object_id"))["target_object_id"]
+        smallest = F.min_by("target_object_id", F.col("n_target_values") + hash_fraction("target_object_id"))
         ballots = materialize(
             join_lookup(self.target_sets, self.target_sizes, ["target_object_id"], spread_by=BLOCK)
             .withColumn("bit", F.explode(single_bits(F.col("key_mask"))))

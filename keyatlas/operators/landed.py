@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyatlas.functions.blocks import block_bit, block_number, count_values, plain_number
+from keyatlas.functions.blocks import block_bit, block_number, count_values
 from keyatlas.functions.compare import folded, full_length, short_form
+from keyatlas.functions.numbers import plain_number
 from keyatlas.operators.frames import top_per_group, union_all
 from keyatlas.operators.joins import join_lookup
 from keyatlas.schemas import COLUMN_ID

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyatlas.functions.blocks import block_bit, block_number, number_runs, plain_number
+from keyatlas.functions.blocks import block_bit, block_number, number_runs
+from keyatlas.functions.numbers import has_only_digits, plain_number
 from keyatlas.operators.catalog import CatalogViews
 from keyatlas.operators.frames import union_all
 from keyatlas.operators.joins import join_lookup
@@ -57,10 +58,11 @@ def headroom(catalog: CatalogViews, links: DataFrame, rows: DataFrame) -> DataFr
     narrower referring column overflows first.
     """
     keys = catalog.columns.where(F.col("is_whole_key") & _type_limit().isNotNull())
+    value = F.col("value")
     highest = (
         column_values(rows, keys.withColumn("own_limit", _type_limit()), column_fields=["own_limit"])
         .groupBy(*COLUMN_ID, "own_limit")
-        .agg(F.max(F.when(F.col("value").rlike(r"\A\d+\z"), F.col("value").try_cast("long"))).alias("highest_value"))
+        .agg(F.max(F.when(has_only_digits(value), value.try_cast("long"))).alias("highest_value"))
         .where(F.isnotnull("highest_value"))
     )
     referring = (

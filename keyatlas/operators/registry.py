@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyatlas.functions.compare import all_present, is_true
+from keyatlas.functions.compare import all_present
 from keyatlas.functions.json_text import member_text, parse_object
 from keyatlas.functions.names import strip_identifier
 from keyatlas.operators.catalog import CatalogViews, small_tables
@@ -40,27 +40,32 @@ def filter_registry(registry: DataFrame, rules: RegistryRules) -> DataFrame:
 def read_table_names(registry: DataFrame) -> DataFrame:
     """Add ``is_valid_config`` and the three names in ``source_config``, stripped of white space."""
     parsed = computed_once(registry, "config", parse_object(F.col("source_config"), TABLE_NAMES))
-    names = {name: strip_identifier(member_text(F.col("config")[name])) for name in TABLE_NAMES}
+    names = {name: strip_identifier(member_text(F.col("config"), name)) for name in TABLE_NAMES}
     return parsed.withColumns({"is_valid_config": F.isnotnull("config"), **names}).drop("config")
 
 
-def work_list_steps(registry: DataFrame, rules: RegistryRules) -> dict[str, DataFrame]:
-    """What is left of the registry after each cleaning step. The last step is the work list."""
-    selected = filter_registry(registry, rules)
-    complete = read_table_names(selected).where(all_present(TABLE_NAMES)).select(*TABLE_NAMES)
-    distinct = complete.distinct()
-    return {
-        "registry": registry,
-        "selected": selected,
-        "complete": complete,
-        "distinct": distinct,
-        "allowed": distinct.where(_in_allowed_database(rules)),
-    }
+def named_tables(registry: DataFrame, rules: RegistryRules) -> DataFrame:
+    """The three names of each selected entry that gives all of them, repeats included."""
+    return read_table_names(filter_registry(registry, rules)).where(all_present(TABLE_NAMES)).select(*TABLE_NAMES)
 
 
 def work_list(registry: DataFrame, rules: RegistryRules) -> DataFrame:
     """The different three-part names that the registry asks to profile."""
-    return work_list_steps(registry, rules)["allowed"]
+    return named_tables(registry, rules).where(_in_allowed_database(rules)).distinct()
+
+
+def trace_work_list(registry: DataFrame, rules: RegistryRules) -> DataFrame:
+    """For each different three names, nulls included, how many rows each step towards ``work_list`` leaves."""
+    selected = F.count_if(_has_right_tags(rules) & _is_switched_on(rules))
+    complete = F.when(all_present(TABLE_NAMES), selected).otherwise(0)
+    left = {
+        "registry": F.count("*"),
+        "selected": selected,
+        "complete": complete,
+        "distinct": complete > 0,
+        "allowed": (complete > 0) & _in_allowed_database(rules),
+    }
+    return read_table_names(registry).groupBy(*TABLE_NAMES).agg(*(n.cast("long").alias(s) for s, n in left.items()))
 
 
 def restrict_to_work_list(tables: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ steps AS (
     SELECT {TABLE}, lag(load_ts) OVER (PARTITION BY {TABLE} ORDER BY load_ts) AS earlier, load_ts
     FROM (SELECT DISTINCT {TABLE}, load_ts FROM accepted) QUALIFY earlier IS NOT NULL
 ),
-old AS (SELECT * FROM (SELECT {NAMES}, {MEASURES}, load_ts AS earlier FROM accepted) JOIN steps USING ({TABLE}, earlier)),
+old AS (FROM (SELECT {NAMES}, {MEASURES}, load_ts AS earlier FROM accepted) JOIN steps USING ({TABLE}, earlier)),
 new AS (SELECT * FROM accepted JOIN steps USING ({TABLE}, load_ts))
 SELECT {NAMES}, load_ts,
        CASE WHEN old.earlier IS NULL THEN 'added' WHEN new.earlier IS NULL THEN 'dropped'

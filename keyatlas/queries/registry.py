@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyatlas.operators import registry
-from keyatlas.operators.checks import check_landed_rows, count_rows, require_passed
+from keyatlas.operators.checks import check_landed_rows, count_steps, require_passed
+from keyatlas.operators.frames import union_all
 from keyatlas.operators.linking import links_by_column_name
 from keyatlas.operators.profile import distinct_counts, key_columns_of, profile_keys
 from keyatlas.queries.common import DATABASES, listed, output_folder
 from keyatlas.rules import RegistryRules, ScoreRules
-from keyatlas.schemas import REGISTRY
+from keyatlas.schemas import REGISTRY, TABLE_NAMES
 from keyatlas.scratch import materialize
 from keyatlas.sources.inputs import Inputs
 from keyatlas.sources.tables import StoredTable
@@ -40,17 +41,16 @@ def profile_key_columns(spark: SparkSession, folder: str, databases: Sequence[st
 def count_rows_per_step(spark: SparkSession, folder: str, databases: Sequence[str] = DATABASES) -> DataFrame:
     """Trace the funnel from registry entries to primary key columns, to see at which step tables get lost."""
     inputs = Inputs(spark, folder)
-    steps = registry.work_list_steps(inputs["ingest_registry"], RegistryRules(tuple(databases)))
-    tables = materialize(registry.restrict_to_work_list(inputs.catalog.tables, steps["allowed"]))
-    columns = key_columns_of(tables, inputs.catalog)
-    return count_rows(
-        {
-            **steps,
-            "tables": tables,
-            "tables_with_counts": tables.join(inputs.catalog.sizes, "object_id", "semi"),
-            "key_columns": columns,
-            "primary_key_columns": columns.where(F.col("is_pk") == 1),
-        }
+    catalog = inputs.catalog
+    names = materialize(registry.trace_work_list(inputs["ingest_registry"], RegistryRules(tuple(databases))))
+    tables = registry.restrict_to_work_list(catalog.tables, names.where(F.col("allowed") > 0))
+    sized_tables = tables.join(catalog.sizes, "object_id", "left")
+    return union_all(
+        [
+            count_steps(names, **{step: F.sum(step) for step in names.drop(*TABLE_NAMES).columns}),
+            count_steps(sized_tables, tables=F.count("*"), tables_with_counts=F.count("total_rows")),
+            count_steps(key_columns_of(tables, catalog), key_columns=F.count("*"), primary_key_columns=F.sum("is_pk")),
+        ]
     )
 
 

@@ -24,13 +24,9 @@ from keyatlas.schemas import COLUMN_NAMES, TABLE_NAMES
 from keyatlas.sources.inputs import Inputs
 
 
-def _registry_after(step: str, spark: SparkSession, folder: str) -> DataFrame:
-    return registry.work_list_steps(Inputs(spark, folder)["ingest_registry"], RegistryRules())[step]
-
-
 def filter_registry(spark: SparkSession, folder: str) -> DataFrame:
     """List the enabled registry entries that extract a SQL Server table."""
-    return _registry_after("selected", spark, folder)
+    return registry.filter_registry(Inputs(spark, folder)["ingest_registry"], RegistryRules())
 
 
 def json_scalar(spark: SparkSession, folder: str, members: Sequence[str] = TABLE_NAMES) -> DataFrame:
@@ -41,12 +37,12 @@ def json_scalar(spark: SparkSession, folder: str, members: Sequence[str] = TABLE
 
 def drop_incomplete_ids(spark: SparkSession, folder: str) -> DataFrame:
     """List the stripped names of the selected entries that give all three, repeats included."""
-    return _registry_after("complete", spark, folder)
+    return registry.named_tables(Inputs(spark, folder)["ingest_registry"], RegistryRules())
 
 
 def distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
     """List the different tables that the registry asks for, in any database."""
-    return _registry_after("distinct", spark, folder)
+    return drop_incomplete_ids(spark, folder).distinct()
 
 
 def restrict_to_work_list(spark: SparkSession, folder: str, databases: Sequence[str] = DATABASES) -> DataFrame:

@@ -73,6 +73,8 @@ JSON_ENDINGS = ["", "", "", " x", "}", "]", ",{}", ",{}]"]
 def test_json_scalar_is_strict(spark, parts):
     documents = [frame % value + ending for frame, value, ending in parts]
     documents += [None, "", "null", "7", "{}", '[{"a":1}]', "{'a':1}", '{"a":1,}', '{"a":"x', '{"a":"x",1:2}']
+    documents += ['{"a":1},{"seal":""}]', '{"a":{"b":1,"b":2}}', '{"_a":1}', '{"a":"_"}', '""', '{"a":"x\\']
+    documents += ['{"a":[/],"a":"after an error"}', '{"a":"\\x"}', '{"a":1}],"b":[1', '{"a":"\\0}']
     documents += ['{"a":"tab\there"}', '{"a":1,"a":2}', json.dumps({"b": 'x\\"' * 20_000, "a": "after a long text"})]
     assert applied(spark, lambda text: json_scalar(text, "a"), documents) == list(map(exact_member, documents))
 
