@@ -97,6 +97,8 @@ class Discovery:
         The measurement is complete, so stored columns that it lacks are no longer listed and are removed.
         """
         staged = self.staging.replace(stamp_load_time(measured, load_time))
+        if staged.isEmpty():
+            log.warning("The registry lists no table that has a key column, so the catalog will be empty.")
         still_listed = self.profile.read().join(staged, list(COLUMN_NAMES), "semi")
         self.profile.replace(upsert_changed(still_listed, staged, PROFILE_MERGE) if self.profile.exists() else staged)
 

@@ -1,5 +1,7 @@
 """Running and describing the ready-made jobs from the command line."""
 
+from pathlib import Path
+
 import pytest
 
 from keyatlas.cli import main
@@ -28,6 +30,11 @@ def test_jobs_are_listed_and_described(capsys):
     assert "max_columns=...  (default: 3)" in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 @pytest.mark.parametrize(
     ("job", "assignment", "value"),
     [
