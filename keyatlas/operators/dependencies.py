@@ -3,6 +3,8 @@
 Each search first rules out what provably cannot hold, then verifies everything else on all rows.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from keyatlas.schemas import COLUMN_ID
 from keyatlas.scratch import materialize
 
 _PAIR = [*COLUMN_ID, "dependent_column_id"]
+_WITNESS_GROWTH = 8
+_MAX_WITNESS_SHARE = 0.5
 
 
 def _witness_rows(rows: DataFrame, stats: DataFrame, density: int) -> DataFrame:
@@ -28,12 +32,21 @@ def _witness_rows(rows: DataFrame, stats: DataFrame, density: int) -> DataFrame:
     rates = (
         stats.groupBy("object_id")
         .agg((density / F.sqrt(F.max("n_rows"))).alias("rate"))
-        .where(F.col("rate") <= 0.5)
+        .where(F.col("rate") <= _MAX_WITNESS_SHARE)
     )
     rated = join_lookup(rows, rates, ["object_id"], spread_by=["row_id"])
     return rated.where(hash_fraction("row_id") < F.col("rate")).drop("rate")
 
 
+def _growing_witnesses(rows: DataFrame, stats: DataFrame) -> Iterator[DataFrame]:
+    """Ever more ``_witness_rows``, so that a rule with few exceptions is still refuted by a part of a huge table."""
+    most_rows = stats.agg(F.zeroifnull(F.max("n_rows"))).first()[0]
+    density = _WITNESS_GROWTH
+    while density <= _MAX_WITNESS_SHARE * most_rows**0.5:
+        yield _witness_rows(rows, stats, density)
+        density *= _WITNESS_GROWTH
+
+
 def _unique_sets(sets: DataFrame, size: int, rows: DataFrame) -> DataFrame:
     """Those of ``sets``, each of ``size`` columns, in which no two of ``rows`` agree."""
     identity = ["object_id", "column_ids"]
@@ -88,13 +101,16 @@ def candidate_keys(catalog: CatalogViews, rows: DataFrame, max_columns: int) ->
     has_room = F.col("capacity") >= F.col("n_rows")
     keys = [columns.where(has_room)]
     non_keys = repeating = columns.where(~has_room)
-    witnesses = _witness_rows(rows, repeating, density=8)
+    trials = [*_growing_witnesses(rows, repeating), rows]
     for size in range(2, max_columns + 1):
         sets = materialize(_extend_sets(non_keys, size, repeating))
         if sets.isEmpty():
             break
-        keys.append(materialize(_unique_sets(_unique_sets(sets.where(has_room), size, witnesses), size, rows)))
-        non_keys = sets.join(keys[-1], ["object_id", "column_ids"], "anti")
+        unique = sets.where(has_room)
+        for trial in trials:
+            unique = materialize(_unique_sets(unique, size, trial))
+        keys.append(unique)
+        non_keys = sets.join(unique, ["object_id", "column_ids"], "anti")
     column_ids = F.array_join(F.col("column_ids").cast("array<string>"), ",")
     return union_all(keys).select("object_id", column_ids.alias("column_ids"), "n_rows")
 

@@ -131,3 +131,28 @@ def unresolved_names(catalog: CatalogViews, suffixes: Iterable[str] = KEY_SUFFIX
             F.when(F.col("n_targets") == 0, "missing").otherwise("ambiguous").alias("status"),
         )
     )
+
+
+def compare_with_declared(catalog: CatalogViews, links: DataFrame) -> DataFrame:
+    """Each table column with a link or a declared foreign key, and the ``verdict`` of comparing the two."""
+    declared = catalog.read("cat_columns").where(F.isnotnull("ref_object_id")).join(catalog.tables, "object_id", "semi")
+    verdict = (
+        F.when(F.isnull("ref_object_id"), "undeclared")
+        .when(F.isnull("target_object_id"), "missed")
+        .when(F.col("ref_object_id") == F.col("target_object_id"), "confirmed")
+        .otherwise("contradicted")
+    )
+    return links.join(declared, list(COLUMN_ID), "full").select(
+        *COLUMN_ID, "target_object_id", F.col("ref_object_id").alias("declared_object_id"), verdict.alias("verdict")
+    )
+
+
+def bridge_tables(catalog: CatalogViews, links: DataFrame) -> DataFrame:
+    """The tables whose composite primary key consists of links only, with their ``target_object_ids`` in key order."""
+    in_order = F.sort_array(F.collect_list(F.struct("pk_ordinal", "column_id", "target_object_id")))
+    return (
+        catalog.primary_key_members.join(links, list(COLUMN_ID), "left")
+        .groupBy("object_id")
+        .agg(in_order["target_object_id"].alias("target_object_ids"))
+        .where((F.size("target_object_ids") > 1) & F.forall("target_object_ids", F.isnotnull))
+    )

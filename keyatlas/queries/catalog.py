@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyatlas.operators import linking
 from keyatlas.operators.catalog import blind_spots, column_inventory
-from keyatlas.operators.linking import links_by_column_name, links_by_table_name, unresolved_names
 from keyatlas.sources.inputs import Inputs
 
 
@@ -23,7 +23,7 @@ def catalog_key_links(spark: SparkSession, folder: str) -> DataFrame:
     ``same_type`` is false where the two declared types differ, a first sign of a wrong guess. The jobs on
     references and on the table graph build on these links.
     """
-    return links_by_column_name(Inputs(spark, folder).catalog)
+    return linking.links_by_column_name(Inputs(spark, folder).catalog)
 
 
 def link_keys_by_table_name(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +32,25 @@ def link_keys_by_table_name(spark: SparkSession, folder: str) -> DataFrame:
     A column links to the table of its schema whose name, followed by "id", is the longest ending of its own.
     What stands before that is the ``role_prefix``: "origin" for ``OriginDockId``.
     """
-    return links_by_table_name(Inputs(spark, folder).catalog)
+    return linking.links_by_table_name(Inputs(spark, folder).catalog)
+
+
+def check_links_against_declared(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold the links by column name against the declared foreign keys, to see how far guessing can be trusted.
+
+    A link is ``confirmed``, ``contradicted`` or ``undeclared``. A declaration without a link is ``missed``.
+    """
+    catalog = Inputs(spark, folder).catalog
+    return linking.compare_with_declared(catalog, linking.links_by_column_name(catalog))
+
+
+def find_bridge_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """List the many-to-many tables, whose primary key is nothing but references to other tables.
+
+    The discovery takes each part of such a key for a key of its own, so a small bridge passes for a lookup.
+    """
+    catalog = Inputs(spark, folder).catalog
+    return linking.bridge_tables(catalog, linking.links_by_column_name(catalog))
 
 
 def unresolved_key_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +59,7 @@ def unresolved_key_names(spark: SparkSession, folder: str) -> DataFrame:
     A name is ``missing`` if no single-column primary key of its database bears it, and ``ambiguous`` if several
     do. ``n_targets_elsewhere`` hints at references that cross databases.
     """
-    return unresolved_names(Inputs(spark, folder).catalog)
+    return linking.unresolved_names(Inputs(spark, folder).catalog)
 
 
 def primary_key_blind_spots(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,3 +46,19 @@ SELECT object_id, table_name,
        coalesce(names, []) AS pk_columns, total_rows
 FROM tables LEFT JOIN keys USING (object_id) LEFT JOIN sizes USING (object_id) WHERE reason IS NOT NULL
 """
+
+CHECK_LINKS_AGAINST_DECLARED = f"""
+WITH {LINKS}
+SELECT object_id, column_id, target_object_id, ref_object_id AS declared_object_id,
+       CASE WHEN ref_object_id = target_object_id THEN 'confirmed'
+            WHEN ref_object_id <> target_object_id THEN 'contradicted'
+            WHEN ref_object_id IS NULL THEN 'undeclared' ELSE 'missed' END AS verdict
+FROM columns_ LEFT JOIN links USING (object_id, column_id) WHERE coalesce(ref_object_id, target_object_id) IS NOT NULL
+"""
+
+FIND_BRIDGE_TABLES = f"""
+WITH {LINKS}
+SELECT object_id, list(target_object_id ORDER BY key_ordinal, column_id) AS target_object_ids
+FROM members JOIN links USING (object_id, column_id) WHERE n_members > 1
+GROUP BY object_id, n_members HAVING count(*) = n_members
+"""

@@ -72,7 +72,8 @@ class OddSite:
         columns = dict(zip(self.random.sample(range(1, 8), width), self.random.sample(COLUMNS, width), strict=True))
         for column_id, name in columns.items():
             type_name = self._pick("int", "int", "int", "varchar", "xml")
-            self.tables["cat_columns"].append((object_id, column_id, name, type_name, None))
+            declared_target = object_id if column_id == 3 else None
+            self.tables["cat_columns"].append((object_id, column_id, name, type_name, declared_target))
             self._add_register_entries((*names, name))
         for index_id, kind in ((1, "UQ"), (2, self._pick("PK", "PK", "UQ"))):
             self.tables["cat_key_constraints"].append((next(self._ids), object_id, kind, index_id))

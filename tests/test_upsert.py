@@ -4,7 +4,6 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from keyatlas.jvm import SPARK_ERRORS
 from keyatlas.operators.upsert import MergeSpec, upsert_changed
