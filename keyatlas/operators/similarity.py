@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyatlas.operators.frames import top_per_group
 from keyatlas.operators.joins import join_lookup
 from keyatlas.operators.landed import present_values
 from keyatlas.schemas import COLUMN_ID
@@ -17,25 +18,49 @@ _MIN_HASHES = 64
 # Number of bands by their length. Short bands find a lone partner of middling similarity; long bands
 # single out the best in a crowd of similar columns.
 _BANDS = {2: 8, 3: 8, 5: 8, 8: 8, 12: 4, 20: 3, 40: 1}
-# Theta sketches of 2^11 hashes: exact up to that many values, with a standard error of 0.011 beyond.
-_THETA_BITS = 11
+# A column is summed up by its lowest hashes: exactly up to this many values, with a standard error of 0.016 beyond.
+_SKETCH_SIZE = 1000
 
 
-def _summaries(rows: DataFrame, columns: DataFrame, min_values: int) -> DataFrame:
-    """A MinHash ``signature`` and a theta ``sketch`` of each column with at least ``min_values`` values."""
-    hashes = present_values(rows, columns).select(*COLUMN_ID, F.xxhash64("value").alias("hash")).distinct()
-    signature = F.array(*(F.min(F.xxhash64("hash", F.lit(i))) for i in range(_MIN_HASHES)))
+def _sketches(rows: DataFrame, columns: DataFrame, min_values: int) -> DataFrame:
+    """The ``sketch`` of each column with at least ``min_values`` values: its lowest 63-bit hashes, ascending."""
+    hashed = F.shiftrightunsigned(F.xxhash64("value"), 1).alias("hash")
+    hashes = present_values(rows, columns).select(*COLUMN_ID, hashed).distinct()
     return (
-        hashes.groupBy(*COLUMN_ID)
-        .agg(
-            F.count("*").alias("n_values"),
-            signature.alias("signature"),
-            F.theta_sketch_agg("hash", _THETA_BITS).alias("sketch"),
-        )
-        .where(F.col("n_values") >= min_values)
+        top_per_group(hashes, COLUMN_ID, ["hash"], max(_SKETCH_SIZE, min_values))
+        .groupBy(*COLUMN_ID)
+        .agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
+        .where(F.size("hashes") >= min_values)
+        .select(*COLUMN_ID, F.slice("hashes", 1, _SKETCH_SIZE).alias("sketch"))
     )
 
 
+def _signatures(sketches: DataFrame) -> DataFrame:
+    """The MinHash ``signature`` of each whole column, from its sketch alone.
+
+    Each of the random orders starts with its own share of the hashes, lowest first. So its first value
+    is in the sketch even if the column is far larger.
+    """
+
+    def first_in_order(i: int) -> Column:
+        return F.expr(f"min(if(hash % {_MIN_HASHES} = {i}, hash + {-(2**63)}, xxhash64(hash, {i}) >>> 1))")
+
+    signature = F.array(*map(first_in_order, range(_MIN_HASHES)))
+    hashes = sketches.select(*COLUMN_ID, F.explode("sketch").alias("hash"))
+    return hashes.groupBy(*COLUMN_ID).agg(signature.alias("signature"))
+
+
+def _similarity(first: Column, second: Column) -> Column:
+    """The Jaccard similarity of two sketches, over the range of hashes in which both are complete."""
+    limit = F.least(F.get(first, _SKETCH_SIZE - 1), F.get(second, _SKETCH_SIZE - 1))
+
+    def n_in_range(sketch: Column) -> Column:
+        return F.size(F.when(limit.isNull(), sketch).otherwise(F.filter(sketch, lambda hashed: hashed <= limit)))
+
+    n_shared = F.size(F.array_intersect(first, second))
+    return n_shared / (n_in_range(first) + n_in_range(second) - n_shared)
+
+
 def _buckets() -> Column:
     """One bucket per band. Columns of similarity s share that of a band of length r with a chance of s^r."""
     choose = random.Random(0).sample
@@ -44,9 +69,9 @@ def _buckets() -> Column:
     return F.expr(f"array({', '.join(hashed)})")
 
 
-def _candidate_pairs(summaries: DataFrame) -> DataFrame:
+def _candidate_pairs(signatures: DataFrame) -> DataFrame:
     """Each column paired with two delegates of each of its buckets, so pairs grow linearly with the columns."""
-    members = summaries.select(*COLUMN_ID, F.explode(_buckets()).alias("bucket"))
+    members = signatures.select(*COLUMN_ID, F.explode(_buckets()).alias("bucket"))
     # The table decides the high bits of the lot, so the delegates are from two tables if the bucket has two.
     lot = F.shiftleft(F.xxhash64("bucket", "object_id"), 16) + F.pmod(F.hash("bucket", "column_id"), 2**16)
 
@@ -71,16 +96,13 @@ def nearest_columns(rows: DataFrame, columns: DataFrame, min_values: int, min_si
 
     Columns with fewer than ``min_values`` values, or no partner that reaches ``min_similarity``, get no row.
     """
-    summaries = materialize(_summaries(rows, columns, min_values))
-    sketches = summaries.select(*COLUMN_ID, "sketch")
-    pairs = join_lookup(_candidate_pairs(summaries), sketches, COLUMN_ID, spread_by=_PARTNER_ID)
+    sketches = materialize(_sketches(rows, columns, min_values))
+    pairs = materialize(_candidate_pairs(materialize(_signatures(sketches))))
+    pairs = join_lookup(pairs, sketches, COLUMN_ID, spread_by=_PARTNER_ID)
     pairs = join_lookup(pairs, sketches.toDF(*_PARTNER_ID, "partner_sketch"), _PARTNER_ID, spread_by=COLUMN_ID)
-    in_both = F.theta_sketch_estimate(F.theta_intersection("sketch", "partner_sketch"))
-    only_here = F.theta_sketch_estimate(F.theta_difference("sketch", "partner_sketch"))
-    only_there = F.theta_sketch_estimate(F.theta_difference("partner_sketch", "sketch"))
     both_ways = F.stack(F.lit(2), *COLUMN_ID, *_PARTNER_ID, *_PARTNER_ID, *COLUMN_ID).alias(*COLUMN_ID, *_PARTNER_ID)
     return (
-        pairs.withColumn("similarity", in_both / (in_both + only_here + only_there))
+        pairs.withColumn("similarity", _similarity(F.col("sketch"), F.col("partner_sketch")))
         .select(both_ways, "similarity")
         .groupBy(*COLUMN_ID)
         .agg(F.max(F.struct("similarity", *_PARTNER_ID)).alias("best"))
