@@ -10,6 +10,9 @@ from keyatlas.operators.frames import literal_frame
 from keyatlas.schemas import BIGINT, struct_of
 from keyatlas.scratch import materialize
 
+# Spark's broadcast threshold is meant for compressed files. Unpacked, a lookup may be this many times as large.
+_UNPACKED_FACTOR = 10
+_ROW_OVERHEAD_BYTES = 64
 # A stream cannot be counted in advance, so there every key is cut into this many slices.
 _STREAM_SLICES = 32
 # Hot keys are recognised in one of this many rows. The join itself takes every row, and is right for any estimate.
@@ -26,20 +29,28 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows``, which may be skewed on the keys ``on``, to a ``lookup`` with few rows per key.
 
-    The lookup is broadcast if the files it comes from, or else its own written rows, fit the session's
-    ``spark.sql.autoBroadcastJoinThreshold``. (So materialize a lookup that multiplies the rows of its
-    inputs before passing it.) Beyond that size both sides are shuffled, with hot keys salted.
+    The lookup is broadcast if its size, checked against ``spark.sql.autoBroadcastJoinThreshold``, allows it.
+    (Materialize a lookup that multiplies the rows of its inputs before passing it.) Beyond that size both
+    sides are shuffled, with hot keys salted.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. ``spread_by`` names columns that tell the rows
     of one key apart. Without it, salting writes ``rows`` out first and goes by their place in the files,
     which also spreads exact copies and is the same when a lost task is run again.
     """
     limit = broadcast_limit(rows.sparkSession)
-    if input_bytes(lookup) > limit:
+    if (stored_bytes := input_bytes(lookup)) > limit:
         lookup = materialize(lookup)
-        if input_bytes(lookup) > limit:
-            return _salted_join(rows, lookup, list(on), how, spread_by)
-    return rows.join(F.broadcast(lookup), list(on), how)
+        stored_bytes = input_bytes(lookup)
+    # Copies compress almost to nothing, so only tiny files are taken at their word.
+    is_tiny = stored_bytes * _UNPACKED_FACTOR <= limit
+    if is_tiny or (stored_bytes <= limit and _unpacked_bytes(lookup) <= limit * _UNPACKED_FACTOR):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return _salted_join(rows, lookup, list(on), how, spread_by)
+
+
+def _unpacked_bytes(frame: DataFrame) -> int:
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    return frame.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
@@ -54,7 +65,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     elif hot_keys := _hot_keys(rows, keys):
         rows, lookup = (_with_slices(side, keys, hot_keys) for side in (rows, lookup))
     else:
-        return rows.drop("_salt").join(lookup, keys, how)
+        return rows.drop("_salt").join(lookup.hint("merge"), keys, how)
 
     sliced = rows.withColumn("_salt", F.pmod("_salt", "_slices"))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_slices") - 1)))

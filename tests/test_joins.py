@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from keyatlas.jvm import input_bytes
 from keyatlas.operators.frames import repeat_rows, union_results
 from keyatlas.operators.joins import join_lookup
 from keyatlas.schemas import PROFILE
+from keyatlas.scratch import materialize
 from tests.support import assert_rows, final_plan, frame_of, rows_of, session_settings
 
 
@@ -42,6 +44,14 @@ def test_the_broadcast_depends_on_the_size(spark, rows, lookup):
         assert "SortMergeJoin" in final_plan(join_lookup(rows, lookup, ["key"], spread_by=["id"]))
 
 
+def test_a_lookup_that_is_small_only_on_storage_is_not_broadcast(spark, rows, lookup):
+    short, copies = (materialize(lookup.coalesce(1).withColumn("payload", F.lit("x" * n))) for n in (1, 5000))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20kb"}):
+        assert 2048 < input_bytes(short) < input_bytes(copies) < 20_000
+        assert "SortMergeJoin" not in final_plan(join_lookup(rows, short, ["key"], spread_by=["id"]))
+        assert "SortMergeJoin" in final_plan(join_lookup(rows, copies, ["key"], spread_by=["id"]))
+
+
 def test_repeat_rows_crosses_its_array_limit(spark):
     frame = frame_of(spark, "name string, times long", [("none", 0), ("one", 1), ("many", 20_001)])
     assert_rows(repeat_rows(frame, "times").groupBy("name").count(), [("one", 1), ("many", 20_001)])
