@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, NumericType, StructType, TimestampType
 
 from keyatlas.jvm import broadcast_limit, input_bytes
 from keyatlas.operators.frames import literal_frame
@@ -38,14 +39,20 @@ def join_lookup(
     which also spreads exact copies and is the same when a lost task is run again.
     """
     limit = broadcast_limit(rows.sparkSession)
-    if (stored_bytes := input_bytes(lookup)) > limit:
+    # Copies of long texts and arrays compress almost to nothing, so with those only tiny files are trusted.
+    trusted = limit if _has_fixed_width(lookup.schema) else limit / _UNPACKED_FACTOR
+    if input_bytes(lookup) > trusted:
         lookup = materialize(lookup)
-        stored_bytes = input_bytes(lookup)
-    # Copies compress almost to nothing, so only tiny files are taken at their word.
-    is_tiny = stored_bytes * _UNPACKED_FACTOR <= limit
-    if is_tiny or (stored_bytes <= limit and _unpacked_bytes(lookup) <= limit * _UNPACKED_FACTOR):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(rows, lookup, list(on), how, spread_by)
+        stored = input_bytes(lookup)
+        if stored > limit or (stored > trusted and _unpacked_bytes(lookup) > limit * _UNPACKED_FACTOR):
+            return _salted_join(rows, lookup, list(on), how, spread_by)
+    return rows.join(F.broadcast(lookup), list(on), how)
+
+
+def _has_fixed_width(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_has_fixed_width(field.dataType) for field in data_type)
+    return isinstance(data_type, NumericType | BooleanType | TimestampType)
 
 
 def _unpacked_bytes(frame: DataFrame) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyatlas.functions.compare import all_present
+from keyatlas.functions.compare import all_present, short_form
 from keyatlas.functions.times import later_by_more_than, utc_date
 from keyatlas.operators.joins import join_lookup
 from keyatlas.operators.landed import column_values
@@ -58,12 +58,13 @@ class KeyCounts:
 
     def start(self, rows: DataFrame, columns: DataFrame, every: str | None = None) -> StreamingQuery:
         # Every cell counts towards its column's entry, which has no value, and towards that of its value.
-        entries = F.explode(F.when(F.isnull("value"), F.array("value")).otherwise(F.array("value", F.lit(None))))
+        value = F.col("value")
+        entries = F.explode(F.when(value.isNull(), F.array(value)).otherwise(F.array(short_form(value), F.lit(None))))
         running = runner.running_groups(
             column_values(rows, columns).withColumn("entry", entries),
             [*COLUMN_ID, "entry"],
             F.count("*").alias("total_rows"),
-            F.count_if(F.isnull("value")).alias("n_null"),
+            F.count_if(value.isNull()).alias("n_null"),
         )
         is_new_value = F.isnotnull("entry") & F.col("is_first")
         updates = running.withColumn("distinct_values", is_new_value.cast("long")).select(self.table.schema.names)

@@ -2,15 +2,18 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from keyatlas.queries import streams, streams_sql
+from keyatlas.sources.inputs import Inputs
 from keyatlas.sources.tables import StoredTable
+from keyatlas.streaming.alerts import UnmatchedReferences
 from tests.odd_site import write_site, write_table
-from tests.support import assert_matches_sql, assert_rows, day
+from tests.support import LINKS, assert_matches_sql, assert_rows, day, frame_of, rows_of
 
 STREAMED_TABLE = {
     "stream_profile_upsert": "profile_loads",
@@ -81,3 +84,21 @@ def test_late_records_can_void_a_load_or_break_a_run(spark, tmp_path):
     late = [record("voided", "9", 1), record("reverted", "9", 2), record("broken", "9", 2)]
     deliver(tmp_path, "profile_loads", 1, late)
     assert_rows(profile(), [("reverted", 5, day(1)), ("broken", 5, day(3))])
+
+
+def test_a_waiting_reference_is_settled_by_landing_times_alone(spark, tmp_path):
+    job = UnmatchedReferences(spark, tmp_path / "out")
+    row_ids = count()
+
+    def unmatched_after(*rows: tuple[int, str, int]) -> set[str]:
+        """Deliver ``(table, value, day of landing)``, where table 2 refers to table 1."""
+        landed = [(next(row_ids), table, [value], None, day(number)) for table, value, number in rows]
+        deliver(tmp_path, "source_rows", next(row_ids), landed)
+        stream = Inputs(spark, tmp_path).stream("source_rows")
+        job.start(stream, frame_of(spark, LINKS, [(2, 1, 1, 1)])).awaitTermination()
+        return {value for (value,) in rows_of(job.read(), "key_value")}
+
+    assert unmatched_after((2, "in time", 2), (2, "too late", 2)) == {"in time", "too late"}
+    assert unmatched_after((1, "in time", 3), (1, "too late", 4)) == {"too late"}
+    job.table.compact(max_folders=2)
+    assert unmatched_after((1, "too late", 1), (2, "in time", 1)) == {"in time"}
