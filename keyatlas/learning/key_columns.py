@@ -1,5 +1,7 @@
 """Recognising key columns by their values alone, and grouping columns by the shape of their values."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,6 +12,7 @@ from keyatlas.operators.catalog import CatalogViews, flag_primary_keys
 from keyatlas.operators.landed import column_stats, column_values, value_counts
 from keyatlas.schemas import COLUMN_ID
 from keyatlas.scratch import materialize
+from keyatlas.session import side_by_side
 
 # Kinds of text, each measured as the share of a column's different values that it matches.
 _VALUE_PATTERNS = {
@@ -88,8 +91,11 @@ def learn_keys(catalog: CatalogViews, rows: DataFrame, held_out: Column) -> Data
     return predict(train(examples.where(~F.col("held_out")), F.col("is_key"), len(_features())), examples)
 
 
-def cluster_columns(rows: DataFrame, columns: DataFrame, n_clusters: int, seed: int = 0) -> DataFrame:
-    """Each filled column's null, distinct and top-value shares, and its k-means cluster over these three."""
+def cluster_columns(rows: DataFrame, columns: DataFrame, n_clusters: int, n_starts: int = 3) -> DataFrame:
+    """Each filled column's null, distinct and top-value shares, and its k-means cluster over these three.
+
+    K-means can settle on a poor solution, so the tightest of ``n_starts`` is kept.
+    """
     n_present = F.col("n_rows") - F.col("n_null")
     shapes = materialize(
         column_stats(rows, columns)
@@ -104,5 +110,7 @@ def cluster_columns(rows: DataFrame, columns: DataFrame, n_clusters: int, seed:
     if n_clusters < 2 or shapes.isEmpty():
         return shapes.withColumn("cluster_id", F.lit(0))
     points = shapes.withColumn("features", array_to_vector(F.array(*_SHARES)))
-    model = KMeans(k=n_clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    starts = [KMeans(k=n_clusters, seed=seed, maxIter=100, tol=1e-3) for seed in range(n_starts)]
+    models = side_by_side(points.sparkSession, (partial(start.fit, points) for start in starts))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.setPredictionCol("cluster_id").transform(points).drop("features")

@@ -52,6 +52,7 @@ class OddSite:
                 self._add_table(schema_id, (database, schema, table))
         for object_id in (1, 2, 3):
             self._add_unknown_table(object_id)
+        self._add_bridge()
         self._add_stored_catalog()
         self._add_loads()
         for rows in self.tables.values():
@@ -112,6 +113,15 @@ class OddSite:
         for cells in [["a", None], [], ["a,b"]] * object_id if object_id < 3 else [["a", "null"], [], ["a", "b"]]:
             self.tables["source_rows"].append((next(self._ids), object_id, cells, None, self._time()))
 
+    def _add_bridge(self) -> None:
+        """Two tables, and a third whose key refers to both, in the reverse order of its columns."""
+        for object_id, parts in ((11, ["Gate"]), (12, ["Bay"]), (13, ["Gate", "Bay"])):
+            self.tables["cat_tables"].append((object_id, 0, "".join(parts)))
+            self.tables["cat_key_constraints"].append((object_id, object_id, "PK", 1))
+            for column_id, part in enumerate(parts, 1):
+                self.tables["cat_columns"].append((object_id, column_id, f"{part}Id", "int", None))
+                self.tables["cat_index_columns"].append((object_id, 1, column_id, len(parts) + 1 - column_id))
+
     def _add_registry_entry(self, names: tuple[str, str, str]) -> None:
         config = dict(zip(("database_name", "schema_name", "table_name"), self._misspell(names), strict=True))
         config["table_name"] = self._pick(*[config["table_name"]] * 15, 7, True, "", "[x]", [names[2]], {"n": 1})
