@@ -2,7 +2,8 @@
 
 A source may hold many loads, told apart by a time column. They are applied in one pass, with the same
 outcome as merging them one after the other. Each load is first reduced to one row per key, so the window
-over a key holds at most one row per load, however often the key was repeated.
+over a key holds at most one row per load, however often the key was repeated. With very many loads, a
+merge also sums up each key's timeline in stretches, side by side, before it puts them together.
 """
 
 from collections.abc import Iterable
@@ -17,6 +18,8 @@ from keyatlas.operators.frames import union_all
 from keyatlas.operators.joins import join_lookup
 from keyatlas.schemas import COLUMN_NAMES, MEASURES
 
+_MAX_LOADS_PER_WINDOW = 10_000
+
 
 @dataclass(frozen=True)
 class MergeSpec:
@@ -88,54 +91,74 @@ def versions(accepted: DataFrame, spec: MergeSpec) -> DataFrame:
     )
 
 
-def current_versions(accepted: DataFrame, spec: MergeSpec) -> DataFrame:
-    """Each key's latest values and the time since which it has had them: all loads merged into an empty table."""
-    latest = versions(accepted, spec).where(F.isnull("valid_to"))
-    return latest.withColumnRenamed("valid_from", spec.time).select(spec.source_columns)
+def _summed_up(accepted: DataFrame, spec: MergeSpec) -> DataFrame:
+    """Of each stretch of a key's timeline only the first record, and the last change with the ``n_changes`` so far."""
+    stretches = accepted.repartitionByRange(*spec.keys, spec.time).withColumn("stretch", F.spark_partition_id())
+    in_order = Window.partitionBy("stretch", *spec.keys).orderBy(spec.time)
+    return (
+        stretches.withColumn("opens", _opens_version(spec, in_order))
+        .where("opens")
+        .withColumns({"n_changes": F.nullifzero(F.row_number().over(in_order) - 1), "is_last": _is_last(in_order)})
+        .where(F.isnull("n_changes") | F.col("is_last"))
+        .select(*spec.source_columns, "n_changes")
+    )
+
 
+def _is_last(in_order: WindowSpec) -> Column:
+    return F.lead(F.lit(True)).over(in_order).isNull()
 
-def _merge(target: DataFrame, source: DataFrame, spec: MergeSpec, skip_older: bool) -> DataFrame:
-    """All rows of the merged table. ``is_stored`` marks those that are unchanged rows of ``target``."""
-    stored = target.select(
-        *spec.source_columns,
-        (F.col(spec.counter) if spec.counter else F.lit(0)).cast("long").alias("n_before"),
-        F.lit(True).alias("is_stored"),
-    )
 
-    def as_new(rows: DataFrame) -> DataFrame:
-        return rows.select(*spec.source_columns, F.lit(0).alias("n_before"), F.lit(False).alias("is_stored"))
+def _stored(target: DataFrame, spec: MergeSpec) -> DataFrame:
+    """The rows of ``target``, marked ``is_stored``. ``n_changes`` counts a row's insert as well as its updates."""
+    n_changes = (F.col(spec.counter) if spec.counter else F.lit(0)).cast("long") + 1
+    return target.select(*spec.source_columns, n_changes.alias("n_changes"), F.lit(True).alias("is_stored"))
 
-    in_order = Window.partitionBy(*spec.keys).orderBy(F.desc("is_stored"), spec.time)
-    timeline = stored.where(all_present(spec.keys)).unionByName(as_new(accepted_records(source, spec)))
-    if skip_older:
-        is_older = is_true(F.col(spec.time) < F.first(spec.time).over(in_order))
-        timeline = timeline.withColumn("is_older", is_older).where(~F.col("is_older"))
-    latest = (
-        timeline.withColumn("opens", _opens_version(spec, in_order))
-        .where("opens")
-        .withColumns(
-            {
-                "n_before": F.first("n_before").over(in_order) + F.row_number().over(in_order) - 1,
-                "is_last": F.lead("opens").over(in_order).isNull(),
-            }
-        )
+
+def _latest(stored: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
+    """For each complete key the row of its last change, with all its ``n_changes``."""
+    accepted = accepted_records(source, spec)
+    if source.agg(F.approx_count_distinct(spec.time)).first()[0] > _MAX_LOADS_PER_WINDOW:
+        accepted = _summed_up(accepted, spec)
+    in_order = Window.partitionBy(*spec.keys).orderBy(F.desc_nulls_last("is_stored"), spec.time)
+    return (
+        union_all([stored.where(all_present(spec.keys)), accepted])
+        .withColumn("n_changes", F.coalesce("n_changes", _opens_version(spec, in_order).cast("long")))
+        .where(F.col("n_changes") > 0)
+        .withColumns({"n_changes": F.sum("n_changes").over(in_order), "is_last": _is_last(in_order)})
         .where("is_last")
     )
-    without_key = stored.unionByName(as_new(source)).where(~all_present(spec.keys))
-    merged = union_all([latest, without_key])
-    return merged.withColumnRenamed("n_before", spec.counter) if spec.counter else merged
 
 
-def upsert_changed(target: DataFrame, source: DataFrame, spec: MergeSpec, *, skip_older: bool = False) -> DataFrame:
+def _merge(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
+    """All rows of the merged table. ``is_stored`` is true on the unchanged rows of ``target``, and else null."""
+    stored, inserted = _stored(target, spec), source.select(*spec.source_columns, F.lit(1).alias("n_changes"))
+    without_key = union_all([stored, inserted]).where(~all_present(spec.keys))
+    merged = union_all([_latest(stored, source, spec), without_key])
+    return merged.withColumn(spec.counter, F.col("n_changes") - 1) if spec.counter else merged
+
+
+def current_profile(records: DataFrame) -> DataFrame:
+    """Each fully named column's latest measures, and since when it has had them: all loads merged into nothing."""
+    nothing = _stored(records.limit(0), PROFILE_MERGE)
+    return _latest(nothing, records, PROFILE_MERGE).select(PROFILE_MERGE.source_columns)
+
+
+def upsert_changed(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
     """The whole of ``target`` after merging the loads in ``source``.
 
     An unchanged row keeps its old time, and keys that a load lacks stay. A key with a null part matches
-    nothing, as in SQL's MERGE, so such rows are always inserted. With ``skip_older``, loads from before a
-    stored row's time are ignored for that row, which makes it harmless to merge the same loads again.
+    nothing, as in SQL's MERGE, so such rows are always inserted.
     """
-    return _merge(target, source, spec, skip_older).select(spec.target_columns)
+    return _merge(target, source, spec).select(spec.target_columns)
 
 
-def changed_rows(target: DataFrame, source: DataFrame, spec: MergeSpec, *, skip_older: bool = False) -> DataFrame:
+def changed_rows(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
     """Only those rows of ``upsert_changed`` that it inserts or updates."""
-    return _merge(target, source, spec, skip_older).where(~F.col("is_stored")).select(spec.target_columns)
+    return _merge(target, source, spec).where(F.isnull("is_stored")).select(spec.target_columns)
+
+
+def not_yet_merged(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
+    """The ``accepted_records`` without those from before their stored row's time, which would undo later loads."""
+    stored_times = target.select(*spec.keys, F.col(spec.time).alias("stored_time"))
+    records = join_lookup(accepted_records(source, spec), stored_times, spec.keys, "left", spread_by=[spec.time])
+    return records.where(~is_true(F.col(spec.time) < F.col("stored_time"))).select(spec.source_columns)

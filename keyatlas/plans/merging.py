@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 from keyatlas.operators.joins import join_lookup
 from keyatlas.operators.profile import conform_profile
 from keyatlas.operators.register import missing_entries
-from keyatlas.operators.upsert import PROFILE_MERGE, MergeSpec, changed_rows, rejected_records, upsert_changed
+from keyatlas.operators.upsert import (
+    PROFILE_MERGE,
+    MergeSpec,
+    changed_rows,
+    not_yet_merged,
+    rejected_records,
+    upsert_changed,
+)
 from keyatlas.schemas import BIGINT, PROFILE, struct_of
+from keyatlas.scratch import materialize
 from keyatlas.sources.tables import StoredTable, keyed_table
 
 log = logging.getLogger(__name__)
@@ -62,8 +70,10 @@ def merge_extractions(extractions: DataFrame, path: str, spec: MergeSpec) -> Dat
     stored = target.read()
     if target.exists():
         # A small extraction then costs a scan of the stored rows, but no shuffle of them.
-        stored = join_lookup(stored, extractions.select(*spec.keys).distinct(), spec.keys, "semi", spread_by=spec.keys)
-    target.update(changed_rows(stored, extractions, spec, skip_older=True))
+        keys = extractions.select(*spec.keys).distinct()
+        stored = materialize(join_lookup(stored, keys, spec.keys, "semi", spread_by=spec.keys))
+        extractions = materialize(not_yet_merged(stored, extractions, spec))
+    target.update(changed_rows(stored, extractions, spec))
     return target.read()
 
 

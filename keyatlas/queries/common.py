@@ -10,7 +10,7 @@ from keyatlas.operators.profile import conform_profile
 from keyatlas.operators.register import select_candidates
 from keyatlas.operators.registry import listed_tables
 from keyatlas.operators.scoring import label_lookups
-from keyatlas.operators.upsert import PROFILE_MERGE, accepted_records, current_versions
+from keyatlas.operators.upsert import PROFILE_MERGE, accepted_records, current_profile
 from keyatlas.rules import RegistryRules
 from keyatlas.scratch import materialize, new_folder
 from keyatlas.sources.files import TableName, folder_resolver, resolve_all
@@ -46,7 +46,7 @@ def accepted_loads(inputs: Inputs) -> DataFrame:
 
 def linked_loads(inputs: Inputs) -> DataFrame:
     """The profile that merging all handed-over loads gives, linked."""
-    return link_profile(materialize(current_versions(accepted_loads(inputs), PROFILE_MERGE)))
+    return link_profile(materialize(current_profile(conform_profile(inputs["profile_loads"]))))
 
 
 def stored_candidates(inputs: Inputs) -> DataFrame:

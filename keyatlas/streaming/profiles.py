@@ -11,7 +11,7 @@ from keyatlas.functions.times import later_by_more_than, utc_date
 from keyatlas.operators.joins import join_lookup
 from keyatlas.operators.landed import column_values
 from keyatlas.operators.profile import conform_profile
-from keyatlas.operators.upsert import PROFILE_MERGE, accepted_records, current_versions
+from keyatlas.operators.upsert import current_profile
 from keyatlas.schemas import BIGINT, COLUMN_ID, COLUMN_NAMES, DATE, NUMBERED_COLUMN, PROFILE, TIMESTAMP, struct_of
 from keyatlas.sources.tables import IncrementalTable, StoredTable, keyed_table
 from keyatlas.streaming import runner
@@ -40,8 +40,7 @@ class ProfileFeed:
         # A failure may leave these records appended twice, which is harmless: equal records count once.
         touched = self.records.append(batch.distinct()).select(*COLUMN_NAMES).distinct()
         history = join_lookup(self.records.read(), touched, COLUMN_NAMES, "semi", spread_by=PROFILE.names)
-        current = current_versions(accepted_records(history, PROFILE_MERGE), PROFILE_MERGE)
-        self.table.update(touched.join(current, list(COLUMN_NAMES), "left"), label=label)
+        self.table.update(touched.join(current_profile(history), list(COLUMN_NAMES), "left"), label=label)
         self.records.compact()
 
 

@@ -10,7 +10,7 @@ from keyatlas.operators.upsert import MergeSpec, upsert_changed
 from keyatlas.plans import merging
 from keyatlas.plans.merging import ProfileStore, merge_extractions
 from keyatlas.schemas import INPUT_SCHEMAS
-from tests.support import assert_rows, day, failing, frame_of, rows_of
+from tests.support import assert_rows, day, failing, final_plan, frame_of, rows_of, session_settings
 
 SPEC = MergeSpec(("key",), ("a", "b"), "time", counter="n_updates")
 SOURCE = "key string, a int, b string, time int"
@@ -39,6 +39,18 @@ def test_one_pass_equals_successive_merges(spark, seed):
     assert_rows(merged, merge_load_by_load(target, source))
 
 
+def test_a_key_in_very_many_loads_is_merged_in_stretches(spark):
+    pick = random.Random(0).choice
+    keys = ["hot"] * 6 + ["steady"] * 3 + [None, *map(str, range(5))]
+    source = [(key := pick(keys), 1 if key == "steady" else pick([1, 1, 1, None]), "x", t) for t in range(1, 15_000)]
+    target = [("hot", 1, "x", 0, 5), ("steady", 1, "x", 0, 2)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = frame_of(spark, f"{SOURCE}, n_updates long", target)
+        merged = upsert_changed(stored, frame_of(spark, SOURCE, source), SPEC)
+        assert "rangepartitioning" in final_plan(merged)
+        assert_rows(merged, merge_load_by_load(target, source))
+
+
 def test_only_changed_rows_are_written_and_replays_change_nothing(spark, tmp_path):
     first = [("same", 1, "x", 1), ("back", 1, "x", 1), ("gone", 1, "x", 1)]
     later = [("same", 1, "x", 2), ("back", None, "x", 2), ("back", 1, "x", 3), ("new", 2, "x", 3), ("new", 2, "x", 3)]
