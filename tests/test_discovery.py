@@ -11,6 +11,7 @@ from keyatlas.jvm import SPARK_ERRORS
 from keyatlas.operators.register import log_alert
 from keyatlas.plans import discovery as discovery_module
 from keyatlas.plans.discovery import Discovery, DiscoveryOptions
+from keyatlas.queries.discovery import discover_lookups_restart
 from keyatlas.schemas import GAPS, MEASURES, NAMED_COLUMN, PROFILE, REGISTER, REGISTER_NAMES
 from keyatlas.sources.inputs import Inputs
 from tests.odd_site import write_site
@@ -79,6 +80,8 @@ def test_a_register_file_is_read_with_its_own_payload_column(spark, tmp_path):
     register = frame_of(spark, REGISTER, [(*DOCK_KEY, "Name")]).toDF(*REGISTER_NAMES, "TO ADD")
     register.write.parquet(str(tmp_path / "lookup_register.parquet"))
     assert_rows(Inputs(spark, tmp_path).register("TO ADD"), [(*DOCK_KEY, "Name")])
+    with pytest.raises(SPARK_ERRORS, match="MISSPELLED"):
+        Inputs(spark, tmp_path).register("MISSPELLED")
 
 
 def test_restart_after_a_stop_and_after_a_failure(spark, tmp_path, monkeypatch):
@@ -101,6 +104,18 @@ def test_restart_after_a_stop_and_after_a_failure(spark, tmp_path, monkeypatch):
     assert_rows(Discovery(spark, tmp_path).catalog.read().select("table_name", "load_ts", "load_ts_pk"), expected)
 
 
+def test_the_restart_job_leaves_no_staged_rows_on_storage(spark, site, tmp_path):
+    assert discover_lookups_restart(spark, site, tmp_path, databases=["Port"]).count() == 3
+    assert stored_tables(spark, tmp_path) == {"profile", "linked", "catalog"}
+    assert not list((tmp_path / "profile_staging").rglob("*.parquet"))
+
+
+def test_an_empty_measurement_is_a_warning(spark, tmp_path, caplog):
+    Discovery(spark, tmp_path).merge_profile(frame_of(spark, PROFILE, []).drop("load_ts"))
+    (warning,) = messages(caplog, logging.WARNING)
+    assert "catalog will be empty" in warning
+
+
 def test_an_overlong_alert_points_at_the_stored_gaps(spark, caplog):
     log_alert(frame_of(spark, GAPS, [(*DOCK_KEY, None)] * 3), "some/table", max_characters=40)
     assert messages(caplog, logging.ERROR) == ["LOOKUP_CANDIDATES_MISSING_DATA: 3 gaps, listed in some/table"]
