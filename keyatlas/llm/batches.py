@@ -20,11 +20,12 @@ _ROW_BYTES = 64
 Compute = Callable[[pa.Array], Mapping[str, Any]]
 
 
-def slices[T: (pa.Array, pa.RecordBatch)](rows: T, values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[T]:
-    """Cut ``rows`` so that each slice has about ``limit`` bytes or list items of ``values``. Rows stay whole."""
-    is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
-    sizes = (pc.list_value_length if is_list else pc.binary_length)(values).fill_null(0).to_numpy()
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes + _ROW_BYTES, dtype=np.int64) // limit, prepend=-1))
+def slices(rows: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Cut whole ``rows`` into slices of about ``limit`` bytes or list items. A struct goes by its first field."""
+    values = rows.field(0) if pa.types.is_struct(rows.type) else rows
+    sizes = (pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length)(values)
+    ends = np.cumsum(sizes.fill_null(0).to_numpy() + _ROW_BYTES, dtype=np.int64)
+    starts = np.flatnonzero(np.diff(ends // limit, prepend=-1))
     for start, size in zip(starts, np.diff(starts, append=len(rows)), strict=True):
         yield rows.slice(start, size)
 
@@ -68,7 +69,7 @@ def with_computed_per_task(
     def compute_columns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with start() as compute:
             for batch in batches:
-                for part in slices(batch, batch, slice_bytes):
+                for part in slices(batch, slice_bytes):
                     columns = compute(part)
                     yield pa.StructArray.from_arrays([pa.array(columns[f.name], f.type) for f in fields], fields=fields)
 

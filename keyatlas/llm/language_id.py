@@ -183,7 +183,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in pc.unique(batch["lang"]):
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            tallies = [pc.value_counts(character_grams(part)[0].view(np.int64)) for part in slices(texts, texts)]
+            tallies = [pc.value_counts(character_grams(part)[0].view(np.int64)) for part in slices(texts)]
             grams, counts = (part.to_numpy() for part in pa.concat_arrays(tallies).flatten())
             grams, places = factorize(grams)
             counts = np.bincount(places, counts).astype(np.int64)

@@ -37,9 +37,9 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Group ``documents`` (integer ``doc_id``, ``text``) that are linked as near duplicates, directly or in a chain.
 
-    Returns per document ``doc_id``, ``n_shingles``, ``component_id``, which is the lowest id of its group, and
-    ``kept``, which marks that document. Words are separated by ASCII white space, and A to Z are lower-cased.
-    ``block_sets`` bounds the memory of a task and does not change the result.
+    Returns per document ``doc_id``, ``n_shingles``, ``component_id``, which is the lowest id of its group,
+    ``kept``, which marks that document, and its ``n_rows``. Words are separated by ASCII white space, and A to Z
+    are lower-cased. ``block_sets`` bounds the memory of a task and does not change the result.
 
     A text with fewer words than a shingle is one shingle. A null or wordless text is linked with nothing. Rows that
     share an id are one document, linked through any of its texts and sized by the largest. Rows without an id give
@@ -59,15 +59,25 @@ def find_near_duplicates(
         comparable.select(*identity, F.col("doc_id").alias("src")), representatives, identity, spread_by=["src"]
     )
     links = [copies.where("src != dst").select("src", "dst"), *_link_sets(documents, sets, similarity, block_sets)]
-    sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows"))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     grouped = _with_component(sizes, union_all(links), "component_id")
-    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return grouped.select("doc_id", "n_shingles", "component_id", kept, "n_rows")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of the document with the lowest id in each group of ``find_near_duplicates``, with all columns."""
-    dropped = find_near_duplicates(documents, similarity).where(~F.col("kept")).select("doc_id")
-    return documents.join(materialize(dropped), "doc_id", "anti").select(documents["*"])
+    """The document with the lowest id in each group of ``find_near_duplicates``, with all its columns.
+
+    Of several rows with that id, the one with the longest text stays. Rows without an id all stay.
+    """
+    groups = find_near_duplicates(documents, similarity).dropna(subset="doc_id")
+    affected = materialize(groups.where(~F.col("kept") | (F.col("n_rows") > 1)).select("doc_id", "kept"))
+    single = documents.join(affected.select("doc_id"), "doc_id", "anti").select(documents["*"])
+    if (repeated := affected.where("kept").select("doc_id")).isEmpty():
+        return single
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    fullest = F.max_by("row", F.struct(F.length("row.text"), F.xxhash64(F.col("row").cast("string")))).alias("row")
+    return single.union(rows.groupBy("doc_id").agg(fullest).join(repeated, "doc_id", "semi").select("row.*"))
 
 
 def _with_component(rows: DataFrame, links: DataFrame, name: str) -> DataFrame:

@@ -5,14 +5,18 @@ Those that learn do so from the documents that are not held out, and return a re
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyatlas.llm import bpe
+from keyatlas.llm.decontamination import flag_contaminated
 from keyatlas.llm.labels import is_held_out
 from keyatlas.llm.language_id import identify_languages, train_language_identifier
 from keyatlas.llm.minhash import Similarity
 from keyatlas.llm.near_duplicates import find_near_duplicates
+from keyatlas.llm.pii import find_pii, train_pii_tagger
+from keyatlas.llm.pii_examples import example_table
+from keyatlas.llm.pii_patterns import PATTERNS
 from keyatlas.llm.quality_classifier import score_quality
 from keyatlas.llm.quality_rules import apply_quality_rules
 
@@ -37,6 +41,24 @@ def near_duplicate_groups(spark: SparkSession, folder: str, shingle_words: int =
     return find_near_duplicates(read_table(spark, folder, "documents"), Similarity(shingle_words))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Count what the patterns find in each document, and list all its spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    by_pattern = F.filter("pii_spans", lambda span: span.by_pattern)
+    return find_pii(read_table(spark, folder, "documents"), train_pii_tagger(example_table(spark))).select(
+        "doc_id",
+        *map(count_of, PATTERNS),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
 def token_digests(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
     """Encode and decode each document, and return its number of tokens and the SHA-256 of both results."""
     vocabulary = read_vocabulary(rank_file)
@@ -70,3 +92,8 @@ def quality_scores(spark: SparkSession, folder: str, cutoff: float = 0.7) -> Dat
     scored = score_quality(read_table(spark, folder, "documents"), _training_labels(spark, folder))
     predicted = (F.col("score") >= cutoff).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Say for each document whether it holds a benchmark item, in whatever order, and which one it covers best."""
+    return flag_contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
