@@ -24,11 +24,13 @@ from keyatlas.llm.word_shapes import TEMPLATES, attributes, tokenize
 
 # An attribute's values that are rarer than this in the examples are learned together, as "unknown".
 _MIN_EXAMPLES = 12
+_MAX_NAME_WORDS = 5
 # What a shape cannot tell: a tagged value of these kinds must also pass this check.
 _CHECKS = {
     "email": re.compile(r"@|\bat\b").search,
     "ip": lambda address: ":" in address or has_byte_sized_parts(address),
     "card": passes_luhn,
+    "name": lambda name: len(name.split()) <= _MAX_NAME_WORDS,
 }
 
 

@@ -18,10 +18,7 @@ from keyatlas.llm.statistics import COUNTS, ratios, with_statistics
 from keyatlas.llm.trees import Forest, with_score
 from keyatlas.scratch import materialize
 
-RULE_STATISTICS = (
-    "word_length", "symbol_share", "capital_share", "stops_per_word", "short_word_share",
-    "repeat_word_share", "dup_line_share",
-)
+RULE_STATISTICS = ("word_length", "symbol_share", "capital_share", "short_word_share", "repeat_word_share")
 _SCORE_STEPS = 1000
 
 
