@@ -18,7 +18,15 @@ from keyatlas.llm.statistics import COUNTS, ratios, with_statistics
 from keyatlas.llm.trees import Forest, with_score
 from keyatlas.scratch import materialize
 
-RULE_STATISTICS = ("word_length", "symbol_share", "capital_share", "short_word_share", "repeat_word_share")
+# The statistics that the forest sees, each with its unit: a difference that a reader would just notice. Without
+# units a single symbol would stand out among texts that have none.
+RULE_STATISTICS = {
+    "word_length": 0.5,
+    "symbol_share": 0.02,
+    "capital_share": 0.05,
+    "short_word_share": 0.1,
+    "repeat_word_share": 0.25,
+}
 _SCORE_STEPS = 1000
 
 
@@ -39,7 +47,10 @@ class QualityRules:
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Trees of random splits whose leaves hold path lengths, scaled so that an average path sums to 1."""
+    """Trees of random splits whose leaves hold path lengths, scaled so that an average path sums to 1.
+
+    A split picks a feature in proportion to its spread, so large deviations are isolated before small ones.
+    """
 
     trees: Forest
 
@@ -52,12 +63,11 @@ class IsolationForest:
         n_inner = 2**depth - 1
 
         def split(tree: int, node: int, part: np.ndarray, steps: int) -> None:
-            varying = np.flatnonzero(np.ptp(part, axis=0)) if len(part) > 1 and steps < depth else []
-            if not len(varying):
+            if steps == depth or len(part) < 2 or not (spreads := np.ptp(part, axis=0)).any():
                 leftmost_leaf = ((node + 1) << (depth - steps)) - 1 - n_inner
                 trees.leaves[tree, leftmost_leaf] = steps + _average_path(len(part))
                 return
-            feature = varying[random.integers(len(varying))]
+            feature = random.choice(len(spreads), p=spreads / spreads.sum())
             values = part[:, feature]
             threshold = random.uniform(values.min(), values.max())
             trees.features[tree, node], trees.thresholds[tree, node] = feature, threshold
@@ -108,7 +118,7 @@ def apply_quality_rules(documents: DataFrame, labels: DataFrame, rules: QualityR
     """
     counted = materialize(with_statistics(documents.select("doc_id", "text")).select("doc_id", *COUNTS))
     counted = counted.withColumn("base_failed", rules.base_failed())
-    features = [ratios()[name] for name in RULE_STATISTICS]
+    features = [ratios()[name] / unit for name, unit in RULE_STATISTICS.items()]
 
     passed = counted.where(~F.col("base_failed"))
     sample = bounded_sample(
