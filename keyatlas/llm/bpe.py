@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,9 @@ from keyatlas.llm.batches import Compute, valid_text, with_computed_per_task
 # The split pattern of GPT-2, which its successors' rank files of about 50,000 tokens share.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The `regex` package knows letters and digits from after Unicode 16, which tiktoken does not take for such. A text
+# with any character of no established class is split by a slower engine that has the tables of Unicode 16.
+_RECENT_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
 # The query takes one step per merge over all of a piece's rows. Longer pieces get the same merges from a heap.
 _MAX_QUERY_BYTES = 255
 _MAX_KNOWN_PIECES = 500_000
@@ -154,7 +158,8 @@ class _Encoder:
 
     def __init__(self, database: duckdb.DuckDBPyConnection, vocabulary: Vocabulary):
         self._database = database
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._pattern = regex.compile(vocabulary.pattern)
+        self._unicode_16 = tokenizers.pre_tokenizers.Split(tokenizers.Regex(vocabulary.pattern), "removed", invert=True)
         self._ranks = dict(zip(*vocabulary.tokens.to_pydict().values(), strict=True))
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._forget()
@@ -167,7 +172,7 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> dict[str, pa.Array]:
         if max(len(self._numbers), len(self._ids) // 10) > _MAX_KNOWN_PIECES:
             self._forget()
-        numbered = [np.fromiter(map(self._numbers.__getitem__, self._split(text.as_py())), np.int32) for text in texts]
+        numbered = [np.fromiter(map(self._numbers.__getitem__, pieces), np.int32) for pieces in self._split(texts)]
         ids, sizes = self._merge([piece.encode() for piece in islice(self._numbers, len(self._sizes), None)])
         self._ids, self._sizes = np.concatenate([self._ids, ids]), np.concatenate([self._sizes, sizes])
 
@@ -176,6 +181,13 @@ class _Encoder:
         per_text = row_sums(sizes, bounds_of([len(numbers) for numbers in numbered]))
         return {"token_ids": list_array(self._ids[ranges(bounds_of(self._sizes)[pieces], sizes)], bounds_of(per_text))}
 
+    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
+        for text, is_recent in zip(texts, pc.match_substring_regex(texts, _RECENT_CHARACTER).to_pylist(), strict=True):
+            if is_recent:
+                yield [piece for piece, _ in self._unicode_16.pre_tokenize_str(text.as_py())]
+            else:
+                yield self._pattern.findall(text.as_py(), concurrent=False)
+
     def _merge(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces end to end, and how many each has. A piece that is a token needs no merging."""
         whole = np.array([self._ranks.get(piece, -1) for piece in pieces], np.int32)
