@@ -6,8 +6,8 @@ A record's nested field paths, such as ``messages[].role``, are hashed into a fi
 
 import hashlib
 import re
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from itertools import chain, combinations
 
@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from keyatlas.llm.batches import unused_name, with_fields
 from keyatlas.operators.frames import computed_once
 
-# Other names for the canonical roles.
-ROLE_ALIASES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
-
 
 @dataclass(frozen=True)
 class Turn:
@@ -43,19 +40,21 @@ class Turn:
 
 @dataclass(frozen=True)
 class TurnList:
-    """One turn for each element of the list at ``path``, from the element's fields ``role`` and ``text``."""
+    """One turn for each element of the list at ``path``, from the element's fields ``role`` and ``text``.
+
+    ``aliases`` maps the layout's own names for roles to the canonical ones. Other roles stay as they are.
+    """
 
     path: str
     role: str
     text: str
+    aliases: Mapping[str, str] = field(default_factory=dict)
     optional = ()
 
     def turns(self, record: Column) -> Column:
-        aliases = F.create_map(*map(F.lit, chain(*ROLE_ALIASES.items())))
-
         def turn(element: Column) -> Column:
             role = _text_at(element, self.role)
-            return _turn(F.coalesce(F.try_element_at(aliases, role), role), _text_at(element, self.text))
+            return _turn(F.coalesce(_looked_up(self.aliases, role), role), _text_at(element, self.text))
 
         return F.transform(_get(record, self.path, "array<variant>"), turn)
 
@@ -82,8 +81,8 @@ _SYSTEM = Turn("system", optional=("system", "system_prompt"))
 LAYOUTS = (
     Layout("messages", (_SYSTEM, TurnList("messages", "role", "content"))),
     Layout("message_parts", (_SYSTEM, TurnList("messages", "role", "content[].text"))),
-    Layout("from_value", (_SYSTEM, TurnList("conversations", "from", "value"))),
-    Layout("content_parts", (_SYSTEM, TurnList("contents", "role", "parts[].text"))),
+    Layout("from_value", (_SYSTEM, TurnList("conversations", "from", "value", {"human": "user", "gpt": "assistant"}))),
+    Layout("content_parts", (_SYSTEM, TurnList("contents", "role", "parts[].text", {"model": "assistant"}))),
     Layout("dialog", (_SYSTEM, TurnList("dialog.turns", "author.role", "text"))),
     Layout("instruction", (_SYSTEM, Turn("user", ("instruction",), ("input",)), Turn("assistant", ("output",)))),
     Layout("context", (_SYSTEM, Turn("user", ("instruction",), ("context",)), Turn("assistant", ("response",)))),
@@ -110,7 +109,7 @@ def to_canonical_turns(records: DataFrame, record: str = "record", layouts: Sequ
     known = sorted(set().union(*(paths for _, paths in path_sets)))
     present = F.concat_ws("\n", *(F.when(_has(F.col(parsed), path), path) for path in known))
     records = computed_once(records, "fingerprint", F.sha2(present, 256))
-    layout = F.try_element_at(F.create_map(*map(F.lit, chain(*selected.items()))), F.col("fingerprint"))
+    layout = _looked_up(selected, F.col("fingerprint"))
     turns = reduce(
         lambda others, option: F.when(layout == option.name, _turns(option, F.col(parsed))).otherwise(others),
         layouts,
@@ -119,6 +118,10 @@ def to_canonical_turns(records: DataFrame, record: str = "record", layouts: Sequ
     return with_fields(records, F.struct(layout.alias("layout"), turns.alias("turns"))).drop(parsed)
 
 
+def _looked_up(table: Mapping[str, str], key: Column) -> Column:
+    return F.try_element_at(F.create_map(*map(F.lit, chain(*table.items()))).cast("map<string, string>"), key)
+
+
 def _fingerprint(paths: set[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 

@@ -11,7 +11,7 @@ _LENGTH_CLASSES = np.searchsorted([1, 2, 3, 4, 5, 8, 12, 15, 16, 19, 23], np.ara
 # The features of a token: an attribute, and the distance to the token that it is taken from.
 TEMPLATES = (
     ("shape", 0), ("shape", -1), ("shape", 1),
-    ("makeup", 0), ("makeup", -1), ("makeup", 1),
+    ("makeup", 0), ("kinds", 0), ("kinds", -1), ("kinds", 1),
     ("word", 0), ("word", -1), ("word", -2), ("word", 1),
     ("gap", 0), ("gap", -1),
 )
@@ -28,10 +28,11 @@ def tokenize(batch: TextBatch) -> Pieces:
 
 
 def attributes(batch: TextBatch, tokens: Pieces) -> dict[str, np.ndarray]:
-    """Four hashes per token.
+    """Five hashes per token.
 
     - ``shape``: how it begins, with one sign for each run of capitals, other letters or digits, as in ``Aa.9@a``.
-    - ``makeup``: the kinds of characters in it, its rough length, and how often the kind changes.
+    - ``kinds``: the kinds of characters in it.
+    - ``makeup``: those together with its rough length, and how often the kind changes.
     - ``word``: its lower-cased text.
     - ``gap``: what separates it from the next token.
     """
@@ -57,6 +58,7 @@ def attributes(batch: TextBatch, tokens: Pieces) -> dict[str, np.ndarray]:
     gap_ends = np.minimum(np.append(starts[1:], len(data))[: len(ends)], np.repeat(batch.bounds[1:], tokens.counts))
     return {
         "shape": hash_ranges(shapes, shape_starts, shape_starts + np.minimum(n_runs, _MAX_SHAPE)),
+        "kinds": kinds,
         "makeup": lengths << 8 | kinds,
         "word": batch.lower_ascii().hashes(tokens),
         "gap": hash_ranges(data, ends, gap_ends),
