@@ -12,7 +12,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, islice
+from itertools import chain, count, islice
 from pathlib import Path
 from typing import Self
 
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyatlas.llm.arrays import bounds_of, list_array, owners, ranges, row_sums
-from keyatlas.llm.batches import Compute, valid_text, with_computed_per_task
+from keyatlas.llm.batches import Compute, slices, valid_text, with_computed_per_task
 
 # The split pattern of GPT-2, which its successors' rank files of about 50,000 tokens share.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,9 +36,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _RECENT_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
 # The query takes one step per merge over all of a piece's rows. Longer pieces get the same merges from a heap.
 _MAX_QUERY_BYTES = 255
-_MAX_KNOWN_PIECES = 500_000
-_ENCODE_SLICE_BYTES = 4 << 20
-_DECODE_SLICE_IDS = 1 << 18
+_MAX_KNOWN_PIECES = 400_000
+_ENCODE_SLICE_BYTES = 2 << 20
+_DECODE_SLICE_IDS = 1 << 17
 
 # A row is a token, from byte `start` to `stop`, with its left neighbour. A merge removes the right token's row and
 # updates the rows on either side. The best pair is packed into one number, so that a plain minimum finds it.
@@ -126,6 +126,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_i
     return with_computed_per_task(encoded, F.col(token_ids), start, "decoded binary", _DECODE_SLICE_IDS)
 
 
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode``, to check the round trip. One Python worker per task does both."""
+    start, schema = partial(_round_trip, vocabulary), "token_ids array<int>, decoded binary"
+    return with_computed_per_task(documents, valid_text(text), start, schema, _ENCODE_SLICE_BYTES)
+
+
 def _connect() -> duckdb.DuckDBPyConnection:
     """A database in the task's memory that uses the task's one core and writes no files."""
     return duckdb.connect(config={"threads": 1, "temp_directory": ""})
@@ -145,6 +151,18 @@ def _decoding(tokens: pa.Table) -> Iterator[Compute]:
         yield partial(_decode, database)
 
 
+@contextmanager
+def _round_trip(vocabulary: Vocabulary) -> Iterator[Compute]:
+    with _encoding(vocabulary) as encode_slice, _decoding(vocabulary.tokens) as decode_slice:
+
+        def both(texts: pa.Array) -> dict[str, Sequence]:
+            ids = encode_slice(texts)["token_ids"]
+            parts = (decode_slice(part)["decoded"] for part in slices(ids, _DECODE_SLICE_IDS))
+            return {"token_ids": ids, "decoded": list(chain.from_iterable(parts))}
+
+        yield both
+
+
 def _decode(database: duckdb.DuckDBPyConnection, lists: pa.Array) -> dict[str, list[bytes | None]]:
     ids = lists.flatten()
     texts = owners(bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())).astype(np.int32)

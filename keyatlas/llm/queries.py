@@ -61,8 +61,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
     """Encode and decode each document, and return its number of tokens and the SHA-256 of both results."""
-    vocabulary = read_vocabulary(rank_file)
-    decoded = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(read_table(spark, folder, "documents"), read_vocabulary(rank_file))
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
