@@ -65,8 +65,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     A null text has no tokens. Every row stays, and columns with the new names are replaced.
     """
-    vocabulary = read_vocabulary()
-    coded = bpe.decode(bpe.encode(_beside_text(docs), vocabulary), vocabulary)
+    coded = bpe.encode_and_decode(_beside_text(docs), read_vocabulary())
     row = (
         F.col("row")
         .withField("token_ids", F.col("token_ids"))
