@@ -12,7 +12,9 @@ class HadoopPath:
     """A path on any file system that Spark can read."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._spark = spark
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def holds(self, relative_path: str) -> bool:
@@ -24,6 +26,33 @@ class HadoopPath:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def files(self) -> list[str]:
+        """The files anywhere below this folder, by their paths from it; none if it does not exist."""
+        if not self._files.exists(self._path):
+            return []
+        files = []
+        for entry in self._files.listStatus(self._path):
+            path = entry.getPath()
+            if entry.isDirectory():
+                files += [f"{path.getName()}/{file}" for file in HadoopPath(self._spark, path.toString()).files()]
+            else:
+                files.append(path.getName())
+        return files
+
+    def copy_to(self, path: str) -> "HadoopPath":
+        copy = HadoopPath(self._spark, path)
+        self._hadoop.FileUtil.copy(self._files, self._path, copy._files, copy._path, False, self._files.getConf())
+        return copy
+
+    def move_to(self, path: str) -> None:
+        """Rename this file, in one step even if the new name is taken."""
+        target, option = self._hadoop.Path(path), self._hadoop.Options.Rename
+        options = self._spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        self._files.mkdirs(target.getParent())
+        context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._path, target, options)
+
     def delete(self) -> None:
         self._files.delete(self._path, True)
 

@@ -1,7 +1,8 @@
 """General steps on whole DataFrames."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _COPIES_PER_ARRAY = 10_000
+_NAMES_PER_LINE = 200
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -73,3 +75,10 @@ def repeat_rows(frame: DataFrame, times: str) -> DataFrame:
         .withColumn("_copy", F.explode(copies))
         .drop(times, "_start", "_copy")
     )
+
+
+def name_lines(frame: DataFrame, name: Column) -> Iterator[str]:
+    """Every row's name, sorted, in lines of bounded length for a log. They are fetched one partition at a time."""
+    names = frame.select(name.alias("name")).orderBy("name").toLocalIterator()
+    for line in batched(names, _NAMES_PER_LINE):
+        yield ", ".join(row["name"] for row in line)

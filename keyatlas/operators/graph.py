@@ -2,7 +2,7 @@
 
 A hop is one join and one aggregation, both safe for a node with a large share of the edges. A few hops
 share a plan; then the state is written to the shared folder, which keeps plans short and means that a
-lost executor costs only those hops.
+lost executor costs only those hops. Each state's files are deleted once the next is written.
 """
 
 from collections.abc import Mapping
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keyatlas.functions.compare import any_of, is_true
 from keyatlas.operators.frames import union_all
 from keyatlas.operators.joins import join_lookup
-from keyatlas.scratch import materialize
+from keyatlas.scratch import materialize, materialize_step, release
 from keyatlas.session import side_by_side
 
 _HOPS_PER_PLAN = 4
@@ -63,15 +63,19 @@ def _pass_lowest(arcs: DataFrame, labels: DataFrame, sent: Mapping[str, Column])
 
 def _settle(arcs: DataFrame, labels: DataFrame, sent: Mapping[str, Column]) -> DataFrame:
     """Repeat ``_pass_lowest`` until no label falls. Only nodes that are still moving send again."""
-    state = materialize(_pass_lowest(arcs, labels, sent))
-    while not (moving := state.where("moving").drop("moving")).isEmpty():
-        is_old = F.isnull("moving")
-        improved = any_of(~F.min(name).eqNullSafe(F.min(F.when(is_old, F.col(name)))) for name in sent)
-        state = materialize(
-            union_all([state.drop("moving"), _pass_lowest(arcs, moving, sent)])
+    is_old = F.isnull("moving")
+    improved = any_of(~F.min(name).eqNullSafe(F.min(F.when(is_old, F.col(name)))) for name in sent)
+
+    def advance(state: DataFrame) -> DataFrame:
+        return (
+            union_all([state.drop("moving"), _pass_lowest(arcs, state.where("moving").drop("moving"), sent)])
             .groupBy("node")
             .agg(*(F.min(name).alias(name) for name in sent), (improved & F.max("moving")).alias("moving"))
         )
+
+    state = materialize_step(_pass_lowest, arcs, labels, sent)
+    while not state.where("moving").isEmpty():
+        state = materialize_step(advance, state, spent=[state])
     return state.drop("moving")
 
 
@@ -98,20 +102,25 @@ def longest_paths(edges: DataFrame) -> DataFrame:
 
     Each plan finds the nodes within a few hops of the end of all their paths, and removes them.
     """
-    edges = materialize(edges)
-    found = []
-    for removed in count(0, _HOPS_PER_PLAN):
+
+    def measure(edges: DataFrame) -> DataFrame:
         lengths = edges.select(F.col("src").alias("node"), F.lit(1).alias("length")).distinct()
         for _ in range(_HOPS_PER_PLAN):
             reached = _attach(edges, lengths, "dst", "left").groupBy(F.col("src").alias("node"))
             lengths = reached.agg((1 + F.max(F.zeroifnull("length"))).alias("length"))
-        lengths = materialize(lengths)
+        return lengths
+
+    edges = materialize(edges)
+    found = []
+    for removed in count(0, _HOPS_PER_PLAN):
+        lengths = materialize_step(measure, edges)
         is_final = F.col("length") <= _HOPS_PER_PLAN
         found.append(lengths.where(is_final).withColumn("length", F.col("length") + removed))
         # Lengths have no gaps. If none is as long as this plan could see, the longer paths are endless.
         if lengths.where(F.col("length") == _HOPS_PER_PLAN).isEmpty():
             return union_all([*found, lengths.where(~is_final).select("node")])
-        edges = materialize(_attach(edges, lengths.where(F.col("length") >= _HOPS_PER_PLAN), "dst", "semi"))
+        deep = lengths.where(F.col("length") >= _HOPS_PER_PLAN)
+        edges = materialize_step(_attach, edges, deep, "dst", "semi", spent=[edges])
 
 
 def _named_by_lowest(members: DataFrame) -> DataFrame:
@@ -128,15 +137,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
 
     def both_ways(pairs: DataFrame, a: str, b: str) -> DataFrame:
-        return materialize(_pairs(pairs, (a, b), (b, a), (a, a), (b, b)))
+        return _pairs(pairs, (a, b), (b, a), (a, a), (b, b))
+
+    def contract(arcs: DataFrame, labels: DataFrame) -> DataFrame:
+        between = _relabel(arcs.where(F.col("src") < F.col("dst")), labels)
+        return both_ways(between.where(F.col("src_label") != F.col("dst_label")), "src_label", "dst_label")
 
-    arcs = both_ways(edges, "src", "dst")
+    arcs = materialize(both_ways(edges, "src", "dst"))
     merges = []
     while not merges or not arcs.isEmpty():
         ranked = arcs.where(_is_loop()).select(F.col("src").alias("node"), _rank("src", len(merges)).alias("label"))
-        merges.append(materialize(_pass_lowest(arcs, ranked, {"label": F.col("label")}).drop("moving")))
-        between = _relabel(arcs.where(F.col("src") < F.col("dst")), merges[-1])
-        arcs = both_ways(between.where(F.col("src_label") != F.col("dst_label")), "src_label", "dst_label")
+        merges.append(materialize_step(_pass_lowest, arcs, ranked, {"label": F.col("label")}).drop("moving"))
+        arcs = materialize_step(contract, arcs, merges[-1], spent=[arcs])
 
     # A component is named by its last label, and by the level at which that label was given.
     members = merges[-1].select("node", F.array(F.lit(len(merges)), "label").alias("name"))
@@ -153,13 +165,18 @@ def strong_components(edges: DataFrame) -> DataFrame:
     that reaches it. Where the two are the same, it is in that node's component. Members of a component
     agree in all these labels, so an edge whose ends disagree lies on no cycle. The rest is done again.
     """
+
+    def undecided(edges: DataFrame, labels: DataFrame) -> DataFrame:
+        open_edges = _relabel(edges, labels.where(~F.col("is_placed")))
+        return open_edges.where(F.col("src_label") == F.col("dst_label")).select("src", "dst")
+
     edges = materialize(edges.where(~_is_loop()))
     found = []
     while not found or not edges.isEmpty():
-        labels = materialize(_best_both_ways(edges, seed=len(found)))
+        labels = materialize_step(_best_both_ways, edges, len(found))
         found.append(labels.where("is_placed").drop("is_placed"))
-        open_edges = _relabel(edges, labels.where(~F.col("is_placed")))
-        edges = materialize(open_edges.where(F.col("src_label") == F.col("dst_label")).select("src", "dst"))
+        edges = materialize_step(undecided, edges, labels, spent=[edges])
+    release(edges)
     return _named_by_lowest(union_all(found)).where(F.col("size") > 1)
 
 
@@ -187,11 +204,16 @@ def _best_upstream(arcs: DataFrame) -> DataFrame:
     """
     ranks = {f"best_{i}": _rank("node", i) if i else F.col("node") for i in range(_RANKINGS)}
     labels = arcs.where(_is_loop()).select(F.col("src").alias("node")).withColumns(ranks)
+    sent = {name: F.col(name) for name in ranks}
+
+    def with_shortcuts(arcs: DataFrame, labels: DataFrame) -> DataFrame:
+        return arcs.unionByName(labels.select("best_0", "node").toDF("src", "dst")).distinct()
+
     while True:
-        labels = materialize(_pass_lowest(arcs, labels, {name: F.col(name) for name in ranks}))
+        labels = materialize_step(_pass_lowest, arcs, labels, sent, spent=[labels])
         if labels.where("moving").isEmpty():
             return labels.select("node", F.array(*ranks))
-        arcs = materialize(arcs.unionByName(labels.select("best_0", "node").toDF("src", "dst")).distinct())
+        arcs = materialize_step(with_shortcuts, arcs, labels, spent=[arcs])
 
 
 def inherited_weights(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -203,12 +225,16 @@ def inherited_weights(nodes: DataFrame, edges: DataFrame, iterations: int, dampi
     in_degree = F.count_if(F.col("share") > 0).alias("in_degree")
     weights = arcs.groupBy(F.col("dst").alias("node")).agg(in_degree, F.lit(1.0).alias("weight"))
     weight = (1 - damping) + damping * F.sum(F.col("weight") * F.col("share"))
-    for iteration in range(1, iterations + 1):
-        received = _attach(arcs, weights.select("node", "weight"), "src").groupBy(F.col("dst").alias("node"))
-        weights = received.agg(in_degree, weight.alias("weight"))
-        if iteration % _HOPS_PER_PLAN == 0:
-            weights = materialize(weights)
-    return weights
+
+    def spread(weights: DataFrame, hops: int) -> DataFrame:
+        for _ in range(hops):
+            received = _attach(arcs, weights.select("node", "weight"), "src").groupBy(F.col("dst").alias("node"))
+            weights = received.agg(in_degree, weight.alias("weight"))
+        return weights
+
+    for _ in range(iterations // _HOPS_PER_PLAN):
+        weights = materialize_step(spread, weights, _HOPS_PER_PLAN, spent=[weights])
+    return spread(weights, iterations % _HOPS_PER_PLAN)
 
 
 def chain_ends(edges: DataFrame) -> DataFrame:
@@ -217,9 +243,8 @@ def chain_ends(edges: DataFrame) -> DataFrame:
     Every pass doubles the distance jumped, so a chain of a million takes twenty. Distances have no gaps:
     when a pass brings no walk to its end, all the others are endless.
     """
-    walks = materialize(edges.select("src", "dst", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended")))
-    n_open, n_before = walks.count(), None
-    while n_open and n_open != n_before:
+
+    def jump(walks: DataFrame) -> DataFrame:
         ahead = walks.select(F.col("src").alias("node"), F.struct("dst", "hops", "ended").alias("ahead"))
         jumped = _attach(walks.where(~F.col("ended")), ahead, "dst", "left").select(
             "src",
@@ -227,6 +252,11 @@ def chain_ends(edges: DataFrame) -> DataFrame:
             (F.col("hops") + F.zeroifnull("ahead.hops")).alias("hops"),
             (F.isnull("ahead") | is_true("ahead.ended")).alias("ended"),
         )
-        walks = materialize(walks.where("ended").unionByName(jumped))
+        return walks.where("ended").unionByName(jumped)
+
+    walks = materialize(edges.select("src", "dst", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended")))
+    n_open, n_before = walks.count(), None
+    while n_open and n_open != n_before:
+        walks = materialize_step(jump, walks, spent=[walks])
         n_open, n_before = walks.where(~F.col("ended")).count(), n_open
     return walks.select(F.col("src").alias("node"), F.col("dst").alias("end"), "hops", (~F.col("ended")).alias("loops"))

@@ -2,22 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, NumericType, StructType, TimestampType
+from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructType, TimestampType
 
+from keyatlas.functions.blocks import block_bit
 from keyatlas.jvm import broadcast_limit, input_bytes
 from keyatlas.operators.frames import literal_frame
 from keyatlas.schemas import BIGINT, struct_of
-from keyatlas.scratch import materialize
+from keyatlas.scratch import is_materialized, materialize
 
 # Spark's broadcast threshold is meant for compressed files. Unpacked, a lookup may be this many times as large.
 _UNPACKED_FACTOR = 10
 _ROW_OVERHEAD_BYTES = 64
-# A stream cannot be counted in advance, so there every key is cut into this many slices.
-_STREAM_SLICES = 32
+# A stream cannot be counted in advance, so there every key is sliced as if it held one in this many rows.
+_STREAM_ROWS_PER_HOT_ROW = 3
 # Hot keys are recognised in one of this many rows. The join itself takes every row, and is right for any estimate.
 _ROWS_PER_PROBE = 32
+# A filter has at most this many rows of two numbers, whatever it is made from, and so may always be broadcast.
+_FILTER_BUCKETS = 1 << 21
 
 
 def join_lookup(
@@ -37,16 +40,53 @@ def join_lookup(
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. ``spread_by`` names columns that tell the rows
     of one key apart. Without it, salting writes ``rows`` out first and goes by their place in the files,
     which also spreads exact copies and is the same when a lost task is run again.
+
+    Keys may be numbers of different types, but text must be joined to text.
     """
-    limit = broadcast_limit(rows.sparkSession)
+    for key in on:
+        if len({isinstance(side.schema[key].dataType, StringType) for side in (rows, lookup)}) > 1:
+            raise TypeError(f"The key {key} is text on one side only. Cast it before joining.")
+    lookup, fits = check_size(lookup)
+    if fits:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, list(on), how, spread_by)
+
+
+def check_size(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """The lookup, computed already if that was needed to measure it, and whether it may be broadcast."""
+    limit = broadcast_limit(lookup.sparkSession)
     # Copies of long texts and arrays compress almost to nothing, so with those only tiny files are trusted.
     trusted = limit if _has_fixed_width(lookup.schema) else limit / _UNPACKED_FACTOR
-    if input_bytes(lookup) > trusted:
-        lookup = materialize(lookup)
-        stored = input_bytes(lookup)
-        if stored > limit or (stored > trusted and _unpacked_bytes(lookup) > limit * _UNPACKED_FACTOR):
-            return _salted_join(rows, lookup, list(on), how, spread_by)
-    return rows.join(F.broadcast(lookup), list(on), how)
+    if input_bytes(lookup) <= trusted:
+        return lookup, True
+    lookup = lookup if is_materialized(lookup) else materialize(lookup)
+    stored = input_bytes(lookup)
+    return lookup, stored <= trusted or (stored <= limit and _unpacked_bytes(lookup) <= limit * _UNPACKED_FACTOR)
+
+
+def filter_bucket(key: str) -> Column:
+    """The row of a filter that stands for an integer key."""
+    return F.pmod(F.xxhash64(F.col(key).cast("long")), _FILTER_BUCKETS).alias("_bucket")
+
+
+def join_few(rows: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join wide ``rows`` to facts about a ``few`` of them, by an integer ``key`` that is unique in ``few``.
+
+    If those are too many to broadcast, a bit filter of bounded size is broadcast instead, and only the rows that
+    pass it are shuffled. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    """
+    few, fits = check_size(few)
+    if fits:
+        return rows.join(F.broadcast(few), key, how)
+    bit = block_bit(F.hash(F.col(key).cast("long")))
+    bits = few.groupBy(filter_bucket(key)).agg(F.bit_or(bit).alias("bits"))
+    packed = rows.select(filter_bucket(key), bit.alias("bit"), F.struct("*").alias("row"))
+    marked = packed.join(F.broadcast(bits), "_bucket", "left")
+    passes = F.col("bit").bitwiseAND(F.zeroifnull("bits")) != 0
+    joined = marked.where(passes).select("row.*").join(few.hint("merge"), key, how)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(marked.where(~passes).select("row.*"), allowMissingColumns=True)
 
 
 def _has_fixed_width(data_type: DataType) -> bool:
@@ -60,7 +100,7 @@ def _unpacked_bytes(frame: DataFrame) -> int:
     return frame.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
     """Cut the rows of each hot key into slices, and give every slice its own copy of the key's lookup rows."""
     if spread_by or rows.isStreaming:
         rows = rows.withColumn("_salt", F.xxhash64(*(spread_by or rows.columns)))
@@ -68,9 +108,10 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
         rows = materialize(rows).withColumn("_salt", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
 
     if rows.isStreaming:
-        rows, lookup = (side.withColumn("_slices", F.lit(_STREAM_SLICES)) for side in (rows, lookup))
-    elif hot_keys := _hot_keys(rows, keys):
-        rows, lookup = (_with_slices(side, keys, hot_keys) for side in (rows, lookup))
+        slices = F.lit(-(-_n_tasks(rows.sparkSession) // _STREAM_ROWS_PER_HOT_ROW))
+        rows, lookup = (side.withColumn("_slices", slices) for side in (rows, lookup))
+    elif hot_keys := _hot_keys(rows, key_hash := _key_hash(rows, lookup, keys)):
+        rows, lookup = (_with_slices(side, key_hash, hot_keys) for side in (rows, lookup))
     else:
         return rows.drop("_salt").join(lookup.hint("merge"), keys, how)
 
@@ -79,20 +120,29 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     return sliced.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_slices")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> list[Row]:
+def _n_tasks(spark: SparkSession) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def _key_hash(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> Column:
+    """A hash that is equal on both sides where the keys are. An INT and a BIGINT would hash differently."""
+    common = rows.select(keys).union(lookup.select(keys)).schema
+    return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> list[Row]:
     """The hashes of the keys that fill more than half a task, and the slices that each needs.
 
     By that definition there are at most two per task, however large the data is.
     """
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    probes = rows.where(F.hash("_salt", *keys) % _ROWS_PER_PROBE == 0)
-    counts = probes.groupBy(F.xxhash64(*keys).alias("key")).count()
+    tasks = _n_tasks(rows.sparkSession)
+    probes = rows.where(F.hash("_salt", key_hash) % _ROWS_PER_PROBE == 0)
+    counts = probes.groupBy(key_hash.alias("key")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     return counts.select("key", F.ceil(share * 2 * tasks).alias("slices")).where(F.col("slices") > 1).collect()
 
 
-def _with_slices(side: DataFrame, keys: list[str], hot_keys: list[Row]) -> DataFrame:
+def _with_slices(side: DataFrame, key_hash: Column, hot_keys: list[Row]) -> DataFrame:
     slices = literal_frame(side.sparkSession, hot_keys, struct_of(_key=BIGINT, _slices=BIGINT))
-    hashed = side.withColumn("_key", F.xxhash64(*keys))
+    hashed = side.withColumn("_key", key_hash)
     return hashed.join(F.broadcast(slices), "_key", "left").fillna({"_slices": 1}).drop("_key")

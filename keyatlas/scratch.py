@@ -3,15 +3,21 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keyatlas.jvm import HadoopPath
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, HadoopPath] = WeakKeyDictionary()
+
+
+def is_local(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="keyatlas-"))
     return context.getCheckpointDir()
@@ -35,21 +41,47 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and continue from Parquet files in a new folder.
 
     Unlike ``checkpoint()``, files tell the optimizer their true size and can be read column by column.
-    They last until the end of the enclosing ``scratch_scope``, or else of the application.
+    They last until their ``release``, the end of the enclosing ``scratch_scope``, or else that of the application.
     """
+    return _store(frame, _cleanup.get())
+
+
+def _store(frame: DataFrame, cleanup: ExitStack | None) -> DataFrame:
     spark = frame.sparkSession
     path = new_folder(spark, "scratch")
     frame.write.parquet(path)
-    if cleanup := _cleanup.get():
-        cleanup.callback(HadoopPath(spark, path).delete)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    folder = _folder_of[stored] = HadoopPath(spark, path)
+    if cleanup:
+        cleanup.callback(folder.delete)
     else:
-        HadoopPath(spark, path).delete_on_exit()
-    return spark.read.schema(frame.schema).parquet(path)
+        folder.delete_on_exit()
+    return stored
+
+
+def is_materialized(frame: DataFrame) -> bool:
+    return frame in _folder_of
+
+
+def release(*frames: DataFrame) -> None:
+    """Delete the files of frames that ``materialize`` returned and nothing will read again. Others are ignored."""
+    for frame in frames:
+        if folder := _folder_of.pop(frame, None):
+            folder.delete()
+
+
+def materialize_step(build: Callable[..., DataFrame], *arguments, spent: Iterable[DataFrame] = ()) -> DataFrame:
+    """One step of a loop: store ``build(*arguments)``, then delete its intermediate files and the ``spent`` frames."""
+    enclosing = _cleanup.get()
+    with scratch_scope():
+        result = _store(build(*arguments), enclosing)
+    release(*spent)
+    return result
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Delete on leaving what this thread materialized inside, so that a long-lived application piles up nothing."""
+    """Delete on leaving what was materialized inside, so that a long-lived application piles up nothing."""
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keyatlas.jvm import input_bytes
 from keyatlas.operators.frames import repeat_rows, union_results
-from keyatlas.operators.joins import join_lookup
+from keyatlas.operators.joins import join_few, join_lookup
 from keyatlas.schemas import PROFILE
 from keyatlas.scratch import materialize
 from tests.support import assert_rows, final_plan, frame_of, rows_of, session_settings
@@ -28,6 +28,23 @@ def test_salting_changes_no_row(no_broadcasts, rows, lookup, how):
     assert_rows(join_lookup(rows, lookup, ["key"], how, spread_by=["id"]), rows_of(rows.join(lookup, "key", how)))
 
 
+@pytest.mark.parametrize("key_type", ["int", "decimal(9,2)", "double"])
+def test_a_hot_key_of_another_type_loses_no_row(no_broadcasts, rows, lookup, key_type):
+    rows = rows.withColumn("key", (F.col("key") + 3).cast(key_type))
+    assert_rows(join_lookup(rows, lookup, ["key"], spread_by=["id"]), rows_of(rows.join(lookup, "key")))
+
+
+def test_text_is_not_joined_to_numbers(rows, lookup):
+    with pytest.raises(TypeError, match="key"):
+        join_lookup(rows.withColumn("key", F.col("key").cast("string")), lookup, ["key"])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_the_bit_filter_changes_no_row(no_broadcasts, rows, lookup, how):
+    rows = rows.withColumn("key", F.col("key").cast("int"))
+    assert_rows(join_few(rows, lookup, "key", how), rows_of(rows.join(lookup, "key", how)))
+
+
 @pytest.mark.parametrize("spread_by", [["id"], []], ids=["by_id", "exact_copies"])
 def test_a_hot_key_does_not_end_up_in_one_task(spark, no_broadcasts, rows, lookup, spread_by):
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
