@@ -39,7 +39,7 @@ def number_runs(block: Column, mask: Column) -> Column:
     """An array with the ``first`` and ``last`` number of each unbroken run in a block."""
 
     def number(bit: Column) -> Column:
-        return F.shiftleft(block, 6) + F.length(F.bin(bit)) - 1
+        return F.shiftleft(block, 6) + (F.length(F.bin(bit)) - 1)
 
     firsts = single_bits(mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1))))
     lasts = single_bits(mask.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(mask, 1))))

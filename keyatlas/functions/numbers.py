@@ -15,8 +15,13 @@ def has_only_digits(text: Column) -> Column:
     return F.ltrim(text, F.lit("0123456789")) == ""
 
 
+def plain_integer(text: Column) -> Column:
+    """The BIGINT that ``text`` spells in the ordinary way, else null: ``07``, ``+7`` and ``7.0`` are not 7."""
+    return F.when(text.rlike(r"\A(0|-?[1-9]\d{0,18})\z"), text.try_cast("long"))
+
+
 def plain_number(text: Column) -> Column:
-    """The positive number that ``text`` spells in the ordinary way, else null: ``07`` and ``7.0`` are not 7."""
+    """A cheaper ``plain_integer`` for positive numbers of up to 18 digits; null for all others."""
     is_plain = (F.octet_length(text) <= _MAX_PLAIN_DIGITS) & (text >= "1") & has_only_digits(text)
     return F.when(is_plain, text.try_cast("long"))
 

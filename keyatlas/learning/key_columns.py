@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyatlas.learning.classifier import feature_array, predict, train
 from keyatlas.operators.catalog import CatalogViews, flag_primary_keys
-from keyatlas.operators.landed import column_stats, column_values, value_counts
+from keyatlas.operators.landed import column_stats, reduce_values, value_counts
 from keyatlas.schemas import COLUMN_ID
 from keyatlas.scratch import materialize
 from keyatlas.session import side_by_side
@@ -34,7 +34,7 @@ def value_features(rows: DataFrame, columns: DataFrame) -> DataFrame:
     number = F.when(value.rlike(r"^-?\d{1,18}$"), value.try_cast("double"))
     positive = F.when(number > 0, number)
     return (
-        value_counts(column_values(rows, columns))
+        reduce_values(rows, columns, value_counts)
         .groupBy(*COLUMN_ID)
         .agg(
             F.sum(n_rows).alias("n_rows"),

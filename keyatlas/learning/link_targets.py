@@ -34,8 +34,10 @@ def learn_targets(catalog: CatalogViews, rows: DataFrame, held_out: Column, min_
     )
     sources, targets = columns.where(~F.col("is_whole_key")), columns.where("is_whole_key")
     values = ValueSets(columns, rows)
+    shared = _shared_targets(sources, targets)
+    by_value = [values.likeliest_targets(), values.likeliest_targets("database_name", shared)]
     proposals = (
-        union_all([_named_targets(sources, targets), values.likeliest_targets()])
+        union_all([_named_targets(sources, targets), *by_value])
         .groupBy(SOURCE_AND_TARGET)
         .agg(F.max("matched_length").alias("matched_length"))
     )
@@ -51,6 +53,15 @@ def learn_targets(catalog: CatalogViews, rows: DataFrame, held_out: Column, min_
     return sources.select(*COLUMN_ID, "held_out").join(best, list(COLUMN_ID), "left")
 
 
+def _shared_targets(sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """All targets of the schemas that other schemas are declared to refer into, such as one of common lookups."""
+    declared = sources.select("ref_object_id", "schema_id").dropna().distinct().toDF("object_id", "from_schema")
+    placed = join_lookup(declared, targets.select("object_id", "schema_id"), ["object_id"], spread_by=["from_schema"])
+    schemas = placed.where("from_schema != schema_id").select("schema_id").distinct()
+    shared = join_lookup(targets, schemas, ["schema_id"], "semi", spread_by=["object_id"])
+    return shared.select(F.col("object_id").alias("target_object_id"))
+
+
 def _named_targets(sources: DataFrame, targets: DataFrame) -> DataFrame:
     """The tables whose name stands near the end of a column's name, with the ``matched_length``.
 
@@ -89,7 +100,7 @@ def _describe(proposals: DataFrame, sources: DataFrame, targets: DataFrame) -> D
     target_fields = targets.select(
         F.col("object_id").alias("target_object_id"), F.struct("schema_id", "column_name", "type_name").alias("target")
     )
-    # A column has one proposal from its values, and at most one per part of its name.
+    # A column has two proposals from its values, and at most one per part of its name.
     longest_match = F.max("matched_length").over(Window.partitionBy(*COLUMN_ID))
     pairs = proposals.withColumn("longest_match", longest_match).join(described, list(COLUMN_ID))
     label = F.when(F.col("type_refers"), F.col("ref_object_id") == F.col("target_object_id")).otherwise(False)
@@ -115,4 +126,5 @@ def _features() -> list[Column]:
         containment.isNull(),
         F.try_divide("n_shared", "n_target_values"),
         is_unnamed * F.log1p("n_shared"),
+        is_unnamed * F.try_divide("n_shared", "n_target_values") * containment,
     ]

@@ -8,56 +8,87 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyatlas.functions.compare import hash_fraction
+from keyatlas.functions.compare import digest_words, digests_differ, hash_fraction, row_digest
 from keyatlas.functions.names import is_key_name
 from keyatlas.operators.catalog import CatalogViews
 from keyatlas.operators.frames import union_all
 from keyatlas.operators.joins import join_lookup
-from keyatlas.operators.landed import cell, column_stats, present_values, value_counts
+from keyatlas.operators.landed import cell, column_stats, join_tables, short_cell
 from keyatlas.schemas import COLUMN_ID
-from keyatlas.scratch import materialize
+from keyatlas.scratch import materialize, materialize_step
 
 _PAIR = [*COLUMN_ID, "dependent_column_id"]
 _WITNESS_GROWTH = 8
 _MAX_WITNESS_SHARE = 0.5
+_SET = ["object_id", "column_ids"]
+_PARENT = ["object_id", "parent"]
+# Finding the rows that collide in a parent set costs about as much as testing this many sets on all rows.
+_SETS_PER_PARENT = 3
 
 
-def _witness_rows(rows: DataFrame, stats: DataFrame, density: int) -> DataFrame:
-    """About ``density`` times the square root of each table's rows, to look for counterexamples in.
+def _witness_rates(stats: DataFrame, density: int) -> DataFrame:
+    """The ``rate`` that draws about ``density`` times the square root of a table's rows, to find counterexamples in.
 
     Two rows that break a rule break it for the whole table, and by the birthday bound this many rows
     expose most false rules. They only save work: a rule that passes here is then tested on every row.
     Tables too small to gain from it contribute none.
     """
-    rates = (
+    return (
         stats.groupBy("object_id")
         .agg((density / F.sqrt(F.max("n_rows"))).alias("rate"))
         .where(F.col("rate") <= _MAX_WITNESS_SHARE)
     )
-    rated = join_lookup(rows, rates, ["object_id"], spread_by=["row_id"])
-    return rated.where(hash_fraction("row_id") < F.col("rate")).drop("rate")
+
+
+def _is_witness() -> Column:
+    return hash_fraction("row_id") < F.col("rate")
 
 
 def _growing_witnesses(rows: DataFrame, stats: DataFrame) -> Iterator[DataFrame]:
-    """Ever more ``_witness_rows``, so that a rule with few exceptions is still refuted by a part of a huge table."""
+    """Ever more witness rows, so that a rule with few exceptions is still refuted by a part of a huge table."""
     most_rows = stats.agg(F.zeroifnull(F.max("n_rows"))).first()[0]
     density = _WITNESS_GROWTH
     while density <= _MAX_WITNESS_SHARE * most_rows**0.5:
-        yield _witness_rows(rows, stats, density)
+        rated = join_lookup(rows, _witness_rates(stats, density), ["object_id"], spread_by=["row_id"])
+        yield materialize(rated.where(_is_witness()).drop("rate"))
         density *= _WITNESS_GROWTH
 
 
+def _projection(column_ids: str, size: int) -> Column:
+    """A row's values in a set of columns, together with the set."""
+    return F.struct("object_id", column_ids, *(cell(F.col(column_ids)[i]) for i in range(size)))
+
+
+def _repeating_sets(tested: DataFrame, size: int) -> DataFrame:
+    """The sets in which two of their rows agree. Only 128 bits of the values are shuffled."""
+    groups = tested.groupBy(*_SET, *digest_words(_projection("column_ids", size), 2))
+    return groups.count().where(F.col("count") > 1).select(_SET).distinct()
+
+
 def _unique_sets(sets: DataFrame, size: int, rows: DataFrame) -> DataFrame:
     """Those of ``sets``, each of ``size`` columns, in which no two of ``rows`` agree."""
-    identity = ["object_id", "column_ids"]
-    values = [cell(F.col("column_ids")[i]).alias(f"value_{i}") for i in range(size)]
-    projected = join_lookup(rows, sets.select(identity), ["object_id"], spread_by=["row_id"]).select(*identity, *values)
-    repeated = value_counts(projected).where(F.col("n_rows") > 1).select(identity).distinct()
-    return sets.join(repeated, identity, "anti")
+    tested = join_lookup(rows, sets.select(_SET), ["object_id"], spread_by=["row_id"])
+    return sets.join(_repeating_sets(tested, size), _SET, "anti")
+
+
+def _unique_by_parent(sets: DataFrame, size: int, rows: DataFrame) -> DataFrame:
+    """``_unique_sets``, testing each set only on the rows that collide in its ``parent``: no others can agree in it."""
+    hashed = join_lookup(rows, sets.select(_PARENT).distinct(), ["object_id"], spread_by=["row_id"]).select(
+        "row_id", "parent", F.xxhash64(_projection("parent", size - 1)).alias("hash")
+    )
+    shared = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    colliding = join_lookup(hashed, shared, ["hash"], "semi", spread_by=["row_id"])
+    parents = colliding.groupBy("row_id").agg(F.collect_list("parent").alias("parents"))
+    carried = materialize(rows.join(parents, "row_id")).withColumn("parent", F.explode("parents"))
+    tested = join_lookup(carried, sets.select(*_PARENT, "column_ids"), _PARENT, spread_by=["row_id"])
+    return sets.join(_repeating_sets(tested, size), _SET, "anti")
 
 
 def _extend_sets(non_keys: DataFrame, size: int, columns: DataFrame) -> DataFrame:
-    """The sets of ``size`` columns all of whose subsets with one column less are in ``non_keys``."""
+    """The sets of ``size`` columns all of whose subsets with one column less are in ``non_keys``.
+
+    A set's ``parent`` is the set without its last column, if that has room for all rows and so may have few collide.
+    """
     further = columns.select("object_id", F.col("column_ids")[0].alias("added"), F.col("capacity").alias("factor"))
     extended = (
         join_lookup(non_keys, further, ["object_id"], spread_by=["column_ids"])
@@ -67,6 +98,7 @@ def _extend_sets(non_keys: DataFrame, size: int, columns: DataFrame) -> DataFram
             F.array_append("column_ids", F.col("added")).alias("column_ids"),
             "n_rows",
             (F.col("capacity") * F.col("factor")).alias("capacity"),
+            F.when(F.col("capacity") >= F.col("n_rows"), F.col("column_ids")).alias("parent"),
         )
     )
     subsets = non_keys.select("object_id", F.col("column_ids").alias("subset"))
@@ -76,20 +108,26 @@ def _extend_sets(non_keys: DataFrame, size: int, columns: DataFrame) -> DataFram
     return extended
 
 
+def _different_rows(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """The rows of the tables of ``columns`` without redeliveries, told apart by digest, and with short values."""
+    per_table = columns.groupBy("object_id").agg(F.collect_list("column_id").alias("wanted"))
+    short_cells = F.transform(F.sequence(F.lit(1), F.array_max("wanted")), short_cell)
+    joined = join_tables(rows.withColumn("digest", row_digest("cells")), per_table, F.col("wanted"))
+    by_content = joined.groupBy("object_id", "digest", short_cells.alias("cells"))
+    return by_content.agg(F.min("row_id").alias("row_id")).drop("digest")
+
+
 def candidate_keys(catalog: CatalogViews, rows: DataFrame, max_columns: int) -> DataFrame:
     """The minimal sets of up to ``max_columns`` that are filled and unique, in tables without a primary key.
 
     Sets grow one column at a time, for all tables at once. A set is tested only if it holds no smaller key
     and its ``capacity``, the product of its columns' distinct counts, reaches the number of rows.
     """
-    keyless = catalog.tables.join(catalog.primary_key_constraints, "object_id", "anti").select("object_id")
-    rows = materialize(
-        join_lookup(rows, keyless, ["object_id"], "semi", spread_by=["row_id"])
-        .groupBy("object_id", "cells")
-        .agg(F.min("row_id").alias("row_id"))
-    )
+    keyless = catalog.tables.join(catalog.primary_key_constraints, "object_id", "anti")
+    keyless_columns = materialize(catalog.read("cat_columns").join(keyless, "object_id", "semi").select(*COLUMN_ID))
+    rows = materialize(_different_rows(rows, keyless_columns))
     columns = materialize(
-        column_stats(rows, catalog.read("cat_columns").join(keyless, "object_id", "semi"))
+        column_stats(rows, keyless_columns)
         .where((F.col("n_null") == 0) & (F.col("n_distinct") > 1))
         .select(
             "object_id",
@@ -106,23 +144,42 @@ def candidate_keys(catalog: CatalogViews, rows: DataFrame, max_columns: int) ->
         sets = materialize(_extend_sets(non_keys, size, repeating))
         if sets.isEmpty():
             break
-        unique = sets.where(has_room)
+        hopeful = sets.where(has_room)
+        parents = hopeful.dropna(subset="parent").groupBy(_PARENT).count().where(F.col("count") > _SETS_PER_PARENT)
+        unique = hopeful.join(parents, _PARENT, "anti")
         for trial in trials:
-            unique = materialize(_unique_sets(unique, size, trial))
+            unique = materialize_step(_unique_sets, unique, size, trial, spent=[unique])
+        if size > 2 and not (siblings := materialize(hopeful.join(parents, _PARENT, "semi"))).isEmpty():
+            unique = unique.unionByName(materialize_step(_unique_by_parent, siblings, size, rows, spent=[siblings]))
         keys.append(unique)
-        non_keys = sets.join(unique, ["object_id", "column_ids"], "anti")
+        non_keys = sets.join(unique, _SET, "anti")
     column_ids = F.array_join(F.col("column_ids").cast("array<string>"), ",")
     return union_all(keys).select("object_id", column_ids.alias("column_ids"), "n_rows")
 
 
-def _pair_values(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``value`` and ``dependent_value`` of each pair of columns, in the rows where neither is null."""
-    per_key = pairs.groupBy(*COLUMN_ID).agg(F.collect_list("dependent_column_id").alias("dependents"))
+def _per_key_value(rows: DataFrame, pairs: DataFrame, rates: DataFrame | None = None) -> DataFrame:
+    """For each pair of columns and value of the first: its ``n_rows``, whether the second ``varies``, and a digest.
+
+    Only rows with both values count, and with ``rates`` only the witnesses. Values are shuffled as 128-bit digests.
+    """
+    per_table = pairs.groupBy("object_id").agg(F.collect_list(F.struct(*_PAIR[1:])).alias("pairs"))
+    needed = F.array_union("pairs.column_id", "pairs.dependent_column_id")
+    if rates is None:
+        joined = join_tables(rows, per_table, needed)
+    else:
+        joined = join_tables(rows, per_table.join(rates, "object_id"), needed).where(_is_witness())
+    key, dependent = (short_cell(F.col(name)) for name in _PAIR[1:])
+    high, low = digest_words("dependent", 2)
     return (
-        present_values(rows, per_key, row_fields=["cells"], column_fields=["dependents"])
-        .withColumn("dependent_column_id", F.explode("dependents"))
-        .select(*_PAIR, "value", cell(F.col("dependent_column_id")).alias("dependent_value"))
-        .where(F.isnotnull("dependent_value"))
+        joined.select("*", F.inline("pairs"))
+        .select(*_PAIR, key.alias("key"), dependent.alias("dependent"))
+        .dropna()
+        .groupBy(*_PAIR, *digest_words("key", 2))
+        .agg(
+            F.count("*").alias("n_rows"),
+            digests_differ("dependent").alias("varies"),
+            F.struct(F.min(high), F.min(low)).alias("digest"),
+        )
     )
 
 
@@ -153,28 +210,16 @@ def hidden_lookups(columns: DataFrame, rows: DataFrame, min_repeats: float) -> D
         keys.join(others, "object_id").select(*COLUMN_ID, F.explode(possible["column_id"]).alias("dependent_column_id"))
     )
 
-    dependent_hash = F.xxhash64("dependent_value")
-    refuted = (
-        _pair_values(_witness_rows(rows, stats, density=4), pairs)
-        .groupBy(*_PAIR, "value")
-        .agg((F.min(dependent_hash) != F.max(dependent_hash)).alias("varies"))
-        .where("varies")
-        .select(_PAIR)
-        .distinct()
-    )
+    witnessed = _per_key_value(rows, pairs, _witness_rates(stats, density=4))
+    refuted = witnessed.where("varies").select(_PAIR).distinct()
+    totals = [F.sum("n_rows").alias("n_rows"), F.sum("n_keys").alias("n_keys"), F.max("varies").alias("varies")]
     return (
-        value_counts(_pair_values(rows, materialize(pairs.join(refuted, _PAIR, "anti"))))
+        _per_key_value(rows, materialize(pairs.join(refuted, _PAIR, "anti")))
+        .withColumn("n_keys", F.lit(1))
+        .groupBy(*_PAIR, "digest")
+        .agg(*totals)
         .groupBy(_PAIR)
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.count_distinct("value").alias("n_keys"),
-            F.count_distinct("dependent_value").alias("n_values"),
-            F.count("*").alias("n_combinations"),
-        )
-        .where(
-            (F.col("n_combinations") == F.col("n_keys"))
-            & (F.col("n_values") > 1)
-            & (F.col("n_rows") >= min_repeats * F.col("n_keys"))
-        )
-        .drop("n_combinations")
+        .agg(*totals, F.count("*").alias("n_values"))
+        .where(~F.col("varies") & (F.col("n_values") > 1) & (F.col("n_rows") >= min_repeats * F.col("n_keys")))
+        .drop("varies")
     )

@@ -7,7 +7,7 @@ from keyatlas.functions.blocks import count_values, in_both, single_bits
 from keyatlas.functions.compare import hash_fraction
 from keyatlas.operators.catalog import CatalogViews
 from keyatlas.operators.joins import join_lookup
-from keyatlas.operators.landed import BLOCK, present_values, value_sets
+from keyatlas.operators.landed import BLOCK, present, reduce_values, value_sets
 from keyatlas.operators.references import TARGET_BLOCK
 from keyatlas.schemas import COLUMN_ID
 from keyatlas.scratch import materialize
@@ -26,12 +26,15 @@ class ValueSets:
     """
 
     def __init__(self, columns: DataFrame, rows: DataFrame):
-        values = present_values(rows, columns, column_fields=["schema_id", "is_whole_key"])
-        sets = materialize(value_sets(values).drop("n_rows"))
+        fields = ["database_name", "schema_id", "is_whole_key"]
+        sets = reduce_values(rows, columns, lambda values: value_sets(present(values)), column_fields=fields)
+        sets = materialize(sets.drop("n_rows"))
         sizes = materialize(sets.groupBy(*COLUMN_ID, "is_whole_key").agg(count_values().alias("size")))
         as_target = F.col("object_id").alias("target_object_id")
         self.source_sets = sets.where(~F.col("is_whole_key")).drop("is_whole_key")
-        self.target_sets = sets.where("is_whole_key").select(*_SCHEMA_BLOCK, as_target, F.col("mask").alias("key_mask"))
+        self.target_sets = sets.where("is_whole_key").select(
+            "database_name", *_SCHEMA_BLOCK, as_target, F.col("mask").alias("key_mask")
+        )
         self.source_sizes = sizes.where(~F.col("is_whole_key")).select(*COLUMN_ID, F.col("size").alias("n_distinct"))
         self.target_sizes = sizes.where("is_whole_key").select(as_target, F.col("size").alias("n_target_values"))
 
@@ -74,24 +77,29 @@ class ValueSets:
             .select(SOURCE_AND_TARGET)
         )
 
-    def likeliest_targets(self) -> DataFrame:
-        """For each source the target in its schema that its values speak for most, if any holds one of them.
+    def likeliest_targets(self, scope: str = "schema_id", among: DataFrame | None = None) -> DataFrame:
+        """For each source the target that its values speak for most, if any holds one of them.
+
+        The two must agree in ``scope``, their ``schema_id`` or ``database_name``. ``among`` lists the
+        ``target_object_id`` of the targets that may be chosen.
 
         A value votes for the smallest key that holds it, and counts less the more keys do. So there is one
         vote per value, and columns are never paired with all keys.
         """
         smallest = F.min_by("target_object_id", F.col("n_target_values") + hash_fraction("target_object_id"))
+        sizes = self.target_sizes if among is None else self.target_sizes.join(among, "target_object_id", "semi")
+        scope_block = [scope, *BLOCK]
         ballots = materialize(
-            join_lookup(self.target_sets, self.target_sizes, ["target_object_id"], spread_by=BLOCK)
+            join_lookup(self.target_sets, sizes, ["target_object_id"], spread_by=BLOCK)
             .withColumn("bit", F.explode(single_bits(F.col("key_mask"))))
-            .groupBy(*_SCHEMA_BLOCK, "bit")
+            .groupBy(*scope_block, "bit")
             .agg(smallest.alias("target_object_id"), (_FULL_VOTE / F.count("*")).cast("long").alias("vote"))
-            .groupBy(*_SCHEMA_BLOCK, "target_object_id", "vote")
+            .groupBy(*scope_block, "target_object_id", "vote")
             .agg(F.bit_or("bit").alias("voters"))
         )
         n_voters = F.bit_count(in_both("mask", "voters"))
         return (
-            join_lookup(self.source_sets, ballots, _SCHEMA_BLOCK, spread_by=COLUMN_ID)
+            join_lookup(self.source_sets, ballots, scope_block, spread_by=COLUMN_ID)
             .where(n_voters > 0)
             .groupBy(SOURCE_AND_TARGET)
             .agg(F.sum(n_voters * F.col("vote")).alias("votes"))
@@ -104,7 +112,7 @@ class ValueSets:
         pairs = materialize(pairs)
         offered = join_lookup(self.source_sets, pairs.select(SOURCE_AND_TARGET), COLUMN_ID, spread_by=BLOCK)
         shared = (
-            join_lookup(offered, self.target_sets.drop("schema_id"), TARGET_BLOCK, spread_by=COLUMN_ID)
+            join_lookup(offered, self.target_sets.select(*TARGET_BLOCK, "key_mask"), TARGET_BLOCK, spread_by=COLUMN_ID)
             .groupBy(SOURCE_AND_TARGET)
             .agg(count_values(in_both("mask", "key_mask")).alias("n_shared"))
         )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keyatlas.functions.compare import digest_words, digests_differ, row_digest
 from keyatlas.operators.catalog import CatalogViews
 from keyatlas.operators.joins import join_lookup
-from keyatlas.operators.landed import cell, value_counts
+from keyatlas.operators.landed import join_tables, short_cell, value_counts
 from keyatlas.scratch import materialize
 
 
@@ -59,11 +59,11 @@ def primary_key_violations(catalog: CatalogViews, rows: DataFrame) -> DataFrame:
     declared = catalog.primary_key_members.groupBy("object_id").agg(
         F.sort_array(F.collect_list("column_id")).alias("key_columns")
     )
-    parts = F.transform("key_columns", cell)
+    parts = F.transform("key_columns", short_cell)
     key = F.when(F.forall(parts, lambda part: part.isNotNull()), parts)
-    keyed = join_lookup(rows, declared, ["object_id"], spread_by=["row_id"])
+    keyed = join_tables(rows.withColumn("digest", row_digest("cells")), declared, F.col("key_columns"))
     per_key = (
-        keyed.select("object_id", key.alias("key"), row_digest("cells").alias("digest"))
+        keyed.select("object_id", key.alias("key"), "digest")
         .groupBy("object_id", "key")
         .agg(F.count("*").alias("n_rows"), digests_differ("digest").alias("contents_differ"))
     )

@@ -3,9 +3,12 @@
 All tables land in one relation, each row as a list of text ``cells``. So one scan measures every column
 of every table. Counts are always taken per value, or per block of values, first: map tasks combine the
 copies of a frequent value, and the values of a huge table spread over all reduce tasks.
+
+Whole rows are never shuffled to learn which of their cells are wanted. That list is broadcast if it fits. Else a
+filter of bounded size picks the cells that may be wanted, and the exact list is joined once they are reduced.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +17,9 @@ from keyatlas.functions.blocks import block_bit, block_number, count_values
 from keyatlas.functions.compare import folded, full_length, short_form
 from keyatlas.functions.numbers import plain_number
 from keyatlas.operators.frames import top_per_group, union_all
-from keyatlas.operators.joins import join_lookup
+from keyatlas.operators.joins import check_size, filter_bucket, join_lookup, salted_join
 from keyatlas.schemas import COLUMN_ID
+from keyatlas.scratch import materialize
 
 # A block of numbers has a ``block_number`` and an empty ``block_text``. Any other value has the number -1.
 BLOCK = ("block_number", "block_text")
@@ -26,29 +30,89 @@ def cell(column_id: Column) -> Column:
     return F.get("cells", column_id - 1)
 
 
+def _with_filter(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """The rows of the tables that may have one of ``columns``, with a range and a mask that cover all of these."""
+    masks = columns.groupBy(filter_bucket("object_id")).agg(
+        F.struct(
+            F.min("column_id").alias("first"),
+            F.max("column_id").alias("last"),
+            F.bit_or(block_bit(F.col("column_id"))).alias("mask"),
+        ).alias("_filter")
+    )
+    return rows.select("*", filter_bucket("object_id")).join(F.broadcast(materialize(masks)), "_bucket").drop("_bucket")
+
+
+def _passes_filter(column_id: Column) -> Column:
+    return block_bit(column_id).bitwiseAND(F.col("_filter.mask")) != 0
+
+
+def reduce_values(
+    rows: DataFrame,
+    columns: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame],
+    row_fields: Sequence[str] = (),
+    column_fields: Sequence[str] = (),
+) -> DataFrame:
+    """``reduce`` applied to the ``column_values``, with no shuffle before it.
+
+    It must treat each column on its own, and keep ``COLUMN_ID`` and any ``column_fields`` that it is given.
+    """
+    value = cell(F.col("column_id")).alias("value")
+    wanted = F.collect_list(F.struct("column_id", *column_fields)).alias("wanted")
+    per_table, fits = check_size(columns.groupBy("object_id").agg(wanted))
+    if fits:
+        cells = rows.join(F.broadcast(per_table), "object_id").select("*", F.inline("wanted"))
+        return reduce(cells.select(*COLUMN_ID, value, *row_fields, *column_fields))
+
+    columns = per_table.select("object_id", F.inline("wanted"))
+    places = _with_filter(rows, columns).withColumn("column_id", F.explode(F.sequence("_filter.first", "_filter.last")))
+    reduced = reduce(places.where(_passes_filter(F.col("column_id"))).select(*COLUMN_ID, value, *row_fields))
+    return salted_join(reduced, columns, list(COLUMN_ID), "inner", ["row_id"] if "row_id" in reduced.columns else ())
+
+
+def join_tables(rows: DataFrame, per_table: DataFrame, column_ids: Column, shorten: bool = True) -> DataFrame:
+    """Add its table's row of ``per_table`` to each landed row, for steps that look at several cells together.
+
+    Only the cells of ``column_ids``, an array over ``per_table``, may be read afterwards: if the rows have to be
+    shuffled, the others are left behind. With ``shorten`` they must be read by ``short_cell``.
+    """
+    per_table, fits = check_size(per_table)
+    if fits:
+        return rows.join(F.broadcast(per_table), "object_id").withColumn("_is_short", F.lit(False))
+    form = short_form if shorten else lambda value: value
+    thinned = F.transform("cells", lambda value, place: F.when(_passes_filter(place + 1), form(value)))
+    columns = per_table.select("object_id", F.explode(column_ids).alias("column_id"))
+    rows = _with_filter(rows, columns).withColumn("cells", thinned).drop("_filter")
+    return salted_join(rows, per_table, ["object_id"], "inner", ["row_id"]).withColumn("_is_short", F.lit(shorten))
+
+
+def short_cell(column_id: Column) -> Column:
+    """The ``short_form`` of a value, in a row of ``join_tables``."""
+    return F.when(F.col("_is_short"), cell(column_id)).otherwise(short_form(cell(column_id)))
+
+
 def column_values(
     rows: DataFrame, columns: DataFrame, row_fields: Sequence[str] = (), column_fields: Sequence[str] = ()
 ) -> DataFrame:
     """One row per landed row and wanted column of its table: ``object_id``, ``column_id``, ``value``.
 
     ``row_fields`` of ``rows`` and ``column_fields`` of ``columns`` are carried along. Null values stay.
-    ``rows`` may be a stream.
+    ``rows`` may be a stream. Where the values are aggregated next, ``reduce_values`` shuffles less.
     """
-    per_table = columns.groupBy("object_id").agg(
-        F.collect_list(F.struct("column_id", *column_fields)).alias("wanted")
-    )
-    return (
-        join_lookup(rows, per_table, ["object_id"], spread_by=["row_id"])
-        .select("*", F.inline("wanted"))
-        .select(*COLUMN_ID, cell(F.col("column_id")).alias("value"), *row_fields, *column_fields)
-    )
+    with_row_id = list(dict.fromkeys(["row_id", *row_fields]))
+    values = reduce_values(rows, columns, lambda values: values, with_row_id, column_fields)
+    return values.select(*COLUMN_ID, "value", *row_fields, *column_fields)
+
+
+def present(values: DataFrame) -> DataFrame:
+    return values.where(F.isnotnull("value"))
 
 
 def present_values(
     rows: DataFrame, columns: DataFrame, row_fields: Sequence[str] = (), column_fields: Sequence[str] = ()
 ) -> DataFrame:
     """``column_values`` without the nulls."""
-    return column_values(rows, columns, row_fields, column_fields).where(F.isnotnull("value"))
+    return present(column_values(rows, columns, row_fields, column_fields))
 
 
 def value_counts(values: DataFrame) -> DataFrame:
@@ -56,6 +120,10 @@ def value_counts(values: DataFrame) -> DataFrame:
     return values.groupBy(values.columns).agg(F.count("*").alias("n_rows"))
 
 
+def present_counts(values: DataFrame) -> DataFrame:
+    return value_counts(present(values))
+
+
 def with_blocks(values: DataFrame) -> DataFrame:
     """Replace ``value`` by its ``BLOCK`` and a ``mask`` with its bit. A null value sets no bit."""
     value, number = F.col("value"), F.col("number")
@@ -83,7 +151,7 @@ def exact_counts(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """``total_rows`` and the number of different non-null values of each of ``columns``; 0 if nothing landed."""
     nothing = columns.select(*COLUMN_ID, F.lit(0).alias("mask"), F.lit(0).alias("n_rows"))
     return (
-        union_all([value_sets(column_values(rows, columns)), nothing])
+        union_all([reduce_values(rows, columns, value_sets), nothing])
         .groupBy(*COLUMN_ID)
         .agg(F.sum("n_rows").alias("total_rows"), count_values().alias("distinct_values"))
     )
@@ -93,7 +161,7 @@ def column_stats(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """Exact row, null and distinct counts, value lengths and top frequency of each column that has rows."""
     value = F.col("value")
     return (
-        value_counts(column_values(rows, columns).withColumn("value", short_form(value)))
+        reduce_values(rows, columns, lambda values: value_counts(values.withColumn("value", short_form(value))))
         .groupBy(*COLUMN_ID)
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -109,12 +177,16 @@ def column_stats(rows: DataFrame, columns: DataFrame) -> DataFrame:
 def collated_distinct_counts(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """Distinct values per column, counted exactly and as a source that ignores case and trailing spaces."""
     value, spelling = F.col("value"), F.col("spelling")
-    # Each folded value is kept apart by its spelling, which is null where folding changed nothing.
-    spellings = value_sets(
-        present_values(rows, columns)
-        .withColumns({"spelling": value, "value": folded(value)})
-        .withColumn("spelling", F.when(spelling != value, short_form(spelling)))
-    )
+
+    def spelled_sets(values: DataFrame) -> DataFrame:
+        """Each folded value is kept apart by its spelling, which is null where folding changed nothing."""
+        return value_sets(
+            present(values)
+            .withColumns({"spelling": value, "value": folded(value)})
+            .withColumn("spelling", F.when(spelling != value, short_form(spelling)))
+        )
+
+    spellings = reduce_values(rows, columns, spelled_sets)
     per_block = spellings.groupBy(*COLUMN_ID, *BLOCK).agg(
         count_values().alias("distinct_exact"), F.bit_count(F.bit_or("mask")).alias("distinct_folded")
     )
@@ -127,7 +199,7 @@ def collated_distinct_counts(rows: DataFrame, columns: DataFrame) -> DataFrame:
 
 def top_values(rows: DataFrame, columns: DataFrame, n: int) -> DataFrame:
     """The ``n`` most frequent values of each column, with their ``share`` of its non-null rows."""
-    counts = value_counts(present_values(rows, columns))
+    counts = reduce_values(rows, columns, present_counts)
     totals = counts.groupBy(*COLUMN_ID).agg(F.sum("n_rows").alias("n_present"))
     return (
         top_per_group(counts, COLUMN_ID, [F.desc("n_rows"), "value"], n)
@@ -148,8 +220,24 @@ def first_rows(rows: DataFrame, n: int) -> DataFrame:
     return first.select("object_id", "position", "row_id", "cells")
 
 
-def current_rows(rows: DataFrame, key_columns: DataFrame, column_fields: Sequence[str] = ()) -> DataFrame:
-    """For each value of each key column the row that the source wrote last. An unknown time is oldest."""
-    values = present_values(rows, key_columns, ["row_id", "cells", "changed_at"], column_fields)
-    newest = top_per_group(values, [*COLUMN_ID, "value"], [F.desc_nulls_last("changed_at"), F.desc("row_id")], 1)
-    return newest.select(*COLUMN_ID, F.col("value").alias("key_value"), "row_id", "cells", *column_fields)
+def newest(*fields: Column | str) -> Column:
+    """An aggregate: ``row_id`` and ``fields`` of the row that the source wrote last. An unknown time is oldest."""
+    return F.max(F.struct("changed_at", "row_id", *fields))
+
+
+def current_rows(rows: DataFrame, key_columns: DataFrame) -> DataFrame:
+    """For each value of each key column the whole row that the source wrote last. An unknown time is oldest."""
+    values = present_values(rows, key_columns, ["row_id", "cells", "changed_at"])
+    latest = top_per_group(values, [*COLUMN_ID, "value"], [F.desc_nulls_last("changed_at"), F.desc("row_id")], 1)
+    return latest.select(*COLUMN_ID, F.col("value").alias("key_value"), "row_id", "cells")
+
+
+def current_labels(rows: DataFrame, lookups: DataFrame) -> DataFrame:
+    """``object_id``, each ``code`` and its newest ``label``, for tables with a ``key_column`` and ``label_column``."""
+    places = lookups.select("object_id", "key_column", "label_column")
+    return (
+        join_tables(rows, places, F.array("key_column", "label_column"), shorten=False)
+        .groupBy("object_id", cell(F.col("key_column")).alias("code"))
+        .agg(newest(cell(F.col("label_column")).alias("label"))["label"].alias("label"))
+        .where(F.isnotnull("code"))
+    )

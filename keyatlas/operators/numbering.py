@@ -4,46 +4,53 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyatlas.functions.blocks import block_bit, block_number, number_runs
-from keyatlas.functions.numbers import has_only_digits, plain_number
+from keyatlas.functions.numbers import has_only_digits, plain_integer
 from keyatlas.operators.catalog import CatalogViews
 from keyatlas.operators.frames import union_all
 from keyatlas.operators.joins import join_lookup
-from keyatlas.operators.landed import column_values
+from keyatlas.operators.landed import reduce_values
 from keyatlas.schemas import COLUMN_ID
 from keyatlas.scratch import materialize
 
 # The highest value of each integer type of SQL Server.
 TYPE_LIMITS = {"tinyint": 2**8 - 1, "smallint": 2**15 - 1, "int": 2**31 - 1, "bigint": 2**63 - 1}
 
-# Numbers have up to 60 bits. They are put in order within sections of these widths, one after the other.
-_SECTION_BITS = (20, 40, 60)
+# Numbers are put in order within sections of these widths, one after the other. The last spans all 64 bits.
+_SECTION_BITS = (21, 42, None)
 
 
 def missing_ranges(catalog: CatalogViews, rows: DataFrame, min_density: float) -> DataFrame:
-    """The ranges of positive numbers that a single-column primary key skips between its lowest and highest.
+    """The ranges of 64-bit integers that a single-column primary key skips between its lowest and highest.
 
     Only keys that hold ``min_density`` of the numbers in between are taken as counting up one by one.
-    A window sees at most 2^20 runs or sections, however large a table is.
+    A window sees at most 2^22 runs or sections, however large a table is.
     """
-    number = F.col("number")
-    runs = materialize(
-        column_values(rows, catalog.columns.where("is_whole_key"))
-        .select("object_id", plain_number(F.col("value")).alias("number"))
-        .groupBy("object_id", block_number(number).alias("block"))
-        .agg(F.bit_or(block_bit(number)).alias("mask"))
-        .select("object_id", F.inline(number_runs(F.col("block"), F.col("mask"))))
-    )
-    density = F.sum(F.col("last") - F.col("first") + 1) / (F.max("last") - F.min("first") + 1)
+    number, first, last, following = map(F.col, ("number", "first", "last", "following"))
+
+    def blocks(values: DataFrame) -> DataFrame:
+        numbers = values.withColumn("number", plain_integer(F.col("value")))
+        in_blocks = numbers.groupBy(*COLUMN_ID, block_number(number).alias("block"))
+        return in_blocks.agg(F.bit_or(block_bit(number)).alias("mask"))
+
+    packed = reduce_values(rows, catalog.columns.where("is_whole_key"), blocks)
+    runs = materialize(packed.select("object_id", F.inline(number_runs(F.col("block"), F.col("mask")))))
+    span = F.max(last).cast("decimal(20,0)") - F.min(first) + 1
+    density = F.sum(last - first + 1) / span.cast("double")
     dense = runs.groupBy("object_id").agg(density.alias("density")).where(F.col("density") >= min_density)
 
     gaps = []
     for bits in _SECTION_BITS:
-        section = ["object_id", F.shiftright("first", bits)]
-        following = F.lead("first").over(Window.partitionBy(section).orderBy("first"))
-        gaps.append(runs.select("object_id", F.col("last") + 1, following - 1, following - F.col("last") - 1))
-        runs = runs.groupBy(section).agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    ranges = union_all(part.toDF("object_id", "first_missing", "last_missing", "n_missing") for part in gaps)
-    return join_lookup(ranges.where(F.col("n_missing") > 0), dense, ["object_id"], "semi", spread_by=["first_missing"])
+        section = ["object_id", F.shiftright(first, bits)] if bits else ["object_id"]
+        gaps.append(runs.withColumn("following", F.lead(first).over(Window.partitionBy(section).orderBy(first))))
+        runs = runs.groupBy(section).agg(F.min(first).alias("first"), F.max(last).alias("last")).select(runs.columns)
+    ranges = union_all(gaps).select(
+        "object_id",
+        F.try_add(last, F.lit(1)).alias("first_missing"),
+        (following - 1).alias("last_missing"),
+        F.try_subtract(following - 1, last).alias("n_missing"),
+    )
+    ranges = ranges.where(F.col("first_missing") <= F.col("last_missing"))
+    return join_lookup(ranges, dense, ["object_id"], "semi", spread_by=["first_missing"])
 
 
 def _type_limit() -> Column:
@@ -59,11 +66,11 @@ def headroom(catalog: CatalogViews, links: DataFrame, rows: DataFrame) -> DataFr
     """
     keys = catalog.columns.where(F.col("is_whole_key") & _type_limit().isNotNull())
     value = F.col("value")
+    greatest = F.max(F.when(has_only_digits(value), value.try_cast("long"))).alias("highest_value")
     highest = (
-        column_values(rows, keys.withColumn("own_limit", _type_limit()), column_fields=["own_limit"])
-        .groupBy(*COLUMN_ID, "own_limit")
-        .agg(F.max(F.when(has_only_digits(value), value.try_cast("long"))).alias("highest_value"))
+        reduce_values(rows, keys, lambda values: values.groupBy(*COLUMN_ID).agg(greatest))
         .where(F.isnotnull("highest_value"))
+        .join(keys.select(*COLUMN_ID, _type_limit().alias("own_limit")), list(COLUMN_ID))
     )
     referring = (
         links.join(catalog.read("cat_columns"), list(COLUMN_ID))

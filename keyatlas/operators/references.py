@@ -4,21 +4,25 @@
 ``target_object_id`` and ``target_column_id`` of a single-column primary key.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyatlas.functions.blocks import count_values, in_both
-from keyatlas.functions.compare import digests_differ, folded, row_digest
-from keyatlas.operators.joins import join_lookup
+from keyatlas.functions.compare import folded, row_digest
+from keyatlas.operators.joins import join_few, join_lookup
 from keyatlas.operators.landed import (
     BLOCK,
-    cell,
-    column_values,
-    current_rows,
+    current_labels,
+    join_tables,
+    newest,
+    present,
+    present_counts,
     present_values,
-    value_counts,
+    reduce_values,
+    short_cell,
+    value_sets,
     with_blocks,
 )
 from keyatlas.operators.linking import LINK_TARGET
@@ -27,6 +31,7 @@ from keyatlas.scratch import materialize
 
 TARGET_VALUE = ["target_object_id", "value"]
 TARGET_BLOCK = ["target_object_id", *BLOCK]
+_END_FIELDS = ["target_object_id", "is_target"]
 
 
 def link_ends(links: DataFrame) -> DataFrame:
@@ -39,7 +44,11 @@ def link_ends(links: DataFrame) -> DataFrame:
 
 def link_values(rows: DataFrame, ends: DataFrame, *row_fields: str) -> DataFrame:
     """The non-null cells of ``link_ends``. References and keys meet on ``TARGET_VALUE``."""
-    return present_values(rows, ends, row_fields, ["target_object_id", "is_target"])
+    return present_values(rows, ends, row_fields, _END_FIELDS)
+
+
+def _reduce_ends(rows: DataFrame, ends: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return reduce_values(rows, ends, reduce, column_fields=_END_FIELDS)
 
 
 def key_masks(sets: DataFrame) -> DataFrame:
@@ -89,7 +98,7 @@ def key_usage(links: DataFrame, rows: DataFrame) -> DataFrame:
     """Every value of each linked key with the number of cells and of columns that refer to it, 0 if unused."""
     is_reference = ~F.col("is_target")
     return (
-        value_counts(link_values(rows, link_ends(links)))
+        _reduce_ends(rows, link_ends(links), present_counts)
         .groupBy(TARGET_VALUE)
         .agg(
             F.sum(F.when(is_reference, F.col("n_rows")).otherwise(0)).alias("n_references"),
@@ -106,7 +115,7 @@ def orphan_masks(rows: DataFrame, ends: DataFrame) -> DataFrame:
     """Each ``TARGET_BLOCK`` with the ``orphan_mask`` of the values that are referred to but that the key lacks."""
     held = F.bit_or(F.when(F.col("is_target"), F.col("mask")).otherwise(0))
     return (
-        with_blocks(link_values(rows, ends))
+        _reduce_ends(rows, ends, lambda values: value_sets(present(values)))
         .groupBy(TARGET_BLOCK)
         .agg(F.bit_or("mask").bitwiseXOR(held).alias("orphan_mask"))
         .where(F.col("orphan_mask") != 0)
@@ -117,7 +126,8 @@ def mark_orphan_rows(links: DataFrame, rows: DataFrame) -> DataFrame:
     """All ``rows`` with ``broken_column_ids``: the columns whose value no key has, or null if there are none.
 
     Orphans are found among the different values. Only they are joined back to the cells, so the frequent
-    values of a sound reference are never shuffled row by row while the orphans fit a broadcast.
+    values of a sound reference are never shuffled row by row while the orphans fit a broadcast. Whole rows are
+    shuffled only if they may be broken.
     """
     ends = materialize(link_ends(links))
     references = with_blocks(link_values(rows, ends.where(~F.col("is_target")), "row_id"))
@@ -127,7 +137,7 @@ def mark_orphan_rows(links: DataFrame, rows: DataFrame) -> DataFrame:
         .groupBy("row_id")
         .agg(F.sort_array(F.collect_list("column_id")).alias("broken_column_ids"))
     )
-    return rows.join(broken, "row_id", "left")
+    return join_few(rows, broken, "row_id", "left")
 
 
 def orphan_causes(links: DataFrame, rows: DataFrame, stand_ins: Iterable[str]) -> DataFrame:
@@ -136,7 +146,7 @@ def orphan_causes(links: DataFrame, rows: DataFrame, stand_ins: Iterable[str]) -
     It is ``other_spelling`` if a case-insensitive source would match it to the key's ``key_spelling``,
     ``stand_in`` if it is one of the ``stand_ins`` that people write for "unknown", and else ``missing``.
     """
-    counts = materialize(value_counts(link_values(rows, link_ends(links))))
+    counts = materialize(_reduce_ends(rows, link_ends(links), present_counts))
     keys = counts.where("is_target").select(TARGET_VALUE)
     orphans = join_lookup(counts.where(~F.col("is_target")), keys, TARGET_VALUE, "anti", spread_by=COLUMN_ID)
     as_folded = folded("value").alias("folded")
@@ -154,39 +164,59 @@ def orphan_causes(links: DataFrame, rows: DataFrame, stand_ins: Iterable[str]) -
     )
 
 
-def link_cardinality(links: DataFrame, rows: DataFrame) -> DataFrame:
-    """For each link with values whether it is ``one_to_one`` or ``many_to_one``, and whether it ``is_optional``.
+def link_cardinality(
+    links: DataFrame, key_members: DataFrame, rows: DataFrame, stand_ins: Iterable[str], min_values: int
+) -> DataFrame:
+    """For each link with values its ``cardinality``, and whether it ``is_optional``.
 
-    A value is repeated if it stands on rows with different content, so a redelivery proves nothing.
+    Of the rows with one primary key, whose columns are the ``key_members``, only the newest counts. Rows without a
+    whole key count once per content. A value on two such rows makes the link ``many_to_one``. Else it is
+    ``one_to_one``, or ``unknown`` with fewer than ``min_values`` values. The ``stand_ins`` count as null.
     """
-    values = column_values(rows.withColumn("digest", row_digest("cells")), links, ["digest"], ["target_object_id"])
+    keys = key_members.groupBy("object_id").agg(F.sort_array(F.collect_list("column_id")).alias("key_columns"))
+    per_table = (
+        links.groupBy("object_id")
+        .agg(F.collect_list(F.struct("column_id", "target_object_id")).alias("links"))
+        .join(keys, "object_id", "left")
+    )
+    needed = F.concat(F.col("links.column_id"), F.coalesce("key_columns", F.array()))
+    key = F.transform("key_columns", short_cell)
+    identity = F.when(F.forall(key, lambda part: part.isNotNull()), row_digest(key)).otherwise(F.col("digest"))
+    value = short_cell(F.col("column_id"))
+    cardinality = (
+        F.when(F.col("n_repeated_values") > 0, "many_to_one")
+        .when(F.col("n_values") >= min_values, "one_to_one")
+        .otherwise("unknown")
+    )
     return (
-        values.groupBy(*COLUMN_ID, *TARGET_VALUE)
-        .agg(digests_differ("digest").alias("is_repeated"))
+        join_tables(rows.withColumn("digest", row_digest("cells")), per_table, needed)
+        .withColumn("identity", identity)
+        .select("*", F.inline("links"))
+        .groupBy(*COLUMN_ID, "target_object_id", "identity")
+        .agg(newest(F.when(~value.isin(*stand_ins), value).alias("value"))["value"].alias("value"))
+        .groupBy(*COLUMN_ID, *TARGET_VALUE)
+        .count()
         .groupBy(*COLUMN_ID, "target_object_id")
         .agg(
             F.count("value").alias("n_values"),
-            F.count_if(F.isnotnull("value") & F.col("is_repeated")).alias("n_repeated_values"),
+            F.count_if(F.isnotnull("value") & (F.col("count") > 1)).alias("n_repeated_values"),
             F.max(F.isnull("value")).alias("is_optional"),
         )
         .where(F.col("n_values") > 0)
-        .withColumn("cardinality", F.when(F.col("n_repeated_values") > 0, "many_to_one").otherwise("one_to_one"))
+        .withColumn("cardinality", cardinality)
     )
 
 
 def decoded_references(links: DataFrame, label_columns: DataFrame, rows: DataFrame) -> DataFrame:
-    """Every reference to a table of ``label_columns``, with the ``label`` that its newest row for that key holds.
+    """Every reference along ``links``, with the ``label`` that its table's newest row for that key holds.
 
-    ``label_columns`` names one column per table. A value that the key lacks keeps its row, with a null label.
+    ``label_columns`` names at most one column per table. A reference keeps its row, with a null label, if its
+    table has none or lacks the value.
     """
-    labelled = label_columns.select(*COLUMN_ID).toDF("target_object_id", "label_column_id")
-    links = materialize(join_lookup(links, labelled, ["target_object_id"], spread_by=COLUMN_ID))
-    keys = links.select(*LINK_TARGET, "label_column_id").distinct().toDF(*COLUMN_ID, "label_column_id")
-    labels = materialize(
-        current_rows(rows, keys, column_fields=["label_column_id"])
-        .select("object_id", "key_value", cell(F.col("label_column_id")))
-        .toDF(*TARGET_VALUE, "label")
-    )
+    links = materialize(links)
+    keys = links.select(*LINK_TARGET).distinct().toDF("object_id", "key_column")
+    lookups = keys.join(label_columns.select(*COLUMN_ID).toDF("object_id", "label_column"), "object_id")
+    labels = materialize(current_labels(rows, lookups).toDF(*TARGET_VALUE, "label"))
     references = present_values(rows, links, ["row_id"], ["target_object_id"])
     return join_lookup(references, labels, TARGET_VALUE, "left", spread_by=["row_id"]).select(
         "row_id", *COLUMN_ID, "target_object_id", F.col("value").alias("key_value"), "label"

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from keyatlas.operators.frames import top_per_group
 from keyatlas.operators.joins import join_lookup
-from keyatlas.operators.landed import present_values
+from keyatlas.operators.landed import reduce_values
+from keyatlas.operators.sketches import drawn_by_hash, estimated_profile
 from keyatlas.schemas import COLUMN_ID
 from keyatlas.scratch import materialize
 
@@ -17,17 +18,25 @@ _PARTNER_ID = ("partner_object_id", "partner_column_id")
 _MIN_HASHES = 64
 # Number of bands by their length. Short bands find a lone partner of middling similarity; long bands
 # single out the best in a crowd of similar columns.
-_BANDS = {2: 8, 3: 8, 5: 8, 8: 8, 12: 4, 20: 3, 40: 1}
+_BANDS = {2: 8, 3: 8, 5: 8, 8: 8, 12: 8, 17: 8, 24: 6, 32: 3, 48: 1}
 # A column is summed up by its lowest hashes: exactly up to this many values, with a standard error of 0.016 beyond.
 _SKETCH_SIZE = 1000
 
 
 def _sketches(rows: DataFrame, columns: DataFrame, min_values: int) -> DataFrame:
-    """The ``sketch`` of each column with at least ``min_values`` values: its lowest 63-bit hashes, ascending."""
+    """The ``sketch`` of each column with at least ``min_values`` values: its lowest 63-bit hashes, ascending.
+
+    A first scan estimates each column's size. The second then shuffles only about twice the hashes that are kept.
+    """
+    size = max(_SKETCH_SIZE, min_values)
+    rates = estimated_profile(rows, columns).withColumn("rate", F.try_divide(F.lit(2 * size), "approx_distinct"))
     hashed = F.shiftrightunsigned(F.xxhash64("value"), 1).alias("hash")
-    hashes = present_values(rows, columns).select(*COLUMN_ID, hashed).distinct()
+
+    def low_hashes(values: DataFrame) -> DataFrame:
+        return drawn_by_hash(values, materialize(rates)).select(*COLUMN_ID, hashed).distinct()
+
     return (
-        top_per_group(hashes, COLUMN_ID, ["hash"], max(_SKETCH_SIZE, min_values))
+        top_per_group(reduce_values(rows, columns, low_hashes, ["row_id"]), COLUMN_ID, ["hash"], size)
         .groupBy(*COLUMN_ID)
         .agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
         .where(F.size("hashes") >= min_values)

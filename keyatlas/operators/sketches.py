@@ -1,7 +1,7 @@
 """Estimates from mergeable summaries of bounded size. Only summaries are shuffled, not values."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from keyatlas.functions.compare import hash_fraction
 from keyatlas.functions.times import utc_week_start
 from keyatlas.operators.catalog import CatalogViews
 from keyatlas.operators.joins import join_lookup
-from keyatlas.operators.landed import column_values, present_values, value_sets
+from keyatlas.operators.landed import present, reduce_values, value_sets
 from keyatlas.operators.references import TARGET_BLOCK, key_masks, link_ends
 from keyatlas.schemas import COLUMN_ID
 from keyatlas.scratch import materialize
@@ -25,23 +25,30 @@ def _distinct_sketch() -> Column:
     return F.hll_sketch_agg(F.when(F.isnotnull("value"), F.xxhash64("value")), _HLL_BITS)
 
 
+def _per_column(*aggregates: Column) -> Callable[[DataFrame], DataFrame]:
+    """A reduction of ``column_values`` that groups by everything but the value."""
+    return lambda values: values.groupBy(values.drop("value").columns).agg(*aggregates)
+
+
 def estimated_profile(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """The exact ``total_rows`` and the ``approx_distinct`` values of each column whose table has rows."""
     estimate = F.least(F.hll_sketch_estimate(_distinct_sketch()), F.count("value"))
-    return (
-        column_values(rows, columns)
-        .groupBy(*COLUMN_ID)
-        .agg(F.count("*").alias("total_rows"), estimate.alias("approx_distinct"))
-    )
+    measure = _per_column(F.count("*").alias("total_rows"), estimate.alias("approx_distinct"))
+    return reduce_values(rows, columns, measure)
+
+
+def drawn_by_hash(values: DataFrame, rates: DataFrame) -> DataFrame:
+    """The non-null ``values`` whose ``hash_fraction`` is below their column's ``rate``; all if it has none."""
+    rates = rates.where(F.col("rate") < 1).select(*COLUMN_ID, "rate")
+    rated = join_lookup(present(values), rates, COLUMN_ID, "left", spread_by=["row_id"])
+    return rated.where(hash_fraction("value") < F.coalesce("rate", F.lit(1))).drop("rate", "row_id")
 
 
 def weekly_sketches(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """A ``sketch`` of the different values that landed in each column and week."""
-    return (
-        present_values(rows.withColumn("week_start", utc_week_start("landed_at")), columns, ["week_start"])
-        .groupBy(*COLUMN_ID, "week_start")
-        .agg(_distinct_sketch().alias("sketch"))
-    )
+    weekly = rows.withColumn("week_start", utc_week_start("landed_at"))
+    sketch = _per_column(_distinct_sketch().alias("sketch"))
+    return reduce_values(weekly, columns, lambda values: sketch(present(values)), ["week_start"])
 
 
 def merge_weekly_sketches(sketches: DataFrame) -> DataFrame:
@@ -69,15 +76,16 @@ def estimated_containment(links: DataFrame, rows: DataFrame, values_per_link: in
     """
     ends = materialize(link_ends(links))
     link_fields = ["target_object_id", "is_target"]
+    source_ends = ends.where(~F.col("is_target"))
+    rate = F.try_divide(F.lit(values_per_link), "approx_distinct").alias("rate")
     sources = materialize(
-        present_values(rows, ends.where(~F.col("is_target")), column_fields=link_fields)
-        .groupBy(*COLUMN_ID, *link_fields)
-        .agg((values_per_link / F.hll_sketch_estimate(_distinct_sketch())).alias("rate"))
+        estimated_profile(rows, source_ends).select(*COLUMN_ID, rate).dropna().join(source_ends, list(COLUMN_ID))
     )
     highest_rates = sources.groupBy("target_object_id").agg(F.max("rate").alias("rate"))
-    columns = sources.unionByName(ends.where("is_target").join(highest_rates, "target_object_id"))
-    values = present_values(rows, columns, column_fields=[*link_fields, "rate"])
-    drawn = materialize(value_sets(values.where(hash_fraction("value") < F.col("rate")).drop("rate")))
+    columns = materialize(sources.unionByName(ends.where("is_target").join(highest_rates, "target_object_id")))
+    drawn = materialize(
+        reduce_values(rows, columns, lambda values: value_sets(drawn_by_hash(values, columns)), ["row_id"], link_fields)
+    )
     return (
         join_lookup(drawn.where(~F.col("is_target")), key_masks(drawn), TARGET_BLOCK, "left", spread_by=COLUMN_ID)
         .groupBy(*COLUMN_ID, "target_object_id")
@@ -96,10 +104,9 @@ def heavy_values(rows: DataFrame, columns: DataFrame, min_share: float, toleranc
     counters = math.ceil(3.5 / (tolerance / 2))
     most_heavy = math.ceil(1 / (min_share - tolerance))
     top = F.call_function("approx_top_k", F.col("value"), F.lit(most_heavy), F.lit(max(counters, most_heavy)))
+    sketch = _per_column(F.count("*").alias("n_values"), top.alias("top"))
     return (
-        present_values(rows, columns)
-        .groupBy(*COLUMN_ID)
-        .agg(F.count("*").alias("n_values"), top.alias("top"))
+        reduce_values(rows, columns, lambda values: sketch(present(values)))
         .select(*COLUMN_ID, "n_values", F.inline("top").alias("key_value", "approx_count"))
         .where(F.col("approx_count") > (min_share - tolerance / 2) * F.col("n_values"))
         .select(*COLUMN_ID, "key_value", "n_values", "approx_count")

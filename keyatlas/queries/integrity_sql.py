@@ -28,13 +28,15 @@ FROM (SELECT DISTINCT object_id FROM members) LEFT JOIN keys USING (object_id) G
 FIND_KEY_GAPS = f"""
 WITH {CATALOG}, {CELLS},
 numbers AS (
-    SELECT object_id, try_cast(value AS BIGINT) AS number FROM value_counts JOIN targets USING (object_id, column_id)
-    WHERE regexp_full_match(value, '[1-9][0-9]{{0,17}}')
+    SELECT object_id, try_cast(value AS HUGEINT) AS number FROM value_counts JOIN targets USING (object_id, column_id)
+    WHERE try_cast(value AS BIGINT)::VARCHAR = value
+)
+SELECT object_id, (number + 1)::BIGINT AS first_missing, (following - 1)::BIGINT AS last_missing,
+       (following - number - 1)::BIGINT AS n_missing
+FROM (
+    SELECT *, lead(number) OVER (key ORDER BY number) AS following FROM numbers WINDOW key AS (PARTITION BY object_id)
+    QUALIFY following > number + 1 AND 2 * count(*) OVER key >= max(number) OVER key - min(number) OVER key + 1
 )
-SELECT object_id, number + 1 AS first_missing, lead(number) OVER (key ORDER BY number) - 1 AS last_missing,
-       last_missing - number AS n_missing
-FROM numbers WINDOW key AS (PARTITION BY object_id)
-QUALIFY n_missing > 0 AND 2 * count(*) OVER key >= max(number) OVER key - min(number) OVER key + 1
 """
 
 CHECK_KEY_HEADROOM = f"""

@@ -3,17 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyatlas.operators import references
 from keyatlas.operators.catalog import CatalogViews, label_columns, small_tables
 from keyatlas.operators.inclusions import find_inclusions
 from keyatlas.operators.joins import join_lookup
 from keyatlas.operators.linking import links_by_column_name
+from keyatlas.operators.subset import consistent_subset
 from keyatlas.plans.publishing import Quarantine
 from keyatlas.queries.common import output_folder
 from keyatlas.rules import ScoreRules
 from keyatlas.schemas import COLUMN_ID
 from keyatlas.sources.inputs import Inputs
+from keyatlas.sources.published import PublishedTable
 
 
 def _links_to_small_tables(catalog: CatalogViews, max_rows: int) -> DataFrame:
@@ -51,10 +54,33 @@ def quarantine_orphan_rows(spark: SparkSession, folder: str, output: str | None
     return quarantine.quarantined().select("row_id", "object_id", "broken_column_ids")
 
 
-def classify_link_cardinality(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell one-to-one links, which extend a table, from the many-to-one links that lookups have."""
+def classify_link_cardinality(
+    spark: SparkSession, folder: str, stand_ins: Sequence[str] = ("", "-1"), min_values: int = 5
+) -> DataFrame:
+    """Tell one-to-one links, which extend a table, from the many-to-one links that lookups have.
+
+    Only the newest row of each primary key counts, so updates and redeliveries prove nothing, and neither do the
+    ``stand_ins`` for "unknown". A link with fewer than ``min_values`` values and no repeat is ``unknown``.
+    """
     inputs = Inputs(spark, folder)
-    return references.link_cardinality(links_by_column_name(inputs.catalog), inputs["source_rows"])
+    links, key_members = links_by_column_name(inputs.catalog), inputs.catalog.primary_key_members
+    return references.link_cardinality(links, key_members, inputs["source_rows"], stand_ins, min_values)
+
+
+def extract_consistent_subset(
+    spark: SparkSession, folder: str, output: str | None = None, one_in: int = 100
+) -> DataFrame:
+    """Cut a small copy of the landed rows for tests, in which references still resolve.
+
+    It starts from the rows whose id is divisible by ``one_in``, and adds the newest row of every key that they
+    refer to, to any depth. ``hops`` is a row's distance from the start, and ``n_orphans`` counts its references
+    that resolve nowhere. The files in ``output`` can stand in for ``source_rows``, and a rerun replaces them.
+    """
+    inputs = Inputs(spark, folder)
+    is_start = F.col("row_id") % one_in == 0
+    subset = consistent_subset(inputs["source_rows"], links_by_column_name(inputs.catalog), is_start)
+    written = PublishedTable(spark, output_folder(spark, output, "subset")).replace(subset)
+    return written.select("row_id", "object_id", "cells", "hops", "n_orphans")
 
 
 def lookup_value_usage(spark: SparkSession, folder: str, max_rows: int = ScoreRules.small_max_rows) -> DataFrame:
@@ -73,7 +99,10 @@ def decode_lookup_references(
     max_rows: int = ScoreRules.small_max_rows,
     label_suffixes: Sequence[str] = ("name", "description", "label"),
 ) -> DataFrame:
-    """Give every landed reference to a small table the current label of its code, so that it can be read."""
+    """Give every landed reference to a small table the current label of its code, so that it can be read.
+
+    The label is null where the table lacks the code, or has no column that ends in one of ``label_suffixes``.
+    """
     inputs = Inputs(spark, folder)
     links = _links_to_small_tables(inputs.catalog, max_rows)
     return references.decoded_references(links, label_columns(inputs.catalog, label_suffixes), inputs["source_rows"])

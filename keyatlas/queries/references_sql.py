@@ -62,16 +62,47 @@ GROUP BY o.object_id, o.column_id, o.target_object_id, o.value, o.n
 
 CLASSIFY_LINK_CARDINALITY = f"""
 WITH {LINKS},
+key_columns AS (SELECT object_id, list(column_id) AS key_ids FROM members GROUP BY object_id),
+keyed AS (
+    SELECT *, list_transform(key_ids, lambda id: cells[id]) AS key
+    FROM source_rows LEFT JOIN key_columns USING (object_id)
+),
+current AS (
+    FROM keyed QUALIFY 1 = row_number() OVER (
+        PARTITION BY object_id, key, if(list_count(key) = len(key), NULL, cells)
+        ORDER BY changed_at DESC NULLS LAST, row_id DESC)
+),
 uses AS (
-    SELECT object_id, column_id, target_object_id, cells[column_id] AS value, count(DISTINCT cells) AS n
-    FROM links JOIN source_rows USING (object_id) GROUP BY ALL
+    SELECT object_id, column_id, target_object_id, nullif(nullif(cells[column_id], ''), '-1') AS value, count(*) AS n
+    FROM links JOIN current USING (object_id) GROUP BY ALL
 )
 SELECT object_id, column_id, target_object_id, count(value) AS n_values,
        count(value) FILTER (n > 1) AS n_repeated_values, bool_or(value IS NULL) AS is_optional,
-       if(n_repeated_values > 0, 'many_to_one', 'one_to_one') AS cardinality
+       if(n_repeated_values > 0, 'many_to_one', if(n_values >= 5, 'one_to_one', 'unknown')) AS cardinality
 FROM uses GROUP BY object_id, column_id, target_object_id HAVING n_values > 0
 """
 
+EXTRACT_CONSISTENT_SUBSET = f"""
+WITH RECURSIVE {LINKS}, {CELLS},
+newest(target_object_id, value, needed) AS (
+    SELECT object_id, cells[column_id] AS code, row_id FROM source_rows JOIN targets USING (object_id)
+    QUALIFY 1 = row_number() OVER (PARTITION BY object_id, code ORDER BY changed_at DESC NULLS LAST, row_id DESC)
+),
+needs AS MATERIALIZED (
+    SELECT row_id, needed FROM links JOIN cells_ USING (object_id, column_id)
+    LEFT JOIN newest USING (target_object_id, value) WHERE value IS NOT NULL
+),
+reached(row_id, hops) USING KEY (row_id) AS (
+    SELECT row_id, 0 FROM source_rows WHERE row_id % 100 = 0
+    UNION ALL
+    SELECT DISTINCT needed, hops + 1 FROM reached JOIN needs USING (row_id)
+    WHERE needed NOT IN (SELECT row_id FROM recurring.reached)
+)
+SELECT row_id, object_id, cells, hops,
+       (SELECT count(*) FROM needs n WHERE n.row_id = r.row_id AND needed IS NULL) AS n_orphans
+FROM reached r JOIN source_rows USING (row_id)
+"""
+
 DECODE_LOOKUP_REFERENCES = f"""
 WITH {LINKS}, {CELLS},
 label_columns AS (
@@ -85,5 +116,5 @@ codes(target_object_id, value, label) AS (
 )
 SELECT row_id, object_id, column_id, target_object_id, value AS key_value, label
 FROM links JOIN cells_ USING (object_id, column_id) LEFT JOIN codes USING (target_object_id, value)
-WHERE value IS NOT NULL AND target_object_id IN (SELECT object_id FROM label_columns)
+WHERE value IS NOT NULL AND target_object_id IN (SELECT object_id FROM sizes WHERE total_rows <= 10000)
 """

@@ -23,6 +23,21 @@ class LearnableSite:
             for subject in self.random.sample(SUBJECTS, 4):
                 self._add_subject(schema_id, subject)
 
+    def add_common_lookup(self, name: str, declared_in: range) -> tuple[int, list[int]]:
+        """A lookup in a schema of its own, and the tables, one per schema, that refer to it under an opaque name."""
+        common = (99, "Port", "common")
+        schemas = [schema[0] for schema in self.tables["cat_schemas"] if schema != common]
+        self.tables["cat_schemas"] = list(dict.fromkeys([*self.tables["cat_schemas"], common]))
+        codes = [f"{name[0]}{i}" for i in range(8)]
+        lookup = self._add_table(99, name, [("Code", "int", None)], [[code] for code in codes], len(codes))
+        rows = [[f"{name}{i}", self.random.choice(codes)] for i in range(30)]
+
+        def referrer(schema_id: int) -> int:
+            columns = [("Id", "int", None), ("Col2", "int", lookup if schema_id in declared_in else None)]
+            return self._add_table(schema_id, f"Uses{lookup}", columns, rows, 50_000)
+
+        return lookup, list(map(referrer, schemas))
+
     def _add_subject(self, schema_id: int, subject: str) -> None:
         pick = self.random.choice
         name = subject + pick(["Type", "_status", "Kind"])

@@ -4,6 +4,8 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from statistics import mean
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from keyatlas.operators.frames import union_all
 from keyatlas.operators.similarity import nearest_columns
 from keyatlas.queries import estimates, estimates_sql, references_sql
 from keyatlas.schemas import NUMBERED_COLUMN
+from keyatlas.scratch import materialize
 from tests.support import LINKS, frame_of, rows_of, run_sql
 
 
@@ -120,3 +123,19 @@ def test_columns_far_larger_than_their_sketches(spark):
 
     partners = sorted(rows_of(nearest_columns(rows, columns, 20), "object_id", "partner_object_id", "similarity"))
     assert partners == [(1, 2, pytest.approx(17 / 21, abs=0.05)), (2, 1, pytest.approx(17 / 21, abs=0.05))]
+
+
+def test_the_nearest_column_is_found_in_a_crowd_of_similar_ones(spark):
+    draw, n_columns = np.random.default_rng(0), 10_000
+    holds = draw.random((n_columns, 100)) < 0.75
+    holds[1::2] = holds[::2] ^ (draw.random((n_columns // 2, 100)) < draw.uniform(0, 0.2, (n_columns // 2, 1)))
+    tables, values = np.nonzero(holds)
+    cells = spark.createDataFrame(pa.table({"row_id": np.arange(len(tables)), "object_id": tables, "value": values}))
+    rows = materialize(cells.withColumn("cells", F.array(F.col("value").cast("string"))))
+    columns = frame_of(spark, NUMBERED_COLUMN, [(object_id, 1) for object_id in range(n_columns)])
+    found = dict(rows_of(nearest_columns(rows, columns, 20), "object_id", "similarity"))
+
+    asked, sizes = np.arange(0, n_columns, 7), holds.sum(axis=1)
+    shared = holds[asked].astype(np.float32) @ holds.T.astype(np.float32)
+    best = np.partition(shared / (sizes[asked, None] + sizes - shared), -2, axis=1)[:, -2]
+    assert np.mean([found.get(column, 0) for column in asked] >= best - 0.1) >= 0.95

@@ -96,6 +96,29 @@ def test_held_out_declarations_influence_no_prediction(spark, data_dir):
     assert sorted(first) == sorted(second)
 
 
+def test_an_opaque_column_is_matched_to_a_lookup_in_another_schema(spark, tmp_path):
+    site = LearnableSite(seed=2)
+    site.add_common_lookup("Country", declared_in=range(20))
+    currency, referrers = site.add_common_lookup("Money", declared_in=range(0))
+    predicted = models.learn_link_targets(spark, write_site(tmp_path, site.tables))
+    opaque = predicted.where(F.col("object_id").isin(referrers) & (F.col("column_id") == 2))
+    assert_rows(opaque.select("predicted_object_id"), [(currency,)] * len(referrers))
+
+
+@pytest.mark.parametrize("job", [models.learn_lookup_score, models.learn_key_columns])
+def test_held_out_labels_influence_no_probability(spark, tmp_path, job):
+    tables = LearnableSite(seed=3).tables
+    original = job(spark, write_site(tmp_path / "original", tables)).toArrow()
+    held_out = {object_id for object_id, flag in rows_of(original, "object_id", "held_out") if flag}
+    schemas = {f"s{schema_id}" for object_id, schema_id, _ in tables["cat_tables"] if object_id in held_out}
+    tables["lookup_register"] = [entry for entry in tables["lookup_register"] if entry[1] not in schemas]
+    if job is models.learn_key_columns:
+        tables["cat_columns"] = [(*row[:4], 1) if row[0] in held_out else row for row in tables["cat_columns"]]
+    altered = job(spark, write_site(tmp_path / "altered", tables)).toArrow()
+    assert held_out and sorted(rows_of(original.drop("probability"))) != sorted(rows_of(altered.drop("probability")))
+    assert_rows(rows_of(altered, "object_id", "probability"), rows_of(original, "object_id", "probability"))
+
+
 def test_a_single_class_or_no_example_still_gives_probabilities(spark):
     examples = spark.range(4).select(feature_array([F.col("id")]))
     for training in (examples, examples.limit(0)):

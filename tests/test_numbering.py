@@ -37,6 +37,22 @@ def test_gaps_are_found_across_blocks_and_sections(spark, site):
     assert_rows(integrity.find_key_gaps(spark, site, min_density=0), expected)
 
 
+def test_every_64_bit_integer_counts(spark, tmp_path):
+    firsts = [0, -3, -65, 10**18, 2**42 - 1, 2**63 - 5, -(2**63)]
+    values = [(table, str(first + step)) for table, first in enumerate(firsts) for step in (0, 2, 3, 4)]
+    values += [(9, text) for text in (str(-(2**63)), str(2**63 - 1), str(2**63), "-0")]
+    tables = {
+        "cat_schemas": [(1, "Port", "dbo")],
+        "cat_tables": [(table, 1, f"T{table}") for table in range(10)],
+        "cat_columns": [(table, 1, "Id", "bigint", None) for table in range(10)],
+        "cat_key_constraints": [(table, table, "PK", 1) for table in range(10)],
+        "cat_index_columns": [(table, 1, 1, 1) for table in range(10)],
+        "source_rows": [(i, table, [value], None, day(1)) for i, (table, value) in enumerate(values)],
+    }
+    gaps = integrity.find_key_gaps(spark, write_site(tmp_path, tables))
+    assert_rows(gaps, [(table, first + 1, first + 1, 1) for table, first in enumerate(firsts)])
+
+
 def test_keys_that_do_not_count_up_have_no_gaps(spark, site):
     assert_rows(integrity.find_key_gaps(spark, site), [(2, 3, 3, 1)])
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from keyatlas import scratch
 from keyatlas.queries.index import JOBS
 from tests.support import final_plan, session_settings
 
@@ -27,6 +28,16 @@ def test_landed_rows_are_scanned_once_and_stay_in_the_jvm(plan, name):
     assert not re.search(r"Python|Cartesian|NestedLoop|SinglePartition", text)
 
 
+@pytest.mark.parametrize("name", ["profile_key_columns", "column_value_stats", "approx_key_profile"])
+def test_without_broadcasts_cells_are_reduced_before_any_shuffle(plan, no_broadcasts, monkeypatch, name):
+    plans, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda frame, scope: plans.append(final_plan(frame)) or store(frame, scope))
+    plans.append(plan(name))
+    (scanning,) = (text for text in plans if landed_scans(text))
+    map_stage = scanning[: scanning.index("source_rows")].rpartition("Exchange")[2]
+    assert "partial_" in map_stage and "cells#" not in scanning[: scanning.index(map_stage)]
+
+
 def test_counting_rows_reads_no_cells(plan):
     assert landed_scans(plan("check_min_rows")) == [["object_id"]]
 
