@@ -1,10 +1,12 @@
 """Suspect measurements, judged by how each column's counts have moved in its earlier loads."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from keyatlas.functions.times import epoch_days
 from keyatlas.operators.frames import computed_once
+from keyatlas.operators.ordering import Timelines
 from keyatlas.schemas import COLUMN_NAMES
 
 # Turns a median absolute deviation into the standard deviation of the step between two normal counts.
@@ -70,19 +72,23 @@ def _with_past(accepted: DataFrame, memory: int) -> DataFrame:
     """
     observed = F.col("observed")
     point = F.struct(epoch_days("load_ts").alias("day"), F.log1p(F.greatest(observed, F.lit(0))).alias("level"))
-    # Negative counts form a series of their own, so that they teach the real one nothing.
-    series = Window.partitionBy(*COLUMN_NAMES, "measure", "is_negative").orderBy("load_ts")
-    earlier = series.rowsBetween(-memory, -1)
     before, now = F.col("before"), F.col("point")
-    steepest = F.zeroifnull(F.max(F.abs(_slope(before, now))).over(earlier))
-    widest_gap = F.abs(now["level"] - before["level"]) + steepest * (now["day"] - before["day"])
-    return (
+
+    def look_back(counts: DataFrame, series: WindowSpec) -> DataFrame:
+        earlier = series.rowsBetween(-memory, -1)
+        steepest = F.zeroifnull(F.max(F.abs(_slope(before, now))).over(earlier))
+        widest_gap = F.abs(now["level"] - before["level"]) + steepest * (now["day"] - before["day"])
+        with_before = counts.withColumn("before", F.lag(now).over(series))
+        return with_before.withColumns({"past": F.collect_list(now).over(earlier), "widest_gap": widest_gap})
+
+    counts = (
         accepted.unpivot([*COLUMN_NAMES, "load_ts"], ["total_rows", "distinct_values"], "measure", "observed")
         .where(observed.isNotNull())
         .withColumns({"point": point, "is_negative": observed < 0})
-        .withColumn("before", F.lag(now).over(series))
-        .withColumns({"past": F.collect_list(now).over(earlier), "widest_gap": widest_gap})
     )
+    # Negative counts form a series of their own, so that they teach the real one nothing.
+    series_keys = [*COLUMN_NAMES, "measure", "is_negative"]
+    return Timelines.of(accepted, "load_ts").over(counts, series_keys, look_back, reach=memory + 1)
 
 
 def _slope(start: Column, end: Column) -> Column:

@@ -1,17 +1,19 @@
 """What successive loads of a profile show: bad records, drift, growth and changes of class.
 
-Windows here run over one column or one table after reduction to one row per load, so their size is
-bounded by the number of loads.
+Windows here run over one column or one table after reduction to one row per load. With very many loads
+they are cut into stretches.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from keyatlas.functions.compare import all_present, any_of
 from keyatlas.functions.numbers import whole_number
 from keyatlas.functions.times import epoch_days
 from keyatlas.operators.joins import join_lookup
 from keyatlas.operators.linking import link_profile
+from keyatlas.operators.ordering import Timelines, with_row_numbers
 from keyatlas.operators.scoring import key_metrics, label_lookups
 from keyatlas.operators.upsert import PROFILE_MERGE, rows_disagree, versions
 from keyatlas.rules import COMPUTED_SCORE_LABELS, LabelRules, ScoreRules
@@ -42,17 +44,19 @@ def load_quality(raw_records: DataFrame) -> DataFrame:
 
 def column_drift(accepted: DataFrame) -> DataFrame:
     """The columns that were added, dropped, changed key status or shrank since their table's previous load."""
-    by_table = Window.partitionBy(*TABLE_NAMES).orderBy("load_ts")
+
+    def with_adjacent_loads(loads: DataFrame, in_order: WindowSpec) -> DataFrame:
+        before, after = F.lag("load_ts").over(in_order), F.lead("load_ts").over(in_order)
+        return loads.withColumns({"load_before": before, "load_after": after})
+
+    def with_adjacent_records(records: DataFrame, in_order: WindowSpec) -> DataFrame:
+        old = F.lag(F.struct(*MEASURES, "load_ts")).over(in_order)
+        return records.withColumns({"old": old, "seen_next": F.lead("load_ts").over(in_order)})
+
+    timelines = Timelines.of(accepted, "load_ts")
     table_load = [*TABLE_NAMES, "load_ts"]
-    loads = (
-        accepted.select(table_load)
-        .distinct()
-        .withColumns({"load_before": F.lag("load_ts").over(by_table), "load_after": F.lead("load_ts").over(by_table)})
-    )
-    by_column = Window.partitionBy(*COLUMN_NAMES).orderBy("load_ts")
-    records = accepted.withColumns(
-        {"old": F.lag(F.struct(*MEASURES, "load_ts")).over(by_column), "seen_next": F.lead("load_ts").over(by_column)}
-    )
+    loads = timelines.over(accepted.select(table_load).distinct(), TABLE_NAMES, with_adjacent_loads)
+    records = timelines.over(accepted, COLUMN_NAMES, with_adjacent_records)
 
     was_there = F.col("old.load_ts").eqNullSafe(F.col("load_before"))
     change = (
@@ -86,30 +90,30 @@ def class_changes(
         .withColumnRenamed("valid_from", "load_ts")
         .withColumn("family_name", F.lower("column_name"))
     )
-    steps = (
-        changes.select(*family, "load_ts")
-        .distinct()
-        .groupBy(family)
-        .agg(F.sort_array(F.collect_list("load_ts")).alias("steps"))
-    )
-    as_of = F.col("as_of")
-    states = materialize(
-        join_lookup(changes, steps, family, spread_by=COLUMN_NAMES)
-        .select(*PROFILE.names, "valid_to", F.posexplode("steps").alias("step", "as_of"))
-        .where((as_of >= F.col("load_ts")) & (F.isnull("valid_to") | (as_of < F.col("valid_to"))))
-        .drop("valid_to")
-    )
+    steps = materialize(with_row_numbers(changes.select(*family, "load_ts").distinct(), family, "load_ts", "step"))
+    beginnings = steps.withColumnRenamed("step", "first_step")
+    endings = steps.select(*family, F.col("load_ts").alias("valid_to"), (F.col("step") - 1).alias("last_step"))
+    n_steps = steps.groupBy(family).agg(F.max("step").alias("n_steps"))
+    version = [*COLUMN_NAMES, "load_ts"]
+    for lookup, on in ((beginnings, ["load_ts"]), (endings, ["valid_to"]), (n_steps, [])):
+        changes = join_lookup(changes, lookup, [*family, *on], "left", spread_by=version)
+    valid_steps = F.sequence("first_step", F.coalesce("last_step", "n_steps"))
+    states = materialize(changes.select(*PROFILE.names, F.explode(valid_steps).alias("step")))
 
-    state = ["step", "as_of"]
-    metrics = key_metrics(link_profile(states, within=state), scores, within=state)
+    def with_before(classes: DataFrame, in_order: WindowSpec) -> DataFrame:
+        return classes.withColumn("before", F.lag(F.struct("step", "lookup_class")).over(in_order))
+
+    metrics = key_metrics(link_profile(states, within=["step"]), scores, within=["step"])
     classes = label_lookups(metrics.withColumn("is_pk_pk", F.lit(1)), labels)
-    before = F.lag(F.struct("step", "lookup_class")).over(Window.partitionBy(*POINTER).orderBy("step"))
-    return (
-        classes.withColumn("before", before)
+    moves = (
+        Timelines.of(steps, "step")
+        .over(classes, POINTER, with_before)
         .where((F.col("before.step") == F.col("step") - 1) & (F.col("before.lookup_class") != F.col("lookup_class")))
-        .select(*POINTER, "as_of", "before.lookup_class", "lookup_class")
-        .toDF(*COLUMN_NAMES, "load_ts", "old_class", "new_class")
+        .select(*POINTER, F.lower("column_name_pk"), "step", "before.lookup_class", "lookup_class")
+        .toDF(*COLUMN_NAMES, "family_name", "step", "old_class", "new_class")
     )
+    timed = join_lookup(moves, steps, [*family, "step"], spread_by=COLUMN_NAMES)
+    return timed.select(*COLUMN_NAMES, "load_ts", "old_class", "new_class")
 
 
 def growth_forecast(accepted: DataFrame, days_ahead: float, min_loads: int = 3) -> DataFrame:

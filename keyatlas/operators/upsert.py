@@ -16,10 +16,9 @@ from pyspark.sql.window import WindowSpec
 from keyatlas.functions.compare import all_present, any_changed, any_of, is_true
 from keyatlas.operators.frames import union_all
 from keyatlas.operators.joins import join_lookup
+from keyatlas.operators.ordering import Timelines
 from keyatlas.schemas import COLUMN_NAMES, MEASURES
 
-_MAX_LOADS_PER_WINDOW = 10_000
-
 
 @dataclass(frozen=True)
 class MergeSpec:
@@ -78,17 +77,17 @@ def _opens_version(spec: MergeSpec, in_order: WindowSpec) -> Column:
 
 def versions(accepted: DataFrame, spec: MergeSpec) -> DataFrame:
     """Each run of equal values of a key as one row, from ``valid_from`` until ``valid_to`` (null if current)."""
-    in_order = Window.partitionBy(*spec.keys).orderBy(spec.time)
-    return (
-        accepted.withColumn("opens", _opens_version(spec, in_order))
-        .where("opens")
-        .select(
-            *spec.keys,
-            *spec.compared,
-            F.col(spec.time).alias("valid_from"),
-            F.lead(spec.time).over(in_order).alias("valid_to"),
-        )
-    )
+
+    def with_opens(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+        return rows.withColumn("opens", _opens_version(spec, in_order))
+
+    def with_end(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+        return rows.withColumn("valid_to", F.lead(spec.time).over(in_order))
+
+    timelines = Timelines.of(accepted, spec.time)
+    changes = timelines.over(accepted, spec.keys, with_opens).where("opens")
+    ended = timelines.over(changes, spec.keys, with_end)
+    return ended.select(*spec.keys, *spec.compared, F.col(spec.time).alias("valid_from"), "valid_to")
 
 
 def _summed_up(accepted: DataFrame, spec: MergeSpec) -> DataFrame:
@@ -117,7 +116,7 @@ def _stored(target: DataFrame, spec: MergeSpec) -> DataFrame:
 def _latest(stored: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
     """For each complete key the row of its last change, with all its ``n_changes``."""
     accepted = accepted_records(source, spec)
-    if source.agg(F.approx_count_distinct(spec.time)).first()[0] > _MAX_LOADS_PER_WINDOW:
+    if Timelines.of(source, spec.time).are_long:
         accepted = _summed_up(accepted, spec)
     in_order = Window.partitionBy(*spec.keys).orderBy(F.desc_nulls_last("is_stored"), spec.time)
     return (
@@ -129,7 +128,7 @@ def _latest(stored: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
     )
 
 
-def _merge(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
+def merge_marked(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
     """All rows of the merged table. ``is_stored`` is true on the unchanged rows of ``target``, and else null."""
     stored, inserted = _stored(target, spec), source.select(*spec.source_columns, F.lit(1).alias("n_changes"))
     without_key = union_all([stored, inserted]).where(~all_present(spec.keys))
@@ -149,16 +148,22 @@ def upsert_changed(target: DataFrame, source: DataFrame, spec: MergeSpec) -> Dat
     An unchanged row keeps its old time, and keys that a load lacks stay. A key with a null part matches
     nothing, as in SQL's MERGE, so such rows are always inserted.
     """
-    return _merge(target, source, spec).select(spec.target_columns)
+    return merge_marked(target, source, spec).select(spec.target_columns)
 
 
 def changed_rows(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
     """Only those rows of ``upsert_changed`` that it inserts or updates."""
-    return _merge(target, source, spec).where(F.isnull("is_stored")).select(spec.target_columns)
+    return merge_marked(target, source, spec).where(F.isnull("is_stored")).select(spec.target_columns)
+
+
+def mark_outdated(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
+    """Add ``is_outdated`` to the rows from before their stored row's time. Merging them would undo later loads."""
+    stored_times = target.where(all_present(spec.keys)).select(*spec.keys, F.col(spec.time).alias("stored_time"))
+    records = join_lookup(source, stored_times, spec.keys, "left")
+    return records.select(*source.columns, is_true(F.col(spec.time) < F.col("stored_time")).alias("is_outdated"))
 
 
 def not_yet_merged(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
-    """The ``accepted_records`` without those from before their stored row's time, which would undo later loads."""
-    stored_times = target.select(*spec.keys, F.col(spec.time).alias("stored_time"))
-    records = join_lookup(accepted_records(source, spec), stored_times, spec.keys, "left", spread_by=[spec.time])
-    return records.where(~is_true(F.col(spec.time) < F.col("stored_time"))).select(spec.source_columns)
+    """The ``accepted_records`` that are not outdated."""
+    marked = mark_outdated(target, accepted_records(source, spec), spec)
+    return marked.where(~F.col("is_outdated")).select(spec.source_columns)
