@@ -1,6 +1,7 @@
 """Jobs that read an input table as a stream until they have caught up.
 
-Run again with the same ``output``, each takes only the files that have been added since.
+Run again with the same ``output``, each takes only the files that have been added since. The number of
+``state_partitions`` is fixed by the first run, so choose it for the size that the state will grow to.
 """
 
 from datetime import timedelta
@@ -11,35 +12,49 @@ from keyatlas.operators.linking import links_by_column_name
 from keyatlas.operators.register import registered_columns
 from keyatlas.queries.common import key_columns, output_folder
 from keyatlas.sources.inputs import Inputs
+from keyatlas.streaming import runner
 from keyatlas.streaming.alerts import GapAlerts, NewCodes, UnmatchedReferences
 from keyatlas.streaming.profiles import KeyCounts, LandingCounts, ProfileFeed
 
 
 def stream_profile_upsert(
-    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    buckets: int = 8,
 ) -> DataFrame:
     """Merge profile records into the stored profile as their files arrive, in whatever order.
 
     The result is that of merging the loads by time. Repeats change nothing, and records of one load that
     contradict each other are all ignored, even if they arrive far apart.
     """
-    job = ProfileFeed(spark, output_folder(spark, output, "profile"))
+    job = ProfileFeed(spark, output_folder(spark, output, "profile"), buckets)
     job.start(Inputs(spark, folder).stream("profile_loads", files_per_batch)).awaitTermination()
     return job.read()
 
 
 def stream_key_profile(
-    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Update the exact row, null and distinct counts of key columns with each batch, without reading old rows."""
     inputs = Inputs(spark, folder)
     job = KeyCounts(spark, output_folder(spark, output, "key_counts"))
-    job.start(inputs.stream("source_rows", files_per_batch), key_columns(inputs)).awaitTermination()
+    with runner.state_partitions(spark, state_partitions):
+        job.start(inputs.stream("source_rows", files_per_batch), key_columns(inputs)).awaitTermination()
     return job.read()
 
 
 def stream_landing_counts(
-    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Tally the rows of each table by the UTC day on which the source wrote them, and how many came late.
 
@@ -47,12 +62,17 @@ def stream_landing_counts(
     wait before a day is complete.
     """
     job = LandingCounts(spark, output_folder(spark, output, "landing_counts"))
-    job.start(Inputs(spark, folder).stream("source_rows", files_per_batch)).awaitTermination()
+    with runner.state_partitions(spark, state_partitions):
+        job.start(Inputs(spark, folder).stream("source_rows", files_per_batch)).awaitTermination()
     return job.read()
 
 
 def stream_new_lookup_codes(
-    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Append a notice when a registered lookup column gets a value that it never had, so mappings can follow.
 
@@ -61,7 +81,8 @@ def stream_new_lookup_codes(
     inputs = Inputs(spark, folder)
     watched = registered_columns(inputs["lookup_register"], inputs.catalog)
     job = NewCodes(spark, output_folder(spark, output, "new_codes"))
-    job.start(inputs.stream("source_rows", files_per_batch), watched).awaitTermination()
+    with runner.state_partitions(spark, state_partitions):
+        job.start(inputs.stream("source_rows", files_per_batch), watched).awaitTermination()
     return job.read()
 
 
@@ -70,6 +91,7 @@ def stream_unmatched_references(
     folder: str,
     output: str | None = None,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
     grace_hours: float = 24,
 ) -> DataFrame:
     """Keep a table of the references that point at nothing ``grace_hours`` after they landed.
@@ -79,12 +101,18 @@ def stream_unmatched_references(
     """
     inputs = Inputs(spark, folder)
     job = UnmatchedReferences(spark, output_folder(spark, output, "references"), timedelta(hours=grace_hours))
-    job.start(inputs.stream("source_rows", files_per_batch), links_by_column_name(inputs.catalog)).awaitTermination()
+    links = links_by_column_name(inputs.catalog)
+    with runner.state_partitions(spark, state_partitions):
+        job.start(inputs.stream("source_rows", files_per_batch), links).awaitTermination()
     return job.read()
 
 
 def stream_gap_alerts(
-    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Append an alert, as a JSON line, when an arriving catalog row shows a new gap in the register.
 
@@ -92,5 +120,6 @@ def stream_gap_alerts(
     """
     inputs = Inputs(spark, folder)
     job = GapAlerts(spark, output_folder(spark, output, "gap_alerts"))
-    job.start(inputs.stream("stored_catalog", files_per_batch), inputs["lookup_register"]).awaitTermination()
+    with runner.state_partitions(spark, state_partitions):
+        job.start(inputs.stream("stored_catalog", files_per_batch), inputs["lookup_register"]).awaitTermination()
     return job.read()

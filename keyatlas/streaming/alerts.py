@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyatlas.functions.compare import all_present
+from keyatlas.functions.compare import all_present, is_true
 from keyatlas.functions.names import qualified_name
 from keyatlas.functions.times import later_by_more_than
 from keyatlas.operators.frames import union_all
@@ -80,21 +80,19 @@ class UnmatchedReferences:
     def start(self, rows: DataFrame, links: DataFrame, every: str | None = None) -> StreamingQuery:
         values = link_values(rows, materialize(link_ends(links)), "row_id", "landed_at")
         # References take part too. That makes each batch yield the landing time of every key it asks for.
-        keys = runner.running_groups(
-            values,
-            TARGET_VALUE,
-            F.min(F.when(F.col("is_target"), F.col("landed_at"))).alias("key_landed_at"),
-            runner.in_this_batch(F.col("is_target")).alias("has_arrived"),
-        ).where(F.isnotnull("key_landed_at"))
-        return runner.start(union_all([values.where(~F.col("is_target")), keys]), self.table, self._store, every)
+        first_landing = F.min(F.when(F.col("is_target"), F.col("landed_at"))).alias("key_landed_at")
+        keys = runner.running_groups(values, TARGET_VALUE, first_landing).where(F.isnotnull("key_landed_at"))
+        return runner.start(union_all([values, keys]), self.table, self._store, every)
 
     def read(self) -> DataFrame:
         return self.table.read().select("row_id", "column_id", "object_id", F.col("value").alias("key_value"))
 
     def _store(self, batch: DataFrame, label: str) -> None:
         batch = materialize(batch)
-        awaited_keys = batch.where(F.col("has_arrived") & ~F.col("is_first"))
-        self.table.update(union_all([self._unmatched(batch), awaited_keys]), label=label)
+        arrived = batch.where("is_target").select(TARGET_VALUE).distinct()
+        awaited_keys = batch.where(~F.col("is_first")).join(arrived, TARGET_VALUE, "semi")
+        references_and_keys = batch.where(~is_true("is_target"))
+        self.table.update(union_all([self._unmatched(references_and_keys), awaited_keys]), label=label)
 
     def _unmatched(self, rows: DataFrame) -> DataFrame:
         """The references among ``rows`` that none of the keys among them matches."""

@@ -1,6 +1,7 @@
 """Profiles and counts that follow a stream. Arrival order and batch limits never change the outcome."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyatlas.functions.compare import all_present, short_form
 from keyatlas.functions.times import later_by_more_than, utc_date
+from keyatlas.operators.frames import union_results
 from keyatlas.operators.joins import join_lookup
 from keyatlas.operators.landed import column_values
 from keyatlas.operators.profile import conform_profile
 from keyatlas.operators.upsert import current_profile
 from keyatlas.schemas import BIGINT, COLUMN_ID, COLUMN_NAMES, DATE, NUMBERED_COLUMN, PROFILE, TIMESTAMP, struct_of
+from keyatlas.scratch import materialize
+from keyatlas.session import side_by_side
 from keyatlas.sources.tables import IncrementalTable, StoredTable, keyed_table
 from keyatlas.streaming import runner
 
@@ -21,11 +25,13 @@ class ProfileFeed:
     """The stored profile, kept current from measurements that may arrive late, twice or in conflict.
 
     One late record can move the start of a run of equal measures, or void a load. So the different
-    records are kept in ``records``, and each batch works out the keys that it touches from all of theirs.
+    records are kept, and each batch works out the keys that it touches from all of theirs. A hash of the key
+    picks one of ``buckets`` tables for them, and a batch reads and compacts only those that it touches. Every
+    run on one ``output`` must use the same number.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
-        self.records = StoredTable(spark, f"{output}/profile_records", PROFILE)
+    def __init__(self, spark: SparkSession, output: str, buckets: int = 8):
+        self.buckets = [StoredTable(spark, f"{output}/profile_records/{number}", PROFILE) for number in range(buckets)]
         self.table = keyed_table(spark, f"{output}/profile", PROFILE, COLUMN_NAMES)
 
     def start(self, raw_records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -37,11 +43,18 @@ class ProfileFeed:
         return self.table.read().where(F.isnotnull("load_ts"))
 
     def _store(self, batch: DataFrame, label: str) -> None:
+        spark, bucket = batch.sparkSession, F.col("bucket")
+        numbered = batch.distinct().withColumn("bucket", F.pmod(F.xxhash64(*COLUMN_NAMES), len(self.buckets)))
+        batch = materialize(numbered.sortWithinPartitions(bucket))
+        tables = {number: self.buckets[number] for (number,) in batch.select(bucket).distinct().collect()}
         # A failure may leave these records appended twice, which is harmless: equal records count once.
-        touched = self.records.append(batch.distinct()).select(*COLUMN_NAMES).distinct()
-        history = join_lookup(self.records.read(), touched, COLUMN_NAMES, "semi", spread_by=PROFILE.names)
+        side_by_side(spark, (partial(table.append, batch.where(bucket == number)) for number, table in tables.items()))
+
+        touched = batch.select(*COLUMN_NAMES).distinct()
+        records = union_results(spark, (table.read() for table in tables.values()), PROFILE)
+        history = materialize(join_lookup(records, touched, COLUMN_NAMES, "semi", spread_by=PROFILE.names))
         self.table.update(touched.join(current_profile(history), list(COLUMN_NAMES), "left"), label=label)
-        self.records.compact()
+        side_by_side(spark, (table.compact for table in tables.values()))
 
 
 class KeyCounts:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyatlas.scratch import scratch_scope
+from keyatlas.scratch import is_local, scratch_scope
 from keyatlas.sources.tables import StoredTable
 
 _STATE_SETTINGS = {
@@ -22,6 +22,28 @@ _STATE_SETTINGS = {
     # Counting the entries for the progress report would cost a lookup per write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# The first start fixes the number of state partitions for good, and a cluster may be at its smallest just then.
+MIN_STATE_PARTITIONS = 200
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None) -> Iterator[None]:
+    """Streams that are built and started inside keep their state in ``n`` partitions, and slice hot keys to match.
+
+    The default is the session's number of shuffle partitions if it sets one. Else it is the number of cores, and
+    on a cluster at least ``MIN_STATE_PARTITIONS``.
+    """
+    before = spark.conf.get(_PARTITIONS, None)
+    floor = 1 if is_local(spark) else MIN_STATE_PARTITIONS
+    spark.conf.set(_PARTITIONS, n or before or max(spark.sparkContext.defaultParallelism, floor))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_PARTITIONS)
+        else:
+            spark.conf.set(_PARTITIONS, before)
 
 
 def start(
@@ -46,9 +68,7 @@ def start(
     writer = updates.writeStream.outputMode("update").foreachBatch(store_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     spark = updates.sparkSession
-    # Adaptive execution cannot merge state partitions, so their default follows the size of the cluster.
-    state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, _STATE_SETTINGS | state_partitions):
+    with _defaults(spark, _STATE_SETTINGS), state_partitions(spark):
         return writer.start(checkpointLocation=f"{table.path}/_checkpoint")
 
 
@@ -68,18 +88,14 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 def running_groups(stream: DataFrame, columns: Sequence[str], *totals: Column) -> DataFrame:
     """The running ``totals`` of each group that a batch touches, and whether that batch ``is_first`` to do so.
 
-    In a stream ``current_timestamp`` is the batch's own time, which a replay restores from the checkpoint.
+    In a stream ``current_timestamp`` is the batch's own time, which a replay restores from the checkpoint. Times
+    are only compared for equality, so a clock that steps back does no harm.
     """
     is_first = F.min("batch_time") == F.max("batch_time")
     stamped = stream.withColumn("batch_time", F.current_timestamp())
     return stamped.groupBy(*columns).agg(is_first.alias("is_first"), *totals)
 
 
-def in_this_batch(condition: Column) -> Column:
-    """A total for ``running_groups``: whether one of the group's rows in the current batch meets ``condition``."""
-    return F.max(F.when(condition, F.col("batch_time"))).eqNullSafe(F.max("batch_time"))
-
-
 def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each combination of ``columns`` once, in the batch where it first occurs.
 

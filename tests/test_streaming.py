@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from keyatlas.queries import streams, streams_sql
 from keyatlas.sources.inputs import Inputs
 from keyatlas.sources.tables import StoredTable
+from keyatlas.streaming import runner
 from keyatlas.streaming.alerts import UnmatchedReferences
 from tests.odd_site import write_site, write_table
 from tests.support import LINKS, assert_matches_sql, assert_rows, day, frame_of, rows_of
@@ -102,3 +103,29 @@ def test_a_waiting_reference_is_settled_by_landing_times_alone(spark, tmp_path):
     assert unmatched_after((1, "in time", 3), (1, "too late", 4)) == {"too late"}
     job.table.compact(max_folders=2)
     assert unmatched_after((1, "too late", 1), (2, "in time", 1)) == {"in time"}
+
+
+def test_a_batch_opens_only_the_buckets_of_its_own_keys(spark, tmp_path, monkeypatch):
+    records = [("db", "s", "t", f"Column{number}Id", "0", "5", "1", day(1)) for number in range(40)]
+    deliver(tmp_path, "profile_loads", 0, records)
+    streams.stream_profile_upsert(spark, tmp_path, tmp_path / "out", buckets=4)
+
+    opened, read = [], StoredTable.read
+    monkeypatch.setattr(StoredTable, "read", lambda table: opened.append(table.path) or read(table))
+    deliver(tmp_path, "profile_loads", 1, records[:1])
+    assert streams.stream_profile_upsert(spark, tmp_path, tmp_path / "out", buckets=4).count() == 40
+    assert len(list((tmp_path / "out" / "profile_records").iterdir())) == 4
+    assert sum("profile_records" in path for path in opened) == 1
+
+
+def test_state_partitions_are_a_parameter_with_a_floor_on_a_cluster(spark, tmp_path, monkeypatch):
+    deliver(tmp_path, "source_rows", 0, [(1, 1, [], None, day(1))])
+    streams.stream_landing_counts(spark, tmp_path, tmp_path / "out", state_partitions=3)
+    assert len(list((tmp_path / "out" / "_checkpoint" / "state" / "0").glob("[0-9]*"))) == 3
+
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.unset(setting)
+    monkeypatch.setattr(runner, "is_local", lambda _: False)
+    with runner.state_partitions(session):
+        assert int(session.conf.get(setting)) >= runner.MIN_STATE_PARTITIONS
+    assert session.conf.get(setting, None) is None
