@@ -11,6 +11,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 from keyatlas.queries import (
+    branches,
     catalog,
     discovery,
     estimates,
@@ -39,6 +40,7 @@ _MODULES = (
     values,
     integrity,
     references,
+    branches,
     graphs,
     streams,
     estimates,

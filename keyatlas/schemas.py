@@ -59,6 +59,7 @@ SCORED_CATALOG = struct_of(
 LABELS = struct_of(is_lookup_flag=BOOLEAN, lookup_class=STRING)
 LOOKUP_CATALOG = struct_of(SCORED_CATALOG, LABELS)
 GAPS = struct_of(NAMED_COLUMN, data_to_add=STRING)
+RUN_LOG = struct_of(load_ts=TIMESTAMP, step=STRING, n_rows=BIGINT)
 
 REGISTRY = struct_of(source_type=STRING, table_type=STRING, enabled=BOOLEAN, source_config=STRING)
 REGISTER = struct_of(**dict.fromkeys(REGISTER_NAMES, STRING), data_to_add=STRING)
@@ -98,4 +99,10 @@ INPUT_SCHEMAS = {
     "profile_loads": struct_of(NAMED_COLUMN, **dict.fromkeys(MEASURES, STRING), load_ts=TIMESTAMP),
     "stored_catalog": SCORED_CATALOG,
     "lookup_register": REGISTER,
+    "branch_tables": struct_of(object_id=BIGINT, **dict.fromkeys(TABLE_NAMES, STRING), total_rows=BIGINT),
+    "branch_columns": struct_of(NUMBERED_COLUMN, column_name=STRING, type_name=STRING, pk_ordinal=INT),
+    "branch_foreign_keys": struct_of(
+        constraint_id=BIGINT, object_id=BIGINT, column_ids=ArrayType(INT), ref_object_id=BIGINT
+    ),
+    "branch_rows": struct_of(row_id=BIGINT, object_id=BIGINT, cells=ArrayType(STRING), changed_at=TIMESTAMP),
 }

@@ -57,6 +57,35 @@ class OddSite:
         self._add_loads()
         for rows in self.tables.values():
             self.random.shuffle(rows)
+        for database, schema in product(["Ferry", "FERRY"], SCHEMAS[:3]):
+            self._add_branch(database, schema)
+
+    def _add_branch(self, database: str, schema: str) -> None:
+        def add(name: str, columns: dict[str, int | None], rows: list[list]) -> int:
+            object_id = next(self._ids)
+            size = self._pick(*[5] * 6, 10_000, 10_001, None)
+            self.tables["branch_tables"].append((object_id, database, schema, name, size))
+            for column_id, (column, pk_ordinal) in enumerate(columns.items(), 1):
+                self.tables["branch_columns"].append((object_id, column_id, column, "varchar", pk_ordinal))
+            for cells in [*rows, *rows[:2], []]:
+                self.tables["branch_rows"].append((next(self._ids), object_id, cells, self._pick(None, self._time())))
+            return object_id
+
+        def some_rows(n: int, *choices: list) -> list[list]:
+            return [[self._pick(*values) for values in choices] for _ in range(self._pick(0, n, n, n, n))]
+
+        codes, parts = [None, "", "1", "1 ", "2", "3", "4"], ["1", "1,2", "", "x" * 80]
+        labels = [None, "", " ", "Open", "Open", " open ", "\topen", "Évité", "x" * 100]
+        for name in ("FareStatus", "fare_status", "Deck"):
+            columns = {self._pick("StatusId", "STATUSID", "CodeName"): 1, "Label": None, "Name": None}
+            add(self._pick(name, name.upper()), columns, some_rows(6, codes, labels, labels))
+        key = self._pick({"TripId": 1, "LegNo": 2}, {"TRIPID": 2, "LegNo": 1}, {"Id": 1, "No": 1})
+        leg = add("Leg", key, some_rows(40, parts, parts))
+        columns = {"TripId": self._pick(1, None), "LegNo": self._pick(2, None), "PriorLegNo": None, "StatusId": None}
+        ticket = add("Ticket", columns, some_rows(8, parts, [*parts, None], [*parts, "9"], codes))
+        declared = [([1, 2], leg), ([1, 2], leg), ([3, 1], leg), ([1, 1], leg), ([1, 9], leg), ([4], leg), ([1, 2], 7)]
+        for column_ids, target in self.random.sample(declared, 4):
+            self.tables["branch_foreign_keys"].append((next(self._ids), ticket, column_ids, target))
 
     def _pick(self, *choices):
         return self.random.choice(choices)
