@@ -118,7 +118,7 @@ def _discover(options: argparse.Namespace) -> None:
         keep_intermediates=not options.drop_intermediates,
     )
     spark = build_session()
-    Discovery(spark, options.output, rules).run(
+    Discovery(spark, options.output, rules).run_and_publish(
         Inputs(spark, options.input),
         options.load_time,
         source=_source_tables(spark, options),

@@ -1,21 +1,38 @@
 """Row counts as gates and as a record of what each step leaves."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keyatlas.functions.names import qualified_name
-from keyatlas.operators.frames import union_all
+from keyatlas.operators.frames import name_lines, union_all
 from keyatlas.schemas import TABLE_NAMES
 
-_NAMES_IN_ERROR = 20
+log = logging.getLogger(__name__)
 
 
 class ShortfallError(RuntimeError):
     """A check got fewer rows than it requires."""
 
 
+class StepCounts(dict[str, int]):
+    """The rows that each step of a run leaves. They are counted on the way by its writes, at no further scan."""
+
+    def record(self, **counts: int) -> None:
+        for step, n_rows in counts.items():
+            log.info("Step %s: %d rows", step, n_rows)
+        self.update(counts)
+
+    def written(self, write: Callable[[DataFrame], DataFrame], rows: DataFrame, **counts: Column) -> DataFrame:
+        """Return ``write(rows)``, which must compute all of ``rows``, and record the aggregates ``counts`` of them."""
+        observation = Observation()
+        result = write(rows.observe(observation, *(F.zeroifnull(count).alias(step) for step, count in counts.items())))
+        self.record(**observation.get)
+        return result
+
+
 def count_rows(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One row per frame: its name in the column ``label``, and ``n_rows``."""
     return union_all(
@@ -42,8 +59,10 @@ def check_landed_rows(tables: DataFrame, rows: DataFrame, min_rows: int) -> Data
 
 
 def require_passed(results: DataFrame) -> None:
-    """Raise ``ShortfallError``, naming the checks, unless every row of ``results`` has ``passed``."""
-    failed = results.where(~F.col("passed")).orderBy("name").take(_NAMES_IN_ERROR + 1)
-    if failed:
-        names = ", ".join(f"{row['name']} ({row.rows_returned} rows)" for row in failed[:_NAMES_IN_ERROR])
-        raise ShortfallError(f"Too few rows: {names}" + (" and more" if len(failed) > _NAMES_IN_ERROR else ""))
+    """Unless every row of ``results`` has ``passed``, log all the others and raise a ``ShortfallError`` with them."""
+    failure = F.format_string("%s (%d rows)", "name", "rows_returned")
+    lines = list(name_lines(results.where(~F.col("passed")), failure))
+    for names in lines:
+        log.error("Too few rows: %s", names)
+    if lines:
+        raise ShortfallError(f"Too few rows: {', '.join(lines)}")

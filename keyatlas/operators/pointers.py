@@ -32,23 +32,28 @@ def seed_pk_pointers(catalog: DataFrame) -> DataFrame:
     return update_where(catalog, _is_key() & all_null(POINTER), own_names)
 
 
-def _fill_from_donors(catalog: DataFrame, donors: DataFrame, on: Sequence[str], condition: Column) -> DataFrame:
+def _fill_from_donors(
+    catalog: DataFrame, donors: DataFrame, on: Sequence[str], condition: Column, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Overwrite the fields of the struct ``donor``, nulls included, on matched rows that meet ``condition``."""
     values = {name: F.col("donor")[name] for name in donors.schema["donor"].dataType.names}
-    matched = join_lookup(catalog, donors, on, "left")
+    matched = join_lookup(catalog, donors, on, "left", spread_by=spread_by)
     return update_where(matched, condition & F.isnotnull("donor"), values).select(catalog.columns)
 
 
-def propagate_pk_metrics(catalog: DataFrame) -> DataFrame:
+def propagate_pk_metrics(catalog: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
     """Copy each primary key's measures, load time and metrics to the rows that point exactly at it."""
     copied = F.struct(*(F.col(source).alias(name) for name, source in _COPIED_FROM_KEY.items()))
     keys = catalog.where(_is_key()).groupBy(*_own_names_as_pointer()).agg(F.min(copied).alias("donor"))
-    return _fill_from_donors(catalog, keys, POINTER, F.lit(True))
+    return _fill_from_donors(catalog, keys, POINTER, F.lit(True), spread_by)
 
 
-def propagate(catalog: DataFrame) -> DataFrame:
-    """Point unpointed primary keys at themselves, then bring all copies of key information up to date."""
-    return propagate_pk_metrics(seed_pk_pointers(catalog))
+def propagate(catalog: DataFrame, has_copies: bool = True) -> DataFrame:
+    """Point unpointed primary keys at themselves, then bring all copies of key information up to date.
+
+    A catalog that ``has_copies`` of whole rows takes an extra write to spread a hot key.
+    """
+    return propagate_pk_metrics(seed_pk_pointers(catalog), () if has_copies else COLUMN_NAMES)
 
 
 def _fill_from_own_table(catalog: DataFrame, fields: Sequence[str], condition: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyatlas.functions.names import qualified_name
 from keyatlas.functions.numbers import whole_number
 from keyatlas.operators.catalog import CatalogViews, flag_primary_keys, select_key_columns
-from keyatlas.operators.frames import add_missing_columns
+from keyatlas.operators.frames import add_missing_columns, name_lines
 from keyatlas.operators.landed import exact_counts
 from keyatlas.rules import ProfileRules
 from keyatlas.schemas import COLUMN_ID, COLUMN_NAMES, MEASURES, PROFILE, STRING, struct_of
@@ -18,13 +18,11 @@ from keyatlas.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_NAMES_IN_LOG = 200
-
 
 def key_columns_of(tables: DataFrame, catalog: CatalogViews, rules: ProfileRules = ProfileRules()) -> DataFrame:
     """The key-like columns of ``tables`` with ``is_pk`` and the ``total_rows`` of the source's statistics."""
     columns = select_key_columns(catalog.read("cat_columns"), rules.key_suffixes)
-    sized_tables = tables.join(catalog.sizes, "object_id", "left")
+    sized_tables = tables if "total_rows" in tables.columns else tables.join(catalog.sizes, "object_id", "left")
     flagged = flag_primary_keys(columns.join(sized_tables, "object_id"), catalog.primary_key_members)
     return flagged.select(*COLUMN_ID, *COLUMN_NAMES, "type_name", "is_pk", "total_rows")
 
@@ -47,19 +45,12 @@ def profile_keys(
     """
     columns = materialize(key_columns_of(tables, catalog, rules))
     is_uncountable = F.col("type_name").isin(*rules.uncountable_types)
-    _log_uncounted(columns.where(is_uncountable))
+    for names in name_lines(columns.where(is_uncountable), qualified_name(COLUMN_NAMES)):
+        log.warning("These columns cannot be counted and get null distinct_values: %s", names)
     counts = count(columns.where(~is_uncountable))
     return columns.join(counts, list(COLUMN_ID), "left").select(*COLUMN_NAMES, *MEASURES)
 
 
-def _log_uncounted(columns: DataFrame) -> None:
-    first = columns.select(qualified_name(COLUMN_NAMES).alias("name")).orderBy("name").take(_NAMES_IN_LOG + 1)
-    if first:
-        more = " and more, see the profile" if len(first) > _NAMES_IN_LOG else ""
-        names = ", ".join(row.name for row in first[:_NAMES_IN_LOG])
-        log.warning("These columns cannot be counted and get null distinct_values: %s%s", names, more)
-
-
 def stamp_load_time(records: DataFrame, load_time: datetime | None = None) -> DataFrame:
     """Add ``load_ts``: one instant for all rows, however often they are computed. By default it is now."""
     return records.withColumn("load_ts", F.lit(load_time or datetime.now(UTC)))

@@ -20,7 +20,6 @@ log = logging.getLogger(__name__)
 ALERT_PREFIX = "LOOKUP_CANDIDATES_MISSING_DATA: "
 ALL_CLEAR_PREFIX = "LOOKUP_CANDIDATES_CHECK: "
 _SEPARATOR = ", "
-_MAX_LOG_CHARACTERS = 16_000_000
 
 
 def match_key(names: Sequence[str], exact: bool = False) -> Column:
@@ -64,18 +63,27 @@ def find_gaps(candidates: DataFrame, register: DataFrame, exact: bool = False) -
 
 
 def gap_summary(catalog: DataFrame, register: DataFrame) -> DataFrame:
-    """Each key of ``find_gaps`` once: the ``n_columns`` that point at it, its best score and its open entries."""
+    """Each key of ``find_gaps`` once: the ``n_columns`` that point at it, its best score and its open entries.
+
+    Spellings that differ only in case are one key, shown in the lowest. A key that lacks one of its names
+    ``is_partial``: its pointers have to be mended before it can be registered.
+    """
     keys = (
         catalog.where(_is_candidate())
-        .groupBy(*POINTER)
-        .agg(F.count_distinct(*COLUMN_NAMES), F.max("pk_lookup_score"))
-        .toDF(*COLUMN_NAMES, "n_columns", "pk_lookup_score")
+        .groupBy(*map(F.lower, POINTER))
+        .agg(
+            F.min(F.struct(*POINTER)).alias("spelling"),
+            F.count_distinct(*COLUMN_NAMES).alias("n_columns"),
+            F.max("pk_lookup_score").alias("pk_lookup_score"),
+        )
+        .select("spelling.*", "n_columns", "pk_lookup_score")
+        .withColumnsRenamed(dict(zip(POINTER, COLUMN_NAMES, strict=True)))
     )
     keyed = keys.select("*", match_key(COLUMN_NAMES))
     return (
         join_lookup(keyed, register_keys(register), ["key"], "left", spread_by=COLUMN_NAMES)
         .where(~F.col("n_open").eqNullSafe(0))
-        .select(*keys.columns, F.zeroifnull("n_open").alias("n_open_entries"))
+        .select(*keys.columns, F.zeroifnull("n_open").alias("n_open_entries"), F.isnull("key").alias("is_partial"))
     )
 
 
@@ -95,19 +103,14 @@ def alert_message(gaps: DataFrame) -> DataFrame:
     )
 
 
-def log_alert(gaps: DataFrame, stored_in: str, max_characters: int = _MAX_LOG_CHARACTERS) -> None:
-    """Log one line about ``gaps``: the alert at error level, or an all-clear. Gaps raise nothing.
-
-    The line's length is measured first. If it exceeds ``max_characters`` it is never built, and the
-    alert gives the number of gaps and the table ``stored_in`` that lists them all.
-    """
-    n_gaps, length = gaps.agg(F.count("*"), F.sum(F.length(qualified_name(COLUMN_NAMES)) + len(_SEPARATOR))).first()
-    if not n_gaps:
-        log.info("%severy candidate is registered and filled in.", ALL_CLEAR_PREFIX)
-    elif length > max_characters:
-        log.error("%s%d gaps, listed in %s", ALERT_PREFIX, n_gaps, stored_in)
+def log_alert(gaps: DataFrame) -> DataFrame:
+    """Log one line about ``gaps``: the whole alert at error level, or an all-clear. Returns the ``alert_message``."""
+    alert = alert_message(gaps).toArrow()
+    if len(alert):
+        log.error("%s", alert["message"][0].as_py())
     else:
-        log.error("%s", alert_message(gaps).first().message)
+        log.info("%severy candidate is registered and filled in.", ALL_CLEAR_PREFIX)
+    return gaps.sparkSession.createDataFrame(alert, "message string")
 
 
 def missing_entries(candidates: DataFrame, register: DataFrame) -> DataFrame:

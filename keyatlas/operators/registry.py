@@ -74,6 +74,12 @@ def restrict_to_work_list(tables: DataFrame, wanted: DataFrame) -> DataFrame:
     return matched.select(tables.columns)
 
 
+def unknown_tables(tables: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``wanted`` that name none of ``tables``."""
+    unmatched = _with_match_names(wanted).join(_with_match_names(tables).select(_MATCH_NAMES), _MATCH_NAMES, "anti")
+    return unmatched.select(wanted.columns)
+
+
 def listed_tables(registry: DataFrame, catalog: CatalogViews, rules: RegistryRules) -> DataFrame:
     """The catalog tables that the registry asks to profile."""
     return restrict_to_work_list(catalog.tables, work_list(registry, rules))

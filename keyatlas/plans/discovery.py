@@ -3,27 +3,37 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyatlas.operators.checks import StepCounts
+from keyatlas.operators.frames import literal_frame
 from keyatlas.operators.linking import link_profile
 from keyatlas.operators.pointers import fill_owner_table, propagate
 from keyatlas.operators.profile import stamp_load_time
-from keyatlas.operators.register import conform_register, find_gaps, log_alert, select_candidates
-from keyatlas.operators.registry import work_list
+from keyatlas.operators.register import conform_register, find_gaps, flagged_names, log_alert, select_candidates
+from keyatlas.operators.registry import trace_work_list
 from keyatlas.operators.scoring import label_lookups, score_profile
-from keyatlas.operators.upsert import PROFILE_MERGE, upsert_changed
+from keyatlas.operators.upsert import PROFILE_MERGE, mark_outdated, merge_marked
 from keyatlas.plans.measuring import LandedTables, SourceTables
 from keyatlas.rules import COMPUTED_SCORE_LABELS, LabelRules, ProfileRules, RegistryRules, ScoreRules
-from keyatlas.schemas import COLUMN_NAMES, GAPS, LINKED_PROFILE, LOOKUP_CATALOG, PROFILE
+from keyatlas.schemas import COLUMN_NAMES, GAPS, LINKED_PROFILE, LOOKUP_CATALOG, PROFILE, RUN_LOG, TABLE_NAMES
+from keyatlas.scratch import materialize, scratch_scope
+from keyatlas.sources.exports import text_table, write_sorted_lines
 from keyatlas.sources.inputs import Inputs
-from keyatlas.sources.tables import StoredTable
+from keyatlas.sources.published import PublishedTable
+from keyatlas.sources.tables import StoredTable, keyed_table
 
 log = logging.getLogger(__name__)
 
+LOGGED_STEPS = (
+    "selected", "distinct", "allowed", "tables_with_counts", "key_columns",
+    "merged", "stored_profile", "gaps", "catalog", "export",
+)
+
 
 @dataclass(frozen=True)
 class DiscoveryOptions:
@@ -60,16 +70,23 @@ class Discovery:
     """A discovery that keeps its tables in the folder ``output``.
 
     Each step starts from the tables that the step before has stored, so a run that stopped anywhere can
-    simply be started again. The previous catalog stays readable until a new one is complete.
+    simply be started again. The previous catalog stays readable until a new one is complete. The folders
+    ``lookup_catalog``, ``register_gaps`` and ``lookup_names`` open with any Parquet or text reader.
+
+    ``steps`` holds the rows that each step has left so far. They are also logged.
     """
 
     def __init__(self, spark: SparkSession, output: str, options: DiscoveryOptions = DiscoveryOptions()):
+        self.spark = spark
         self.options = options
+        self.steps = StepCounts()
         self.staging = StoredTable(spark, f"{output}/profile_staging", PROFILE)
         self.profile = StoredTable(spark, f"{output}/profile", PROFILE)
         self.linked = StoredTable(spark, f"{output}/linked_profile", LINKED_PROFILE)
-        self.catalog = StoredTable(spark, f"{output}/lookup_catalog", LOOKUP_CATALOG)
-        self.gaps = StoredTable(spark, f"{output}/register_gaps", GAPS)
+        self.catalog = PublishedTable(spark, f"{output}/lookup_catalog", LOOKUP_CATALOG)
+        self.gaps = PublishedTable(spark, f"{output}/register_gaps", GAPS)
+        self.export = text_table(spark, f"{output}/lookup_names")
+        self.run_log = keyed_table(spark, f"{output}/run_log", RUN_LOG, ["load_ts", "step"])
 
     def run(
         self,
@@ -80,39 +97,66 @@ class Discovery:
         check_register: bool = True,
     ) -> DiscoveryResult:
         """Do all steps for the tables that the registry lists. ``load_time`` defaults to now."""
-        self.merge_profile(self.measure(inputs, source), load_time)
-        catalog = self.build_catalog()
-        if not check_register:
-            return DiscoveryResult(catalog, None)
-        return DiscoveryResult(catalog, self.report_gaps(inputs.register(self.options.register_payload)))
+        with scratch_scope():
+            self.merge_profile(self.measure(inputs, source), load_time)
+            catalog = self.build_catalog()
+            if not check_register:
+                return DiscoveryResult(catalog, None)
+            return DiscoveryResult(catalog, self.report_gaps(inputs.register(self.options.register_payload)))
+
+    def run_and_publish(self, inputs: Inputs, load_time: datetime | None = None, **options) -> DiscoveryResult:
+        """Do a ``run`` with these ``options``, export the flagged keys' names, and add its counts to the run log."""
+        load_time = load_time or datetime.now(UTC)
+        self.steps.clear()
+        result = self.run(inputs, load_time, **options)
+        write_sorted_lines(flagged_names(result.catalog), self.export.path)
+        self.steps.record(catalog=self.catalog.read().count(), export=self.export.read().count())
+        counts = [(load_time, step, self.steps[step]) for step in LOGGED_STEPS if step in self.steps]
+        self.run_log.update(literal_frame(self.spark, counts, RUN_LOG).coalesce(1))
+        return result
 
     def measure(self, inputs: Inputs, source: SourceTables | None = None) -> DataFrame:
         """The key profile of the listed tables, without a load time. By default they are the landed tables."""
         source = source or LandedTables(inputs.catalog, inputs["source_rows"])
-        return source.profile(work_list(inputs["ingest_registry"], self.options.registry), self.options.profile)
+        names = trace_work_list(inputs["ingest_registry"], self.options.registry)
+        funnel = {step: F.sum(step) for step in names.drop(*TABLE_NAMES).columns}
+        work_list = self.steps.written(materialize, names, **funnel).where(F.col("allowed") > 0).select(*TABLE_NAMES)
+        return source.profile(work_list, self.options.profile, self.steps)
 
     def merge_profile(self, measured: DataFrame, load_time: datetime | None = None) -> None:
         """Stage ``measured`` in place of any leftovers, and merge it into the stored profile.
 
-        The measurement is complete, so stored columns that it lacks are no longer listed and are removed.
+        Stored columns that it lacks stay as they are, and so do those that a later load time has changed.
         """
-        staged = self.staging.replace(stamp_load_time(measured, load_time))
-        if staged.isEmpty():
+        n_rows = F.count("*")
+        staged = self.steps.written(self.staging.replace, stamp_load_time(measured, load_time), key_columns=n_rows)
+        if not self.steps["key_columns"]:
             log.warning("The registry lists no table that has a key column, so the catalog will be empty.")
-        still_listed = self.profile.read().join(staged, list(COLUMN_NAMES), "semi")
-        self.profile.replace(upsert_changed(still_listed, staged, PROFILE_MERGE) if self.profile.exists() else staged)
+        if not self.profile.exists():
+            self.steps.written(self.profile.replace, staged, merged=n_rows, stored_profile=n_rows)
+            return
+        stored = self.profile.read()
+        marked = mark_outdated(stored, staged, PROFILE_MERGE)
+        marked = self.steps.written(materialize, marked, outdated=F.count_if("is_outdated"))
+        if n_outdated := self.steps["outdated"]:
+            log.warning("%d columns keep their stored measures, which are newer than this load.", n_outdated)
+        merged = merge_marked(stored, marked.where(~F.col("is_outdated")), PROFILE_MERGE)
+        self.steps.written(self.profile.replace, merged, merged=n_rows - F.count("is_stored"), stored_profile=n_rows)
 
     def build_catalog(self) -> DataFrame:
-        """Link, score and label the stored profile, replace the catalog with it, and clean up."""
+        """Link, score and label the stored profile of the columns last measured, replace the catalog, and clean up."""
         options = self.options
+        measured = self.staging if self.staging.exists() else self.linked
+        listed = materialize(self.profile.read().join(measured.read(), list(COLUMN_NAMES), "semi"))
+        linked = self.linked.replace(link_profile(listed, options.normalize))
         self.staging.drop()
-        linked = self.linked.replace(link_profile(self.profile.read(), options.normalize))
         scored = score_profile(linked, options.scores)
         if options.propagate:
-            scored = propagate(scored)
-        catalog = self.catalog.replace(label_lookups(scored, options.labels))
+            scored = propagate(materialize(scored), has_copies=False)
+        labelled = label_lookups(scored, options.labels)
         if options.fill_owner:
-            catalog = self.catalog.replace(fill_owner_table(catalog, include_column=options.fill_owner == "column"))
+            labelled = fill_owner_table(materialize(labelled), include_column=options.fill_owner == "column")
+        catalog = self.steps.written(self.catalog.replace, labelled, catalog=F.count("*"))
         if not options.keep_intermediates:
             self.linked.drop()
             self.profile.drop()
@@ -122,7 +166,7 @@ class Discovery:
     def report_gaps(self, register: DataFrame) -> DataFrame:
         """Store the written catalog's candidates that lack a filled register entry, and log one line on them."""
         register = conform_register(register, self.options.register_payload)
-        candidates = select_candidates(self.catalog.read())
-        gaps = self.gaps.replace(find_gaps(candidates, register, self.options.exact_register_names))
-        log_alert(gaps, self.gaps.path)
+        gaps = find_gaps(select_candidates(self.catalog.read()), register, self.options.exact_register_names)
+        gaps = self.steps.written(self.gaps.replace, gaps, gaps=F.count("*"))
+        log_alert(gaps)
         return gaps

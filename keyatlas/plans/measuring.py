@@ -1,5 +1,6 @@
 """The three places where listed tables can be measured: in the landed rows, in SQL Server, or as typed tables."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -7,31 +8,42 @@ from itertools import batched
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from keyatlas.functions.names import qualified_name
 from keyatlas.operators.catalog import CatalogViews
-from keyatlas.operators.frames import union_results
+from keyatlas.operators.checks import StepCounts
+from keyatlas.operators.frames import name_lines, union_results
 from keyatlas.operators.profile import distinct_counts, profile_keys
-from keyatlas.operators.registry import restrict_to_work_list
+from keyatlas.operators.registry import restrict_to_work_list, unknown_tables
 from keyatlas.operators.source_profile import distinct_counts_in_source
 from keyatlas.operators.typed_profile import profile_tables
 from keyatlas.rules import ProfileRules
 from keyatlas.schemas import MEASURED_COLUMN, TABLE_NAMES
 from keyatlas.scratch import materialize
-from keyatlas.sources.files import Resolver, TableName, resolve_all
+from keyatlas.sources.files import Resolver, TableName, resolve_existing
 from keyatlas.sources.sql import JdbcSource
 from keyatlas.sources.system_views import system_views
 
+log = logging.getLogger(__name__)
+
 _TABLES_OPEN_AT_ONCE = 500
 
 
 class SourceTables(Protocol):
-    def profile(self, work_list: DataFrame, rules: ProfileRules) -> DataFrame:
+    def profile(self, work_list: DataFrame, rules: ProfileRules, steps: StepCounts) -> DataFrame:
         """The four names and three measures of each key-like column of the tables that ``work_list`` names.
 
         Names are in the source's own spelling. A table that the source does not have gives no rows.
+        The number of ``tables`` found, and of ``tables_with_counts``, is recorded in ``steps``.
         """
 
 
+def _sized_tables(catalog: CatalogViews, work_list: DataFrame, steps: StepCounts) -> DataFrame:
+    tables = restrict_to_work_list(catalog.tables, work_list).join(catalog.sizes, "object_id", "left")
+    return steps.written(materialize, tables, tables=F.count("*"), tables_with_counts=F.count("total_rows"))
+
+
 @dataclass(frozen=True)
 class LandedTables:
     """Tables whose ``rows`` have landed as text cells, described by a copy of their ``catalog``."""
@@ -39,8 +51,8 @@ class LandedTables:
     catalog: CatalogViews
     rows: DataFrame
 
-    def profile(self, work_list: DataFrame, rules: ProfileRules) -> DataFrame:
-        tables = restrict_to_work_list(self.catalog.tables, work_list)
+    def profile(self, work_list: DataFrame, rules: ProfileRules, steps: StepCounts) -> DataFrame:
+        tables = _sized_tables(self.catalog, work_list, steps)
         return profile_keys(tables, self.catalog, partial(distinct_counts, self.rows), rules)
 
 
@@ -51,9 +63,9 @@ class SqlServerTables:
     server: JdbcSource
     databases: Sequence[str]
 
-    def profile(self, work_list: DataFrame, rules: ProfileRules) -> DataFrame:
+    def profile(self, work_list: DataFrame, rules: ProfileRules, steps: StepCounts) -> DataFrame:
         catalog = system_views(self.server, self.databases)
-        tables = restrict_to_work_list(catalog.tables, work_list)
+        tables = _sized_tables(catalog, work_list, steps)
         return profile_keys(tables, catalog, partial(distinct_counts_in_source, self.server), rules)
 
 
@@ -62,18 +74,25 @@ class TypedTables:
     """Tables with their own schemas, in folders or in a Spark catalog.
 
     Files declare no keys, so ``declared`` holds the four names of every primary key column. A table
-    without a primary key is declared with a null ``column_name``.
+    without a primary key is declared with a null ``column_name``. A listed table that is not declared, or
+    does not exist, is logged and skipped.
     """
 
     resolve: Resolver
     declared: DataFrame
 
-    def profile(self, work_list: DataFrame, rules: ProfileRules) -> DataFrame:
+    def profile(self, work_list: DataFrame, rules: ProfileRules, steps: StepCounts) -> DataFrame:
         spark = work_list.sparkSession
-        tables = restrict_to_work_list(self.declared.select(*TABLE_NAMES).distinct(), work_list)
-        parts = []
+        declared = self.declared.select(*TABLE_NAMES).distinct()
+        for names in name_lines(unknown_tables(declared, work_list), qualified_name(TABLE_NAMES)):
+            log.warning("These listed tables are not among the declared ones and are skipped: %s", names)
+        tables = restrict_to_work_list(declared, work_list)
+        parts, n_tables = [], 0
         # A scan is planned from a table's name, so the names are fetched, a bounded number at a time.
         for names in batched(map(TableName._make, tables.toLocalIterator()), _TABLES_OPEN_AT_ONCE):
-            frames = resolve_all(spark, names, self.resolve)
-            parts.append(materialize(profile_tables(frames, self.declared, rules.key_suffixes)))
+            frames = resolve_existing(spark, names, self.resolve)
+            if frames:
+                parts.append(materialize(profile_tables(frames, self.declared, rules.key_suffixes)))
+            n_tables += len(frames)
+        steps.record(tables=n_tables, tables_with_counts=n_tables)
         return union_results(spark, parts, MEASURED_COLUMN)

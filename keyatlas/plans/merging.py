@@ -6,6 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyatlas.operators.checks import StepCounts
+from keyatlas.operators.frames import union_all
 from keyatlas.operators.joins import join_lookup
 from keyatlas.operators.profile import conform_profile
 from keyatlas.operators.register import missing_entries
@@ -13,16 +15,19 @@ from keyatlas.operators.upsert import (
     PROFILE_MERGE,
     MergeSpec,
     changed_rows,
+    mark_outdated,
     not_yet_merged,
     rejected_records,
     upsert_changed,
 )
-from keyatlas.schemas import BIGINT, PROFILE, struct_of
+from keyatlas.schemas import BIGINT, PROFILE, STRING, struct_of
 from keyatlas.scratch import materialize
 from keyatlas.sources.tables import StoredTable, keyed_table
 
 log = logging.getLogger(__name__)
 
+_REJECTED = struct_of(PROFILE, n_copies=BIGINT, reason=STRING)
+
 
 class ProfileStore:
     """A profile in the folder ``output``, fed with measurements that were taken elsewhere."""
@@ -30,7 +35,7 @@ class ProfileStore:
     def __init__(self, spark: SparkSession, output: str):
         self.staging = StoredTable(spark, f"{output}/profile_staging", PROFILE)
         self.profile = StoredTable(spark, f"{output}/profile", PROFILE)
-        self.rejected = StoredTable(spark, f"{output}/rejected_records", struct_of(PROFILE, n_copies=BIGINT))
+        self.rejected = StoredTable(spark, f"{output}/rejected_records", _REJECTED)
 
     def stage(self, records: DataFrame, renames: Mapping[str, str] | None = None) -> None:
         """Conform ``records`` to the profile schema and add them to whatever is staged already."""
@@ -40,13 +45,22 @@ class ProfileStore:
     def merge(self) -> DataFrame:
         """Merge all staged loads into the profile in time order, drop the staging table, return the profile.
 
-        Records that contradict each other within a load go to the table ``rejected``. After a failure the
-        profile is as it was and the records are still staged, or they are merged and never merged again.
+        Records that contradict each other within a load (``conflict``), or are older than their stored row
+        (``outdated``), go to the table ``rejected``. After a failure the profile is as it was and the records
+        are still staged, or they are merged and never merged again.
         """
         self._drop_merged()
-        staged = self.staging.read()
-        if n_rejected := self.rejected.replace(rejected_records(staged, PROFILE_MERGE)).count():
-            log.warning("Rejected %d records that conflict within their load; see %s", n_rejected, self.rejected.path)
+        staged, rejected = self.staging.read(), []
+        if self.profile.exists():
+            marked = materialize(mark_outdated(self.profile.read(), staged, PROFILE_MERGE))
+            outdated = marked.where("is_outdated").groupBy(PROFILE.names).agg(F.count("*").alias("n_copies"))
+            rejected.append(outdated.withColumn("reason", F.lit("outdated")))
+            staged = marked.where(~F.col("is_outdated")).drop("is_outdated")
+        rejected.append(rejected_records(staged, PROFILE_MERGE).withColumn("reason", F.lit("conflict")))
+        steps = StepCounts()
+        steps.written(self.rejected.replace, union_all(rejected), rejected=F.count("*"))
+        if steps["rejected"]:
+            log.warning("Rejected %d conflicting or outdated records; see %s", steps["rejected"], self.rejected.path)
         merged = upsert_changed(self.profile.read(), staged, PROFILE_MERGE)
         profile = self.profile.replace(merged, label=self.staging.last_label())
         self._drop_merged()

@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType
 from keyatlas.operators.landed import current_rows
 from keyatlas.operators.references import mark_orphan_rows
 from keyatlas.schemas import BIGINT, COLUMN_ID, INT, LANDED_ROWS, NUMBERED_COLUMN, STRING, struct_of
+from keyatlas.sources.published import PublishedTable
 from keyatlas.sources.tables import StoredTable
 
 _CHECKED_ROWS = struct_of(LANDED_ROWS, broken_column_ids=ArrayType(INT), verdict=STRING)
@@ -43,7 +44,7 @@ class PublishedLookups:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        self.table = StoredTable(spark, path, _LOOKUP_ROWS)
+        self.table = PublishedTable(spark, path, _LOOKUP_ROWS)
         self.buckets = buckets
 
     def publish(self, rows: DataFrame, key_columns: DataFrame) -> None:

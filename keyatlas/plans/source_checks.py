@@ -24,12 +24,17 @@ _CHECKS_AT_ONCE = 4
 
 @dataclass(frozen=True)
 class Check:
-    """``query`` must give ``min_rows``, but at least one, in ``database`` or else the source's default."""
+    """``query`` must give ``min_rows``, but at least one, in ``database`` or else the source's default.
+
+    The query runs as a subquery. ``prepare`` is sent before it as it stands: a WITH clause, for instance, or a
+    statement that fills a temporary table.
+    """
 
     name: str
     query: str
     min_rows: int = 1
     database: str | None = None
+    prepare: str = ""
 
 
 # Passes for any database that can be reached and shows a table.
@@ -48,7 +53,7 @@ def run_check(source: SqlSource, check: Check) -> CheckResult:
     """Run one check. No more rows are fetched than it requires."""
     min_rows = max(check.min_rows, 1)
     database = check.database or source.database
-    n_rows = source.query(check.query, database).limit(min_rows).count()
+    n_rows = source.query(check.query, database, check.prepare).limit(min_rows).count()
     return CheckResult(check.name, check.query, n_rows, database, n_rows == min_rows)
 
 

@@ -1,7 +1,7 @@
 """The whole discovery, in its several forms."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,10 +124,27 @@ def discover_lookups_restart(
 
     interrupted = Discovery(spark, output, options)
     interrupted.merge_profile(interrupted.measure(Inputs(spark, folder, source_rows=landed_by_then)), first_load_time)
-    catalog = Discovery(spark, output, options).run(inputs, load_time, check_register=False).catalog
-    # The second run has dropped the staging table. Its leftover files are deleted by the run that wrote them.
-    interrupted.staging.drop()
-    return catalog
+    return Discovery(spark, output, options).run(inputs, load_time, check_register=False).catalog
+
+
+def publish_discovery_runs(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    databases_per_run: Sequence[Sequence[str]] = (DATABASES, ("DepotOps",)),
+    load_time: datetime = LOAD_TIME,
+    days_apart: float = 7,
+) -> DataFrame:
+    """Publish successive discoveries at the same places, and return the log of every run's step counts.
+
+    Each run starts from what is stored, and replaces ``lookup_catalog`` (Parquet) and ``lookup_names`` (one text
+    file) in ``output`` with the results for its own databases. The stored profile keeps all columns ever measured.
+    """
+    output = output_folder(spark, output, "discovery")
+    for number, databases in enumerate(databases_per_run):
+        discovery = Discovery(spark, output, DiscoveryOptions(RegistryRules(tuple(databases))))
+        discovery.run_and_publish(Inputs(spark, folder), load_time + timedelta(days=number * days_apart))
+    return Discovery(spark, output).run_log.read()
 
 
 def discover_lookups_in_files(

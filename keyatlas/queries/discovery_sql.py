@@ -7,8 +7,11 @@ from keyatlas.queries.common_sql import (
     CATALOG,
     CELLS,
     FRESHLY_LABELLED,
+    IS_COMPLETE,
     MEASURES,
     NAMES,
+    POINTER,
+    TABLE,
     gaps,
     listed,
     measured,
@@ -45,6 +48,31 @@ profile AS (
 SELECT * EXCLUDE (as_of) FROM labelled
 """
 
+
+def _run_log(load_time: str, allowed: str, merged: str) -> str:
+    """Links stay within a database, so a narrower run's catalog is a part of the whole one."""
+    return rf"""
+SELECT {load_time} AS load_ts, * FROM (
+    SELECT 'selected' AS step, count(*) AS n_rows FROM entries WHERE tagged AND enabled
+    UNION ALL SELECT 'distinct', count(DISTINCT row({TABLE})) FROM entries WHERE tagged AND enabled AND {IS_COMPLETE}
+    UNION ALL SELECT 'allowed', count(*) FROM work_list WHERE {allowed}
+    UNION ALL SELECT 'tables_with_counts', count(*) FROM listed JOIN sizes USING (object_id) WHERE {allowed}
+    UNION ALL SELECT 'key_columns', count(*) FROM measured WHERE {allowed}
+    UNION ALL SELECT 'merged', count(*) FROM measured WHERE {merged}
+    UNION ALL SELECT 'stored_profile', count(*) FROM measured
+    UNION ALL SELECT 'gaps', count(*) FROM gaps WHERE {allowed}
+    UNION ALL SELECT 'catalog', count(*) FROM labelled WHERE {allowed}
+    UNION ALL SELECT 'export', count(DISTINCT regexp_replace(concat_ws('.', {POINTER}), '[\r\n]', ' ', 'g'))
+              FROM labelled WHERE is_lookup_flag AND {allowed}
+)"""
+
+
+PUBLISH_DISCOVERY_RUNS = f"""
+WITH {_catalog()}, {gaps()}
+{_run_log(_MARCH, allowed="true", merged="true")}
+UNION ALL {_run_log("TIMESTAMPTZ '2025-03-08 00:00:00+00'", allowed="database_name = 'DepotOps'", merged="false")}
+"""
+
 # Each table file's primary key, and its other key columns.
 _FILE_KEYS = {
     "region": (["r_regionkey"], []),

@@ -16,7 +16,7 @@ from keyatlas.rules import RegistryRules, ScoreRules
 from keyatlas.schemas import REGISTRY, TABLE_NAMES
 from keyatlas.scratch import materialize
 from keyatlas.sources.inputs import Inputs
-from keyatlas.sources.tables import StoredTable
+from keyatlas.sources.published import PublishedTable
 
 
 def extract_work_list(spark: SparkSession, folder: str, databases: Sequence[str] = DATABASES) -> DataFrame:
@@ -55,13 +55,21 @@ def count_rows_per_step(spark: SparkSession, folder: str, databases: Sequence[st
 
 
 def check_min_rows(
-    spark: SparkSession, folder: str, databases: Sequence[str] = DATABASES, min_rows: int = 10, strict: bool = False
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    databases: Sequence[str] = DATABASES,
+    min_rows: int = 10,
+    strict: bool = False,
 ) -> DataFrame:
-    """Check that every listed table has landed ``min_rows``. With ``strict`` a shortfall raises an error."""
+    """Check that every listed table has landed ``min_rows``.
+
+    With ``strict`` the results are stored in ``output``, and then an error names every table that falls short.
+    """
     inputs = Inputs(spark, folder)
     results = check_landed_rows(listed(inputs, databases), inputs["source_rows"], min_rows)
     if strict:
-        results = materialize(results)
+        results = PublishedTable(spark, output_folder(spark, output, "row_checks")).replace(results)
         require_passed(results)
     return results
 
@@ -102,5 +110,5 @@ def propose_registry_entries(
     proposals = materialize(
         registry.propose_entries(inputs.catalog, listed(inputs, databases), links, RegistryRules(), max_rows)
     )
-    StoredTable(spark, output_folder(spark, output, "proposed_entries"), REGISTRY).replace(proposals)
+    PublishedTable(spark, output_folder(spark, output, "proposed_entries"), REGISTRY).replace(proposals)
     return proposals

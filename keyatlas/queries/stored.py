@@ -10,6 +10,7 @@ from keyatlas.rules import LabelRules
 from keyatlas.schemas import GAPS
 from keyatlas.sources.exports import read_numbered_lines, write_sorted_lines
 from keyatlas.sources.inputs import Inputs
+from keyatlas.sources.published import PublishedTable
 from keyatlas.sources.tables import StoredTable
 
 
@@ -63,7 +64,10 @@ def report_unregistered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summarize_register_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """List each unregistered or unfilled candidate once, with how many columns wait for it, as a work queue."""
+    """List each unregistered or unfilled candidate once, with how many columns wait for it, as a work queue.
+
+    Names match in any case, and the lowest spelling is shown. A pointer that lacks a name ``is_partial``.
+    """
     inputs = Inputs(spark, folder)
     return register.gap_summary(label_lookups(inputs["stored_catalog"]), inputs["lookup_register"])
 
@@ -73,10 +77,8 @@ def gap_alert_message(spark: SparkSession, folder: str, output: str | None = Non
 
     Without gaps an all-clear is logged and there is no row. Gaps never fail the job.
     """
-    table = StoredTable(spark, output_folder(spark, output, "register_gaps"), GAPS)
-    gaps = table.replace(report_unregistered(spark, folder))
-    register.log_alert(gaps, table.path)
-    return register.alert_message(gaps)
+    table = PublishedTable(spark, output_folder(spark, output, "register_gaps"), GAPS)
+    return register.log_alert(table.replace(report_unregistered(spark, folder)))
 
 
 def export_lookup_names(spark: SparkSession, folder: str, output: str | None = None, shards: int = 1) -> DataFrame:

@@ -42,11 +42,12 @@ REPORT_UNREGISTERED = f"WITH {_LABELLED}, {gaps()} SELECT * FROM gaps"
 
 SUMMARIZE_REGISTER_GAPS = f"""
 WITH {_LABELLED},
-keys({NAMES}, n_columns, pk_lookup_score) AS (
-    SELECT {POINTER}, count(DISTINCT row({NAMES})), max(pk_lookup_score)
-    FROM labelled WHERE lookup_class = 'CANDIDATE' GROUP BY ALL
-)
-SELECT k.*, count(r.pk_name_id) - count(r.data_to_add) AS n_open_entries
+spelled AS (
+    SELECT min(struct_pack({POINTER})) AS lowest, count(DISTINCT row({NAMES})) AS n, max(pk_lookup_score) AS best
+    FROM labelled WHERE lookup_class = 'CANDIDATE' GROUP BY list_transform([{POINTER}], lambda name: lower(name))
+),
+keys({NAMES}, n_columns, pk_lookup_score) AS (SELECT lowest.*, n, best FROM spelled)
+SELECT k.*, count(r.pk_name_id) - count(r.data_to_add) AS n_open_entries, list_count([{NAMES}]) < 4 AS is_partial
 FROM keys k LEFT JOIN lookup_register r ON {registered_as("k")}
 GROUP BY ALL HAVING bool_or(r.data_to_add IS NULL)
 """

@@ -6,24 +6,24 @@ from pyspark.sql import functions as F
 from keyatlas.operators.frames import literal_frame
 from keyatlas.operators.joins import join_lookup
 from keyatlas.schemas import BIGINT, STRING, struct_of
-from keyatlas.sources.tables import StoredTable
+from keyatlas.sources.published import PublishedTable
 
 _SPLIT = ["file_path", "file_block_start"]
 _SPLIT_OFFSETS = struct_of(file_path=STRING, file_block_start=BIGINT, lines_before=BIGINT)
 
 
-def text_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, struct_of(line=STRING), "text")
+def text_table(spark: SparkSession, path: str) -> PublishedTable:
+    return PublishedTable(spark, path, struct_of(line=STRING), "text")
 
 
-def write_sorted_lines(lines: DataFrame, path: str, shards: int = 1) -> StoredTable:
+def write_sorted_lines(lines: DataFrame, path: str, shards: int = 1) -> PublishedTable:
     """Replace the export in ``path`` by the column ``line``, sorted by code point across ``shards`` files."""
     table = text_table(lines.sparkSession, path)
     table.replace(lines.repartitionByRange(shards, "line").sortWithinPartitions("line"))
     return table
 
 
-def read_numbered_lines(table: StoredTable) -> DataFrame:
+def read_numbered_lines(table: PublishedTable) -> DataFrame:
     """The lines of a text export with their place in it: ``line_number`` (from 1) and ``line``.
 
     Every file split numbers its own lines. Only one count per split is fetched to place the splits.
@@ -42,4 +42,4 @@ def read_numbered_lines(table: StoredTable) -> DataFrame:
 
 def write_json_lines(records: DataFrame, path: str) -> DataFrame:
     """Replace the export in ``path`` by one JSON object per record, and return the records as read back."""
-    return StoredTable(records.sparkSession, path, records.schema, "json").replace(records)
+    return PublishedTable(records.sparkSession, path, records.schema, "json").replace(records)

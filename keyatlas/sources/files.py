@@ -1,14 +1,20 @@
 """Finding a typed source table by its three-part name."""
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from keyatlas.functions.names import backticked
 from keyatlas.session import side_by_side
 
+log = logging.getLogger(__name__)
+
+_ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND")
+
 
 class TableName(NamedTuple):
     database: str
@@ -42,3 +48,18 @@ def catalog_resolver(spark: SparkSession) -> Resolver:
 def resolve_all(spark: SparkSession, names: Sequence[TableName], resolve: Resolver) -> dict[TableName, DataFrame]:
     """Open many tables side by side. Opening one reads no rows, but waits for its schema."""
     return dict(zip(names, side_by_side(spark, (partial(resolve, name) for name in names)), strict=True))
+
+
+def resolve_existing(spark: SparkSession, names: Sequence[TableName], resolve: Resolver) -> dict[TableName, DataFrame]:
+    """Like ``resolve_all``, but a table that is not there is logged and left out. Any other failure is raised."""
+
+    def if_present(name: TableName) -> DataFrame | None:
+        try:
+            return resolve(name)
+        except AnalysisException as error:
+            if error.getCondition() not in _ABSENT:
+                raise
+            log.warning("The listed table %s does not exist and is skipped.", ".".join(name))
+            return None
+
+    return {name: frame for name, frame in resolve_all(spark, names, if_present).items() if frame is not None}

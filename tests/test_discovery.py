@@ -2,17 +2,23 @@
 
 import json
 import logging
+import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from keyatlas.cli import main
 from keyatlas.jvm import SPARK_ERRORS
+from keyatlas.operators.checks import ShortfallError
 from keyatlas.operators.register import log_alert
 from keyatlas.plans import discovery as discovery_module
-from keyatlas.plans.discovery import Discovery, DiscoveryOptions
-from keyatlas.queries.discovery import discover_lookups_restart
+from keyatlas.plans.discovery import LOGGED_STEPS, Discovery, DiscoveryOptions
+from keyatlas.plans.measuring import TypedTables
+from keyatlas.queries.discovery import discover_lookups_restart, publish_discovery_runs
+from keyatlas.queries.registry import check_min_rows, profile_key_columns
 from keyatlas.schemas import GAPS, MEASURES, NAMED_COLUMN, PROFILE, REGISTER, REGISTER_NAMES
+from keyatlas.sources.files import folder_resolver
 from keyatlas.sources.inputs import Inputs
 from tests.odd_site import write_site
 from tests.support import assert_rows, day, failing, frame_of
@@ -71,7 +77,8 @@ def test_another_payload_column_and_no_intermediates(spark, site, tmp_path, capl
     options = DiscoveryOptions(register_payload=payload, keep_intermediates=False)
     result = Discovery(spark, tmp_path, options).run(Inputs(spark, site, lookup_register=register))
     assert (result.catalog.count(), result.gaps.count()) == (3, 0)
-    assert {file.parts[-3] for file in tmp_path.rglob("*.parquet")} == {"lookup_catalog", "register_gaps"}
+    tables = {file.relative_to(tmp_path).parts[0] for file in tmp_path.rglob("*.parquet")}
+    assert tables == {"lookup_catalog", "register_gaps"}
     assert not messages(caplog, logging.ERROR)
     assert messages(caplog, logging.INFO)[-1].startswith("LOOKUP_CANDIDATES_CHECK")
 
@@ -97,6 +104,8 @@ def test_restart_after_a_stop_and_after_a_failure(spark, tmp_path, monkeypatch):
     expected = [("Dock", day(1), day(1)), ("Trip", day(2), day(1))]
     assert_rows(second.build_catalog().select("table_name", "load_ts", "load_ts_pk"), expected)
     assert stored_tables(spark, tmp_path) == {"profile", "linked", "catalog"}
+    assert_rows(second.profile.read().select("table_name"), [("Dock",), ("Trip",), ("Gone",)])
+    assert (second.steps["merged"], second.steps["stored_profile"]) == (1, 3)
 
     monkeypatch.setattr(discovery_module, "propagate", failing)
     with pytest.raises(SPARK_ERRORS):
@@ -104,10 +113,35 @@ def test_restart_after_a_stop_and_after_a_failure(spark, tmp_path, monkeypatch):
     assert_rows(Discovery(spark, tmp_path).catalog.read().select("table_name", "load_ts", "load_ts_pk"), expected)
 
 
-def test_the_restart_job_leaves_no_staged_rows_on_storage(spark, site, tmp_path):
+def test_the_restart_job_leaves_no_staging_table(spark, site, tmp_path):
     assert discover_lookups_restart(spark, site, tmp_path, databases=["Port"]).count() == 3
     assert stored_tables(spark, tmp_path) == {"profile", "linked", "catalog"}
-    assert not list((tmp_path / "profile_staging").rglob("*.parquet"))
+    # What the stopped run staged is not the second run's to delete. It is listed for the retention job.
+    staged_folders = {str(file.parent) for file in (tmp_path / "profile_staging").rglob("*.parquet")}
+    assert staged_folders == set(Discovery(spark, tmp_path).staging.superseded())
+    assert len(staged_folders) == 1
+
+
+def test_an_older_run_does_not_roll_the_profile_back(spark, tmp_path):
+    for total_rows, number in ((900, 9), (100, 1)):
+        measured = frame_of(spark, PROFILE, [(*DOCK_KEY, 1, total_rows, 2, None)]).drop("load_ts")
+        Discovery(spark, tmp_path).merge_profile(measured, day(number))
+    assert_rows(Discovery(spark, tmp_path).profile.read(), [(*DOCK_KEY, 1, 900, 2, day(9))])
+
+
+def test_runs_are_published_for_plain_readers_and_logged(spark, site, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "keyatlas")
+    (tmp_path / "notes.txt").write_text("not ours")
+    run_log = publish_discovery_runs(spark, site, tmp_path, [["Port"], ["Nowhere"], ["Port"]], day(1), 1)
+    counts = {1: (3, 3, 3, 1, 3, 3, 3, 2, 3, 1), 2: (3, 3, 0, 0, 0, 0, 3, 0, 0, 0), 3: (3, 3, 3, 1, 3, 0, 3, 2, 3, 1)}
+    assert_rows(run_log, [(day(run), *step) for run in counts for step in zip(LOGGED_STEPS, counts[run], strict=True)])
+    assert "Step tables_with_counts: 1 rows" in messages(caplog, logging.INFO)
+
+    assert pq.read_table(tmp_path / "lookup_catalog").num_rows == 3
+    assert spark.read.parquet(str(tmp_path / "lookup_catalog")).count() == 3
+    assert_rows(spark.read.text(str(tmp_path / "lookup_names")), [("Port.dbo.Dock.DockId",)])
+    assert sorted(file.name for file in tmp_path.rglob("*.txt")) == ["data-00000.txt", "notes.txt"]
+    assert not list((tmp_path / "profile_staging").iterdir())
 
 
 def test_an_empty_measurement_is_a_warning(spark, tmp_path, caplog):
@@ -116,9 +150,36 @@ def test_an_empty_measurement_is_a_warning(spark, tmp_path, caplog):
     assert "catalog will be empty" in warning
 
 
-def test_an_overlong_alert_points_at_the_stored_gaps(spark, caplog):
-    log_alert(frame_of(spark, GAPS, [(*DOCK_KEY, None)] * 3), "some/table", max_characters=40)
-    assert messages(caplog, logging.ERROR) == ["LOOKUP_CANDIDATES_MISSING_DATA: 3 gaps, listed in some/table"]
+def test_an_alert_of_any_length_is_logged_whole(spark, caplog):
+    names = [F.lit("x" * 200)] * 3
+    gaps = spark.range(30_000).select(*names, F.col("id").cast("string"), F.lit(None)).toDF(*GAPS.names)
+    returned = log_alert(gaps)
+    (alert,) = messages(caplog, logging.ERROR)
+    assert len(alert) > 18_000_000 and alert.count(", ") == 29_999 and alert == returned.first().message
+    caplog.clear()
+
+
+def test_every_uncountable_column_and_every_shortfall_is_named(spark, tmp_path, caplog):
+    tables = {
+        "ingest_registry": [entry(f"T{n}") for n in range(450)],
+        "cat_schemas": [(1, "Port", "dbo")],
+        "cat_tables": [(n, 1, f"T{n}") for n in range(450)],
+        "cat_columns": [(n, 1, "XmlId", "xml", None) for n in range(450)],
+    }
+    site = write_site(tmp_path / "site", tables)
+    profile_key_columns(spark, site, ["Port"])
+    with pytest.raises(ShortfallError) as raised:
+        check_min_rows(spark, site, tmp_path / "checks", ["Port"], strict=True)
+    for text in (*(" ".join(messages(caplog, level)) for level in (logging.WARNING, logging.ERROR)), str(raised.value)):
+        assert sorted(map(int, re.findall(r"Port\.dbo\.T(\d+)", text))) == list(range(450))
+    assert pq.read_table(tmp_path / "checks").num_rows == 450
+
+
+def test_absent_and_undeclared_typed_tables_are_logged_and_skipped(spark, site, tmp_path, caplog):
+    source = TypedTables(folder_resolver(spark, tmp_path), frame_of(spark, NAMED_COLUMN, [DOCK_KEY]))
+    assert Discovery(spark, tmp_path).measure(Inputs(spark, site), source).isEmpty()
+    undeclared, absent = messages(caplog, logging.WARNING)
+    assert "Port.DBO.Trip" in undeclared and "Port.dbo.Dock does not exist" in absent
 
 
 def test_the_registry_can_list_typed_tables(spark, site, tmp_path):

@@ -3,6 +3,8 @@
 Small jobs leave most cores idle, so the selected cases are started together and each test awaits its own.
 """
 
+import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
@@ -26,8 +28,14 @@ ON_EMPTY_TABLES = {
     "export_lookup_names",
     "lookup_cutoff_sweep",
     "extract_lookup_tables",
+    "publish_discovery_runs",
+    "conform_lookup_copies",
+    "link_composite_keys",
 }
-WITHOUT_BROADCASTS = {"profile_key_columns", "score_lookup_catalog", "propagate_pk_info", "stream_key_profile"}
+# Every job that reads landed rows also takes the route that it takes on a cluster, but one form of the discovery.
+WITHOUT_BROADCASTS = {"score_lookup_catalog", "propagate_pk_info", "discover_lookups"} | {
+    name for name, job in JOBS.items() if re.search(r"source_rows|branch|_copies", inspect.getsource(job))
+} - {"discover_lookups_restart"}
 
 
 def pytest_generate_tests(metafunc):

@@ -5,15 +5,17 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from keyatlas.jvm import SPARK_ERRORS
 from keyatlas.schemas import BIGINT, STRING, struct_of
-from keyatlas.scratch import materialize, scratch_scope, shared_folder
+from keyatlas.scratch import materialize, materialize_step, scratch_scope, shared_folder
 from keyatlas.sources.exports import read_numbered_lines, write_json_lines, write_sorted_lines
+from keyatlas.sources.published import PublishedTable
 from keyatlas.sources.tables import StoredTable, keyed_table
-from tests.support import assert_rows, failing, frame_of, session_settings
+from tests.support import assert_rows, failing, frame_of, rows_of, session_settings
 
 SCHEMA = struct_of(id=BIGINT, name=STRING)
 
@@ -94,11 +96,34 @@ def test_a_keyed_table_shows_the_latest_row_before_and_after_compaction(spark, t
     assert_rows(table.read(), [(1, "a"), (2, None), (3, "c")])
 
 
+@pytest.mark.parametrize("partition_by", [[], ["name"]])
+def test_a_smaller_published_result_replaces_a_larger_one_for_any_reader(spark, tmp_path, rows, partition_by):
+    larger = rows((1, "a"), (2, "b"), (3, "b c"), (4, "a")).repartition(3)
+    for content in (larger, rows((5, "a"))):
+        written = PublishedTable(spark, tmp_path, SCHEMA).replace(content, partition_by=partition_by)
+    for read in (written, spark.read.parquet(str(tmp_path)), pq.read_table(tmp_path)):
+        assert rows_of(read) == [(5, "a")]
+    assert PublishedTable(spark, tmp_path, SCHEMA).replace(rows(), partition_by=partition_by).isEmpty()
+
+
+def test_a_failed_publication_changes_no_file_and_others_files_survive(spark, tmp_path, rows):
+    table = PublishedTable(spark, tmp_path, SCHEMA)
+    (tmp_path / "notes.txt").write_text("not ours")
+    assert not table.exists() and table.read().isEmpty()
+    table.replace(rows((1, "a")))
+    before = {file: file.read_bytes() for file in tmp_path.rglob("*")}
+    with pytest.raises(SPARK_ERRORS):
+        table.replace(failing(table.read()))
+    assert {file: file.read_bytes() for file in tmp_path.rglob("*")} == before
+    assert_rows(table.replace(table.read().withColumn("id", F.lit(2))), [(2, "a")])
+    assert (tmp_path / "notes.txt").read_text() == "not ours"
+
+
 def test_one_text_shard_is_sorted_by_code_point(spark, tmp_path):
     lines = ["é", "Z", "😀", "\N{FULLWIDTH TILDE}", "a.b", "a b"]
     write_sorted_lines(frame_of(spark, "line string", [("earlier",)]), tmp_path)
     table = write_sorted_lines(frame_of(spark, "line string", [(line,) for line in lines]), tmp_path)
-    (shard,) = Path(*table.folders()).glob("*.txt")
+    (shard,) = Path(table.path).rglob("*.txt")
     assert shard.read_text("utf-8").splitlines() == sorted(lines)
 
 
@@ -111,7 +136,7 @@ def test_lines_are_numbered_across_shards_and_splits(spark, tmp_path):
 
 def test_json_lines_are_real_json(tmp_path, rows):
     assert_rows(write_json_lines(rows((1, 'say "é"\n')), tmp_path), [(1, 'say "é"\n')])
-    (file,) = tmp_path.glob("*/*.json")
+    (file,) = tmp_path.rglob("*.json")
     assert json.loads(file.read_text("utf-8")) == {"id": 1, "name": 'say "é"\n'}
 
 
@@ -132,6 +157,15 @@ def test_a_scope_deletes_only_what_was_materialized_inside(spark):
     assert [file.exists() for file in (before, inside, after)] == [True, False, True]
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    scratch = Path(shared_folder(spark), "keyatlas")
+    before = set(scratch.glob("*"))
+    state = materialize(spark.range(1))
+    for _ in range(3):
+        state = materialize_step(lambda old: materialize(old).withColumn("id", F.col("id") + 1), state, spent=[state])
+    assert rows_of(state) == [(3,)] and len(set(scratch.glob("*")) - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):

@@ -86,7 +86,8 @@ def test_merging_into_a_stored_profile(spark, tmp_path, monkeypatch, caplog):
     assert_rows(ProfileStore(spark, tmp_path).profile.read(), before)
 
     assert_rows(store.merge(), [(*NAMES, 1, 6, 5, day(3))])
-    assert_rows(store.rejected.read(), [(*NAMES, 1, 7, 5, day(4), 2), (*NAMES, 1, 8, 5, day(4), 1)])
+    conflicts = [(*NAMES, 1, 7, 5, day(4), 2, "conflict"), (*NAMES, 1, 8, 5, day(4), 1, "conflict")]
+    assert_rows(store.rejected.read(), conflicts)
     assert "Rejected 2 records" in caplog.text
     assert not store.staging.exists()
 
@@ -101,3 +102,17 @@ def test_records_left_staged_after_their_merge_are_not_merged_again(spark, tmp_p
     restarted = ProfileStore(spark, tmp_path)
     restarted.stage(unnamed)
     assert restarted.merge().count() == 2
+
+
+def test_a_late_load_is_reported_and_rolls_nothing_back(spark, tmp_path):
+    def merged(*records: tuple):
+        store = ProfileStore(spark, tmp_path)
+        store.stage(frame_of(spark, INPUT_SCHEMAS["profile_loads"], records))
+        return store.merge()
+
+    new, unnamed = (*NAMES[:3], "NewId"), (*NAMES[:3], None)
+    merged((*NAMES, "0", "900", "9", day(9)), (*unnamed, "0", "900", "9", day(9)))
+    profile = merged(*((*names, "0", "100", "1", day(1)) for names in (NAMES, NAMES, new, unnamed)))
+    kept = [(*names, 0, 900, 9, day(9)) for names in (NAMES, unnamed)]
+    assert_rows(profile, kept + [(*names, 0, 100, 1, day(1)) for names in (new, unnamed)])
+    assert_rows(ProfileStore(spark, tmp_path).rejected.read(), [(*NAMES, 0, 100, 1, day(1), 2, "outdated")])
