@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from keyatlas.functions.compare import hash_fraction
 from keyatlas.operators.frames import computed_once
 
 SLICE_BYTES = 1 << 19
 _ROW_BYTES = 64
+_SPARE_ROWS = 100
 
 Compute = Callable[[pa.Array], Mapping[str, Any]]
 
@@ -77,5 +79,10 @@ def with_computed_per_task(
 
 
 def bounded_sample(frame: DataFrame, max_rows: int) -> pa.Table:
-    """At most ``max_rows`` rows, chosen and ordered by their hash, and so the same for any partitioning."""
-    return frame.orderBy(F.xxhash64(*frame.columns)).limit(max_rows).toArrow().combine_chunks()
+    """At most ``max_rows`` rows, chosen and ordered by their hash, and so the same for any partitioning.
+
+    Only about twice as many are sent to the task that picks them, however many partitions there are.
+    """
+    lot = hash_fraction(F.struct("*"))
+    likely = frame.where(lot * frame.count() < 2 * max_rows + _SPARE_ROWS)
+    return likely.orderBy(lot).limit(max_rows).toArrow().combine_chunks()

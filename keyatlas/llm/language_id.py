@@ -24,6 +24,7 @@ from keyatlas.llm.arrays import bounds_of, factorize, find_sorted, list_array, m
 from keyatlas.llm.batches import slices, valid_text, with_computed
 from keyatlas.llm.texts import TextBatch
 from keyatlas.operators.frames import union_all
+from keyatlas.operators.joins import join_lookup
 from keyatlas.scratch import materialize
 
 UNDETERMINED = "und"
@@ -202,9 +203,18 @@ def _kneser_ney_table(labelled: DataFrame, discount: float, max_grams: int) -> p
     # A context has at most one row for each of the 65,536 symbols.
     in_context = F.sum("count").over(Window.partitionBy("lang", F.shiftrightunsigned("gram", _SYMBOL_BITS)))
     grams = materialize(grams.withColumn("discounted", (F.col("count") - discount) / in_context))
+    kept = grams if grams.count() <= max_grams else _commonest(grams, max_grams)
+    return kept.select("lang", "gram", "discounted").toArrow().sort_by("gram")
+
+
+def _commonest(grams: DataFrame, n: int) -> DataFrame:
+    """The ``n`` with the greatest share of their language and order. A histogram finds the few that need sorting."""
     totals = grams.groupBy("lang", "order").agg(F.sum("count").alias("total"))
-    ranked = grams.join(totals, ["lang", "order"]).orderBy(-F.col("count") / F.col("total"), "lang", "gram")
-    return ranked.limit(max_grams).select("lang", "gram", "discounted").toArrow()
+    rarity = F.log(F.col("total") / F.col("count"))
+    rated = join_lookup(grams, totals, ["lang", "order"], spread_by=["gram"]).withColumn("step", F.floor(rarity * 10))
+    steps, counts = zip(*sorted(rated.groupBy("step").count().collect()), strict=True)
+    last_step = steps[np.searchsorted(np.cumsum(counts), n)]
+    return rated.where(F.col("step") <= last_step).orderBy(rarity, "lang", "gram").limit(n)
 
 
 def _entropy_lists(models: Sequence[CharacterModel], texts: pa.Array) -> dict[str, pa.Array]:

@@ -44,7 +44,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.
     passages = materialize(_with_passages(files).select(*_FILE, F.explode_outer("passages").alias("passage")))
     passages = passages.withColumn("key", F.unhex(F.sha2("passage", 256)))
     stating = passages.where(F.isnotnull("passage"))
-    matches = best_templates(stating.select("key", "passage").distinct(), templates).where(F.col("cosine") >= min_cosine)
+    closest = best_templates(stating.select("key", "passage").distinct(), templates)
+    matches = closest.where(F.col("cosine") >= min_cosine)
 
     matched = join_lookup(stating.drop("passage"), matches, ["key"], spread_by=_FILE)
     statement = F.struct(F.col("license") == ALL_RIGHTS_RESERVED, -F.col("cosine"), "license", "cosine", "path")
@@ -92,7 +93,8 @@ def best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
 def _term_counts(texts: DataFrame, text: str) -> DataFrame:
     plain = F.regexp_replace(F.lower(text), r"licen[sc]e[sd]?\b", "license")
     terms = texts.select("key", F.explode(F.regexp_extract_all(plain, F.lit(_TERM), 0)).alias("term"))
-    return terms.where(~F.col("term").isin(*STOP_WORDS)).groupBy("key", F.replace("term", F.lit(".0")).alias("term")).count()
+    telling = terms.where(~F.col("term").isin(*STOP_WORDS))
+    return telling.groupBy("key", F.replace("term", F.lit(".0")).alias("term")).count()
 
 
 def _is_license_file() -> Column:
@@ -104,12 +106,12 @@ def _is_telling(text: Column) -> Column:
 
 
 def _with_passages(files: DataFrame) -> DataFrame:
+    def alone_and_continued(line: Column, place: Column) -> Column:
+        return F.when(_is_telling(line), F.array(line, F.concat(line, F.lit(" "), F.get("lines", place + 1))))
+
     files = computed_once(files, "text", F.lower("text"))
     files = computed_once(files, "lines", F.when(_is_telling(F.col("text")), F.split("text", "\n")))
-    around = F.transform(
-        "lines",
-        lambda line, place: F.when(_is_telling(line), F.array(line, F.concat(line, F.lit(" "), F.get("lines", place + 1)))),
-    )
+    around = F.transform("lines", alone_and_continued)
     blocks = F.array(F.regexp_extract("text", _HEADER, 1), F.when(_is_license_file(), F.col("text")))
     passages = F.concat(F.flatten(F.array_compact(around)), F.filter(blocks, _is_telling))
     return files.withColumn("passages", F.when(F.isnotnull("lines"), F.array_compact(passages)))

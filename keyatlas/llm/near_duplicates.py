@@ -23,7 +23,7 @@ from keyatlas.llm.batches import valid_text, with_computed
 from keyatlas.llm.minhash import Similarity, connect, full_sets, sketch
 from keyatlas.operators.frames import union_all
 from keyatlas.operators.graph import connected_components
-from keyatlas.operators.joins import join_lookup
+from keyatlas.operators.joins import join_few, join_lookup
 from keyatlas.scratch import materialize
 
 BLOCK_SETS = 1000
@@ -72,12 +72,12 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """
     groups = find_near_duplicates(documents, similarity).dropna(subset="doc_id")
     affected = materialize(groups.where(~F.col("kept") | (F.col("n_rows") > 1)).select("doc_id", "kept"))
-    single = documents.join(affected.select("doc_id"), "doc_id", "anti").select(documents["*"])
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    single = join_few(rows, affected.select("doc_id"), "doc_id", "anti").select("row.*")
     if (repeated := affected.where("kept").select("doc_id")).isEmpty():
         return single
-    rows = documents.select("doc_id", F.struct("*").alias("row"))
     fullest = F.max_by("row", F.struct(F.length("row.text"), F.xxhash64(F.col("row").cast("string")))).alias("row")
-    return single.union(rows.groupBy("doc_id").agg(fullest).join(repeated, "doc_id", "semi").select("row.*"))
+    return single.union(join_few(rows, repeated, "doc_id", "semi").groupBy("doc_id").agg(fullest).select("row.*"))
 
 
 def _with_component(rows: DataFrame, links: DataFrame, name: str) -> DataFrame:
@@ -88,7 +88,7 @@ def _with_component(rows: DataFrame, links: DataFrame, name: str) -> DataFrame:
 def _link_sets(documents: DataFrame, sets: DataFrame, similarity: Similarity, block_sets: int) -> list[DataFrame]:
     """Edges ``(src, dst)`` between representatives that connect whatever all their links would connect."""
     posted = materialize(_prefixes(sets, similarity).join(sets.select("set_id", "doc_id", "n_shingles"), "set_id"))
-    texts = documents.join(materialize(posted.select("doc_id")), "doc_id", "semi")
+    texts = join_few(documents, posted.select("doc_id"), "doc_id", "semi")
     shingled = with_computed(texts, F.col("text"), partial(full_sets, similarity), "set_id long, shingles array<long>")
     shingles = materialize(shingled.select("set_id", "shingles").dropDuplicates(["set_id"]))
 

@@ -67,7 +67,8 @@ def test_unknown_records_keep_their_rows_and_can_be_declared(spark):
 
 def test_the_text_and_mask_of_a_small_chat(spark):
     chats = frame_of(spark, TURNS, [([("user", "é</s>"), ("assistant", "😀\\"), (None, None)],), ([],), (None,)])
-    chat, empty, missing = format_chats(chats.withColumn("formatted", F.lit(0))).select("formatted", "loss_spans").collect()
+    formatted = format_chats(chats.withColumn("formatted", F.lit(0)))
+    chat, empty, missing = formatted.select("formatted", "loss_spans").collect()
     assert chat == ("<|user|>\né<\\/s></s><|assistant|>\n😀\\\\</s><||>\n</s>", [(33, 36)])
     assert (empty, missing) == (("", []), (None, None))
 
@@ -80,11 +81,11 @@ def test_hostile_texts_come_back_and_forge_no_turn(spark, template):
     def text() -> str:
         return "".join(draw.choices(pieces, k=draw.randrange(7)))
 
-    chats = [[(draw.choice(["user", "assistant", text()]), text()) for _ in range(draw.randrange(6))] for _ in range(400)]
+    chats = [[(draw.choice(["user", "assistant", text()]), text()) for _ in range(n % 6)] for n in range(400)]
     chats += [chats[0], [("assistant", "long </s> " * 100_000)], PAIR * 500]
     formatted = format_chats(frame_of(spark, TURNS, [(chat,) for chat in chats]), template)
-    text_column = F.col("formatted")
-    read = formatted.select(text_column, template.read_turns(text_column), template.read_masked(text_column, F.col("loss_spans")))
+    output, spans = F.col("formatted"), F.col("loss_spans")
+    read = formatted.select(output, template.read_turns(output), template.read_masked(output, spans))
     for chat, (written, turns, masked) in zip(chats, read.collect(), strict=True):
         assert turns == chat
         assert masked == "".join(text for role, text in chat if role == "assistant")

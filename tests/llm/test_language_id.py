@@ -71,8 +71,8 @@ def test_whole_and_pruned_models_sum_to_one(spark, identifier, training):
     pruned = train_language_identifier(frame_of(spark, LABELLED, training), max_grams=300)
     assert sum(len(model.discounted.hashes) for model in pruned.models) == 300
     context = character_grams(pa.array(["tor"]))[0][2] << np.uint64(16)
-    totals = probabilities(identifier.models + pruned.models, context + np.arange(1, 2**16, dtype=np.uint64)).sum(axis=1)
-    assert totals == pytest.approx(1, abs=1e-4)
+    continuations = context + np.arange(1, 2**16, dtype=np.uint64)
+    assert probabilities(identifier.models + pruned.models, continuations).sum(axis=1) == pytest.approx(1, abs=1e-4)
 
 
 def test_new_texts_are_recognised_and_an_unknown_language_is_rejected(spark, identifier):

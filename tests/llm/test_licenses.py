@@ -31,9 +31,10 @@ def test_cosines_equal_a_plain_computation(spark):
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     cosine = sum(unit_vector(passages[0])[term] * weight for term, weight in unit_vector(templates["A"]).items())
+    odd_templates = [("D", "violet"), (None, "red"), ("E", None)]
     best = best_templates(
         frame_of(spark, "key int, passage string", list(enumerate(passages))),
-        frame_of(spark, "license string, text string", [*templates.items(), ("D", "violet"), (None, "red"), ("E", None)]),
+        frame_of(spark, "license string, text string", [*templates.items(), *odd_templates]),
     )
     assert_rows(best, [(0, "A", cosine), (1, "B", 1.0)])
 
@@ -46,7 +47,7 @@ def test_headers_notices_and_licence_files_are_recognised(spark):
     stated = [("a.py", header(text), name) for name, text in TEXTS.items()]
     stated += [("LICENSE", f"Copyright (c) 2024 Example Ltd.\n\n{text}", name) for name, text in TEXTS.items()]
     stated += [("a.c", f"// SPDX-License-Identifier: {name}\nint x;", name) for name in TITLES]
-    stated += [("a.md", f"Words.\nThis work is licensed under the {title}.\nMore.", name) for name, title in TITLES.items()]
+    stated += [("a.md", f"Hi.\nThis work is licensed under the {title}.\nBye", name) for name, title in TITLES.items()]
     stated += [
         ("long.txt", f"{ODD_TEXTS[-1]}\nReleased under the MIT Licence.", "MIT"),
         ("page.txt", "Some text.\nAll rights reserved.", ALL_RIGHTS_RESERVED),

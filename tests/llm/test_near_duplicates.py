@@ -43,7 +43,8 @@ def test_limits_chains_and_odd_texts(spark):
     on_the_limit = [numbered(1, 103, "a"), numbered(1, 83, "a"), numbered(1, 103, "b"), numbered(1, 82, "b")]
     chain = [numbered(10 * step, 10 * step + 102, "c") for step in draw.sample(range(30), 30)]
     spelled = ["TWO\twords", "words two", "É a", "é a"]
-    families = [edited(draw, text, draw.randrange(5)) for text in (words(draw, 120) for _ in range(15)) for _ in range(6)]
+    originals = (words(draw, 120) for _ in range(15))
+    families = [edited(draw, original, draw.randrange(5)) for original in originals for _ in range(6)]
     texts = on_the_limit + chain + spelled + families + ODD_TEXTS * 2 + [f"{ODD_TEXTS[-1]} and more"]
     documents = documents_of(spark, texts).withColumns({"kept": F.lit(0), "set_id": F.lit(0), "component_id": F.lit(0)})
     assert_rows(find_near_duplicates(documents, Similarity(4)), all_pairs_groups(texts, 4))
@@ -60,10 +61,10 @@ def test_crowded_lists_lose_no_link(spark, monkeypatch):
     assert second_passes
 
 
-def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
-    rows = [(5, "a b"), (3, "A  B"), (3, "A  B"), (None, "a b"), (None, "a b"), (7, None), (8, None), (9, "c"), (9, "d e")]
-    documents = frame_of(spark, "doc_id long, text string", rows).select(F.lit("own").alias("kept"), "*")
+def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark, no_broadcasts):
     expected = [(3, "A  B"), (None, "a b"), (None, "a b"), (7, None), (8, None), (9, "d e")]
+    rows = [(5, "a b"), (3, "A  B"), (9, "c"), *expected]
+    documents = frame_of(spark, "doc_id long, text string", rows).select(F.lit("own").alias("kept"), "*")
     assert_rows(drop_near_duplicates(documents), [("own", *row) for row in expected])
 
 

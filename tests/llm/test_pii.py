@@ -94,7 +94,8 @@ def test_gradients_equal_the_change_in_likelihood():
 
 def test_the_tagger_finds_held_out_spans(spark, tagger):
     rows = find_pii(example_table(spark, rows_per_sentence=6, seed=1), tagger).collect()
-    true, found = ({(n, *span[:3]) for n, row in enumerate(rows) for span in row[name]} for name in ("spans", "pii_spans"))
+    true = {(number, *span) for number, row in enumerate(rows) for span in row.spans}
+    found = {(number, *span[:3]) for number, row in enumerate(rows) for span in row.pii_spans}
     assert len(true & found) >= 0.95 * max(len(true), len(found))
 
 
@@ -124,7 +125,7 @@ def test_spans_count_code_points_to_the_end_of_a_long_text(spark, tagger):
 
 
 def test_without_usable_examples_only_the_patterns_speak(spark):
-    odd = frame_of(spark, example_table(spark, 1).schema, [(None, None), ("a b", [{"kind": None, "start": 0, "end": 1}])])
+    odd = frame_of(spark, example_table(spark, 1).schema, [(None, None), ("a b", [(None, 0, 1)])])
     for examples in (odd, odd.limit(0)):
         found = find_pii(documents_of(spark, ["My name is Ann, a@b.c"]), train_pii_tagger(examples))
         assert_rows(found.select("redacted"), [("My name is Ann, [EMAIL]",)])

@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from keyatlas.functions.compare import hash_fraction
+from keyatlas.llm.batches import bounded_sample
 from keyatlas.llm.quality_classifier import BoostedTrees, Boosting, score_quality
 from keyatlas.llm.quality_rules import IsolationForest, QualityRules, apply_quality_rules, calibrate_threshold
 from keyatlas.llm.statistics import with_statistics
@@ -42,7 +44,8 @@ def test_statistics_equal_a_plain_count(spark):
     draw = random.Random(0)
     texts = ODD_TEXTS * 2 + ["".join(draw.choices("ab é#\n\n\t ", k=draw.randrange(60))) for _ in range(300)]
     counted = with_statistics(documents_of(spark, texts).withColumns({"n_words": F.lit("old"), "_record": F.lit(1)}))
-    assert_rows(counted.select("doc_id", "_record", *BASE_COUNTS), [(n, 1, *plain_counts(t)) for n, t in enumerate(texts)])
+    expected = [(number, 1, *plain_counts(text)) for number, text in enumerate(texts)]
+    assert_rows(counted.select("doc_id", "_record", *BASE_COUNTS), expected)
 
 
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
@@ -94,7 +97,14 @@ def test_flattened_trees_learn_an_interaction_and_equal_a_plain_descent():
         return leaves[node - len(features)]
 
     trees = list(zip(model.trees.features, model.trees.thresholds, model.trees.leaves, strict=True))
-    assert model.trees.sum_of_leaves(rows[:20]) == pytest.approx([sum(descend(r, *t) for t in trees) for r in rows[:20]])
+    expected = [sum(descend(row, *tree) for tree in trees) for row in rows[:20]]
+    assert model.trees.sum_of_leaves(rows[:20]) == pytest.approx(expected)
+
+
+def test_a_sample_is_the_rows_of_lowest_hash_however_many_there_are(spark):
+    rows = spark.range(5000)
+    expected = rows_of(rows.orderBy(hash_fraction("id")).limit(100))
+    assert rows_of(bounded_sample(rows, 100)) == rows_of(bounded_sample(rows.repartition(3), 3000))[:100] == expected
 
 
 def test_odd_rows_and_missing_labels(spark):

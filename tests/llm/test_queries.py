@@ -59,7 +59,8 @@ def test_quality_verdicts(spark, folder, texts):
     rows, labels = rows_of(queries.quality_verdicts(spark, folder)), column(folder, "labels", "quality")
     assert_rows([row[:6] for row in rows], [(doc_id, *plain_counts(text)) for doc_id, text in texts.items()])
     assert not any(failed and kept for *_, failed, kept, _ in rows)
-    assert mean(kept == labels[n] for n, *_, failed, kept, _ in rows if n in labels and held_out(n) and not failed) > 0.93
+    judged = [(n, kept) for n, *_, failed, kept, _ in rows if n in labels and held_out(n) and not failed]
+    assert mean(kept == labels[n] for n, kept in judged) > 0.93
 
 
 @pytest.mark.parametrize(
@@ -72,8 +73,9 @@ def test_quality_verdicts(spark, folder, texts):
 )
 def test_held_out_labels_are_predicted_and_never_read(spark, folder, tmp_path, job, table, label, predicted, spoiled):
     labels, result = column(folder, table, label), job(spark, folder).toArrow()
-    assert all(flag == held_out(n) and 0 <= score <= 1 for n, flag, score in rows_of(result, "doc_id", "held_out", "score"))
-    assert mean(guess == labels[n] for n, guess in rows_of(result, "doc_id", predicted) if held_out(n) and n in labels) > 0.95
+    rows = rows_of(result, "doc_id", "held_out", "score", predicted)
+    assert all(flag == held_out(n) and 0 <= score <= 1 for n, flag, score, _ in rows)
+    assert mean(guess == labels[n] for n, flag, _, guess in rows if flag and n in labels) > 0.95
 
     for name in ("documents", "labels"):
         rows = pq.read_table(f"{folder}/{name}.parquet")

@@ -89,7 +89,8 @@ def test_odd_records(spark):
     block = http(PAGE)
     truncated = record(block, f"WARC-Block-Digest: {digest(block)}")[:-4]
     others = [None, b"", b"\xff\r\n\r\n", record(b"GET /", kind="request")]
-    rows = rows_of(derive(spark, *others, truncated, record(block), record(block)), "record_id", "refers_to", "digest_ok")
+    derived = derive(spark, *others, truncated, record(block), record(block))
+    rows = rows_of(derived, "record_id", "refers_to", "digest_ok")
     assert [row[2] for row in rows] == [False, False, True, True, True, True]
     assert rows[2:4] == rows[4:] and len({row[0] for row in rows}) == 4 and len({row[1] for row in rows}) == 2
     assert derive(spark).isEmpty()
