@@ -59,8 +59,8 @@ class ProfileStore:
         rejected.append(rejected_records(staged, PROFILE_MERGE).withColumn("reason", F.lit("conflict")))
         steps = StepCounts()
         steps.written(self.rejected.replace, union_all(rejected), rejected=F.count("*"))
-        if steps["rejected"]:
-            log.warning("Rejected %d conflicting or outdated records; see %s", steps["rejected"], self.rejected.path)
+        if n_rejected := steps["rejected"]:
+            log.warning("Rejected %d records that conflict or are outdated; see %s", n_rejected, self.rejected.path)
         merged = upsert_changed(self.profile.read(), staged, PROFILE_MERGE)
         profile = self.profile.replace(merged, label=self.staging.last_label())
         self._drop_merged()

@@ -107,7 +107,7 @@ def test_restart_after_a_stop_and_after_a_failure(spark, tmp_path, monkeypatch):
     assert_rows(second.profile.read().select("table_name"), [("Dock",), ("Trip",), ("Gone",)])
     assert (second.steps["merged"], second.steps["stored_profile"]) == (1, 3)
 
-    monkeypatch.setattr(discovery_module, "propagate", failing)
+    monkeypatch.setattr(discovery_module, "propagate", lambda scored, **_: failing(scored))
     with pytest.raises(SPARK_ERRORS):
         Discovery(spark, tmp_path).build_catalog()
     assert_rows(Discovery(spark, tmp_path).catalog.read().select("table_name", "load_ts", "load_ts_pk"), expected)

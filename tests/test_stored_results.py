@@ -1,14 +1,14 @@
 """Jobs that are run again on what they stored before, and the layout of what they publish."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from keyatlas.operators.checks import ShortfallError
 from keyatlas.plans.publishing import PublishedLookups, Quarantine
 from keyatlas.plans.refresh import GrowthSketches, refresh_counts
-from keyatlas.queries import registry, stored
+from keyatlas.queries import registry, stored, values
 from keyatlas.schemas import LANDED_ROWS, NUMBERED_COLUMN, REGISTRY
-from keyatlas.sources.tables import StoredTable
 from tests.support import LINKS, assert_rows, day, final_plan, frame_of, rows_of
 
 
@@ -67,7 +67,7 @@ def test_classifying_a_stored_catalog_again_changes_nothing(spark, odd_folder, t
 
 def test_proposed_entries_are_written_in_the_registry_schema(spark, odd_folder, tmp_path):
     proposals = registry.propose_registry_entries(spark, odd_folder, tmp_path)
-    written = StoredTable(spark, tmp_path).read()
+    written = spark.read.parquet(str(tmp_path))
     assert written.schema == REGISTRY
     assert_rows(written, rows_of(proposals, *REGISTRY.names))
 
@@ -75,3 +75,12 @@ def test_proposed_entries_are_written_in_the_registry_schema(spark, odd_folder,
 def test_a_strict_row_gate_names_the_tables(spark, odd_folder):
     with pytest.raises(ShortfallError, match=r"DepotOps\..+ \(\d rows\)"):
         registry.check_min_rows(spark, odd_folder, strict=True)
+
+
+def test_a_rerun_leaves_one_copy_of_the_lookups_and_one_export(spark, odd_folder, tmp_path):
+    for _ in range(2):
+        n_rows = values.extract_lookup_tables(spark, odd_folder, tmp_path / "lookups").count()
+        n_lines = stored.export_lookup_names(spark, odd_folder, tmp_path / "names").count()
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == n_rows > 0
+    (export,) = tmp_path.rglob("*.txt")
+    assert len(export.read_text("utf-8").splitlines()) == n_lines > 0

@@ -118,7 +118,8 @@ def test_links_against_declarations_bridges_and_the_order_of_keys(spark, site):
     assert_rows(catalog.check_links_against_declared(spark, folder), declared + undeclared)
     assert_rows(catalog.find_bridge_tables(spark, folder), [(4, [2, 1])])
     in_order = map(".".join, rows_of(steps.catalog_primary_keys(spark, folder), "table_name", "column_name"))
-    assert " ".join(in_order) == "Dock.DockId Dock_Lane.DockId Dock_Lane.LaneId Lane.LaneId Trip.No berth.DockId berth.No"
+    expected = "Dock.DockId Dock_Lane.DockId Dock_Lane.LaneId Lane.LaneId Trip.No berth.DockId berth.No"
+    assert list(in_order) == expected.split()
 
 
 def test_candidate_keys_are_minimal_and_filled(spark, site):
@@ -163,7 +164,7 @@ def test_a_class_changes_by_size_or_by_other_columns_alone(spark, site):
     site.load(1, DockType_TypeId=(1, 5, 5), Lane_LaneId=(1, 5, 5))
     site.load(2, DockType_TypeId=(1, 20_000, 20_000), Lane_LaneId=(1, 6, 6))
     site.load(3, **{f"T{number}_TYPEID": (0, 20_000, 20_000) for number in range(4)})
-    changes = loads.lookup_class_changes(spark, site.written()).select("table_name", "load_ts", "old_class", "new_class")
+    changes = loads.lookup_class_changes(spark, site.written()).drop("database_name", "schema_name", "column_name")
     assert_rows(changes, [("DockType", day(2), "STRONG", "OTHER"), ("DockType", day(3), "OTHER", "CANDIDATE")])
 
 
