@@ -83,6 +83,6 @@ def bounded_sample(frame: DataFrame, max_rows: int) -> pa.Table:
 
     Only about twice as many are sent to the task that picks them, however many partitions there are.
     """
-    lot = hash_fraction(F.struct("*"))
+    lot = hash_fraction(F.struct(*frame.columns))
     likely = frame.where(lot * frame.count() < 2 * max_rows + _SPARE_ROWS)
     return likely.orderBy(lot).limit(max_rows).toArrow().combine_chunks()
