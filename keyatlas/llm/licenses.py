@@ -14,7 +14,7 @@ from keyatlas.operators.frames import computed_once
 from keyatlas.operators.joins import join_lookup
 from keyatlas.scratch import materialize
 
-LICENSE_FILE = r"(?i)^(un)?(licen[sc]e|copying)([-_][\w.-]*|\.(md|txt|rst|lesser))?$"
+LICENSE_FILE = r"(?i)^(un)?(licen[sc]e|copying)([-_][\w-]*(\.\d+)*)?(\.(md|txt|rst|lesser))?$"
 TELLING_WORDS = ("licen", "copyright", "rights reserved", "public domain", "permission", "redistribut")
 # Words that introduce a licence without saying which.
 STOP_WORDS = (

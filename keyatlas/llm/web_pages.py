@@ -21,6 +21,7 @@ _MARKUP = re.compile(
 )
 _HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)|'([^']*)|(\S+))""", re.IGNORECASE)
 _META_CHARSET = re.compile(rb"""<meta[^<>]+charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]{1,15})[^\n]*\n")
 
 
@@ -68,9 +69,14 @@ def read_html(page: str) -> tuple[str, str | None, list[str]]:
         if tag.lstrip("/") in BLOCK_TAGS:
             parts.append("\n")
         if tag == "title":
-            titles.append(" ".join(html.unescape(text).split()))
+            titles.append(" ".join(_unescape(text).split()))
         elif tag == "a" and (href := _HREF.search(attributes)):
             links.append(href[href.lastindex].replace("&amp;", "&"))
         parts.append(text)
-    lines = (" ".join(line.split()) for line in html.unescape("".join(parts)).split("\n"))
+    lines = (" ".join(line.split()) for line in _unescape("".join(parts)).split("\n"))
     return "\n".join(filter(None, lines)), titles[0] if titles else None, links
+
+
+def _unescape(text: str) -> str:
+    """A number of thousands of digits would make ``html.unescape`` fail. It names no character."""
+    return html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))

@@ -69,6 +69,7 @@ def test_the_nearest_licence_file_decides(spark, request, broadcasts):
         ("r", "src/deep/er/a.py", None): ("MIT", "LICENSE", "inherited"),
         ("r", "src/own.py", "# SPDX-License-Identifier: MPL-2.0"): ("MPL-2.0", "src/own.py", "own"),
         ("r", "src/beside_own.py", "x"): ("MIT", "LICENSE", "inherited"),
+        ("r", "src/license_check.py", "x"): ("MIT", "LICENSE", "inherited"),
         ("r", "vendor/COPYING", TEXTS["ISC"]): ("ISC", "vendor/COPYING", "own"),
         ("r", "./vendor//lib/b.py", "x"): ("ISC", "vendor/COPYING", "inherited"),
         ("r", "vendor2/c.py", "x"): ("MIT", "LICENSE", "inherited"),

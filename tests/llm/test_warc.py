@@ -116,8 +116,9 @@ def test_archives_are_read_and_written(spark, tmp_path):
         ('1 < 2 <b title="a>b">bo</b>ld&nbsp;&lt;p&gt;\n  x<br/>y', "1 < 2 bold <p> x\ny"),
         ("seen<!-- never closed", "seen"),
         ("<a " * 100_000, ""),
+        (f"&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
     ],
-    ids=["hidden", "inline", "unclosed", "hostile"],
+    ids=["hidden", "inline", "unclosed", "hostile", "overlong"],
 )
 def test_visible_text(page, text):
     assert read_html(page)[0] == text
