@@ -20,6 +20,7 @@ from keyatlas.schemas import NAMED_COLUMN
 from keyatlas.session import build_session
 from keyatlas.sources.files import catalog_resolver, folder_resolver
 from keyatlas.sources.inputs import Inputs
+from keyatlas.sources.published import PublishedTable
 from keyatlas.sources.sql import JdbcSource
 from keyatlas.sources.tables import StoredTable
 
@@ -138,9 +139,9 @@ def _run(options: argparse.Namespace) -> None:
     if "output" in inspect.signature(job).parameters:
         settings["output"] = f"{options.output}/tables"
     spark = build_session()
-    result = StoredTable(spark, f"{options.output}/result")
+    result = PublishedTable(spark, f"{options.output}/result")
     result.replace(job(spark, options.input, **settings)).show()
-    print(f"Stored in {result.folders()[0]}")
+    print(f"Stored in {result.path}")
 
 
 def _describe_jobs(options: argparse.Namespace) -> None:

@@ -78,7 +78,7 @@ def repeat_rows(frame: DataFrame, times: str) -> DataFrame:
 
 
 def name_lines(frame: DataFrame, name: Column) -> Iterator[str]:
-    """Every row's name, sorted, in lines of bounded length for a log. They are fetched one partition at a time."""
-    names = frame.select(name.alias("name")).orderBy("name").toLocalIterator()
+    """Every row's name, in lines of bounded length for a log. They are fetched one sorted partition at a time."""
+    names = frame.select(name.alias("name")).sortWithinPartitions("name").toLocalIterator()
     for line in batched(names, _NAMES_PER_LINE):
         yield ", ".join(row["name"] for row in line)

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from keyatlas.jvm import input_bytes
 from keyatlas.operators.frames import union_all
 from keyatlas.scratch import materialize
 
 MAX_TIMES_PER_WINDOW = 10_000
+# Files of this size fit one task whatever they hold, so their times need not be counted.
+SMALL_FILES_BYTES = 8 << 20
 
 
 def _in_stretches(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -41,6 +44,8 @@ class Timelines:
 
     @classmethod
     def of(cls, frame: DataFrame, time: str) -> Self:
+        if input_bytes(frame) < SMALL_FILES_BYTES and frame.inputFiles():
+            return cls(time, False)
         return cls(time, frame.agg(F.approx_count_distinct(time)).first()[0] > MAX_TIMES_PER_WINDOW)
 
     def over(

@@ -48,7 +48,7 @@ def rows_disagree(names: Iterable[str]) -> Column:
     )
 
 
-def _per_key_and_load(source: DataFrame, spec: MergeSpec) -> DataFrame:
+def per_key_and_load(source: DataFrame, spec: MergeSpec) -> DataFrame:
     """One row per complete key and load. ``in_conflict`` says that its rows differ in a compared value."""
     return (
         source.where(all_present(spec.keys))
@@ -57,14 +57,18 @@ def _per_key_and_load(source: DataFrame, spec: MergeSpec) -> DataFrame:
     )
 
 
-def accepted_records(source: DataFrame, spec: MergeSpec) -> DataFrame:
-    """One row per complete key and load. Repeats count once; a key whose rows disagree is left out of the load."""
-    return _per_key_and_load(source, spec).where(~F.col("in_conflict")).select(spec.source_columns)
+def accepted_records(source: DataFrame, spec: MergeSpec, reduced: DataFrame | None = None) -> DataFrame:
+    """One row per complete key and load. Repeats count once; a key whose rows disagree is left out of the load.
+
+    Here and below, ``reduced`` is the source's ``per_key_and_load``, for a caller that has computed it already.
+    """
+    reduced = per_key_and_load(source, spec) if reduced is None else reduced
+    return reduced.where(~F.col("in_conflict")).select(spec.source_columns)
 
 
-def rejected_records(source: DataFrame, spec: MergeSpec) -> DataFrame:
+def rejected_records(source: DataFrame, spec: MergeSpec, reduced: DataFrame) -> DataFrame:
     """The different rows of the keys that ``accepted_records`` leaves out of a load, each with ``n_copies``."""
-    conflicts = _per_key_and_load(source, spec).where("in_conflict").select(*spec.keys, spec.time)
+    conflicts = reduced.where("in_conflict").select(*spec.keys, spec.time)
     rejected = join_lookup(source, conflicts, conflicts.columns, "semi")
     return rejected.groupBy(spec.source_columns).agg(F.count("*").alias("n_copies"))
 
@@ -113,9 +117,9 @@ def _stored(target: DataFrame, spec: MergeSpec) -> DataFrame:
     return target.select(*spec.source_columns, n_changes.alias("n_changes"), F.lit(True).alias("is_stored"))
 
 
-def _latest(stored: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
+def _latest(stored: DataFrame, source: DataFrame, spec: MergeSpec, reduced: DataFrame | None = None) -> DataFrame:
     """For each complete key the row of its last change, with all its ``n_changes``."""
-    accepted = accepted_records(source, spec)
+    accepted = accepted_records(source, spec, reduced)
     if Timelines.of(source, spec.time).are_long:
         accepted = _summed_up(accepted, spec)
     in_order = Window.partitionBy(*spec.keys).orderBy(F.desc_nulls_last("is_stored"), spec.time)
@@ -128,11 +132,11 @@ def _latest(stored: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
     )
 
 
-def merge_marked(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
+def merge_marked(target: DataFrame, source: DataFrame, spec: MergeSpec, reduced: DataFrame | None = None) -> DataFrame:
     """All rows of the merged table. ``is_stored`` is true on the unchanged rows of ``target``, and else null."""
     stored, inserted = _stored(target, spec), source.select(*spec.source_columns, F.lit(1).alias("n_changes"))
     without_key = union_all([stored, inserted]).where(~all_present(spec.keys))
-    merged = union_all([_latest(stored, source, spec), without_key])
+    merged = union_all([_latest(stored, source, spec, reduced), without_key])
     return merged.withColumn(spec.counter, F.col("n_changes") - 1) if spec.counter else merged
 
 
@@ -142,13 +146,15 @@ def current_profile(records: DataFrame) -> DataFrame:
     return _latest(nothing, records, PROFILE_MERGE).select(PROFILE_MERGE.source_columns)
 
 
-def upsert_changed(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
+def upsert_changed(
+    target: DataFrame, source: DataFrame, spec: MergeSpec, reduced: DataFrame | None = None
+) -> DataFrame:
     """The whole of ``target`` after merging the loads in ``source``.
 
     An unchanged row keeps its old time, and keys that a load lacks stay. A key with a null part matches
     nothing, as in SQL's MERGE, so such rows are always inserted.
     """
-    return merge_marked(target, source, spec).select(spec.target_columns)
+    return merge_marked(target, source, spec, reduced).select(spec.target_columns)
 
 
 def changed_rows(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:

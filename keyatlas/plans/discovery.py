@@ -87,6 +87,7 @@ class Discovery:
         self.gaps = PublishedTable(spark, f"{output}/register_gaps", GAPS)
         self.export = text_table(spark, f"{output}/lookup_names")
         self.run_log = keyed_table(spark, f"{output}/run_log", RUN_LOG, ["load_ts", "step"])
+        self._all_are_listed = False
 
     def run(
         self,
@@ -132,7 +133,8 @@ class Discovery:
         staged = self.steps.written(self.staging.replace, stamp_load_time(measured, load_time), key_columns=n_rows)
         if not self.steps["key_columns"]:
             log.warning("The registry lists no table that has a key column, so the catalog will be empty.")
-        if not self.profile.exists():
+        self._all_are_listed = not self.profile.exists()
+        if self._all_are_listed:
             self.steps.written(self.profile.replace, staged, merged=n_rows, stored_profile=n_rows)
             return
         stored = self.profile.read()
@@ -146,8 +148,10 @@ class Discovery:
     def build_catalog(self) -> DataFrame:
         """Link, score and label the stored profile of the columns last measured, replace the catalog, and clean up."""
         options = self.options
-        measured = self.staging if self.staging.exists() else self.linked
-        listed = materialize(self.profile.read().join(measured.read(), list(COLUMN_NAMES), "semi"))
+        listed = self.profile.read()
+        if not self._all_are_listed:
+            measured = self.staging if self.staging.exists() else self.linked
+            listed = materialize(listed.join(measured.read(), list(COLUMN_NAMES), "semi"))
         linked = self.linked.replace(link_profile(listed, options.normalize))
         self.staging.drop()
         scored = score_profile(linked, options.scores)

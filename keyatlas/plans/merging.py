@@ -17,6 +17,7 @@ from keyatlas.operators.upsert import (
     changed_rows,
     mark_outdated,
     not_yet_merged,
+    per_key_and_load,
     rejected_records,
     upsert_changed,
 )
@@ -56,12 +57,13 @@ class ProfileStore:
             outdated = marked.where("is_outdated").groupBy(PROFILE.names).agg(F.count("*").alias("n_copies"))
             rejected.append(outdated.withColumn("reason", F.lit("outdated")))
             staged = marked.where(~F.col("is_outdated")).drop("is_outdated")
-        rejected.append(rejected_records(staged, PROFILE_MERGE).withColumn("reason", F.lit("conflict")))
+        reduced = materialize(per_key_and_load(staged, PROFILE_MERGE))
+        rejected.append(rejected_records(staged, PROFILE_MERGE, reduced).withColumn("reason", F.lit("conflict")))
         steps = StepCounts()
         steps.written(self.rejected.replace, union_all(rejected), rejected=F.count("*"))
         if n_rejected := steps["rejected"]:
             log.warning("Rejected %d records that conflict or are outdated; see %s", n_rejected, self.rejected.path)
-        merged = upsert_changed(self.profile.read(), staged, PROFILE_MERGE)
+        merged = upsert_changed(self.profile.read(), staged, PROFILE_MERGE, reduced)
         profile = self.profile.replace(merged, label=self.staging.last_label())
         self._drop_merged()
         return profile

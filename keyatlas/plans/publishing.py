@@ -8,7 +8,6 @@ from keyatlas.operators.landed import current_rows
 from keyatlas.operators.references import mark_orphan_rows
 from keyatlas.schemas import BIGINT, COLUMN_ID, INT, LANDED_ROWS, NUMBERED_COLUMN, STRING, struct_of
 from keyatlas.sources.published import PublishedTable
-from keyatlas.sources.tables import StoredTable
 
 _CHECKED_ROWS = struct_of(LANDED_ROWS, broken_column_ids=ArrayType(INT), verdict=STRING)
 _LOOKUP_ROWS = struct_of(NUMBERED_COLUMN, key_value=STRING, row_id=BIGINT, cells=ArrayType(STRING), bucket=INT)
@@ -17,12 +16,11 @@ _LOOKUP_ROWS = struct_of(NUMBERED_COLUMN, key_value=STRING, row_id=BIGINT, cells
 class Quarantine:
     """Landed rows in ``path``, split by whether all their references resolve.
 
-    The two sides are the partitions of one write, so they always come from the same run and together
-    hold every row exactly once.
+    The two sides are the partitions of one write, so together they hold every row exactly once.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, _CHECKED_ROWS)
+        self.table = PublishedTable(spark, path, _CHECKED_ROWS)
 
     def split(self, rows: DataFrame, links: DataFrame) -> None:
         verdict = F.when(F.isnull("broken_column_ids"), "clean").otherwise("quarantined")

@@ -13,7 +13,7 @@ from keyatlas.rules import ScoreRules
 from keyatlas.schemas import LINKED_PROFILE, SCORED_CATALOG
 from keyatlas.scratch import materialize
 from keyatlas.sources.inputs import Inputs
-from keyatlas.sources.tables import StoredTable
+from keyatlas.sources.published import PublishedTable
 
 
 def stage_profile_records(
@@ -48,7 +48,7 @@ def link_keys(spark: SparkSession, folder: str, output: str | None = None) -> Da
     The columns ending in ``_pk`` repeat that key's own row. A key refers to itself, and a column without a
     same-named key in its database keeps nulls there.
     """
-    table = StoredTable(spark, output_folder(spark, output, "linked_profile"), LINKED_PROFILE)
+    table = PublishedTable(spark, output_folder(spark, output, "linked_profile"), LINKED_PROFILE)
     return table.replace(linked_loads(Inputs(spark, folder)))
 
 
@@ -60,7 +60,7 @@ def score_lookup_catalog(
     The ``pk_lookup_score`` rises for a small table, many referring columns, a telling name such as "Status",
     and referrers that use most of its values. ``rules`` holds the limits, words and weights.
     """
-    table = StoredTable(spark, output_folder(spark, output, "lookup_catalog"), SCORED_CATALOG)
+    table = PublishedTable(spark, output_folder(spark, output, "lookup_catalog"), SCORED_CATALOG)
     return table.replace(score_profile(materialize(linked_loads(Inputs(spark, folder))), rules))
 
 

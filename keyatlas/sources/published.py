@@ -4,6 +4,7 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from keyatlas.jvm import HadoopPath
 from keyatlas.operators.frames import empty_frame
+from keyatlas.session import side_by_side
 
 _EXTENSIONS = {"parquet": "parquet", "json": "json", "text": "txt"}
 
@@ -55,8 +57,7 @@ class PublishedTable:
                 rows.drop(*partition_by).limit(0).write.save(f"{incoming}/none", self.file_format)
                 (no_rows,) = self._numbered(f"{incoming}/none").values()
                 sources |= {name: no_rows.copy_to(f"{incoming}/spare/{name}") for name in unneeded}
-            for name, source in sources.items():
-                source.move_to(f"{self.path}/{name}")
+            side_by_side(self.spark, (partial(file.move_to, f"{self.path}/{name}") for name, file in sources.items()))
         finally:
             HadoopPath(self.spark, incoming).delete()
         return self._read(rows.schema)

@@ -8,6 +8,7 @@ from keyatlas.cli import main
 from keyatlas.plans.source_checks import Check
 from keyatlas.queries.index import JOBS, SettingError, parse_settings
 from keyatlas.rules import LabelRules
+from keyatlas.sources.tables import StoredTable
 from tests.support import day, rows_of
 
 
@@ -15,12 +16,16 @@ def test_a_job_runs_with_a_setting_and_other_tools_find_its_result(spark, odd_fo
     for database in ("DepotOps", "Sandbox"):
         folders = [f"--input={odd_folder}", f"--output={tmp_path}"]
         assert main(["run", "extract_work_list", *folders, "--set", f'databases=["{database}"]']) == 0
-        assert f"Stored in {tmp_path}/result/" in capsys.readouterr().out
+        assert f"Stored in {tmp_path}/result" in capsys.readouterr().out
+        assert set(rows_of(spark.read.parquet(f"{tmp_path}/result"), "database_name")) == {(database,)}
 
-    for flags, database in (([], "Sandbox"), (["--superseded"], "DepotOps")):
-        assert main(["folders", f"{tmp_path}/result", *flags]) == 0
-        stored = spark.read.parquet(*capsys.readouterr().out.splitlines())
-        assert set(rows_of(stored, "database_name")) == {(database,)}
+
+def test_the_current_and_superseded_folders_of_a_stored_table_are_listed(spark, tmp_path, capsys):
+    for number in (1, 2):
+        StoredTable(spark, tmp_path).replace(spark.range(number, number + 1))
+    for flags, number in (([], 2), (["--superseded"], 1)):
+        assert main(["folders", str(tmp_path), *flags]) == 0
+        assert rows_of(spark.read.parquet(*capsys.readouterr().out.splitlines())) == [(number,)]
 
 
 def test_jobs_are_listed_and_described(capsys):

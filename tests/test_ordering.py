@@ -43,4 +43,5 @@ def test_row_numbers_run_on_across_stretches(many_stretches, rows):
 def test_jobs_give_the_same_rows_for_long_timelines(spark, odd_folder, many_stretches, monkeypatch, name):
     expected = rows_of(JOBS[name](spark, odd_folder))
     monkeypatch.setattr(ordering, "MAX_TIMES_PER_WINDOW", 0)
+    monkeypatch.setattr(ordering, "SMALL_FILES_BYTES", 0)
     assert_rows(JOBS[name](spark, odd_folder), expected)
