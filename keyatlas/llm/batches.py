@@ -16,6 +16,8 @@ from keyatlas.functions.compare import hash_fraction
 from keyatlas.operators.frames import computed_once
 
 SLICE_BYTES = 1 << 19
+# By default a batch may have 64 MB, of which a task holds several copies outside the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2_000_000
 _ROW_BYTES = 64
 _SPARE_ROWS = 100
 
@@ -32,6 +34,14 @@ def slices(rows: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield rows.slice(start, size)
 
 
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """Make the frame's session send small batches to Python, unless it has chosen their size itself."""
+    settings = frame.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return frame
+
+
 def valid_text(column: str) -> Column:
     """The text, with null as empty and bytes that are not UTF-8 as replacement characters."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
@@ -74,8 +84,9 @@ def with_computed_per_task(
                 for part in slices(batch, slice_bytes):
                     columns = compute(part)
                     yield pa.StructArray.from_arrays([pa.array(columns[f.name], f.type) for f in fields], fields=fields)
+        pa.default_memory_pool().release_unused()
 
-    return with_fields(frame, F.arrow_udf(compute_columns, result_type)(source))
+    return with_fields(in_small_batches(frame), F.arrow_udf(compute_columns, result_type)(source))
 
 
 def bounded_sample(frame: DataFrame, max_rows: int) -> pa.Table:

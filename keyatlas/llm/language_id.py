@@ -9,6 +9,7 @@ with 16 bits per character and the last character lowest, so that a mask gives i
 """
 
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyatlas.llm.arrays import bounds_of, factorize, find_sorted, list_array, mix, row_sums
-from keyatlas.llm.batches import slices, valid_text, with_computed
+from keyatlas.llm.batches import in_small_batches, slices, valid_text, with_computed
 from keyatlas.llm.texts import TextBatch
 from keyatlas.operators.frames import union_all
 from keyatlas.operators.joins import join_lookup
@@ -36,6 +37,7 @@ _SPACE = ord(" ")
 _ALL_SPACES = sum(_SPACE << _SYMBOL_BITS * place for place in range(ORDER))
 # Characters beyond 16 bits share the 2,048 codes of the surrogates, which no text uses.
 _FIRST_SURROGATE, _SURROGATES = 0xD800, 0x800
+_MAX_HELD_GRAMS = 1_000_000
 _STEPS_PER_BIT = 100
 # Texts of other languages are judged by the tenth of them that a model finds most familiar.
 _FOREIGN_QUANTILE = 0.1
@@ -181,19 +183,29 @@ def _symbol(character: str) -> int:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for language in pc.unique(batch["lang"]):
-            texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            tallies = [pc.value_counts(character_grams(part)[0].view(np.int64)) for part in slices(texts)]
-            grams, counts = (part.to_numpy() for part in pa.concat_arrays(tallies).flatten())
+    """Count slice by slice, and add the counts up whenever a bounded number of them has gathered."""
+    tallies: dict[str, list[pa.Array]] = defaultdict(list)
+
+    def totals() -> Iterator[pa.RecordBatch]:
+        while tallies:
+            language, parts = tallies.popitem()
+            grams, counts = (part.to_numpy() for part in pa.concat_arrays(parts).flatten())
             grams, places = factorize(grams)
             counts = np.bincount(places, counts).astype(np.int64)
             yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts})
 
+    for batch in batches:
+        for language in pc.unique(batch["lang"]).to_pylist():
+            texts = batch["text"].filter(pc.equal(batch["lang"], language))
+            tallies[language] += (pc.value_counts(character_grams(part)[0].view(np.int64)) for part in slices(texts))
+        if sum(len(part) for parts in tallies.values() for part in parts) > _MAX_HELD_GRAMS:
+            yield from totals()
+    yield from totals()
+
 
 def _kneser_ney_table(labelled: DataFrame, discount: float, max_grams: int) -> pa.Table:
     """``lang``, ``gram`` and ``discounted``. A shorter n-gram counts the different characters seen before it."""
-    counted = labelled.mapInArrow(_count_grams, "lang string, gram long, count long")
+    counted = in_small_batches(labelled).mapInArrow(_count_grams, "lang string, gram long, count long")
     levels = {ORDER: materialize(counted.groupBy("lang", "gram").agg(F.sum("count").alias("count")))}
     for order in range(ORDER - 1, 0, -1):
         suffix = F.col("gram").bitwiseAND(_SUFFIX_MASKS[order]).alias("gram")
