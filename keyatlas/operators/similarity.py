@@ -1,7 +1,7 @@
 """Finding for each column the column with the most similar set of values, without comparing all pairs."""
 
 import random
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,11 @@ _PARTNER_ID = ("partner_object_id", "partner_column_id")
 _MIN_HASHES = 64
 # Number of bands by their length. Short bands find a lone partner of middling similarity; long bands
 # single out the best in a crowd of similar columns.
-_BANDS = {2: 8, 3: 8, 5: 8, 8: 8, 12: 8, 17: 8, 24: 6, 32: 3, 48: 1}
+_BANDS = {2: 8, 3: 8, 5: 8, 8: 8, 12: 4, 20: 3, 40: 1}
+# A column is in a crowd if it shares a band of this length with more columns than this. It then gets many more
+# bands, unless its partner is so close already that no other could be much better.
+_CROWD_BAND_LENGTH, _CROWD_SIZE, _CLOSE_ENOUGH = 8, 8, 0.9
+_CROWD_BANDS = {14: 64, 17: 128, 21: 64}
 # A column is summed up by its lowest hashes: exactly up to this many values, with a standard error of 0.016 beyond.
 _SKETCH_SIZE = 1000
 
@@ -70,17 +74,23 @@ def _similarity(first: Column, second: Column) -> Column:
     return n_shared / (n_in_range(first) + n_in_range(second) - n_shared)
 
 
-def _buckets() -> Column:
-    """One bucket per band. Columns of similarity s share that of a band of length r with a chance of s^r."""
+def _members(signatures: DataFrame, band_counts: Mapping[int, int]) -> DataFrame:
+    """Each column in one ``bucket`` per band. At similarity s two share it with a chance of s^``band_length``."""
     choose = random.Random(0).sample
-    bands = [choose(range(_MIN_HASHES), length) for length, count in _BANDS.items() for _ in range(count)]
-    hashed = (f"xxhash64({', '.join(f'signature[{i}]' for i in band)})" for band in bands)
-    return F.expr(f"array({', '.join(hashed)})")
+    bands = [choose(range(_MIN_HASHES), length) for length, count in band_counts.items() for _ in range(count)]
+    banded = signatures.withColumn("band", F.explode(F.from_json(F.lit(str(bands)), "array<array<int>>")))
+    bucket = F.xxhash64(F.transform("band", lambda i: F.col("signature")[i]))
+    return banded.select(*COLUMN_ID, bucket.alias("bucket"), F.size("band").alias("band_length"))
 
 
-def _candidate_pairs(signatures: DataFrame) -> DataFrame:
-    """Each column paired with two delegates of each of its buckets, so pairs grow linearly with the columns."""
-    members = signatures.select(*COLUMN_ID, F.explode(_buckets()).alias("bucket"))
+def _in_crowds(members: DataFrame) -> DataFrame:
+    members = members.where(F.col("band_length") >= _CROWD_BAND_LENGTH)
+    crowds = members.groupBy("bucket").count().where(F.col("count") > _CROWD_SIZE)
+    return join_lookup(members, crowds, ["bucket"], "semi", spread_by=COLUMN_ID).select(*COLUMN_ID).distinct()
+
+
+def _candidate_pairs(askers: DataFrame, members: DataFrame) -> DataFrame:
+    """Each of ``askers`` with two delegates of each of its buckets, so pairs grow linearly with the columns."""
     # The table decides the high bits of the lot, so the delegates are from two tables if the bucket has two.
     lot = F.shiftleft(F.xxhash64("bucket", "object_id"), 16) + F.pmod(F.hash("bucket", "column_id"), 2**16)
 
@@ -93,21 +103,15 @@ def _candidate_pairs(signatures: DataFrame) -> DataFrame:
         .where("delegates[0].partner_object_id != delegates[1].partner_object_id")
     )
     return (
-        join_lookup(members, delegates, ["bucket"], spread_by=COLUMN_ID)
+        join_lookup(askers, delegates, ["bucket"], spread_by=COLUMN_ID)
         .select(*COLUMN_ID, F.inline("delegates"))
         .where("object_id != partner_object_id")
         .distinct()
     )
 
 
-def nearest_columns(rows: DataFrame, columns: DataFrame, min_values: int, min_similarity: float = 0.5) -> DataFrame:
-    """For each column a partner in another table whose Jaccard ``similarity`` is at or near the highest.
-
-    Columns with fewer than ``min_values`` values, or no partner that reaches ``min_similarity``, get no row.
-    """
-    sketches = materialize(_sketches(rows, columns, min_values))
-    pairs = materialize(_candidate_pairs(materialize(_signatures(sketches))))
-    pairs = join_lookup(pairs, sketches, COLUMN_ID, spread_by=_PARTNER_ID)
+def _best_partners(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    pairs = join_lookup(materialize(pairs), sketches, COLUMN_ID, spread_by=_PARTNER_ID)
     pairs = join_lookup(pairs, sketches.toDF(*_PARTNER_ID, "partner_sketch"), _PARTNER_ID, spread_by=COLUMN_ID)
     both_ways = F.stack(F.lit(2), *COLUMN_ID, *_PARTNER_ID, *_PARTNER_ID, *COLUMN_ID).alias(*COLUMN_ID, *_PARTNER_ID)
     return (
@@ -115,6 +119,23 @@ def nearest_columns(rows: DataFrame, columns: DataFrame, min_values: int, min_si
         .select(both_ways, "similarity")
         .groupBy(*COLUMN_ID)
         .agg(F.max(F.struct("similarity", *_PARTNER_ID)).alias("best"))
-        .select(*COLUMN_ID, *(f"best.{name}" for name in (*_PARTNER_ID, "similarity")))
-        .where(F.col("similarity") >= min_similarity)
     )
+
+
+def nearest_columns(rows: DataFrame, columns: DataFrame, min_values: int, min_similarity: float = 0.5) -> DataFrame:
+    """For each column a partner in another table whose Jaccard ``similarity`` is at or near the highest.
+
+    Columns with fewer than ``min_values`` values, or no partner that reaches ``min_similarity``, get no row.
+    """
+    sketches = materialize(_sketches(rows, columns, min_values))
+    signatures = materialize(_signatures(sketches))
+    members = _members(signatures, _BANDS)
+    best = materialize(_best_partners(_candidate_pairs(members, members), sketches))
+
+    crowded = materialize(signatures.join(_in_crowds(members), list(COLUMN_ID), "semi"))
+    unsettled = crowded.join(best.where(F.col("best.similarity") >= _CLOSE_ENOUGH), list(COLUMN_ID), "anti")
+    if not unsettled.isEmpty():
+        pairs = _candidate_pairs(_members(unsettled, _CROWD_BANDS), _members(crowded, _CROWD_BANDS))
+        best = best.union(_best_partners(pairs, sketches)).groupBy(*COLUMN_ID).agg(F.max("best").alias("best"))
+    partners = best.select(*COLUMN_ID, *(f"best.{name}" for name in (*_PARTNER_ID, "similarity")))
+    return partners.where(F.col("similarity") >= min_similarity)
