@@ -20,10 +20,12 @@ from keyatlas.scratch import materialize, materialize_step
 _PAIR = [*COLUMN_ID, "dependent_column_id"]
 _WITNESS_GROWTH = 8
 _MAX_WITNESS_SHARE = 0.5
-_SET = ["object_id", "column_ids"]
+_SET = ["object_id", "set_id"]
 _PARENT = ["object_id", "parent"]
 # Finding the rows that collide in a parent set costs about as much as testing this many sets on all rows.
 _SETS_PER_PARENT = 3
+# With this many possible values per row, about one row in so many collides.
+_PARENT_CAPACITY_PER_ROW = 4
 
 
 def _witness_rates(stats: DataFrame, density: int) -> DataFrame:
@@ -50,46 +52,48 @@ def _growing_witnesses(rows: DataFrame, stats: DataFrame) -> Iterator[DataFrame]
     density = _WITNESS_GROWTH
     while density <= _MAX_WITNESS_SHARE * most_rows**0.5:
         rated = join_lookup(rows, _witness_rates(stats, density), ["object_id"], spread_by=["row_id"])
-        yield materialize(rated.where(_is_witness()).drop("rate"))
+        yield rated.where(_is_witness()).drop("rate")
         density *= _WITNESS_GROWTH
 
 
-def _projection(column_ids: str, size: int) -> Column:
-    """A row's values in a set of columns, together with the set."""
-    return F.struct("object_id", column_ids, *(cell(F.col(column_ids)[i]) for i in range(size)))
+def _hash_of(seed: int, column_ids: str, size: int) -> Column:
+    """A hash of a row's values in a set of columns, and of that set."""
+    return F.xxhash64(F.lit(seed), "object_id", column_ids, *(cell(F.col(column_ids)[i]) for i in range(size)))
 
 
 def _repeating_sets(tested: DataFrame, size: int) -> DataFrame:
-    """The sets in which two of their rows agree. Only 128 bits of the values are shuffled."""
-    groups = tested.groupBy(*_SET, *digest_words(_projection("column_ids", size), 2))
+    """The ``set_id`` of each set in which two of its rows agree. Only numbers are shuffled: 128 bits of the values."""
+    groups = tested.groupBy("object_id", "set_id", *(_hash_of(word, "column_ids", size) for word in range(2)))
     return groups.count().where(F.col("count") > 1).select(_SET).distinct()
 
 
 def _unique_sets(sets: DataFrame, size: int, rows: DataFrame) -> DataFrame:
     """Those of ``sets``, each of ``size`` columns, in which no two of ``rows`` agree."""
-    tested = join_lookup(rows, sets.select(_SET), ["object_id"], spread_by=["row_id"])
+    tested = join_lookup(rows, sets.select(*_SET, "column_ids"), ["object_id"], spread_by=["row_id"])
     return sets.join(_repeating_sets(tested, size), _SET, "anti")
 
 
 def _unique_by_parent(sets: DataFrame, size: int, rows: DataFrame) -> DataFrame:
     """``_unique_sets``, testing each set only on the rows that collide in its ``parent``: no others can agree in it."""
     hashed = join_lookup(rows, sets.select(_PARENT).distinct(), ["object_id"], spread_by=["row_id"]).select(
-        "row_id", "parent", F.xxhash64(_projection("parent", size - 1)).alias("hash")
+        "row_id", "parent", _hash_of(0, "parent", size - 1).alias("hash")
     )
     shared = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     colliding = join_lookup(hashed, shared, ["hash"], "semi", spread_by=["row_id"])
     parents = colliding.groupBy("row_id").agg(F.collect_list("parent").alias("parents"))
     carried = materialize(rows.join(parents, "row_id")).withColumn("parent", F.explode("parents"))
-    tested = join_lookup(carried, sets.select(*_PARENT, "column_ids"), _PARENT, spread_by=["row_id"])
+    tested = join_lookup(carried, sets.select(*_PARENT, "set_id", "column_ids"), _PARENT, spread_by=["row_id"])
     return sets.join(_repeating_sets(tested, size), _SET, "anti")
 
 
 def _extend_sets(non_keys: DataFrame, size: int, columns: DataFrame) -> DataFrame:
     """The sets of ``size`` columns all of whose subsets with one column less are in ``non_keys``.
 
-    A set's ``parent`` is the set without its last column, if that has room for all rows and so may have few collide.
+    A set's ``parent`` is the set without its ``weakest`` column, if that is roomy enough for few rows to collide.
     """
-    further = columns.select("object_id", F.col("column_ids")[0].alias("added"), F.col("capacity").alias("factor"))
+    further = columns.select("object_id", "weakest.column_id", "capacity", "weakest")
+    further = further.toDF("object_id", "added", "factor", "offered")
+    is_roomy = F.col("capacity") / F.col("weakest.n_distinct") >= _PARENT_CAPACITY_PER_ROW * F.col("n_rows")
     extended = (
         join_lookup(non_keys, further, ["object_id"], spread_by=["column_ids"])
         .where(F.col("added") > F.array_max("column_ids"))
@@ -98,21 +102,35 @@ def _extend_sets(non_keys: DataFrame, size: int, columns: DataFrame) -> DataFram
             F.array_append("column_ids", F.col("added")).alias("column_ids"),
             "n_rows",
             (F.col("capacity") * F.col("factor")).alias("capacity"),
-            F.when(F.col("capacity") >= F.col("n_rows"), F.col("column_ids")).alias("parent"),
+            F.least("weakest", "offered").alias("weakest"),
         )
+        .withColumn("parent", F.when(is_roomy, F.array_remove("column_ids", F.col("weakest.column_id"))))
     )
     subsets = non_keys.select("object_id", F.col("column_ids").alias("subset"))
     for left_out in range(size - 1) if size > 2 else ():
         extended = extended.withColumn("subset", F.array_remove("column_ids", F.col("column_ids")[left_out]))
         extended = extended.join(subsets, ["object_id", "subset"], "semi").drop("subset")
-    return extended
+    return extended.withColumn("set_id", F.xxhash64("column_ids"))
+
+
+def _verify(sets: DataFrame, size: int, trials: list[DataFrame]) -> DataFrame:
+    """The unique ones of ``sets``: by their parent where several share one, else on ``trials`` that end in all rows."""
+    found = []
+    parents = sets.dropna(subset="parent").groupBy(_PARENT).count().where(F.col("count") > _SETS_PER_PARENT)
+    if size > 2 and not parents.isEmpty():
+        siblings = materialize(sets.join(parents, _PARENT, "semi"))
+        found.append(materialize_step(_unique_by_parent, siblings, size, trials[-1], spent=[siblings]))
+        sets = materialize(sets.join(parents, _PARENT, "anti"))
+    for trial in trials:
+        sets = materialize_step(_unique_sets, sets, size, trial, spent=[sets])
+    return union_all([*found, sets])
 
 
 def _different_rows(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """The rows of the tables of ``columns`` without redeliveries, told apart by digest, and with short values."""
     per_table = columns.groupBy("object_id").agg(F.collect_list("column_id").alias("wanted"))
     short_cells = F.transform(F.sequence(F.lit(1), F.array_max("wanted")), short_cell)
-    joined = join_tables(rows.withColumn("digest", row_digest("cells")), per_table, F.col("wanted"))
+    joined = join_tables(rows, per_table, F.col("wanted"), digest=row_digest("cells"))
     by_content = joined.groupBy("object_id", "digest", short_cells.alias("cells"))
     return by_content.agg(F.min("row_id").alias("row_id")).drop("digest")
 
@@ -134,23 +152,20 @@ def candidate_keys(catalog: CatalogViews, rows: DataFrame, max_columns: int) ->
             F.array("column_id").alias("column_ids"),
             "n_rows",
             F.col("n_distinct").cast("double").alias("capacity"),
+            F.struct("n_distinct", "column_id").alias("weakest"),
         )
     )
     has_room = F.col("capacity") >= F.col("n_rows")
     keys = [columns.where(has_room)]
     non_keys = repeating = columns.where(~has_room)
-    trials = [*_growing_witnesses(rows, repeating), rows]
+    first_trial, *trials = [*_growing_witnesses(rows, repeating), rows]
     for size in range(2, max_columns + 1):
         sets = materialize(_extend_sets(non_keys, size, repeating))
         if sets.isEmpty():
             break
-        hopeful = sets.where(has_room)
-        parents = hopeful.dropna(subset="parent").groupBy(_PARENT).count().where(F.col("count") > _SETS_PER_PARENT)
-        unique = hopeful.join(parents, _PARENT, "anti")
-        for trial in trials:
-            unique = materialize_step(_unique_sets, unique, size, trial, spent=[unique])
-        if size > 2 and not (siblings := materialize(hopeful.join(parents, _PARENT, "semi"))).isEmpty():
-            unique = unique.unionByName(materialize_step(_unique_by_parent, siblings, size, rows, spent=[siblings]))
+        unique = materialize_step(_unique_sets, sets.where(has_room), size, first_trial)
+        if trials and not unique.isEmpty():
+            unique = _verify(unique, size, trials)
         keys.append(unique)
         non_keys = sets.join(unique, _SET, "anti")
     column_ids = F.array_join(F.col("column_ids").cast("array<string>"), ",")

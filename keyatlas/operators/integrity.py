@@ -61,7 +61,7 @@ def primary_key_violations(catalog: CatalogViews, rows: DataFrame) -> DataFrame:
     )
     parts = F.transform("key_columns", short_cell)
     key = F.when(F.forall(parts, lambda part: part.isNotNull()), parts)
-    keyed = join_tables(rows.withColumn("digest", row_digest("cells")), declared, F.col("key_columns"))
+    keyed = join_tables(rows, declared, F.col("key_columns"), digest=row_digest("cells"))
     per_key = (
         keyed.select("object_id", key.alias("key"), "digest")
         .groupBy("object_id", "key")

@@ -70,19 +70,22 @@ def reduce_values(
     return salted_join(reduced, columns, list(COLUMN_ID), "inner", ["row_id"] if "row_id" in reduced.columns else ())
 
 
-def join_tables(rows: DataFrame, per_table: DataFrame, column_ids: Column, shorten: bool = True) -> DataFrame:
+def join_tables(
+    rows: DataFrame, per_table: DataFrame, column_ids: Column, shorten: bool = True, **of_whole_row: Column
+) -> DataFrame:
     """Add its table's row of ``per_table`` to each landed row, for steps that look at several cells together.
 
     Only the cells of ``column_ids``, an array over ``per_table``, may be read afterwards: if the rows have to be
-    shuffled, the others are left behind. With ``shorten`` they must be read by ``short_cell``.
+    shuffled, the others are left behind. With ``shorten`` they must be read by ``short_cell``. The columns
+    ``of_whole_row`` are computed before that.
     """
     per_table, fits = check_size(per_table)
     if fits:
-        return rows.join(F.broadcast(per_table), "object_id").withColumn("_is_short", F.lit(False))
+        return rows.join(F.broadcast(per_table), "object_id").withColumns({**of_whole_row, "_is_short": F.lit(False)})
     form = short_form if shorten else lambda value: value
     thinned = F.transform("cells", lambda value, place: F.when(_passes_filter(place + 1), form(value)))
     columns = per_table.select("object_id", F.explode(column_ids).alias("column_id"))
-    rows = _with_filter(rows, columns).withColumn("cells", thinned).drop("_filter")
+    rows = _with_filter(rows, columns).withColumns({**of_whole_row, "cells": thinned}).drop("_filter")
     return salted_join(rows, per_table, ["object_id"], "inner", ["row_id"]).withColumn("_is_short", F.lit(shorten))
 
 

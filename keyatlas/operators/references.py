@@ -189,7 +189,7 @@ def link_cardinality(
         .otherwise("unknown")
     )
     return (
-        join_tables(rows.withColumn("digest", row_digest("cells")), per_table, needed)
+        join_tables(rows, per_table, needed, digest=row_digest("cells"))
         .withColumn("identity", identity)
         .select("*", F.inline("links"))
         .groupBy(*COLUMN_ID, "target_object_id", "identity")
