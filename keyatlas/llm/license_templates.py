@@ -102,6 +102,7 @@ TEXTS = {
     "BSD-3-Clause": BSD.format(third_clause=BSD_THIRD_CLAUSE),
     "Apache-2.0": APACHE_NOTICE,
     "MPL-2.0": MOZILLA_NOTICE,
+    "CC0-1.0": "CC0 1.0 Universal",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     ALL_RIGHTS_RESERVED: "Copyright. All rights reserved.",
     **{key: GNU_NOTICE.format(name=name, version=version) for key, (name, version) in GNU_LICENSES.items()},

@@ -5,7 +5,7 @@ with the line after it, and the whole text of a licence file. The same header re
 different passage is scored once. Vectors are rows of passage, term and weight; a dot product is a join on the term.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyatlas.llm.batches import valid_text
@@ -15,16 +15,21 @@ from keyatlas.operators.joins import join_lookup
 from keyatlas.scratch import materialize
 
 LICENSE_FILE = r"(?i)^(un)?(licen[sc]e|copying)([-_][\w-]*(\.\d+)*)?(\.(md|txt|rst|lesser))?$"
-TELLING_WORDS = ("licen", "copyright", "rights reserved", "public domain", "permission", "redistribut")
-# Words that introduce a licence without saying which.
+TELLING_WORDS = ("licen", "copyright", "rights reserved", "public domain", "permission", "redistribut", "cc0")
+# Words that introduce or date a licence without saying which.
 STOP_WORDS = (
     "a", "an", "and", "are", "available", "c", "code", "content", "distributed", "file", "identifier", "is", "of",
     "project", "released", "spdx", "terms", "the", "this", "under", "work",
+    "january", "february", "march", "april", "may", "june",
+    "july", "august", "september", "october", "november", "december",
 )
 
 _HEADER = r"\A\s*+(/\*(?s:.*?)\*/|<!--(?s:.*?)-->|(?:[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++)"
 # Words and version numbers. Years and other long numbers are no terms.
 _TERM = r"\p{L}[\p{L}\d]*+|(?<![\d.])\d(?:\.\d)?(?!\d)"
+# The "v" of "v2.0", "v. 2.0" and "GPLv3".
+_VERSION_MARK = r"(?:\b|(?<=gpl))v\.? ?(?=\d)"
+_VERSION_IN_IDENTIFIER = r"-(\d\.\d)\b"
 _FILE = ["file_id", "repo", "path"]
 
 
@@ -69,6 +74,9 @@ def best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
 
     A term weighs (1 + ln count) * (1 + ln((1 + templates) / (1 + templates with the term))), so a passage's result
     does not depend on the rest of the corpus. A passage without any term of a template has no row.
+
+    Versions of a licence differ in hardly more than their number. So a template that states the version in its
+    identifier, as the 3 of ``GPL-3.0``, is only compared with passages that state it too.
     """
     templates = templates.select("license", "text").dropna().distinct()
     n_templates = templates.count()
@@ -83,15 +91,27 @@ def best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
         return vectors.select("key", "norm", F.inline("entries")).select("key", "term", F.col("weight") / F.col("norm"))
 
     asked = unit_vectors(_term_counts(passages, "passage")).toDF("key", "term", "weight")
-    offered = materialize(unit_vectors(wanted).toDF("template", "term", "template_weight"))
+    offered = materialize(_with_version_marks(unit_vectors(wanted).toDF("template", "term", "template_weight")))
     products = join_lookup(asked, offered, ["term"], spread_by=["key"]).groupBy("key", "template")
-    cosines = products.agg(F.round(F.sum(F.col("weight") * F.col("template_weight")), 9).alias("cosine"))
+    cosines = products.agg(
+        F.round(F.sum(F.col("weight") * F.col("template_weight")), 9).alias("cosine"),
+        F.bool_or("settles_version").alias("version_fits"),
+    ).where("version_fits")
     best = cosines.groupBy("key").agg(F.min(F.struct(-F.col("cosine"), "template.license", "cosine")).alias("best"))
     return best.select("key", "best.license", "best.cosine")
 
 
+def _with_version_marks(vectors: DataFrame) -> DataFrame:
+    """Mark the term that is a template's version, or all its terms if none is."""
+    version = F.replace(F.regexp_extract("template.license", _VERSION_IN_IDENTIFIER, 1), F.lit(".0"))
+    is_version = F.col("term") == version
+    states_version = F.bool_or(is_version).over(Window.partitionBy("template"))
+    return vectors.withColumn("settles_version", is_version | ~states_version)
+
+
 def _term_counts(texts: DataFrame, text: str) -> DataFrame:
     plain = F.regexp_replace(F.lower(text), r"licen[sc]e[sd]?\b", "license")
+    plain = F.regexp_replace(plain, _VERSION_MARK, " version ")
     terms = texts.select("key", F.explode(F.regexp_extract_all(plain, F.lit(_TERM), 0)).alias("term"))
     telling = terms.where(~F.col("term").isin(*STOP_WORDS))
     return telling.groupBy("key", F.replace("term", F.lit(".0")).alias("term")).count()

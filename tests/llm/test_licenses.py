@@ -58,6 +58,23 @@ def test_headers_notices_and_licence_files_are_recognised(spark):
     assert_rows(scanned(spark, files).select("file_id", "license"), [(n, row[2]) for n, row in enumerate(stated)])
 
 
+def test_the_stated_version_decides_and_none_is_guessed(spark):
+    mention = "\n\nSee the\nGNU General Public License\nand the\nGNU Lesser General Public License."
+    stated = {
+        f"GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007{mention}": "GPL-3.0",
+        f"GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991{mention}": "GPL-2.0",
+        f"GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999{mention}": "LGPL-2.1",
+        f"GNU GENERAL PUBLIC LICENSE\nVersion 1, February 1989{mention}": None,
+        "MOZILLA PUBLIC LICENSE\nVersion 1.1": None,
+        "Creative Commons Attribution 3.0 License": None,
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n": "CC0-1.0",
+        "Licensed under GPLv3.": "GPL-3.0",
+        "Apache License v2.0": "Apache-2.0",
+    }
+    files = [(number, str(number), "COPYING", text) for number, text in enumerate(stated)]
+    assert_rows(scanned(spark, files).select("file_id", "license"), enumerate(stated.values()))
+
+
 @pytest.mark.parametrize("broadcasts", [True, False])
 def test_the_nearest_licence_file_decides(spark, request, broadcasts):
     if not broadcasts:
