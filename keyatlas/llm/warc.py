@@ -3,9 +3,9 @@
 A ``record`` column holds the bytes of one record: version line, named fields, a blank line and the block.
 """
 
-import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -19,13 +19,19 @@ BLANK_LINE = LINE_END * 2
 
 _BASE32_DIGITS, _BASE32_ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*([0-9]{1,10})[ \t]*\r?$")
+# Some servers end their lines with a bare line feed, which browsers accept.
+_ANY_LINE_END = r"\r?\n"
+_HEAD = r"(?s)\A.*?\n\r?\n"
+_GZIP_START, _GZIP_FRAMING = b"\x1f\x8b\x08", zlib.MAX_WBITS | 16
+_INFLATE_BYTES = 1 << 13
 _BATCH_BYTES = 8 << 20
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The ``file`` and bytes of each ``record`` in plain or gzipped archives. One task holds one packed file.
 
-    Bytes between records are skipped, and a record that a plain file cuts off is returned as far as it goes.
+    Bytes between records are skipped, and a record that is cut off is returned as far as it goes. Packed data that
+    is damaged or cut off gives a row with a null record, and reading goes on at the next gzip member.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(_split_files, "file string, record binary")
@@ -37,21 +43,69 @@ def write_warc(records: DataFrame, path: str, record: str = "record") -> None:
     lines.write.text(path, compression="gzip", lineSep=BLANK_LINE)
 
 
+class _Unpacked(io.RawIOBase):
+    """The bytes in the gzip members from ``start`` on. They end early at a ``member`` that is damaged or cut off."""
+
+    def __init__(self, content: bytes, start: int):
+        self._content = content
+        self.member = self._position = start
+        self._inflater = zlib.decompressobj(_GZIP_FRAMING)
+
+    @property
+    def is_whole(self) -> bool:
+        return self._inflater.eof
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data and (packed := self._content[self._position : self._position + _INFLATE_BYTES]):
+            if self._inflater.eof:
+                if padding := len(packed) - len(packed.lstrip(b"\0")):
+                    self._position += padding
+                    continue
+                self.member, self._inflater = self._position, zlib.decompressobj(_GZIP_FRAMING)
+            try:
+                data = self._inflater.decompress(packed, len(buffer))
+                self._position += len(packed) - len(self._inflater.unused_data or self._inflater.unconsumed_tail)
+            except zlib.error:
+                self._position = len(self._content)
+        buffer[: len(data)] = data
+        return len(data)
+
+
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(file: pa.Scalar, records: list[bytes | None]) -> pa.RecordBatch:
+        return pa.record_batch({"file": pa.repeat(file, len(records)), "record": pa.array(records, pa.binary())})
+
     for batch in batches:
         for file, content in zip(*batch.columns, strict=True):
             records, size = [], 0
-            for record in _split_records(content.as_py()):
+            for record in _read_archive(content.as_py()):
                 records.append(record)
-                if (size := size + len(record)) > _BATCH_BYTES:
-                    yield pa.record_batch({"file": pa.repeat(file, len(records)), "record": records})
+                if (size := size + len(record or b"")) > _BATCH_BYTES:
+                    yield rows(file, records)
                     records, size = [], 0
             if records:
-                yield pa.record_batch({"file": pa.repeat(file, len(records)), "record": records})
+                yield rows(file, records)
+
+
+def _read_archive(content: bytes) -> Iterator[bytes | None]:
+    if not content.startswith(_GZIP_START):
+        yield from _split_records(io.BytesIO(content))
+        return
+    start = 0
+    while start >= 0:
+        unpacked = _Unpacked(content, start)
+        yield from _split_records(io.BufferedReader(unpacked))
+        if unpacked.is_whole:
+            return
+        yield None
+        start = content.find(_GZIP_START, unpacked.member + 1)
 
 
-def _split_records(content: bytes) -> Iterator[bytes]:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+def _split_records(stream: io.BufferedIOBase) -> Iterator[bytes]:
     for line in stream:
         if line.startswith(b"WARC/"):
             lines = [line]
@@ -67,17 +121,17 @@ def split_message(frame: DataFrame, message: Column, head: str, body: str) -> Da
     Without a blank line both are null.
     """
     frame = with_fields(frame, F.struct(message.alias(body)))
-    # In Latin-1 every byte is one character, so this position counts bytes.
-    place = F.nullif(F.instr(F.decode(body, "ISO-8859-1"), BLANK_LINE), F.lit(0))
-    frame = with_fields(frame, F.struct(place.alias(head)))
-    text = F.make_valid_utf8(F.substr(body, F.lit(1), F.col(head) - 1).cast("string"))
-    unfolded = F.regexp_replace(text, rf"{LINE_END}[ \t]+", " ")
-    return with_fields(frame, F.struct(unfolded.alias(head), F.substr(body, F.col(head) + len(BLANK_LINE)).alias(body)))
+    # In Latin-1 every byte is one character, so this length counts bytes.
+    frame = with_fields(frame, F.struct(F.length(F.regexp_extract(F.decode(body, "ISO-8859-1"), _HEAD, 0)).alias(head)))
+    size = F.nullif(F.col(head), F.lit(0))
+    text = F.btrim(F.make_valid_utf8(F.substr(body, F.lit(1), size).cast("string")), F.lit(LINE_END))
+    unfolded = F.regexp_replace(text, rf"{_ANY_LINE_END}[ \t]+", " ")
+    return with_fields(frame, F.struct(unfolded.alias(head), F.substr(body, size + 1).alias(body)))
 
 
 def named_fields(head: Column | str) -> Column:
     """The ``name`` and ``value`` of each line after the first, in order and with repeats."""
-    lines = F.filter(F.split(head, LINE_END), lambda line, place: (place > 0) & line.contains(":"))
+    lines = F.filter(F.split(head, _ANY_LINE_END), lambda line, place: (place > 0) & line.contains(":"))
     return F.transform(
         lines,
         lambda line: F.struct(

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import uuid
 
 import pytest
@@ -73,6 +74,7 @@ def test_bodies_in_many_encodings(spark):
         http(b"Gr\xfc\xdfe", "content-type: TEXT/HTML; charset=ISO-8859-1"): "Grüße",
         http(b"<meta charset='koi8-r'>\xc4\xc1"): "да",
         http(b"<b>as is\r\n\r\n\xff", "Content-Type: text/plain"): "<b>as is\r\n\r\n�",
+        b"HTTP/1.0 200 OK\nContent-Type: text/plain;\n charset=latin-1\n\n<\xe9>\r\n\r\nend": "<é>\r\n\r\nend",
         http(b""): "",
         http(b"<p>word " * 200_000): "\n".join(["word"] * 200_000),
         http(b"\x89PNG", "Content-Type: image/png"): None,
@@ -109,6 +111,23 @@ def test_archives_are_read_and_written(spark, tmp_path):
     assert_rows(read_warc(spark, str(tmp_path / "out")).select("record"), rows_of(derived, "record"))
 
 
+def test_damaged_archives_lose_only_their_damaged_records(spark, tmp_path):
+    first, last = record(http(random.Random(0).randbytes(50_000))), record(http(b"last " * 50_000))
+    start, middle, end = (gzip.compress(one, mtime=0) for one in (first, record(http(PAGE)), last))
+    # The first three archives are corrupted on purpose.
+    archives = {
+        "broken": (start + middle[:10] + b"\xff" * 20 + end, [first, None, last]),
+        "cut": (start + end[:-3], [first, last, None]),
+        "stub": (start[:5], [None]),
+        "padded": (start + bytes(20_000) + end + bytes(9), [first, last]),
+        "split": (gzip.compress(first[:999]) + gzip.compress(first[999:]), [first]),
+    }
+    for name, (content, _) in archives.items():
+        (tmp_path / name).write_bytes(content)
+    records = read_warc(spark, str(tmp_path)).select(F.substring_index("file", "/", -1), "record")
+    assert_rows(records, [(name, one) for name, (_, expected) in archives.items() for one in expected])
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
