@@ -20,12 +20,14 @@ from keyatlas.llm.arrays import bounds_of, find_sorted, owners, ranges, window_h
 from keyatlas.llm.batches import valid_text, with_computed
 from keyatlas.llm.texts import TextBatch, is_word_byte
 from keyatlas.operators.frames import union_all
-from keyatlas.scratch import materialize
+from keyatlas.scratch import materialize, materialize_step
 
 BLOCK_BYTES = 8 << 20
 # A seed in more items than this, such as a stock phrase, is not looked up where the others suffice.
 _COMMON_SEED_ITEMS = 16
 _FILTER_BITS = 22
+# Chinese and Japanese are written without spaces: their punctuation marks, or else one ideograph.
+_UNSPACED = r"[\x{3000}-\x{3004}\x{3008}-\x{3020}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]|(\p{Han})"
 _MATCHES = """matches array<struct<
     item_id long, coverage double, tiles array<struct<item_start int, text_start int, length int>>
 >>"""
@@ -76,8 +78,8 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, min_tile: int) -> list[tupl
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the lower-cased runs of letters and digits of all texts, and each text's bounds."""
-    batch = TextBatch.of(pc.utf8_lower(texts))
+    """The hashes of all texts' ideographs and lower-cased runs of other letters and digits, and each text's bounds."""
+    batch = TextBatch.of(pc.replace_substring_regex(pc.utf8_lower(texts), _UNSPACED, r" \1 "))
     tokens = batch.pieces(is_word_byte(batch.data))
     return batch.hashes(tokens), tokens.bounds
 
@@ -163,6 +165,14 @@ def _leading_bits(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
 
 
+def _seed_indexes(benchmark: DataFrame, tiling: Tiling, block_bytes: int) -> Iterator[SeedIndex]:
+    """The different items in one or more blocks, each fetched only when it is asked for."""
+    items = materialize(benchmark.select(F.col("item_id").cast("long"), valid_text("text").alias("text")).distinct())
+    n_blocks = items.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0] // block_bytes + 1
+    for block in range(n_blocks):
+        yield SeedIndex.of(items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).toArrow(), tiling)
+
+
 def find_benchmark_matches(
     documents: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -176,15 +186,12 @@ def find_benchmark_matches(
     repeated document repeats its matches. Null ids are passed through, and other columns are ignored.
     """
     documents = documents.select("doc_id", "text")
-    items = materialize(benchmark.select(F.col("item_id").cast("long"), valid_text("text").alias("text")).distinct())
-    n_blocks = items.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0] // block_bytes + 1
 
-    def matches_of(block: int) -> DataFrame:
-        index = SeedIndex.of(items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).toArrow(), tiling)
+    def matches_of(index: SeedIndex) -> DataFrame:
         matched = with_computed(documents, valid_text("text"), index.match, _MATCHES)
         return materialize(matched.select("doc_id", F.inline("matches")))
 
-    return union_all(map(matches_of, range(n_blocks)))
+    return union_all(map(matches_of, _seed_indexes(benchmark, tiling, block_bytes)))
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
@@ -209,7 +216,22 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, tiling: Tiling
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
-    """The rows of ``documents``, with all their columns, that ``flag_contaminated`` finds clean."""
-    found = materialize(find_benchmark_matches(documents, benchmark, tiling).select("doc_id").distinct())
-    return documents.join(found, documents["doc_id"].eqNullSafe(found["doc_id"]), "anti")
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows of ``documents``, with all their columns, in whose text ``find_benchmark_matches`` finds no item.
+
+    Each row is judged by its own text, so a clean one stays even if its id is null or that of a contaminated one.
+    Rows are filtered as they are read, and never shuffled. Between two blocks of items the remaining ones are stored.
+    """
+
+    def clean_rows(rows: DataFrame, index: SeedIndex) -> DataFrame:
+        matched = with_computed(rows.select(F.struct("*").alias("row")), valid_text("row.text"), index.match, _MATCHES)
+        return matched.where(F.size("matches") == 0).select("row.*")
+
+    indexes = _seed_indexes(benchmark, tiling, block_bytes)
+    index, stored = next(indexes), []
+    for following in indexes:
+        documents = materialize_step(clean_rows, documents, index, spent=stored)
+        index, stored = following, [documents]
+    return clean_rows(documents, index)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyatlas.llm.arrays import mix
 from keyatlas.llm.decontamination import drop_contaminated, find_benchmark_matches, flag_contaminated, greedy_tiles
 from tests.llm.corpus import ODD_TEXTS, documents_of, words
-from tests.support import assert_rows, frame_of
+from tests.support import assert_rows, final_plan, frame_of
 
 ITEMS = "item_id long, text string"
 
@@ -71,8 +71,26 @@ def test_blocks_and_unindexed_stock_phrases_lose_no_match(spark):
         if (covered := sum(tile[2] for tile in plain_tiles(item, text, 4))) >= max(len(item) / 2, min(len(item), 8))
     ]
     benchmark = frame_of(spark, ITEMS, list(enumerate(map(" ".join, items))))
-    matches = find_benchmark_matches(documents_of(spark, list(map(" ".join, texts))), benchmark, block_bytes=3000)
-    assert_rows(matches.drop("tiles"), expected)
+    documents = documents_of(spark, list(map(" ".join, texts)))
+    assert_rows(find_benchmark_matches(documents, benchmark, block_bytes=3000).drop("tiles"), expected)
+    clean = set(range(len(texts))) - {doc_id for doc_id, _, _ in expected}
+    assert_rows(drop_contaminated(documents, benchmark, block_bytes=3000).select("doc_id"), zip(clean))
+
+
+def test_items_written_without_spaces(spark):
+    question, request = "下列哪一项是光合作用的产物", "请选择正确答案并说明理由"
+    texts = [f"今天的练习：{question}？{request}谢谢", f"{request}, {question}", "光合作用是植物生长的基础。"]
+    flagged = flag_contaminated(documents_of(spark, texts), frame_of(spark, ITEMS, [(1, f"{question}。{request}。")]))
+    assert_rows(flagged.select("doc_id", "coverage", "n_tiles"), [(0, 1.0, 1), (1, 1.0, 2), (2, 0.0, 0)])
+
+
+def test_rows_are_dropped_for_their_own_text_and_without_a_shuffle(spark, no_broadcasts):
+    leak = "one two three four five"
+    documents = frame_of(spark, "doc_id long, text string", [(1, leak), (1, "clean"), (None, leak), (None, "clean")])
+    kept = drop_contaminated(documents, frame_of(spark, ITEMS, [(1, leak)]))
+    assert_rows(kept, [(1, "clean"), (None, "clean")])
+    plan = final_plan(kept)
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
 
 def test_odd_rows_and_empty_tables(spark):
