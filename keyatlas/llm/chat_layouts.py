@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from keyatlas.llm.batches import unused_name, with_fields
 from keyatlas.operators.frames import computed_once
 
+# The type of a plain value within a description such as ``OBJECT<id: DECIMAL(2,1), tags: ARRAY<STRING>>``.
+_VALUE_TYPE = r"[A-Z_]+(\(\d+,\d+\))?(?=[,>]|$)"
+
 
 @dataclass(frozen=True)
 class Turn:
@@ -98,8 +101,9 @@ def to_canonical_turns(records: DataFrame, record: str = "record", layouts: Sequ
     neither does the order of fields. A field counts even if it is null; a null role or text becomes empty. Where
     two layouts have the same fingerprint, the first wins.
 
-    A record that is null, is not JSON or fits no layout keeps its row, with null ``layout`` and ``turns``. Grouping
-    those by fingerprint shows which layouts are missing. Columns with the new names are replaced. No shuffle.
+    A record that is null, is not JSON or fits no layout keeps its row, with null ``layout`` and ``turns``. Its
+    fingerprint covers all its paths, or is null without JSON, so grouping those rows by fingerprint shows which
+    layouts are missing. Columns with the new names are replaced. No shuffle.
     """
     path_sets = [(layout.name, paths) for layout in layouts for paths in layout.path_sets()]
     selected = {_fingerprint(paths): name for name, paths in reversed(path_sets)}
@@ -115,7 +119,10 @@ def to_canonical_turns(records: DataFrame, record: str = "record", layouts: Sequ
         layouts,
         F.lit(None),
     )
-    return with_fields(records, F.struct(layout.alias("layout"), turns.alias("turns"))).drop(parsed)
+    all_paths = F.regexp_replace(F.schema_of_variant(parsed), _VALUE_TYPE, "")
+    fingerprint = F.when(layout.isNull(), F.sha2(all_paths, 256)).otherwise(F.col("fingerprint"))
+    result = F.struct(fingerprint.alias("fingerprint"), layout.alias("layout"), turns.alias("turns"))
+    return with_fields(records, result).drop(parsed)
 
 
 def _looked_up(table: Mapping[str, str], key: Column) -> Column:

@@ -65,6 +65,13 @@ def test_unknown_records_keep_their_rows_and_can_be_declared(spark):
     assert converted(spark, []) == []
 
 
+def test_unknown_layouts_are_told_apart_by_their_paths_alone(spark):
+    forum = [{"q": {"body": "Hi"}, "a": ["Yo"]}, {"a": [1.5], "q": {"body": None}}]
+    others = [{"q": {"title": "Hi"}, "a": ["Yo"]}, {"ask": "Hi", "reply": "Yo"}]
+    first, *rest, missing = (row.fingerprint for row in converted(spark, [*forum, *others, None]))
+    assert first == rest[0] and len(set(rest)) == 3 and missing is None
+
+
 def test_the_text_and_mask_of_a_small_chat(spark):
     chats = frame_of(spark, TURNS, [([("user", "é</s>"), ("assistant", "😀\\"), (None, None)],), ([],), (None,)])
     formatted = format_chats(chats.withColumn("formatted", F.lit(0)))
