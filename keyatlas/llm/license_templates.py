@@ -64,8 +64,10 @@ MOZILLA_NOTICE = """This Source Code Form is subject to the terms of the Mozilla
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
 GNU_LICENSES = {
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
@@ -86,7 +88,10 @@ TITLES = {
     "BSD-2-Clause": "BSD 2-Clause License",
     "BSD-3-Clause": "BSD 3-Clause License",
     "Apache-2.0": "Apache License, Version 2.0",
+    "MPL-1.1": "Mozilla Public License, Version 1.1",
     "MPL-2.0": "Mozilla Public License, Version 2.0",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3",
     "CC0-1.0": "CC0 1.0 Universal Public Domain Dedication",
     **{license_id: f"{name}, version {version}" for license_id, (name, version) in GNU_LICENSES.items()},
     **{

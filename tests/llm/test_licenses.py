@@ -64,8 +64,11 @@ def test_the_stated_version_decides_and_none_is_guessed(spark):
         f"GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007{mention}": "GPL-3.0",
         f"GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991{mention}": "GPL-2.0",
         f"GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999{mention}": "LGPL-2.1",
-        f"GNU GENERAL PUBLIC LICENSE\nVersion 1, February 1989{mention}": None,
-        "MOZILLA PUBLIC LICENSE\nVersion 1.1": None,
+        f"GNU GENERAL PUBLIC LICENSE\nVersion 1, February 1989{mention}": "GPL-1.0",
+        f"GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991{mention}": "LGPL-2.0",
+        mention: None,
+        "MOZILLA PUBLIC LICENSE\nVersion 1.1": "MPL-1.1",
+        "MOZILLA PUBLIC LICENSE\nVersion 1.0": None,
         "Creative Commons Attribution 3.0 License": None,
         "Creative Commons Legal Code\n\nCC0 1.0 Universal\n": "CC0-1.0",
         "Licensed under GPLv3.": "GPL-3.0",
