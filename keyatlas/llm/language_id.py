@@ -2,7 +2,8 @@
 
 Spark counts the character 4-grams of all labelled texts and derives the lower orders from them. Each language's
 model is then a few sorted arrays. A text gets the language whose model needs the fewest bits per character, and is
-rejected if even that model needs more than texts in its language do.
+rejected if even that model needs more than texts in its language do. Models too large for a task stay whole on
+Spark instead: tasks know the bits of the frequent n-grams, and get those of all others by a join.
 
 Models see lower-cased letters, with one space for whatever stands between them. An n-gram is one 64-bit number,
 with 16 bits per character and the last character lowest, so that a mask gives its suffix and a shift its context.
@@ -18,11 +19,11 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyatlas.llm.arrays import bounds_of, factorize, find_sorted, list_array, mix, row_sums
-from keyatlas.llm.batches import in_small_batches, slices, valid_text, with_computed
+from keyatlas.llm.arrays import bounds_of, factorize, find_sorted, list_array, matrix_of, mix, row_sums
+from keyatlas.llm.batches import in_small_batches, slices, unused_name, valid_text, with_computed
 from keyatlas.llm.texts import TextBatch
 from keyatlas.operators.frames import union_all
 from keyatlas.operators.joins import join_lookup
@@ -39,6 +40,9 @@ _ALL_SPACES = sum(_SPACE << _SYMBOL_BITS * place for place in range(ORDER))
 _FIRST_SURROGATE, _SURROGATES = 0xD800, 0x800
 _MAX_HELD_GRAMS = 1_000_000
 _STEPS_PER_BIT = 100
+_LEAST_BACKOFF = float(np.finfo(float).eps)
+# Decimals add up to the same sum in any order, so ties between languages stay ties.
+_EXACT_BITS = "array<decimal(18, 15)>"
 # Texts of other languages are judged by the tenth of them that a model finds most familiar.
 _FOREIGN_QUANTILE = 0.1
 
@@ -69,9 +73,9 @@ class CharacterModel:
 
     @classmethod
     def of(cls, grams: np.ndarray, discounted: np.ndarray) -> Self:
-        """A context passes on all the probability that its n-grams leave, so a pruned model still sums to one."""
+        """A context passes on all the probability that its n-grams leave."""
         contexts, places = np.unique(grams >> np.uint64(_SYMBOL_BITS), return_inverse=True)
-        left_over = np.maximum(1 - np.bincount(places, discounted), np.finfo(float).eps)
+        left_over = np.maximum(1 - np.bincount(places, discounted), _LEAST_BACKOFF)
         return cls(HashTable.of(grams, discounted, 0), HashTable.of(contexts, left_over, 1))
 
 
@@ -87,44 +91,76 @@ def probabilities(models: Sequence[CharacterModel], grams: np.ndarray, order: in
     return result
 
 
+@dataclass(frozen=True)
+class StoredModels:
+    """All models' ``weights`` on Spark, and the ``bits`` that they give the sorted ``frequent`` n-grams.
+
+    ``bits`` has a row per language. Its last column, for all other n-grams, is zero.
+    """
+
+    languages: list[str]
+    weights: DataFrame
+    frequent: np.ndarray
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame, discount: float, task_entries: int) -> Self:
+        languages = sorted(row["lang"] for row in table.select("lang").distinct().collect())
+        weights = materialize(_weights(table, discount))
+        held = _joined_bits(_frequent_grams(table, task_entries // len(languages)), weights, languages)
+        held = held.toArrow().sort_by("gram")
+        bits = np.zeros((len(languages), len(held) + 1))
+        bits[:, :-1] = matrix_of(held["bits"].combine_chunks(), len(languages)).T
+        return cls(languages, weights, held["gram"].to_numpy(), bits)
+
+    def measure(self, texts: DataFrame) -> DataFrame:
+        """Replace the column ``text`` by its ``entropies`` under the models and its ``length``."""
+        start = partial(_frequent_totals, self.frequent, self.bits)
+        begun = with_computed(texts, F.col("text"), start, "totals array<double>, length long, rare array<long>")
+        begun = materialize(begun.drop("text").withColumn("id", F.monotonically_increasing_id()))
+
+        rare = begun.select("id", F.explode("rare").alias("gram"))
+        bits = _joined_bits(rare.select("gram").distinct(), self.weights, self.languages)
+        bits = materialize(bits.withColumn("bits", F.col("bits").cast(_EXACT_BITS)))
+        sums = F.array(*(F.sum(F.col("bits")[model]).cast("double") for model in range(len(self.languages))))
+        rest = join_lookup(rare, bits, ["gram"], spread_by=["id"]).groupBy("id").agg(sums.alias("rest"))
+
+        def entropy(total: Column, model: Column) -> Column:
+            return (total + F.zeroifnull(F.get("rest", model))) / F.greatest("length", F.lit(1))
+
+        whole = begun.drop("rare").join(rest.hint("merge"), "id", "left")
+        return whole.withColumn("entropies", F.transform("totals", entropy)).drop("id", "totals", "rest")
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """For each language, in sorted order, its model and the cross-entropy above which a text is rejected."""
 
     languages: list[str]
-    models: list[CharacterModel]
+    models: list[CharacterModel] | StoredModels
     thresholds: np.ndarray
 
     def decide(self, texts: pa.Array) -> dict[str, Sequence]:
-        entropies, lengths = cross_entropies(self.models, texts)
-        known = (lengths > 0) & bool(self.languages)
-        entropies = np.column_stack([entropies, np.where(known, np.inf, -1)])
-        best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
-        entropies[:, -1] = limits = np.append(self.thresholds, 0)[best]
-        # Neighbouring characters are far from independent, so evidence grows only with the root of the length.
-        advantage = (lowest[:, None] - entropies) * np.sqrt(lengths)[:, None]
-        return {
-            "lang_pred": pa.array([*self.languages, UNDETERMINED]).take(best),
-            "score": np.where(known, np.exp2(-np.logaddexp2.reduce(advantage, axis=1)), 0),
-            "cross_entropy": pa.array(lowest, mask=~known),
-            "rejected": ~known | (lowest > limits),
-        }
+        """Judge texts without Spark. ``StoredModels`` need ``identify_languages`` instead."""
+        return _decisions(self.languages, self.thresholds, *cross_entropies(self.models, texts))
 
 
 def train_language_identifier(
-    labelled: DataFrame, discount: float = 0.75, max_grams: int = 2_000_000, max_false_rejection: float = 0.001
+    labelled: DataFrame, discount: float = 0.75, task_entries: int = 2_000_000, max_false_rejection: float = 0.001
 ) -> LanguageIdentifier:
     """Learn from all rows of ``labelled`` that have a ``lang``, and a letter in their ``text``.
 
-    Every such row counts, repeated ones each time. ``max_grams`` bounds the size of all models together: beyond
-    it, the n-grams that are rarest in their language leave their probability to the shorter ones. At most the
-    share ``max_false_rejection`` of a language's labelled texts lies above its threshold.
+    Every such row counts, repeated ones each time, and every n-gram is kept. A task holds at most ``task_entries``
+    entries of the models and joins the others, which changes the cost but not the scores. At most the share
+    ``max_false_rejection`` of a language's labelled texts lies above its threshold.
     """
     labelled = labelled.select(F.col("lang").cast("string"), valid_text("text").alias("text")).dropna()
-    table = _kneser_ney_table(labelled, discount, max_grams)
-    languages = sorted(pc.unique(table["lang"]).to_pylist())
-    parts = (table.filter(pc.field("lang") == language) for language in languages)
-    models = [CharacterModel.of(p["gram"].to_numpy().view(np.uint64), p["discounted"].to_numpy()) for p in parts]
+    table = _kneser_ney_table(labelled, discount)
+    if table.count() <= task_entries:
+        languages, models = _held_models(table)
+    else:
+        models = StoredModels.of(table, discount, task_entries)
+        languages = models.languages
     return LanguageIdentifier(languages, models, _calibrate(labelled, languages, models, max_false_rejection))
 
 
@@ -137,7 +173,13 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier, tex
     Every row is kept, and judged by its whole text alone.
     """
     schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
-    return with_computed(documents, valid_text(text), identifier.decide, schema)
+    if not isinstance(identifier.models, StoredModels):
+        return with_computed(documents, valid_text(text), identifier.decide, schema)
+    measured = identifier.models.measure(documents.select(valid_text(text).alias("text"), F.struct("*").alias("row")))
+    name = unused_name(documents, "_measures")
+    measured = measured.select("row.*", F.struct("entropies", "length").alias(name))
+    decide = partial(_decide_measured, identifier.languages, identifier.thresholds)
+    return with_computed(measured, F.col(name), decide, schema).drop(name)
 
 
 def cross_entropies(models: Sequence[CharacterModel], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -175,6 +217,28 @@ def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, bounds
 
 
+def _decisions(
+    languages: list[str], thresholds: np.ndarray, entropies: np.ndarray, lengths: np.ndarray
+) -> dict[str, Sequence]:
+    known = (lengths > 0) & bool(languages)
+    entropies = np.column_stack([entropies, np.where(known, np.inf, -1)])
+    best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
+    entropies[:, -1] = limits = np.append(thresholds, 0)[best]
+    # Neighbouring characters are far from independent, so evidence grows only with the root of the length.
+    advantage = (lowest[:, None] - entropies) * np.sqrt(lengths)[:, None]
+    return {
+        "lang_pred": pa.array([*languages, UNDETERMINED]).take(best),
+        "score": np.where(known, np.exp2(-np.logaddexp2.reduce(advantage, axis=1)), 0),
+        "cross_entropy": pa.array(lowest, mask=~known),
+        "rejected": ~known | (lowest > limits),
+    }
+
+
+def _decide_measured(languages: list[str], thresholds: np.ndarray, measures: pa.Array) -> dict[str, Sequence]:
+    entropies, lengths = measures.flatten()
+    return _decisions(languages, thresholds, matrix_of(entropies, len(languages)), lengths.to_numpy())
+
+
 def _symbol(character: str) -> int:
     if unicodedata.category(character)[0] not in "LM":
         return _SPACE
@@ -203,8 +267,11 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from totals()
 
 
-def _kneser_ney_table(labelled: DataFrame, discount: float, max_grams: int) -> pa.Table:
-    """``lang``, ``gram`` and ``discounted``. A shorter n-gram counts the different characters seen before it."""
+def _kneser_ney_table(labelled: DataFrame, discount: float) -> DataFrame:
+    """Each ``lang`` and ``gram`` with its ``order``, ``count`` and ``discounted`` probability.
+
+    A shorter n-gram counts the different characters seen before it.
+    """
     counted = in_small_batches(labelled).mapInArrow(_count_grams, "lang string, gram long, count long")
     levels = {ORDER: materialize(counted.groupBy("lang", "gram").agg(F.sum("count").alias("count")))}
     for order in range(ORDER - 1, 0, -1):
@@ -214,19 +281,68 @@ def _kneser_ney_table(labelled: DataFrame, discount: float, max_grams: int) -> p
 
     # A context has at most one row for each of the 65,536 symbols.
     in_context = F.sum("count").over(Window.partitionBy("lang", F.shiftrightunsigned("gram", _SYMBOL_BITS)))
-    grams = materialize(grams.withColumn("discounted", (F.col("count") - discount) / in_context))
-    kept = grams if grams.count() <= max_grams else _commonest(grams, max_grams)
-    return kept.select("lang", "gram", "discounted").toArrow().sort_by("gram")
+    return materialize(grams.withColumn("discounted", (F.col("count") - discount) / in_context))
 
 
-def _commonest(grams: DataFrame, n: int) -> DataFrame:
-    """The ``n`` with the greatest share of their language and order. A histogram finds the few that need sorting."""
-    totals = grams.groupBy("lang", "order").agg(F.sum("count").alias("total"))
-    rarity = F.log(F.col("total") / F.col("count"))
-    rated = join_lookup(grams, totals, ["lang", "order"], spread_by=["gram"]).withColumn("step", F.floor(rarity * 10))
-    steps, counts = zip(*sorted(rated.groupBy("step").count().collect()), strict=True)
-    last_step = steps[np.searchsorted(np.cumsum(counts), n)]
-    return rated.where(F.col("step") <= last_step).orderBy(rarity, "lang", "gram").limit(n)
+def _held_models(table: DataFrame) -> tuple[list[str], list[CharacterModel]]:
+    held = table.select("lang", "gram", "discounted").toArrow().sort_by("gram")
+    languages = sorted(pc.unique(held["lang"]).to_pylist())
+    parts = (held.filter(pc.field("lang") == language) for language in languages)
+    models = [CharacterModel.of(p["gram"].to_numpy().view(np.uint64), p["discounted"].to_numpy()) for p in parts]
+    return languages, models
+
+
+def _weights(table: DataFrame, discount: float) -> DataFrame:
+    """For each ``key`` its ``weights`` by language: the backoff if it ``is_context``, else the discounted share."""
+    contexts = table.groupBy("lang", F.shiftrightunsigned("gram", _SYMBOL_BITS).alias("key"))
+    backoff = contexts.agg(F.greatest(discount * F.count("*") / F.sum("count"), F.lit(_LEAST_BACKOFF)).alias("weight"))
+    own = table.select("lang", F.col("gram").alias("key"), F.col("discounted").alias("weight"))
+    both = own.withColumn("is_context", F.lit(False)).unionByName(backoff.withColumn("is_context", F.lit(True)))
+    by_language = F.map_from_entries(F.collect_list(F.struct("lang", "weight")))
+    return both.groupBy("key", "is_context").agg(by_language.alias("weights"))
+
+
+def _frequent_grams(table: DataFrame, room: int) -> DataFrame:
+    """Up to ``room`` n-grams that spare the join the most rows. A histogram finds them without sorting."""
+    step = F.floor(F.log(F.sum("count")) * 10).alias("step")
+    rated = table.where(F.col("order") == ORDER).groupBy("gram").agg(step)
+    steps, counts = zip(*sorted(rated.groupBy("step").count().collect(), reverse=True), strict=True)
+    fitting = steps[: np.searchsorted(np.cumsum(counts), room, side="right")]
+    return rated.where(F.col("step").isin(list(fitting))).select("gram")
+
+
+def _joined_bits(grams: DataFrame, weights: DataFrame, languages: list[str]) -> DataFrame:
+    """The ``bits`` of each different ``gram`` in each language: the formula of ``probabilities``, as a join."""
+    suffixes = [*(F.col("gram").bitwiseAND(mask) for mask in _SUFFIX_MASKS[1:ORDER]), F.col("gram")]
+    keys = F.array(*suffixes, *(F.shiftrightunsigned(suffix, _SYMBOL_BITS) for suffix in suffixes))
+    asked = grams.select("gram", F.posexplode(keys).alias("slot", "key"))
+    asked = asked.withColumn("is_context", F.col("slot") >= ORDER)
+    # Every n-gram finds at least the empty context.
+    found = join_lookup(asked, weights, ["key", "is_context"], spread_by=["gram"])
+    slots = found.groupBy("gram").agg(F.map_from_entries(F.collect_list(F.struct("slot", "weights"))).alias("slots"))
+
+    def bits(language: Column) -> Column:
+        probability = F.lit(0.5**_SYMBOL_BITS)
+        for slot in range(ORDER):
+            discounted, backoff = (F.col("slots")[place][language] for place in (slot, slot + ORDER))
+            probability = F.coalesce(discounted, F.lit(0.0)) + F.coalesce(backoff, F.lit(1.0)) * probability
+        return -F.log2(probability)
+
+    return slots.select("gram", F.transform(F.lit(languages), bits).alias("bits"))
+
+
+def _frequent_totals(frequent: np.ndarray, bits: np.ndarray, texts: pa.Array) -> dict[str, Sequence]:
+    """For each text the bits of its ``frequent`` n-grams under each model, its length, and all its other n-grams."""
+    grams, bounds = character_grams(texts)
+    different, places = factorize(grams.view(np.int64))
+    places = find_sorted(frequent, different).take(places)
+    totals = np.column_stack([row_sums(row.take(places), bounds, np.float64) for row in bits])
+    is_rare = places == len(frequent)
+    return {
+        "totals": list_array(totals.ravel(), np.arange(len(texts) + 1) * len(bits)),
+        "length": np.diff(bounds),
+        "rare": list_array(grams[is_rare].view(np.int64), bounds_of(row_sums(is_rare, bounds))),
+    }
 
 
 def _entropy_lists(models: Sequence[CharacterModel], texts: pa.Array) -> dict[str, pa.Array]:
@@ -235,12 +351,15 @@ def _entropy_lists(models: Sequence[CharacterModel], texts: pa.Array) -> dict[st
 
 
 def _calibrate(
-    labelled: DataFrame, languages: list[str], models: Sequence[CharacterModel], max_false_rejection: float
+    labelled: DataFrame, languages: list[str], models: list[CharacterModel] | StoredModels, max_false_rejection: float
 ) -> np.ndarray:
     """Put each threshold halfway between own and foreign texts, or higher if it would reject too many own ones."""
     if not languages:
         return np.empty(0)
-    scored = with_computed(labelled, F.col("text"), partial(_entropy_lists, models), "entropies array<double>")
+    if isinstance(models, StoredModels):
+        scored = models.measure(labelled).where(F.col("length") > 0)
+    else:
+        scored = with_computed(labelled, F.col("text"), partial(_entropy_lists, models), "entropies array<double>")
     histogram = (
         scored.select("lang", F.posexplode("entropies").alias("model", "bits"))
         .groupBy(

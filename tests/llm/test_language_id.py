@@ -67,12 +67,28 @@ def test_entropies_equal_the_textbook_formula(identifier, training):
         assert entropies == pytest.approx([textbook_entropy(own, text) for text in texts])
 
 
-def test_whole_and_pruned_models_sum_to_one(spark, identifier, training):
-    pruned = train_language_identifier(frame_of(spark, LABELLED, training), max_grams=300)
-    assert sum(len(model.discounted.hashes) for model in pruned.models) == 300
+def test_models_sum_to_one(identifier):
     context = character_grams(pa.array(["tor"]))[0][2] << np.uint64(16)
     continuations = context + np.arange(1, 2**16, dtype=np.uint64)
-    assert probabilities(identifier.models + pruned.models, continuations).sum(axis=1) == pytest.approx(1, abs=1e-4)
+    assert probabilities(identifier.models, continuations).sum(axis=1) == pytest.approx(1, abs=1e-4)
+
+
+@pytest.mark.parametrize(("task_entries", "broadcasts"), [(300, False), (1, True)])
+def test_models_too_large_for_a_task_give_the_same_results(
+    spark, request, identifier, training, task_entries, broadcasts
+):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
+    joined = train_language_identifier(frame_of(spark, LABELLED, training), 0.75, task_entries)
+    assert joined.languages == identifier.languages
+    assert joined.thresholds == pytest.approx(identifier.thresholds)
+
+    draw = random.Random(3)
+    texts = [*(prose(draw, 30, language) for language in [*LEARNED, "west"]), "한국어로 tor", *ODD_TEXTS]
+    documents = documents_of(spark, texts).withColumns({"score": F.lit("old"), "id": F.lit("own")})
+    found, expected = (identify_languages(documents.union(documents), each) for each in (joined, identifier))
+    assert found.dtypes == expected.dtypes
+    assert_rows(found, rows_of(expected, *expected.columns))
 
 
 def test_new_texts_are_recognised_and_an_unknown_language_is_rejected(spark, identifier):
