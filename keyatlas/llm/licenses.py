@@ -1,8 +1,10 @@
 """Telling each file's licence: by TF-IDF cosine to templates, or else from the nearest directory with a licence file.
 
-The passages of a file that may state a licence are its header comment, every line with a telling word, alone and
-with the line after it, and the whole text of a licence file. The same header recurs in very many files, so each
-different passage is scored once. Vectors are rows of passage, term and weight; a dot product is a join on the term.
+The passages of a file that may state a licence are its comment blocks and docstrings, wherever they stand, every line
+with a telling word, alone and with the line after it, and the whole text of a licence file. A notice amid other text
+is found by windows as long as each template, which start at every telling line and at the line before it. The same
+header recurs in very many files, so each different passage is scored once. Vectors are rows of passage, term and
+weight; a dot product is a join on the term.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +26,17 @@ STOP_WORDS = (
     "july", "august", "september", "october", "november", "december",
 )
 
-_HEADER = r"\A\s*+(/\*(?s:.*?)\*/|<!--(?s:.*?)-->|(?:[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++)"
+# Each kind is searched on its own, so that a stray opening mark of one hides no block of another.
+_BLOCKS = (
+    r"(?s)/\*.*?(?:\*/|\z)",
+    r"(?s)<!--.*?(?:-->|\z)",
+    r"(?s)(\"{3}|'{3}).*?\1",
+    r"(?m)(?:^[^\S\n]*+(?:#|//|--|;|%)[^\n]*+\n?)++",
+)
+# What the length of a window is counted in. Comment marks are no words.
+_WORD = r"[\p{L}\d]\S*+"
+# A template up to this length, such as a title, lies within a line and the next.
+_WORDS_PER_LINE = 12
 # Words and version numbers. Years and other long numbers are no terms.
 _TERM = r"\p{L}[\p{L}\d]*+|(?<![\d.])\d(?:\.\d)?(?!\d)"
 # The "v" of "v2.0", "v. 2.0" and "GPLv3".
@@ -46,7 +58,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.
     repository or path neither inherits nor passes on. Templates with a null are ignored, and so are other columns.
     """
     files = files.select(*_FILE, valid_text("text").alias("text"))
-    passages = materialize(_with_passages(files).select(*_FILE, F.explode_outer("passages").alias("passage")))
+    files = _with_passages(files, _window_lengths(templates))
+    passages = materialize(files.select(*_FILE, F.explode_outer("passages").alias("passage")))
     passages = passages.withColumn("key", F.unhex(F.sha2("passage", 256)))
     stating = passages.where(F.isnotnull("passage"))
     closest = best_templates(stating.select("key", "passage").distinct(), templates)
@@ -125,16 +138,46 @@ def _is_telling(text: Column) -> Column:
     return F.exists(F.lit(list(TELLING_WORDS)), lambda word: text.contains(word))
 
 
-def _with_passages(files: DataFrame) -> DataFrame:
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def _window_lengths(templates: DataFrame) -> list[int]:
+    lengths = templates.select("license", "text").dropna().select(F.size(_words(F.col("text"))).alias("words"))
+    return sorted(row["words"] for row in lengths.where(F.col("words") > _WORDS_PER_LINE).distinct().collect())
+
+
+def _plain_line(line: Column) -> Column:
+    """The line's words with one space between them. A number in the code beside a notice must not pass as a version."""
+    may_state_version = _is_telling(line) | line.rlike(r"\bversion\s+\d")
+    return F.array_join(_words(F.when(may_state_version, line).otherwise(F.regexp_replace(line, r"\d", ""))), " ")
+
+
+def _windows(lines: Column, lengths: list[int]) -> Column:
+    """The next ``lengths`` words from each telling line on, and from the line before. All ``lines`` have a word."""
+
+    def starting_at(line: Column, place: Column) -> Column:
+        windows = (F.substring_index(F.array_join(F.slice(lines, place + 1, n), " "), " ", n) for n in lengths)
+        return F.when(_is_telling(line) | _is_telling(F.get(lines, place + 1)), F.array(*windows).cast("array<string>"))
+
+    return F.flatten(F.array_compact(F.transform(lines, starting_at)))
+
+
+def _with_passages(files: DataFrame, window_lengths: list[int]) -> DataFrame:
     def alone_and_continued(line: Column, place: Column) -> Column:
         return F.when(_is_telling(line), F.array(line, F.concat(line, F.lit(" "), F.get("lines", place + 1))))
 
     files = computed_once(files, "text", F.lower("text"))
     files = computed_once(files, "lines", F.when(_is_telling(F.col("text")), F.split("text", "\n")))
+    files = computed_once(files, "plain", F.array_remove(F.transform("lines", _plain_line), ""))
     around = F.transform("lines", alone_and_continued)
-    blocks = F.array(F.regexp_extract("text", _HEADER, 1), F.when(_is_license_file(), F.col("text")))
+    blocks = F.concat(
+        *(F.regexp_extract_all("text", F.lit(block), 0) for block in _BLOCKS),
+        _windows(F.col("plain"), window_lengths),
+        F.array(F.when(_is_license_file(), F.col("text"))),
+    )
     passages = F.concat(F.flatten(F.array_compact(around)), F.filter(blocks, _is_telling))
-    return files.withColumn("passages", F.when(F.isnotnull("lines"), F.array_compact(passages)))
+    return files.withColumn("passages", F.when(F.isnotnull("lines"), F.array_distinct(F.array_compact(passages))))
 
 
 def _directory() -> Column:

@@ -1,7 +1,9 @@
 """Cosines against a plain computation, and inheritance in small made-up repositories."""
 
 import math
+import textwrap
 from collections import Counter
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +60,34 @@ def test_headers_notices_and_licence_files_are_recognised(spark):
     assert_rows(scanned(spark, files).select("file_id", "license"), [(n, row[2]) for n, row in enumerate(stated)])
 
 
+def wrapped(notice: str, mark: str = "", between: str = "\n") -> str:
+    paragraphs = notice.replace(".\n", ".\n\n").split("\n\n")
+    return between.join(textwrap.indent(textwrap.fill(paragraph, 76), mark) for paragraph in paragraphs)
+
+
+def test_a_whole_notice_is_recognised_wherever_it_stands(spark):
+    # The files are made up for the test.
+    code = "".join(f"value_{n} = compute(step{n}, {n % 4})\n" for n in range(200))
+    prose = "".join(f"Chapter {word} tells how the {word}s grow.\n" for word in map("".join, permutations("abcde")))
+
+    def layouts(notice: str) -> list[str]:
+        return [
+            f"#!/usr/bin/env python\n\n{wrapped(notice, '# ')}\n{code}",
+            f"#!/bin/sh\n\nls logs/*\n{wrapped(notice, '# ', '\n\n')}\n{code}".replace("\n", "\r\n"),
+            f"<?php\n/*\n{wrapped(notice, ' * ')}\n */\n{code}",
+            f"package example\n\n{code}{wrapped(notice, '// ')}",
+            f'"""A tool.\n\n{wrapped(notice)}\n"""\n{code}',
+            f"@echo off\n{wrapped(notice, ':: ')}\n{code}",
+            f"{prose}{wrapped(notice)}\n{prose}",
+        ]
+
+    names = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "Apache-2.0", "MPL-2.0"]
+    stated = [(text, name) for name in names for text in layouts(TEXTS[name])]
+    stated += [(text, None) for text in layouts(TEXTS["GPL-2.0"].replace("either version 2 of the License, ", ""))]
+    files = [(number, str(number), "source", text) for number, (text, _) in enumerate(stated)]
+    assert_rows(scanned(spark, files).select("file_id", "license"), [(n, row[1]) for n, row in enumerate(stated)])
+
+
 def test_the_stated_version_decides_and_none_is_guessed(spark):
     mention = "\n\nSee the\nGNU General Public License\nand the\nGNU Lesser General Public License."
     stated = {
