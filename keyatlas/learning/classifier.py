@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +39,12 @@ def train(examples: DataFrame, label: Column, n_features: int, regularization: f
 
 
 def predict(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
-    """``examples`` with the ``probability`` of the label in place of their ``features``."""
+    """``examples`` with the ``probability`` of the label in place of their ``features``.
+
+    Only the weights go to the tasks. A freshly fitted model holds its session, which cannot be serialized once any
+    job in it has observed metrics.
+    """
     kept = [name for name in examples.columns if name != "features"]
-    scored = model.transform(examples.withColumn("features", array_to_vector("features")))
-    return scored.select(*kept, F.round(vector_to_array("probability")[1], _DECIMALS).alias("probability"))
+    weights = model.coefficients.toArray().tolist()
+    margin = sum(F.col("features")[place] * weight for place, weight in enumerate(weights)) + model.intercept
+    return examples.select(*kept, F.round(1 / (1 + F.exp(-margin)), _DECIMALS).alias("probability"))

@@ -7,6 +7,7 @@ from statistics import mean
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from keyatlas.learning.anomalies import suspect_measures
@@ -27,6 +28,15 @@ def folder(request, folder, tmp_path_factory) -> str:
     return write_site(tmp_path_factory.mktemp("learnable"), LearnableSite(seed=1).tables)
 
 
+@pytest.fixture
+def observed_session(spark):
+    """A session in which an earlier job has observed metrics, as a discovery run does."""
+    session, observation = spark.newSession(), Observation()
+    session.range(3).observe(observation, F.count("*").alias("n")).collect()
+    assert observation.get == {"n": 3}
+    return session
+
+
 def assert_area_under_roc(labelled_scores: list[tuple[bool, float]], bounds: dict[int, float]) -> None:
     """``bounds`` gives the least area by the number of examples of each label; a few allow no verdict."""
     labels, scores = map(np.array, zip(*labelled_scores, strict=True))
@@ -126,6 +136,12 @@ def test_a_single_class_or_no_example_still_gives_probabilities(spark):
         assert len(scores) == 4 and all(0.5 <= score <= 1 for (score,) in scores)
 
 
+def test_link_targets_are_learned_after_a_job_has_observed_metrics(observed_session, tmp_path):
+    predicted = models.learn_link_targets(observed_session, write_site(tmp_path, LearnableSite(seed=1).tables))
+    confidences = rows_of(predicted.dropna(), "confidence")
+    assert confidences and all(0.5 < confidence <= 1 for (confidence,) in confidences)
+
+
 def test_spoiled_loads_are_flagged_and_sound_ones_are_not(spark):
     draw = random.Random(3)
     records, spoiled = [], []
