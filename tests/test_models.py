@@ -7,6 +7,7 @@ from statistics import mean
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -142,6 +143,18 @@ def test_link_targets_are_learned_after_a_job_has_observed_metrics(observed_sess
     assert confidences and all(0.5 < confidence <= 1 for (confidence,) in confidences)
 
 
+def test_key_columns_are_learned_after_a_job_has_observed_metrics(observed_session, tmp_path):
+    scored = models.learn_key_columns(observed_session, write_site(tmp_path, LearnableSite(seed=1).tables))
+    assert_area_under_roc(rows_of(scored.where("held_out"), "is_key", "probability"), {50: 0.75})
+
+
+def test_probabilities_are_those_of_the_fitted_model(observed_session):
+    examples = observed_session.range(30).select("id", feature_array([F.col("id"), F.col("id") % 4]))
+    model = train(examples, F.col("id") % 20 > 8, n_features=2)
+    expected = [(i, round(float(model.predictProbability(Vectors.dense(i, i % 4))[1]), 6)) for i in range(30)]
+    assert_rows(predict(model, examples), expected)
+
+
 def test_spoiled_loads_are_flagged_and_sound_ones_are_not(spark):
     draw = random.Random(3)
     records, spoiled = [], []
