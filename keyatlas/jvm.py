@@ -69,3 +69,8 @@ def input_bytes(frame: DataFrame) -> int:
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def setting_bytes(spark: SparkSession, name: str) -> int:
+    """A size that the session has set, such as ``64m``, or else its default, in bytes."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))

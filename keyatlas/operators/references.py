@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from keyatlas.functions.blocks import count_values, in_both
 from keyatlas.functions.compare import folded, row_digest
+from keyatlas.operators.frames import top_per_group
 from keyatlas.operators.joins import join_few, join_lookup
 from keyatlas.operators.landed import (
     BLOCK,
@@ -22,12 +23,14 @@ from keyatlas.operators.landed import (
     present_values,
     reduce_values,
     short_cell,
+    value_counts,
     value_sets,
     with_blocks,
 )
 from keyatlas.operators.linking import LINK_TARGET
 from keyatlas.schemas import COLUMN_ID
 from keyatlas.scratch import materialize
+from keyatlas.tasks import small_tasks
 
 TARGET_VALUE = ["target_object_id", "value"]
 TARGET_BLOCK = ["target_object_id", *BLOCK]
@@ -164,6 +167,31 @@ def orphan_causes(links: DataFrame, rows: DataFrame, stand_ins: Iterable[str]) -
     )
 
 
+def _current_references(
+    links: DataFrame, key_members: DataFrame, rows: DataFrame, stand_ins: Iterable[str]
+) -> DataFrame:
+    """The ``value`` of each linking column in each row that counts for ``link_cardinality``.
+
+    A row is sorted and shuffled once for all its links, with nothing but its key, its age and these values.
+    """
+    keys = key_members.groupBy("object_id").agg(F.sort_array(F.collect_list("column_id")).alias("key_columns"))
+    linking = F.sort_array(F.collect_set("column_id")).alias("link_columns")
+    per_table = links.groupBy("object_id").agg(linking).join(keys, "object_id", "left")
+    needed = F.concat("link_columns", F.coalesce("key_columns", F.array()))
+    key = F.transform("key_columns", short_cell)
+    # A key is written as a JSON array, so it never equals a digest.
+    is_whole = F.forall(key, lambda part: part.isNotNull())
+    identity = F.when(is_whole, F.to_json(key)).otherwise(F.base64("digest"))
+    cells = F.transform("link_columns", short_cell)
+    values = F.transform(cells, lambda value: F.when(~value.isin(*stand_ins), value))
+    return (
+        join_tables(rows, per_table, needed, digest=row_digest("cells"))
+        .select("object_id", "changed_at", "row_id", "link_columns", identity.alias("identity"), values.alias("values"))
+        .transform(top_per_group, ["object_id", "identity"], [F.desc_nulls_last("changed_at"), F.desc("row_id")], 1)
+        .select("object_id", F.inline(F.arrays_zip("link_columns", "values")).alias("column_id", "value"))
+    )
+
+
 def link_cardinality(
     links: DataFrame, key_members: DataFrame, rows: DataFrame, stand_ins: Iterable[str], min_values: int
 ) -> DataFrame:
@@ -173,38 +201,24 @@ def link_cardinality(
     whole key count once per content. A value on two such rows makes the link ``many_to_one``. Else it is
     ``one_to_one``, or ``unknown`` with fewer than ``min_values`` values. The ``stand_ins`` count as null.
     """
-    keys = key_members.groupBy("object_id").agg(F.sort_array(F.collect_list("column_id")).alias("key_columns"))
-    per_table = (
-        links.groupBy("object_id")
-        .agg(F.collect_list(F.struct("column_id", "target_object_id")).alias("links"))
-        .join(keys, "object_id", "left")
-    )
-    needed = F.concat(F.col("links.column_id"), F.coalesce("key_columns", F.array()))
-    key = F.transform("key_columns", short_cell)
-    identity = F.when(F.forall(key, lambda part: part.isNotNull()), row_digest(key)).otherwise(F.col("digest"))
-    value = short_cell(F.col("column_id"))
     cardinality = (
         F.when(F.col("n_repeated_values") > 0, "many_to_one")
         .when(F.col("n_values") >= min_values, "one_to_one")
         .otherwise("unknown")
     )
-    return (
-        join_tables(rows, per_table, needed, digest=row_digest("cells"))
-        .withColumn("identity", identity)
-        .select("*", F.inline("links"))
-        .groupBy(*COLUMN_ID, "target_object_id", "identity")
-        .agg(newest(F.when(~value.isin(*stand_ins), value).alias("value"))["value"].alias("value"))
-        .groupBy(*COLUMN_ID, *TARGET_VALUE)
-        .count()
-        .groupBy(*COLUMN_ID, "target_object_id")
-        .agg(
-            F.count("value").alias("n_values"),
-            F.count_if(F.isnotnull("value") & (F.col("count") > 1)).alias("n_repeated_values"),
-            F.max(F.isnull("value")).alias("is_optional"),
+    with small_tasks(rows.sparkSession, rows):
+        links = materialize(links.select(*COLUMN_ID, "target_object_id").distinct())
+        counts = materialize(
+            value_counts(_current_references(links, key_members, rows, stand_ins))
+            .groupBy(*COLUMN_ID)
+            .agg(
+                F.count("value").alias("n_values"),
+                F.count_if(F.isnotnull("value") & (F.col("n_rows") > 1)).alias("n_repeated_values"),
+                F.max(F.isnull("value")).alias("is_optional"),
+            )
+            .where(F.col("n_values") > 0)
         )
-        .where(F.col("n_values") > 0)
-        .withColumn("cardinality", cardinality)
-    )
+    return links.join(counts.hint("merge"), list(COLUMN_ID)).withColumn("cardinality", cardinality)
 
 
 def decoded_references(links: DataFrame, label_columns: DataFrame, rows: DataFrame) -> DataFrame:
