@@ -16,6 +16,7 @@ from keyatlas.operators.joins import join_lookup
 from keyatlas.operators.landed import cell, column_stats, join_tables, short_cell
 from keyatlas.schemas import COLUMN_ID
 from keyatlas.scratch import materialize, materialize_step
+from keyatlas.tasks import small_tasks
 
 _PAIR = [*COLUMN_ID, "dependent_column_id"]
 _WITNESS_GROWTH = 8
@@ -212,6 +213,11 @@ def _may_determine(key: Column, dependent: Column, min_repeats: float) -> Column
 
 def hidden_lookups(columns: DataFrame, rows: DataFrame, min_repeats: float) -> DataFrame:
     """Key-like columns whose values recur ``min_repeats`` times on average and fix another column's value."""
+    with small_tasks(rows.sparkSession, rows):
+        return materialize_step(_determined_pairs, columns, rows, min_repeats)
+
+
+def _determined_pairs(columns: DataFrame, rows: DataFrame, min_repeats: float) -> DataFrame:
     stats = materialize(column_stats(rows, columns).where(F.col("n_distinct") > 1))
     summary = F.struct("column_id", "n_rows", "n_null", "n_distinct")
     keys = (

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyatlas import scratch, tasks
-from keyatlas.queries import references, references_sql
+from keyatlas.queries import integrity, integrity_sql, references, references_sql
 from keyatlas.sources.inputs import Inputs
 from tests.learnable_site import LearnableSite
 from tests.odd_site import write_site, write_table
@@ -61,3 +61,7 @@ def test_link_cardinality_shuffles_a_row_once_for_all_its_links(spark, site, mon
     (scanning,) = (text for text in [*plans, final_plan(classified)] if "cells#" in text)
     map_stage = re.split(r"FileScan parquet \[[^\]]*cells#", scanning)[0].rpartition("Exchange")[2]
     assert "Generate" not in map_stage and "cells#" not in map_stage.rpartition("Sort ")[0]
+
+
+def test_hidden_lookups_are_found_in_small_tasks(spark, site):
+    assert_matches_sql(integrity.find_hidden_lookups(spark, site), site, integrity_sql.FIND_HIDDEN_LOOKUPS)
