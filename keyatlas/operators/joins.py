@@ -105,7 +105,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, s
     if spread_by or rows.isStreaming:
         rows = rows.withColumn("_salt", F.xxhash64(*(spread_by or rows.columns)))
     else:
-        rows = materialize(rows).withColumn("_salt", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        rows = rows if is_materialized(rows) else materialize(rows)
+        rows = rows.withColumn("_salt", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
 
     if rows.isStreaming:
         slices = F.lit(-(-_n_tasks(rows.sparkSession) // _STREAM_ROWS_PER_HOT_ROW))

@@ -20,6 +20,7 @@ from keyatlas.operators.frames import top_per_group, union_all
 from keyatlas.operators.joins import check_size, filter_bucket, join_lookup, salted_join
 from keyatlas.schemas import COLUMN_ID
 from keyatlas.scratch import materialize
+from keyatlas.tasks import in_small_tasks
 
 # A block of numbers has a ``block_number`` and an empty ``block_text``. Any other value has the number -1.
 BLOCK = ("block_number", "block_text")
@@ -53,10 +54,20 @@ def reduce_values(
     row_fields: Sequence[str] = (),
     column_fields: Sequence[str] = (),
 ) -> DataFrame:
-    """``reduce`` applied to the ``column_values``, with no shuffle before it.
+    """``reduce`` applied to the ``column_values``, with no shuffle before it and in tasks of bounded size.
 
     It must treat each column on its own, and keep ``COLUMN_ID`` and any ``column_fields`` that it is given.
     """
+    return _pick_values(rows, columns, lambda values: in_small_tasks(reduce(values), rows), row_fields, column_fields)
+
+
+def _pick_values(
+    rows: DataFrame,
+    columns: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame],
+    row_fields: Sequence[str],
+    column_fields: Sequence[str],
+) -> DataFrame:
     value = cell(F.col("column_id")).alias("value")
     wanted = F.collect_list(F.struct("column_id", *column_fields)).alias("wanted")
     per_table, fits = check_size(columns.groupBy("object_id").agg(wanted))
@@ -103,7 +114,7 @@ def column_values(
     ``rows`` may be a stream. Where the values are aggregated next, ``reduce_values`` shuffles less.
     """
     with_row_id = list(dict.fromkeys(["row_id", *row_fields]))
-    values = reduce_values(rows, columns, lambda values: values, with_row_id, column_fields)
+    values = _pick_values(rows, columns, lambda values: values, with_row_id, column_fields)
     return values.select(*COLUMN_ID, "value", *row_fields, *column_fields)
 
 
@@ -163,10 +174,10 @@ def exact_counts(rows: DataFrame, columns: DataFrame) -> DataFrame:
 def column_stats(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """Exact row, null and distinct counts, value lengths and top frequency of each column that has rows."""
     value = F.col("value")
-    return (
-        reduce_values(rows, columns, lambda values: value_counts(values.withColumn("value", short_form(value))))
-        .groupBy(*COLUMN_ID)
-        .agg(
+
+    def measure(values: DataFrame) -> DataFrame:
+        counts = value_counts(values.withColumn("value", short_form(value)))
+        return counts.groupBy(*COLUMN_ID).agg(
             F.sum("n_rows").alias("n_rows"),
             F.sum(F.when(value.isNull(), F.col("n_rows")).otherwise(0)).alias("n_null"),
             F.count("value").alias("n_distinct"),
@@ -174,7 +185,8 @@ def column_stats(rows: DataFrame, columns: DataFrame) -> DataFrame:
             F.max(full_length(value)).alias("max_length"),
             F.max(F.when(value.isNull(), 0).otherwise(F.col("n_rows"))).alias("top_count"),
         )
-    )
+
+    return reduce_values(rows, columns, measure)
 
 
 def collated_distinct_counts(rows: DataFrame, columns: DataFrame) -> DataFrame:

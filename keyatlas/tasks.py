@@ -10,6 +10,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from keyatlas.jvm import input_bytes, setting_bytes
+from keyatlas.scratch import materialize
 
 # The compressed bytes of files that one task reads.
 TASK_BYTES = 16 * 2**20
@@ -47,3 +48,12 @@ def small_tasks(spark: SparkSession, *inputs: DataFrame) -> Iterator[None]:
                 restore.callback(spark.conf.set, name, before)
             spark.conf.set(name, value)
         yield
+
+
+def in_small_tasks(frame: DataFrame, rows: DataFrame) -> DataFrame:
+    """``frame``, computed now in ``small_tasks`` unless its ``rows`` are so few that tasks are small anyway."""
+    spark = rows.sparkSession
+    if _tasks_for(rows) <= min(spark.sparkContext.defaultParallelism, int(spark.conf.get(_PARTITIONS))):
+        return frame
+    with small_tasks(spark, rows):
+        return materialize(frame)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyatlas import scratch, tasks
-from keyatlas.queries import integrity, integrity_sql, references, references_sql
+from keyatlas.queries import integrity, integrity_sql, references, references_sql, values, values_sql
 from keyatlas.sources.inputs import Inputs
 from tests.learnable_site import LearnableSite
 from tests.odd_site import write_site, write_table
@@ -65,3 +65,10 @@ def test_link_cardinality_shuffles_a_row_once_for_all_its_links(spark, site, mon
 
 def test_hidden_lookups_are_found_in_small_tasks(spark, site):
     assert_matches_sql(integrity.find_hidden_lookups(spark, site), site, integrity_sql.FIND_HIDDEN_LOOKUPS)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("name", ["column_value_stats", "top_key_values"])
+def test_values_are_counted_in_small_tasks(spark, site, name, broadcast_limit):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert assert_matches_sql(getattr(values, name)(spark, site), site, getattr(values_sql, name.upper()))
