@@ -13,6 +13,7 @@ from keyatlas.operators.landed import column_stats, reduce_values, value_counts
 from keyatlas.schemas import COLUMN_ID
 from keyatlas.scratch import materialize
 from keyatlas.session import side_by_side
+from keyatlas.tasks import small_tasks
 
 # Kinds of text, each measured as the share of a column's different values that it matches.
 _VALUE_PATTERNS = {
@@ -33,10 +34,10 @@ def value_features(rows: DataFrame, columns: DataFrame) -> DataFrame:
     value, n_rows = F.col("value"), F.col("n_rows")
     number = F.when(value.rlike(r"^-?\d{1,18}$"), value.try_cast("double"))
     positive = F.when(number > 0, number)
-    return (
-        reduce_values(rows, columns, value_counts)
-        .groupBy(*COLUMN_ID)
-        .agg(
+
+    def measure(values: DataFrame) -> DataFrame:
+        per_column = value_counts(values).groupBy(*COLUMN_ID)
+        return per_column.agg(
             F.sum(n_rows).alias("n_rows"),
             F.sum(F.when(value.isNotNull(), n_rows)).alias("n_present"),
             F.max(F.when(value.isNotNull(), n_rows)).alias("top_count"),
@@ -49,9 +50,9 @@ def value_features(rows: DataFrame, columns: DataFrame) -> DataFrame:
             F.max(value.isin("-1", "")).alias("has_stand_in"),
             *(F.count_if(value.rlike(pattern)).alias(name) for name, pattern in _VALUE_PATTERNS.items()),
         )
-        .where(F.col("n_distinct") > 0)
-        .select(*COLUMN_ID, feature_array(_features()))
-    )
+
+    filled = reduce_values(rows, columns, measure).where(F.col("n_distinct") > 0)
+    return filled.select(*COLUMN_ID, feature_array(_features()))
 
 
 def _features() -> list[Column]:
@@ -83,11 +84,12 @@ def learn_keys(catalog: CatalogViews, rows: DataFrame, held_out: Column) -> Data
     """
     columns = catalog.read("cat_columns").join(catalog.tables, "object_id")
     is_key = (F.col("is_pk") == 1) | F.isnotnull("ref_object_id")
-    examples = materialize(
-        flag_primary_keys(columns, catalog.primary_key_members)
-        .join(value_features(rows, columns), list(COLUMN_ID))
-        .select(*COLUMN_ID, is_key.alias("is_key"), held_out.alias("held_out"), "features")
-    )
+    with small_tasks(rows.sparkSession, rows):
+        examples = materialize(
+            flag_primary_keys(columns, catalog.primary_key_members)
+            .join(value_features(rows, columns), list(COLUMN_ID))
+            .select(*COLUMN_ID, is_key.alias("is_key"), held_out.alias("held_out"), "features")
+        )
     return predict(train(examples.where(~F.col("held_out")), F.col("is_key"), len(_features())), examples)
 
 

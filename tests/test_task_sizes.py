@@ -6,11 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyatlas import scratch, tasks
-from keyatlas.queries import integrity, integrity_sql, references, references_sql, values, values_sql
+from keyatlas.queries import (
+    integrity,
+    integrity_sql,
+    models,
+    models_sql,
+    references,
+    references_sql,
+    values,
+    values_sql,
+)
 from keyatlas.sources.inputs import Inputs
 from tests.learnable_site import LearnableSite
 from tests.odd_site import write_site, write_table
-from tests.support import assert_matches_sql, final_plan, session_settings
+from tests.support import assert_matches_sql, assert_rows, final_plan, rows_of, run_sql, session_settings
 
 N_FILES = 12
 TABLES = LearnableSite(seed=1).tables
@@ -72,3 +81,8 @@ def test_hidden_lookups_are_found_in_small_tasks(spark, site):
 def test_values_are_counted_in_small_tasks(spark, site, name, broadcast_limit):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         assert assert_matches_sql(getattr(values, name)(spark, site), site, getattr(values_sql, name.upper()))
+
+
+def test_key_columns_are_described_in_small_tasks(spark, site):
+    scored = models.learn_key_columns(spark, site)
+    assert_rows(scored.dropna().drop("probability"), rows_of(run_sql(site, models_sql.DECLARED_KEYS)))
