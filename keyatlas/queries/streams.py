@@ -15,6 +15,7 @@ from keyatlas.sources.inputs import Inputs
 from keyatlas.streaming import runner
 from keyatlas.streaming.alerts import GapAlerts, NewCodes, UnmatchedReferences
 from keyatlas.streaming.profiles import KeyCounts, LandingCounts, ProfileFeed
+from keyatlas.tasks import batch_bytes, small_tasks
 
 
 def stream_profile_upsert(
@@ -44,8 +45,9 @@ def stream_key_profile(
     """Update the exact row, null and distinct counts of key columns with each batch, without reading old rows."""
     inputs = Inputs(spark, folder)
     job = KeyCounts(spark, output_folder(spark, output, "key_counts"))
-    with runner.state_partitions(spark, state_partitions):
-        job.start(inputs.stream("source_rows", files_per_batch), key_columns(inputs)).awaitTermination()
+    with runner.state_partitions(spark, state_partitions), small_tasks(spark):
+        rows = inputs.stream("source_rows", files_per_batch, batch_bytes(spark))
+        job.start(rows, key_columns(inputs)).awaitTermination()
     return job.read()
 
 
@@ -81,7 +83,7 @@ def stream_new_lookup_codes(
     inputs = Inputs(spark, folder)
     watched = registered_columns(inputs["lookup_register"], inputs.catalog)
     job = NewCodes(spark, output_folder(spark, output, "new_codes"))
-    with runner.state_partitions(spark, state_partitions):
+    with runner.state_partitions(spark, state_partitions), small_tasks(spark):
         job.start(inputs.stream("source_rows", files_per_batch), watched).awaitTermination()
     return job.read()
 
@@ -102,7 +104,7 @@ def stream_unmatched_references(
     inputs = Inputs(spark, folder)
     job = UnmatchedReferences(spark, output_folder(spark, output, "references"), timedelta(hours=grace_hours))
     links = links_by_column_name(inputs.catalog)
-    with runner.state_partitions(spark, state_partitions):
+    with runner.state_partitions(spark, state_partitions), small_tasks(spark):
         job.start(inputs.stream("source_rows", files_per_batch), links).awaitTermination()
     return job.read()
 

@@ -47,13 +47,13 @@ class Inputs:
             return self["lookup_register"]
         return self.spark.read.parquet(self.path("lookup_register")).select(*REGISTER_NAMES, backticked(payload))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int | None = None, max_bytes: int = _MAX_BATCH_BYTES) -> DataFrame:
         """The table as a stream of its files. A backlog is worked off in batches of bounded size."""
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
-            reader = reader.option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
+            reader = reader.option("maxBytesPerTrigger", max_bytes)
         # By default Spark skips files that are a week older than the newest. Late files must count.
         reader = reader.option("maxFileAge", "36500d")
         # A stream takes a directory or a pattern. This pattern matches the table's one file or directory.

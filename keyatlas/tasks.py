@@ -26,6 +26,11 @@ def _tasks_for(rows: DataFrame) -> int:
     return -(-size // TASK_BYTES) if size < _UNKNOWN_BYTES else 0
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The size of a stream's batch that gives each of its state partitions, whose number is fixed, a small task."""
+    return TASK_BYTES * int(spark.conf.get(_PARTITIONS))
+
+
 @contextmanager
 def small_tasks(spark: SparkSession, *inputs: DataFrame) -> Iterator[None]:
     """Jobs that run inside read ``TASK_BYTES`` per task, and have shuffle partitions in proportion to ``inputs``.

@@ -13,6 +13,8 @@ from keyatlas.queries import (
     models_sql,
     references,
     references_sql,
+    streams,
+    streams_sql,
     values,
     values_sql,
 )
@@ -86,3 +88,15 @@ def test_values_are_counted_in_small_tasks(spark, site, name, broadcast_limit):
 def test_key_columns_are_described_in_small_tasks(spark, site):
     scored = models.learn_key_columns(spark, site)
     assert_rows(scored.dropna().drop("probability"), rows_of(run_sql(site, models_sql.DECLARED_KEYS)))
+
+
+def test_a_backlog_of_key_values_is_counted_in_batches_of_small_tasks(spark, site, tmp_path, monkeypatch):
+    started, start = [], streams.runner.start
+    monkeypatch.setattr(streams.runner, "start", lambda *arguments: started.append(start(*arguments)) or started[0])
+    profile = streams.stream_key_profile(spark, site, tmp_path / "out", state_partitions=4)
+    assert assert_matches_sql(profile, site, streams_sql.STREAM_KEY_PROFILE)
+    assert len([batch for batch in started[0].recentProgress if batch.numInputRows]) == N_FILES // 4
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(started[0].runId)))
+    scans = [min(job.stageIds) for job in jobs if len(job.stageIds) > 1]
+    assert [tracker.getStageInfo(stage).numTasks for stage in scans].count(4) == N_FILES // 4
