@@ -100,3 +100,8 @@ def test_a_backlog_of_key_values_is_counted_in_batches_of_small_tasks(spark, sit
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(started[0].runId)))
     scans = [min(job.stageIds) for job in jobs if len(job.stageIds) > 1]
     assert [tracker.getStageInfo(stage).numTasks for stage in scans].count(4) == N_FILES // 4
+
+
+def test_columns_to_cluster_are_measured_in_small_tasks(spark, site):
+    clustered = models.cluster_column_profiles(spark, site)
+    assert_rows(clustered.dropna().drop("cluster_id"), rows_of(run_sql(site, models_sql.VALUE_SHAPES)))
