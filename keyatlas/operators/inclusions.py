@@ -10,7 +10,8 @@ from keyatlas.operators.joins import join_lookup
 from keyatlas.operators.landed import BLOCK, present, reduce_values, value_sets
 from keyatlas.operators.references import TARGET_BLOCK
 from keyatlas.schemas import COLUMN_ID
-from keyatlas.scratch import materialize
+from keyatlas.scratch import is_materialized, materialize
+from keyatlas.tasks import small_tasks
 
 SOURCE_AND_TARGET = [*COLUMN_ID, "target_object_id"]
 
@@ -27,8 +28,10 @@ class ValueSets:
 
     def __init__(self, columns: DataFrame, rows: DataFrame):
         fields = ["database_name", "schema_id", "is_whole_key"]
-        sets = reduce_values(rows, columns, lambda values: value_sets(present(values)), column_fields=fields)
-        sets = materialize(sets.drop("n_rows"))
+        sets = reduce_values(
+            rows, columns, lambda values: value_sets(present(values)).drop("n_rows"), column_fields=fields
+        )
+        sets = sets if is_materialized(sets) else materialize(sets)
         sizes = materialize(sets.groupBy(*COLUMN_ID, "is_whole_key").agg(count_values().alias("size")))
         as_target = F.col("object_id").alias("target_object_id")
         self.source_sets = sets.where(~F.col("is_whole_key")).drop("is_whole_key")
@@ -125,6 +128,7 @@ class ValueSets:
 
 def find_inclusions(catalog: CatalogViews, rows: DataFrame, min_percent: float, min_values: int = 2) -> DataFrame:
     """The columns of which a primary key in their schema holds at least ``min_percent`` of the different values."""
-    sets = ValueSets(catalog.columns, rows)
-    measured = sets.overlap(sets.possible_inclusions(min_percent, min_values))
-    return measured.where(F.col("n_shared") * 100 >= F.col("n_distinct") * min_percent)
+    with small_tasks(rows.sparkSession, rows):
+        sets = ValueSets(catalog.columns, rows)
+        measured = sets.overlap(sets.possible_inclusions(min_percent, min_values))
+        return materialize(measured.where(F.col("n_shared") * 100 >= F.col("n_distinct") * min_percent))

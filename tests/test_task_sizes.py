@@ -105,3 +105,8 @@ def test_a_backlog_of_key_values_is_counted_in_batches_of_small_tasks(spark, sit
 def test_columns_to_cluster_are_measured_in_small_tasks(spark, site):
     clustered = models.cluster_column_profiles(spark, site)
     assert_rows(clustered.dropna().drop("cluster_id"), rows_of(run_sql(site, models_sql.VALUE_SHAPES)))
+
+
+def test_inclusions_are_found_in_small_tasks(spark, site):
+    found = references.find_inclusion_dependencies(spark, site)
+    assert assert_matches_sql(found, site, references_sql.FIND_INCLUSION_DEPENDENCIES)
