@@ -110,3 +110,10 @@ def test_columns_to_cluster_are_measured_in_small_tasks(spark, site):
 def test_inclusions_are_found_in_small_tasks(spark, site):
     found = references.find_inclusion_dependencies(spark, site)
     assert assert_matches_sql(found, site, references_sql.FIND_INCLUSION_DEPENDENCIES)
+
+
+def test_link_targets_are_proposed_in_small_tasks(spark, site):
+    predicted = {row[:3]: row[3] for row in rows_of(models.learn_link_targets(spark, site))}
+    declared = {row[:3]: row[3] for row in rows_of(run_sql(site, models_sql.DECLARED_TARGETS))}
+    hits = [predicted[column] == target for column, target in declared.items() if column[2] and target is not None]
+    assert predicted.keys() == declared.keys() and sum(hits) / len(hits) >= 0.85
