@@ -85,9 +85,10 @@ def learn_keys(catalog: CatalogViews, rows: DataFrame, held_out: Column) -> Data
     columns = catalog.read("cat_columns").join(catalog.tables, "object_id")
     is_key = (F.col("is_pk") == 1) | F.isnotnull("ref_object_id")
     with small_tasks(rows.sparkSession, rows):
+        # Both sides have a row per column, and compress so well that Spark would broadcast millions of them.
         examples = materialize(
             flag_primary_keys(columns, catalog.primary_key_members)
-            .join(value_features(rows, columns), list(COLUMN_ID))
+            .join(value_features(rows, columns).hint("merge"), list(COLUMN_ID))
             .select(*COLUMN_ID, is_key.alias("is_key"), held_out.alias("held_out"), "features")
         )
     return predict(train(examples.where(~F.col("held_out")), F.col("is_key"), len(_features())), examples)
