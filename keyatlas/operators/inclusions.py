@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keyatlas.functions.blocks import count_values, in_both, single_bits
 from keyatlas.functions.compare import hash_fraction
 from keyatlas.operators.catalog import CatalogViews
-from keyatlas.operators.joins import join_lookup
+from keyatlas.operators.joins import join_lookup, possible_matches
 from keyatlas.operators.landed import BLOCK, present, reduce_values, value_sets
 from keyatlas.operators.references import TARGET_BLOCK
 from keyatlas.schemas import COLUMN_ID
@@ -27,12 +27,15 @@ class ValueSets:
     """
 
     def __init__(self, columns: DataFrame, rows: DataFrame):
-        fields = ["database_name", "schema_id", "is_whole_key"]
         sets = reduce_values(
-            rows, columns, lambda values: value_sets(present(values)).drop("n_rows"), column_fields=fields
+            rows, columns, lambda values: value_sets(present(values)).drop("n_rows"), column_fields=["is_whole_key"]
         )
         sets = sets if is_materialized(sets) else materialize(sets)
         sizes = materialize(sets.groupBy(*COLUMN_ID, "is_whole_key").agg(count_values().alias("size")))
+        # Most values, such as names and amounts, are in no key. They count towards the sizes but need not be joined.
+        matchable = possible_matches(sets, sets.where("is_whole_key"), BLOCK)
+        scopes = columns.select("object_id", "database_name", "schema_id").distinct()
+        sets = materialize(join_lookup(matchable, scopes, ["object_id"], spread_by=["column_id", *BLOCK]))
         as_target = F.col("object_id").alias("target_object_id")
         self.source_sets = sets.where(~F.col("is_whole_key")).drop("is_whole_key")
         self.target_sets = sets.where("is_whole_key").select(

@@ -89,6 +89,15 @@ def join_few(rows: DataFrame, few: DataFrame, key: str, how: str = "inner") -> D
     return joined.unionByName(marked.where(~passes).select("row.*"), allowMissingColumns=True)
 
 
+def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose ``keys`` occur in ``others``, and a few more. A bit filter picks them without a shuffle."""
+    key_hash = _key_hash(rows, others, list(keys)).alias("_hash")
+    bit = block_bit(F.col("_hash"))
+    bits = others.select(key_hash).groupBy(filter_bucket("_hash")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", key_hash).select("*", filter_bucket("_hash")).join(F.broadcast(bits), "_bucket")
+    return marked.where(bit.bitwiseAND(F.col("_bits")) != 0).select(rows.columns)
+
+
 def _has_fixed_width(data_type: DataType) -> bool:
     if isinstance(data_type, StructType):
         return all(_has_fixed_width(field.dataType) for field in data_type)

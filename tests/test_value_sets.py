@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from keyatlas.functions.blocks import single_bits
 from keyatlas.operators import landed, references
+from keyatlas.operators.inclusions import ValueSets
 from keyatlas.schemas import LANDED_ROWS, NUMBERED_COLUMN
 from tests.support import LINKS, assert_rows, day, frame_of, rows_of
 
@@ -57,6 +58,17 @@ def test_differences_with_a_key(spark, rows):
     assert_rows(marked.select("object_id", "cells"), [(t, [v]) for t in orphans for v in orphans[t].elements()])
 
 
+def test_values_in_no_key_are_counted_but_not_joined(spark):
+    fields = "object_id long, column_id int, database_name string, schema_id long, is_whole_key boolean"
+    columns = frame_of(spark, fields, [(1, 1, "db", 1, True), (2, 1, "db", 1, False)])
+    cells = [(1, "A"), (1, "7"), (2, "A"), (2, "7"), *((2, f"note {number}") for number in range(200))]
+    rows = frame_of(spark, LANDED_ROWS, [(i, table, [value], None, day(1)) for i, (table, value) in enumerate(cells)])
+    sets = ValueSets(columns, rows)
+    assert sets.source_sets.count() == 2
+    pairs = frame_of(spark, LINKS, [(2, 1, 1, 1)]).drop("target_column_id")
+    assert_rows(sets.overlap(pairs), [(2, 1, 1, 202, 2, 2)])
+
+
 def test_a_numbered_key_shrinks_64_fold(spark):
     numbers = spark.range(6400, 12_800).select(F.col("id").cast("string").alias("value"))
     assert rows_of(landed.value_sets(numbers), "mask", "n_rows") == [(-1, 64)] * 100
