@@ -97,23 +97,25 @@ def learn_keys(catalog: CatalogViews, rows: DataFrame, held_out: Column) -> Data
 def cluster_columns(rows: DataFrame, columns: DataFrame, n_clusters: int, n_starts: int = 3) -> DataFrame:
     """Each filled column's null, distinct and top-value shares, and its k-means cluster over these three.
 
-    K-means can settle on a poor solution, so the tightest of ``n_starts`` is kept.
+    K-means can settle on a poor solution, so the tightest of ``n_starts`` is kept. Each start caches a task's columns
+    at many times their stored size, so the fit runs in small tasks, like the counting.
     """
     n_present = F.col("n_rows") - F.col("n_null")
-    shapes = materialize(
-        column_stats(rows, columns)
-        .where(n_present > 0)
-        .select(
-            *COLUMN_ID,
-            (F.col("n_null") / F.col("n_rows")).alias("null_share"),
-            (F.col("n_distinct") / n_present).alias("distinct_share"),
-            (F.col("top_count") / n_present).alias("top_share"),
+    with small_tasks(rows.sparkSession, rows):
+        shapes = materialize(
+            column_stats(rows, columns)
+            .where(n_present > 0)
+            .select(
+                *COLUMN_ID,
+                (F.col("n_null") / F.col("n_rows")).alias("null_share"),
+                (F.col("n_distinct") / n_present).alias("distinct_share"),
+                (F.col("top_count") / n_present).alias("top_share"),
+            )
         )
-    )
-    if n_clusters < 2 or shapes.isEmpty():
-        return shapes.withColumn("cluster_id", F.lit(0))
-    points = shapes.withColumn("features", array_to_vector(F.array(*_SHARES)))
-    starts = [KMeans(k=n_clusters, seed=seed, maxIter=100, tol=1e-3) for seed in range(n_starts)]
-    models = side_by_side(points.sparkSession, (partial(start.fit, points) for start in starts))
+        if n_clusters < 2 or shapes.isEmpty():
+            return shapes.withColumn("cluster_id", F.lit(0))
+        points = shapes.withColumn("features", array_to_vector(F.array(*_SHARES)))
+        starts = [KMeans(k=n_clusters, seed=seed, maxIter=100, tol=1e-3) for seed in range(n_starts)]
+        models = side_by_side(points.sparkSession, (partial(start.fit, points) for start in starts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.setPredictionCol("cluster_id").transform(points).drop("features")

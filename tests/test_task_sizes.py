@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from keyatlas import scratch, tasks
@@ -107,6 +108,28 @@ def test_columns_to_cluster_are_measured_in_small_tasks(spark, site):
     assert_rows(clustered.dropna().drop("cluster_id"), rows_of(run_sql(site, models_sql.VALUE_SHAPES)))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_clusters_are_fitted_in_small_tasks(spark, site, monkeypatch, broadcast_limit):
+    task_sizes, fit = [], KMeans.fit
+
+    def measured_fit(estimator, points):
+        task_sizes.append([n for (n,) in rows_of(points.groupBy(F.spark_partition_id()).count(), "count")])
+        return fit(estimator, points)
+
+    monkeypatch.setattr(KMeans, "fit", measured_fit)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+        # Spark would merge partitions as tiny as these, whatever size is asked for.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        clustered = models.cluster_column_profiles(spark, site)
+    expected = rows_of(run_sql(site, models_sql.VALUE_SHAPES))
+    assert_rows(clustered.dropna().drop("cluster_id"), expected)
+    assert {sum(sizes) for sizes in task_sizes} == {len(expected)}
+    assert max(map(max, task_sizes)) <= 2 * len(expected) / N_FILES
+
+
 def test_inclusions_are_found_in_small_tasks(spark, site):
     found = references.find_inclusion_dependencies(spark, site)
     assert assert_matches_sql(found, site, references_sql.FIND_INCLUSION_DEPENDENCIES)
