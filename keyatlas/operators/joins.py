stream_unmatched_references: stop repeating scans

Symptom: The job scanned the landed rows twice, joined the catalog four times and read each stored batch four times.
Evidence: For 2.6 million landed rows (0.10 GB) it read 35.6 million rows, 27.4 million of them from the stored batch, and shuffled the same cells once for each branch of the stream.
Fix: Both branches share one scan and shuffle, the catalog's key columns and best targets are stored once, a batch's keys are read without its cells, and arriving keys are looked for only if an earlier batch may await them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1184 -> 905 s, shuffle 2.36 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 3.12 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 270 -> 186 MB; at 6 GB of input CPU 6536 -> 5774 s, shuffle 52.04 -> 34.49 GB, spill 0.00 -> 0.00 GB, read 28.36 -> 17.86 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1259 -> 1242 s, shuffle 2.62 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 3.50 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 276 -> 186 MB.

@@ -109,8 +109,15 @@ def _unpacked_bytes(frame: DataFrame) -> int:
     return frame.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
-    """Cut the rows of each hot key into slices, and give every slice its own copy of the key's lookup rows."""
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: Sequence[str], ids_are_kept: bool = False
+) -> DataFrame:
+    """Cut the rows of each hot key into slices, and give every slice its own copy of the key's lookup rows.
+
+    ``ids_are_kept`` says that the ``spread_by`` columns are still needed after the join.
+    """
+    if rows.isStreaming and ids_are_kept:
+        return _join_sliced_by_ids(rows, lookup, keys, how, spread_by)
     if spread_by or rows.isStreaming:
         rows = rows.withColumn("_salt", F.xxhash64(*(spread_by or rows.columns)))
     else:
@@ -118,7 +125,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, s
         rows = rows.withColumn("_salt", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
 
     if rows.isStreaming:
-        slices = F.lit(-(-_n_tasks(rows.sparkSession) // _STREAM_ROWS_PER_HOT_ROW))
+        slices = _stream_slices(rows.sparkSession)
         rows, lookup = (side.withColumn("_slices", slices) for side in (rows, lookup))
     elif hot_keys := _hot_keys(rows, key_hash := _key_hash(rows, lookup, keys)):
         rows, lookup = (_with_slices(side, key_hash, hot_keys) for side in (rows, lookup))
@@ -130,6 +137,21 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, s
     return sliced.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_slices")
 
 
+def _join_sliced_by_ids(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, ids: Sequence[str]) -> DataFrame:
+    """A row's slice follows from its ``ids``, so they are shuffled in place of a salt.
+
+    Branches of the stream that differ only in whether they use the ids then share one scan and one shuffle.
+    """
+    slices = _stream_slices(rows.sparkSession)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1))).hint("merge")
+    on = [*(rows[key] == copied[key] for key in keys), F.pmod(F.xxhash64(*ids), slices) == copied["_salt"]]
+    return rows.join(copied, on, how).drop(*(copied[key] for key in keys), "_salt")
+
+
+def _stream_slices(spark: SparkSession) -> Column:
+    return F.lit(-(-_n_tasks(spark) // _STREAM_ROWS_PER_HOT_ROW))
+
+
 def _n_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 

@@ -67,6 +67,7 @@ def _pick_values(
     reduce: Callable[[DataFrame], DataFrame],
     row_fields: Sequence[str],
     column_fields: Sequence[str],
+    ids_are_kept: bool = False,
 ) -> DataFrame:
     value = cell(F.col("column_id")).alias("value")
     wanted = F.collect_list(F.struct("column_id", *column_fields)).alias("wanted")
@@ -78,7 +79,8 @@ def _pick_values(
     columns = per_table.select("object_id", F.inline("wanted"))
     places = _with_filter(rows, columns).withColumn("column_id", F.explode(F.sequence("_filter.first", "_filter.last")))
     reduced = reduce(places.where(_passes_filter(F.col("column_id"))).select(*COLUMN_ID, value, *row_fields))
-    return salted_join(reduced, columns, list(COLUMN_ID), "inner", ["row_id"] if "row_id" in reduced.columns else ())
+    spread_by = ["row_id"] if "row_id" in reduced.columns else ()
+    return salted_join(reduced, columns, list(COLUMN_ID), "inner", spread_by, ids_are_kept)
 
 
 def join_tables(
@@ -114,7 +116,7 @@ def column_values(
     ``rows`` may be a stream. Where the values are aggregated next, ``reduce_values`` shuffles less.
     """
     with_row_id = list(dict.fromkeys(["row_id", *row_fields]))
-    values = _pick_values(rows, columns, lambda values: values, with_row_id, column_fields)
+    values = _pick_values(rows, columns, lambda values: values, with_row_id, column_fields, "row_id" in row_fields)
     return values.select(*COLUMN_ID, "value", *row_fields, *column_fields)
 
 

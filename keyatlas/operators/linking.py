@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyatlas.functions.compare import is_true
-from keyatlas.functions.names import squeezed
+from keyatlas.functions.names import is_key_name, squeezed
 from keyatlas.operators.catalog import CatalogViews, select_key_columns
 from keyatlas.operators.joins import join_lookup
 from keyatlas.rules import KEY_SUFFIXES
 from keyatlas.schemas import COLUMN_ID, PROFILE
+from keyatlas.scratch import materialize
 
 LINK_TARGET = ("target_object_id", "target_column_id")
 
@@ -23,7 +24,7 @@ def _with_best_targets(
     Targets are reduced to one per name before the join, so a name that thousands of tables share
     pairs nothing up.
     """
-    in_schema = targets.groupBy(*same, schema).agg(F.min("target").alias("in_schema"))
+    in_schema = materialize(targets.groupBy(*same, schema).agg(F.min("target").alias("in_schema")))
     anywhere = in_schema.groupBy(*same).agg(F.min("in_schema").alias("anywhere"))
     columns = join_lookup(columns, in_schema, [*same, schema], "left", spread_by=spread_by)
     return join_lookup(columns, anywhere, same, "left", spread_by=spread_by)
@@ -57,8 +58,14 @@ def link_profile(
 
 
 def _sources_and_targets(catalog: CatalogViews, suffixes: Iterable[str]) -> tuple[DataFrame, DataFrame]:
-    """Key-like columns that may refer to something, and whole primary keys; both with ``key_name``."""
-    columns = catalog.columns.withColumn("key_name", F.lower("column_name"))
+    """Key-like columns that may refer to something, and whole primary keys; both with ``key_name``.
+
+    They are stored together, so that the catalog views are joined once however often the two are read.
+    """
+    suffixes = tuple(suffixes)
+    fields = [*COLUMN_ID, "database_name", "schema_id", "column_name", "type_name", "is_whole_key"]
+    wanted = catalog.columns.where(F.col("is_whole_key") | is_key_name("column_name", suffixes))
+    columns = materialize(wanted.select(fields)).withColumn("key_name", F.lower("column_name"))
     return select_key_columns(columns.where(~F.col("is_whole_key")), suffixes), columns.where("is_whole_key")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyatlas.functions.compare import all_present, is_true
+from keyatlas.functions.compare import all_present
 from keyatlas.functions.names import qualified_name
 from keyatlas.functions.times import later_by_more_than
 from keyatlas.operators.frames import union_all
@@ -74,7 +74,7 @@ class UnmatchedReferences:
     """
 
     def __init__(self, spark: SparkSession, path: str, grace: timedelta = timedelta(hours=24)):
-        self.table = IncrementalTable(spark, path, _REFERENCES_AND_KEYS, self._unmatched)
+        self.table = IncrementalTable(spark, path, _REFERENCES_AND_KEYS, self._combine)
         self.grace = grace
 
     def start(self, rows: DataFrame, links: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -82,22 +82,32 @@ class UnmatchedReferences:
         # References take part too. That makes each batch yield the landing time of every key it asks for.
         first_landing = F.min(F.when(F.col("is_target"), F.col("landed_at"))).alias("key_landed_at")
         keys = runner.running_groups(values, TARGET_VALUE, first_landing).where(F.isnotnull("key_landed_at"))
-        return runner.start(union_all([values, keys]), self.table, self._store, every)
+        # Spark keeps the source's aliases in a union's first branch. With the values there, no shuffle is shared.
+        return runner.start(union_all([keys, values]), self.table, self._store, every)
 
     def read(self) -> DataFrame:
         return self.table.read().select("row_id", "column_id", "object_id", F.col("value").alias("key_value"))
 
     def _store(self, batch: DataFrame, label: str) -> None:
         batch = materialize(batch)
-        arrived = batch.where("is_target").select(TARGET_VALUE).distinct()
-        awaited_keys = batch.where(~F.col("is_first")).join(arrived, TARGET_VALUE, "semi")
-        references_and_keys = batch.where(~is_true("is_target"))
-        self.table.update(union_all([self._unmatched(references_and_keys), awaited_keys]), label=label)
-
-    def _unmatched(self, rows: DataFrame) -> DataFrame:
-        """The references among ``rows`` that none of the keys among them matches."""
+        # Keys and cells lie in different files. Parquet can skip files by a flag, but not by a timestamp.
+        keys = batch.where(F.isnull("is_target"))
+        update = self._unmatched(batch.where(~F.col("is_target")), keys)
+        seen_before = keys.where(~F.col("is_first"))
+        if seen_before.count():
+            arrived = batch.where("is_target").select(TARGET_VALUE).distinct()
+            update = union_all([update, seen_before.join(arrived, TARGET_VALUE, "semi")])
+        self.table.update(update, label=label)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
         is_key = F.isnotnull("key_landed_at")
-        keys = rows.where(is_key).groupBy(TARGET_VALUE).agg(F.min("key_landed_at").alias("first_landed_at"))
-        looked_up = join_lookup(rows.where(~is_key), keys, TARGET_VALUE, "left", spread_by=["row_id"])
-        too_late = later_by_more_than("first_landed_at", "landed_at", self.grace)
-        return looked_up.where(F.isnull("first_landed_at") | too_late)
+        keys = rows.where(is_key).groupBy(TARGET_VALUE).agg(F.min("key_landed_at").alias("key_landed_at"))
+        return self._unmatched(rows.where(~is_key), keys)
+
+    def _unmatched(self, references: DataFrame, keys: DataFrame) -> DataFrame:
+        """The ``references`` that none of the ``keys``, which have one row per value, matches."""
+        landings = keys.select(*TARGET_VALUE, "key_landed_at")
+        looked_up = join_lookup(references.drop("key_landed_at"), landings, TARGET_VALUE, "left", spread_by=["row_id"])
+        too_late = later_by_more_than("key_landed_at", "landed_at", self.grace)
+        unmatched = looked_up.where(F.isnull("key_landed_at") | too_late)
+        return unmatched.withColumn("key_landed_at", F.lit(None).cast(TIMESTAMP))
