lookup_class_changes: shuffle only what decides a class

Symptom: The job shuffled 352 MB for 5 MB of profile loads.
Evidence: Linking and scoring ran twice at 100 MB each, a third of the column versions had a name that no primary key has, and a quarter changed nothing that a score uses.
Fix: Those versions are left out before the replay, the moves are stored before their last join, step counts join the steps instead of every version, and primary keys skip the two link joins since they refer to themselves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 565 -> 755 s, shuffle 2.20 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.36 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 306 -> 222 MB; at 6 GB of input CPU 2395 -> 1589 s, shuffle 23.27 -> 8.35 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.58 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 454 -> 455 MB; with hot keys, at 1 GB of input CPU 578 -> 600 s, shuffle 2.28 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.36 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 340 -> 226 MB.

@@ -11,7 +11,7 @@ from pyspark.sql.window import WindowSpec
 from keyatlas.functions.compare import all_present, any_of
 from keyatlas.functions.numbers import whole_number
 from keyatlas.functions.times import epoch_days
-from keyatlas.operators.joins import join_lookup
+from keyatlas.operators.joins import join_lookup, possible_matches
 from keyatlas.operators.linking import link_profile
 from keyatlas.operators.ordering import Timelines, with_row_numbers
 from keyatlas.operators.scoring import key_metrics, label_lookups
@@ -20,6 +20,8 @@ from keyatlas.rules import COMPUTED_SCORE_LABELS, LabelRules, ScoreRules
 from keyatlas.schemas import COLUMN_NAMES, MEASURES, POINTER, PROFILE, TABLE_NAMES
 from keyatlas.scratch import materialize
 
+_FAMILY = ["database_name", "family_name"]
+
 
 def load_quality(raw_records: DataFrame) -> DataFrame:
     """For each load of measurements given as text, how many are unnamed, unreadable, impossible or in conflict."""
@@ -76,6 +78,17 @@ def column_drift(accepted: DataFrame) -> DataFrame:
     )
 
 
+def _deciding_records(accepted: DataFrame) -> DataFrame:
+    """Leave out what no class depends on: names that no primary key ever has, and the row counts of non-keys."""
+    is_key = F.col("is_pk") == 1
+    records = materialize(accepted).withColumn("family_name", F.lower("column_name"))
+    deciding = possible_matches(records, records.where(is_key), _FAMILY)
+    # After a record without a time, a column counts only from its first change, which may be one of the row count.
+    if records.where(F.isnull("load_ts")).count():
+        return deciding
+    return deciding.withColumn("total_rows", F.when(is_key, F.col("total_rows")))
+
+
 def class_changes(
     accepted: DataFrame, scores: ScoreRules = ScoreRules(), labels: LabelRules = COMPUTED_SCORE_LABELS
 ) -> DataFrame:
@@ -84,19 +97,18 @@ def class_changes(
     A key's class depends only on the same-named columns of its database. So each such family is replayed
     only at the loads that changed one of its members, and all these states are linked and scored at once.
     """
-    family = ["database_name", "family_name"]
     changes = materialize(
-        versions(accepted, PROFILE_MERGE)
+        versions(_deciding_records(accepted), PROFILE_MERGE)
         .withColumnRenamed("valid_from", "load_ts")
         .withColumn("family_name", F.lower("column_name"))
     )
-    steps = materialize(with_row_numbers(changes.select(*family, "load_ts").distinct(), family, "load_ts", "step"))
-    beginnings = steps.withColumnRenamed("step", "first_step")
-    endings = steps.select(*family, F.col("load_ts").alias("valid_to"), (F.col("step") - 1).alias("last_step"))
-    n_steps = steps.groupBy(family).agg(F.max("step").alias("n_steps"))
+    steps = materialize(with_row_numbers(changes.select(*_FAMILY, "load_ts").distinct(), _FAMILY, "load_ts", "step"))
+    n_steps = steps.groupBy(_FAMILY).agg(F.max("step").alias("n_steps"))
+    beginnings = join_lookup(steps, n_steps, _FAMILY, spread_by=["step"]).withColumnRenamed("step", "first_step")
+    endings = steps.select(*_FAMILY, F.col("load_ts").alias("valid_to"), (F.col("step") - 1).alias("last_step"))
     version = [*COLUMN_NAMES, "load_ts"]
-    for lookup, on in ((beginnings, ["load_ts"]), (endings, ["valid_to"]), (n_steps, [])):
-        changes = join_lookup(changes, lookup, [*family, *on], "left", spread_by=version)
+    for lookup, time in ((beginnings, "load_ts"), (endings, "valid_to")):
+        changes = join_lookup(changes, lookup, [*_FAMILY, time], "left", spread_by=version)
     valid_steps = F.sequence("first_step", F.coalesce("last_step", "n_steps"))
     states = materialize(changes.select(*PROFILE.names, F.explode(valid_steps).alias("step")))
 
@@ -105,14 +117,14 @@ def class_changes(
 
     metrics = key_metrics(link_profile(states, within=["step"]), scores, within=["step"])
     classes = label_lookups(metrics.withColumn("is_pk_pk", F.lit(1)), labels)
-    moves = (
+    moves = materialize(
         Timelines.of(steps, "step")
         .over(classes, POINTER, with_before)
         .where((F.col("before.step") == F.col("step") - 1) & (F.col("before.lookup_class") != F.col("lookup_class")))
         .select(*POINTER, F.lower("column_name_pk"), "step", "before.lookup_class", "lookup_class")
         .toDF(*COLUMN_NAMES, "family_name", "step", "old_class", "new_class")
     )
-    timed = join_lookup(moves, steps, [*family, "step"], spread_by=COLUMN_NAMES)
+    timed = join_lookup(moves, steps, [*_FAMILY, "step"], spread_by=COLUMN_NAMES)
     return timed.select(*COLUMN_NAMES, "load_ts", "old_class", "new_class")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyatlas.functions.compare import is_true
 from keyatlas.functions.names import is_key_name, squeezed
 from keyatlas.operators.catalog import CatalogViews, select_key_columns
+from keyatlas.operators.frames import union_all
 from keyatlas.operators.joins import join_lookup
 from keyatlas.rules import KEY_SUFFIXES
 from keyatlas.schemas import COLUMN_ID, PROFILE
@@ -45,14 +46,11 @@ def link_profile(
     repeats = ~is_true(F.col("distinct_values") == F.col("total_rows"))
     keys = named.where(is_key).withColumn("target", F.struct(repeats.alias("repeats"), own_row.alias("row")))
     matched = _with_best_targets(
-        named, keys, [*within, "database_name", "key_name"], "schema_name", ["schema_name", "table_name"]
+        named.where(~is_key), keys, [*within, "database_name", "key_name"], "schema_name", ["schema_name", "table_name"]
     )
-    key_row = (
-        F.when(is_key, own_row)
-        .when(F.col("in_schema.repeats") == F.col("anywhere.repeats"), F.col("in_schema.row"))
-        .otherwise(F.col("anywhere.row"))
-    )
-    return matched.withColumn("key_row", key_row).select(
+    own_schema_wins = F.col("in_schema.repeats") == F.col("anywhere.repeats")
+    best_row = F.when(own_schema_wins, F.col("in_schema.row")).otherwise(F.col("anywhere.row"))
+    return union_all([keys.withColumn("key_row", own_row), matched.withColumn("key_row", best_row)]).select(
         *profile.columns, *(F.col(f"key_row.{name}").alias(f"{name}_pk") for name in PROFILE.names)
     )
 

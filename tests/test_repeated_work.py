@@ -1,9 +1,12 @@
 """Jobs read and shuffle no more than they need, and odd rows come out as they should by either kind of join."""
 
+from uuid import uuid4
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from keyatlas.operators.linking import links_by_column_name
+from keyatlas.queries.loads import lookup_class_changes
 from keyatlas.sources.inputs import Inputs
 from keyatlas.streaming.alerts import UnmatchedReferences
 from tests.odd_site import write_site
@@ -38,6 +41,21 @@ def stage_total(spark, job_group: str, counter: str) -> int:
     return sum(getattr(context.statusStore().lastStageAttempt(stage), counter)() for stage in stages)
 
 
+def shuffled_rows(spark, action) -> int:
+    group = uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return stage_total(spark, group, "shuffleWriteRecords")
+
+
+def record(table: str | None, column: str | None, measures: tuple, number: int | None) -> tuple:
+    """A handed-over record with its ``is_pk``, ``total_rows`` and ``distinct_values``, loaded on day ``number``."""
+    return ("db", "s", table, column, *(None if m is None else str(m) for m in measures), number and day(number))
+
+
 def test_the_catalog_is_joined_once_to_find_links(spark, odd_folder, no_broadcasts, computed):
     assert links_by_column_name(Inputs(spark, odd_folder).catalog).collect()
     assert len(readers(computed, "cat_columns")) == 1
@@ -65,3 +83,27 @@ def test_streamed_references_with_nulls_and_repeats(spark, tmp_path, either_join
     job = UnmatchedReferences(spark, tmp_path / "out")
     job.start(stream, frame_of(spark, LINKS, [(2, 1, 1, 1)])).awaitTermination()
     assert_rows(job.read(), [(row_id, 1, 2, value) for row_id, value in unmatched])
+
+
+def test_records_that_decide_no_class_are_not_replayed(spark, tmp_path, no_broadcasts):
+    records = [record("DockType", "TypeId", (1, size, size), number) for number, size in ((1, 5), (2, 2_000_000))]
+    for table in range(50):
+        records += [record(f"T{table}", "TypeId", (0, 10 + number, 5), number) for number in range(1, 21)]
+        records += [record(f"T{table}", "RowGuid", (0, number, number), number) for number in range(1, 21)]
+    site = write_site(tmp_path, {"profile_loads": records})
+    expected = [("db", "s", "DockType", "TypeId", day(2), "STRONG", "OTHER")]
+    n_shuffled = shuffled_rows(spark, lambda: assert_rows(lookup_class_changes(spark, site), expected))
+    assert 0 < n_shuffled < 2 * len(records)
+
+
+@pytest.mark.parametrize("first_load", [1, None], ids=["dated", "undated"])
+def test_class_changes_with_nulls_and_repeats(spark, tmp_path, first_load):
+    # A medium-sized key with a telling name becomes a candidate with its third referrer.
+    key = [record("DockType", "TypeId", (1, 20_000, 20_000), 1)] * 2
+    referrers = [record("A", "TYPEID", (None, None, None), 1), record("B", "typeid", (2, 7, 20_000), 2)]
+    growing = [record("C", "TypeId", (0, 30_000, 20_000), first_load), record("C", "TypeId", (0, 40_000, 20_000), 3)]
+    ignored = [record(None, "TypeId", (0, 1, 20_000), 1), record("D", None, (1, 1, 1), 1)]
+    in_conflict = [record("E", "TypeId", (0, size, 20_000), 1) for size in (1, 2)]
+    site = write_site(tmp_path, {"profile_loads": [*key, *referrers, *growing, *ignored, *in_conflict]})
+    moved_on = day(2 if first_load else 3)
+    assert_rows(lookup_class_changes(spark, site), [("db", "s", "DockType", "TypeId", moved_on, "OTHER", "CANDIDATE")])
