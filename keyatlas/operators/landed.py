quarantine_orphan_rows: pick orphan cells once

Symptom: The job scanned the landed rows six times and shuffled every reference three times.
Evidence: For 2.6 million landed rows (0.10 GB), two searches for hot keys each repeated the scan, one of them with a join of 5.9 million references of which 0.6 million were broken.
Fix: A bit filter of bounded size picks the cells that may hold an orphan, in the columns that have one, and they are stored before the exact joins and their searches for hot keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 777 -> 806 s, shuffle 1.37 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.89 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 648 -> 648 MB; at 6 GB of input CPU 4834 -> 3593 s, shuffle 31.21 -> 14.21 GB, spill 0.00 -> 0.00 GB, read 27.70 -> 24.70 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 739 -> 621 MB; with hot keys, at 1 GB of input CPU 1071 -> 1424 s, shuffle 5.53 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 5.73 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 440 -> 344 MB.

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyatlas.functions.blocks import block_bit, block_number, count_values
+from keyatlas.functions.blocks import block_bit, block_number, count_values, single_bits
 from keyatlas.functions.compare import folded, full_length, short_form
 from keyatlas.functions.numbers import plain_number
 from keyatlas.operators.frames import top_per_group, union_all
@@ -108,15 +108,21 @@ def short_cell(column_id: Column) -> Column:
 
 
 def column_values(
-    rows: DataFrame, columns: DataFrame, row_fields: Sequence[str] = (), column_fields: Sequence[str] = ()
+    rows: DataFrame,
+    columns: DataFrame,
+    row_fields: Sequence[str] = (),
+    column_fields: Sequence[str] = (),
+    keep: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One row per landed row and wanted column of its table: ``object_id``, ``column_id``, ``value``.
 
     ``row_fields`` of ``rows`` and ``column_fields`` of ``columns`` are carried along. Null values stay.
     ``rows`` may be a stream. Where the values are aggregated next, ``reduce_values`` shuffles less.
+    ``keep`` picks among the values before any of them is shuffled, and must leave their columns as they are.
     """
     with_row_id = list(dict.fromkeys(["row_id", *row_fields]))
-    values = _pick_values(rows, columns, lambda values: values, with_row_id, column_fields, "row_id" in row_fields)
+    keep = keep or (lambda values: values)
+    values = _pick_values(rows, columns, keep, with_row_id, column_fields, "row_id" in row_fields)
     return values.select(*COLUMN_ID, "value", *row_fields, *column_fields)
 
 
@@ -125,10 +131,14 @@ def present(values: DataFrame) -> DataFrame:
 
 
 def present_values(
-    rows: DataFrame, columns: DataFrame, row_fields: Sequence[str] = (), column_fields: Sequence[str] = ()
+    rows: DataFrame,
+    columns: DataFrame,
+    row_fields: Sequence[str] = (),
+    column_fields: Sequence[str] = (),
+    keep: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``column_values`` without the nulls."""
-    return present(column_values(rows, columns, row_fields, column_fields))
+    return present(column_values(rows, columns, row_fields, column_fields, keep))
 
 
 def value_counts(values: DataFrame) -> DataFrame:
@@ -156,6 +166,14 @@ def with_blocks(values: DataFrame) -> DataFrame:
     )
 
 
+def unpacked(blocks: DataFrame, mask: str) -> DataFrame:
+    """One row for each value in a block's ``mask``, with its ``short_form`` as ``short_value``."""
+    number = F.shiftleft("block_number", 6) + (F.length(F.bin("bit")) - 1)
+    short_value = F.when(F.col("block_number") < 0, F.col("block_text")).otherwise(number.cast("string"))
+    bits = blocks.withColumn("bit", F.explode(single_bits(F.col(mask))))
+    return bits.select(*blocks.columns, short_value.alias("short_value"))
+
+
 def value_sets(values: DataFrame) -> DataFrame:
     """The different rows of ``values``, packed: one row per ``BLOCK``, with its ``mask`` and its ``n_rows``."""
     others = [name for name in values.columns if name != "value"]

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyatlas.functions.blocks import count_values, in_both
-from keyatlas.functions.compare import folded, row_digest
+from keyatlas.functions.compare import folded, row_digest, short_form
 from keyatlas.operators.frames import top_per_group
-from keyatlas.operators.joins import join_few, join_lookup
+from keyatlas.operators.joins import join_few, join_lookup, possible_matches
 from keyatlas.operators.landed import (
     BLOCK,
     current_labels,
@@ -23,6 +23,7 @@ from keyatlas.operators.landed import (
     present_values,
     reduce_values,
     short_cell,
+    unpacked,
     value_counts,
     value_sets,
     with_blocks,
@@ -45,9 +46,11 @@ def link_ends(links: DataFrame) -> DataFrame:
     return links.select(ends, "target_object_id").distinct()
 
 
-def link_values(rows: DataFrame, ends: DataFrame, *row_fields: str) -> DataFrame:
+def link_values(
+    rows: DataFrame, ends: DataFrame, *row_fields: str, keep: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """The non-null cells of ``link_ends``. References and keys meet on ``TARGET_VALUE``."""
-    return present_values(rows, ends, row_fields, _END_FIELDS)
+    return present_values(rows, ends, row_fields, _END_FIELDS, keep)
 
 
 def _reduce_ends(rows: DataFrame, ends: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -115,12 +118,15 @@ def key_usage(links: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def orphan_masks(rows: DataFrame, ends: DataFrame) -> DataFrame:
-    """Each ``TARGET_BLOCK`` with the ``orphan_mask`` of the values that are referred to but that the key lacks."""
+    """Each ``TARGET_BLOCK`` in which a referring column holds values that the key lacks, with their ``orphan_mask``."""
+    sets = materialize(_reduce_ends(rows, ends, lambda values: value_sets(present(values))))
     held = F.bit_or(F.when(F.col("is_target"), F.col("mask")).otherwise(0))
+    lacking = materialize(
+        sets.groupBy(TARGET_BLOCK).agg(F.bit_or("mask").bitwiseXOR(held).alias("lacking")).where(F.col("lacking") != 0)
+    )
     return (
-        _reduce_ends(rows, ends, lambda values: value_sets(present(values)))
-        .groupBy(TARGET_BLOCK)
-        .agg(F.bit_or("mask").bitwiseXOR(held).alias("orphan_mask"))
+        join_lookup(sets.where(~F.col("is_target")), lacking, TARGET_BLOCK, spread_by=COLUMN_ID)
+        .select(*COLUMN_ID, *TARGET_BLOCK, in_both("mask", "lacking").alias("orphan_mask"))
         .where(F.col("orphan_mask") != 0)
     )
 
@@ -128,14 +134,21 @@ def orphan_masks(rows: DataFrame, ends: DataFrame) -> DataFrame:
 def mark_orphan_rows(links: DataFrame, rows: DataFrame) -> DataFrame:
     """All ``rows`` with ``broken_column_ids``: the columns whose value no key has, or null if there are none.
 
-    Orphans are found among the different values. Only they are joined back to the cells, so the frequent
-    values of a sound reference are never shuffled row by row while the orphans fit a broadcast. Whole rows are
-    shuffled only if they may be broken.
+    Orphans are found among the different values. A bit filter then picks the cells that may hold one, and these are
+    stored, so the exact joins and their searches for hot keys neither scan ``rows`` again nor shuffle every
+    reference. Whole rows are shuffled only if they may be broken.
     """
-    ends = materialize(link_ends(links))
-    references = with_blocks(link_values(rows, ends.where(~F.col("is_target")), "row_id"))
+    orphans = materialize(orphan_masks(rows, materialize(link_ends(links))))
+
+    def suspects(values: DataFrame) -> DataFrame:
+        shortened = present(values).withColumn("short_value", short_form(F.col("value")))
+        matches = possible_matches(shortened, unpacked(orphans, "orphan_mask"), [*COLUMN_ID, "short_value"])
+        return materialize(matches.drop("short_value"))
+
+    broken_ends = orphans.select(*COLUMN_ID, "target_object_id", F.lit(False).alias("is_target")).distinct()
+    references = materialize(with_blocks(link_values(rows, broken_ends, "row_id", keep=suspects)))
     broken = materialize(
-        join_lookup(references, materialize(orphan_masks(rows, ends)), TARGET_BLOCK, spread_by=["row_id"])
+        join_lookup(references, orphans, [*COLUMN_ID, *TARGET_BLOCK], spread_by=["row_id"])
         .where(in_both("mask", "orphan_mask") != 0)
         .groupBy("row_id")
         .agg(F.sort_array(F.collect_list("column_id")).alias("broken_column_ids"))

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from keyatlas.operators.linking import links_by_column_name
+from keyatlas.operators.references import mark_orphan_rows
 from keyatlas.queries.loads import lookup_class_changes
+from keyatlas.schemas import LANDED_ROWS
 from keyatlas.sources.inputs import Inputs
 from keyatlas.streaming.alerts import UnmatchedReferences
 from tests.odd_site import write_site
@@ -107,3 +109,24 @@ def test_class_changes_with_nulls_and_repeats(spark, tmp_path, first_load):
     site = write_site(tmp_path, {"profile_loads": [*key, *referrers, *growing, *ignored, *in_conflict]})
     moved_on = day(2 if first_load else 3)
     assert_rows(lookup_class_changes(spark, site), [("db", "s", "DockType", "TypeId", moved_on, "OTHER", "CANDIDATE")])
+
+
+def test_orphans_are_found_in_two_scans_that_shuffle_no_sound_references(spark, tmp_path, no_broadcasts, computed):
+    landed = [(0, 1, ["1"], None, day(1)), (1, 2, ["2"], None, day(1))]
+    landed += [(row_id, 2, ["1"], None, day(1)) for row_id in range(2, 2000)]
+    rows = Inputs(spark, write_site(tmp_path, {"source_rows": landed}))["source_rows"]
+    n_shuffled = shuffled_rows(spark, lambda: mark_orphan_rows(frame_of(spark, LINKS, [(2, 1, 1, 1)]), rows))
+    assert len(readers(computed, "source_rows")) == 2
+    assert 0 < n_shuffled < len(landed) / 10
+
+
+def test_orphan_rows_with_nulls_and_repeats(spark, either_join):
+    sound = ["7", "k", "long" * 20]
+    orphans = ["", "0", "07", "-1", "1", "63", "64", "9" * 18, "9" * 19, "K", "long" * 21]
+    marked = [(row_id, table, [value], None) for table in (1, 2) for row_id, value in enumerate(sound, 10 * table)]
+    marked += [(row_id, 2, [value], [1]) for row_id, value in enumerate(orphans, 30)]
+    marked += [(1, 2, [None], None), (2, 2, [], None), (3, 2, None, None), (4, None, ["x"], None)]
+    marked += [(None, 2, ["x"], None), *[(5, 2, ["x"], [1, 1])] * 2, (5, 2, ["k"], [1, 1])]
+    rows = frame_of(spark, LANDED_ROWS, [(*row[:3], None, day(1)) for row in marked])
+    result = mark_orphan_rows(frame_of(spark, LINKS, [(2, 1, 1, 1)]), rows)
+    assert_rows(result.select("row_id", "object_id", "cells", "broken_column_ids"), marked)
